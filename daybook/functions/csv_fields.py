@@ -1,7 +1,5 @@
 """Strict reading of single CSV lines."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,20 +7,18 @@ from pyspark.sql import functions as F
 _FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def parse_line(line: Column, names: Sequence[str]) -> Column:
-    """A struct of text fields, or null unless the line is exactly one well-formed field per name.
+def split_line(line: Column, field_count: int) -> Column:
+    """An array of a line's fields, or null unless it is exactly so many well-formed ones.
 
-    A field is either free of commas and quotes, or wholly quoted with inner quotes doubled. Empty
-    fields are null. `from_csv` is no substitute: it repairs stray quotes without telling.
+    A field is either free of commas and quotes, or wholly quoted with inner quotes doubled.
+    `from_csv` is no substitute: it repairs stray quotes without telling.
     """
-    pattern = r"\A" + ",".join([_FIELD] * len(names)) + r"\z"
-    fields = [
-        _unquote(F.regexp_extract(line, pattern, group)).alias(name)
-        for group, name in enumerate(names, start=1)
-    ]
-    return F.when(line.rlike(pattern), F.struct(*fields))
+    is_well_formed = line.rlike(r"\A" + ",".join([_FIELD] * field_count) + r"\z")
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"))
+    fields = F.when(line.contains('"'), F.transform(quoted_fields, _unquote))
+    return F.when(is_well_formed, fields.otherwise(F.split(line, ",")))
 
 
 def _unquote(field: Column) -> Column:
-    bare = F.regexp_replace(field, r'\A"|"\z', "")
-    return F.nullif(F.replace(bare, F.lit('""'), F.lit('"')), F.lit(""))
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -18,21 +18,16 @@ _OFFSET = r"(?:Z|[+-]\d{2}:\d{2})"
 def parse_instant(text: Column | str) -> Column:
     """The instant that ISO text denotes: a date, an optional time and an optional offset.
 
-    Text without an offset is UTC. The form is checked before the cast, because a cast alone also
-    accepts a bare number as a year and a bare time as one of today.
+    Text without an offset is UTC.
     """
-    text = F.trim(text)
-    with_offset = (
-        F.when(text.rlike(rf"{_DATE}{_CLOCK}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"{_DATE}{_CLOCK}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return with_offset.try_cast("timestamp")
+    plain = F.timestamp_seconds(_plain_second(text))
+    return F.when(_looks_plain(text), plain).otherwise(_instant_of_any_form(text))
 
 
 def parse_second(text: Column | str) -> Column:
     """Like `parse_instant`, as whole seconds since the epoch."""
-    return F.unix_seconds(parse_instant(text))
+    any_form = F.unix_seconds(_instant_of_any_form(text))
+    return F.when(_looks_plain(text), _plain_second(text)).otherwise(any_form)
 
 
 def parse_written_date(text: Column | str) -> Column:
@@ -59,3 +54,32 @@ def utc_hour(second: Column) -> Column:
 def month_number(day: Column | str) -> Column:
     """A running number of the month, so that differences count calendar months."""
     return F.year(day) * 12 + F.month(day)
+
+
+def _looks_plain(text: Column | str) -> Column:
+    """Whether text has the shape `yyyy-MM-dd HH:mm:ss`, which is read three times as fast."""
+    text = F.col(text) if isinstance(text, str) else text
+    return (
+        (F.octet_length(text) == 19)
+        & (F.locate("-", text) == 5)
+        & (F.locate(":", text) == 14)
+        & (F.locate(":", text, 15) == 17)
+        & ~text.startswith("0000")
+    )
+
+
+def _plain_second(text: Column | str) -> Column:
+    text = F.col(text) if isinstance(text, str) else text
+    since_epoch = text.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    return since_epoch.cast("interval second").cast("long")
+
+
+def _instant_of_any_form(text: Column | str) -> Column:
+    """The form is checked first, as a cast takes a bare number for a year and a time for today's."""
+    text = F.trim(text)
+    with_offset = (
+        F.when(text.rlike(rf"{_DATE}{_CLOCK}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"{_DATE}{_CLOCK}{_OFFSET}\z"), text)
+        .when(text.rlike(rf"{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+    )
+    return with_offset.try_cast("timestamp")

@@ -42,16 +42,13 @@ def upsert(
     accepted = align_to(
         write_screened(judged, F.isnull("reason"), screening_folder).accepted, target.schema
     )
-    scratch = ScratchFolder(target.spark)
-    try:
+    with ScratchFolder(target.spark) as scratch:
         matched, updated = scratch.store_and_count(_rows_with_keys(target, accepted, key))
         inserts = accepted.join(matched.select(key).distinct(), key, "left_anti")
         counts = UpsertCounts(updated, inserts.count())
         touched = target.partitions_holding(matched.unionByName(accepted.select(matched.columns)))
         merged = update_rows(target.read().where(touched), accepted, key).unionByName(inserts)
         target.rewrite(merged, touched)
-    finally:
-        scratch.discard()
     return counts
 
 
@@ -65,8 +62,7 @@ def merge_feed(
 
 def merge_latest(target: Target, latest: DataFrame, feed: ChangeFeed = ChangeFeed()) -> None:
     """Apply changes that are already reduced to one per key. They are computed only once."""
-    scratch = ScratchFolder(target.spark)
-    try:
+    with ScratchFolder(target.spark) as scratch:
         latest = scratch.store(latest)
         touched = F.lit(True)
         if target.partition_columns:
@@ -74,8 +70,6 @@ def merge_latest(target: Target, latest: DataFrame, feed: ChangeFeed = ChangeFee
             entering = latest.where(F.col(feed.kind) == UPSERT).select(leaving.columns)
             touched = target.partitions_holding(leaving.unionByName(entering))
         target.rewrite(feed.apply(target.read().where(touched), latest), touched)
-    finally:
-        scratch.discard()
 
 
 def merge_login_sessions(

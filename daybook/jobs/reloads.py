@@ -19,7 +19,7 @@ from daybook.plans.dates import date_set
 from daybook.plans.slices import DAY_AND_COUNTRY, SliceColumns, Slices
 from daybook.plans.windows import LoadWindow
 from daybook.sources.literals import literal_frame
-from daybook.sources.scratch import ScratchFolder
+from daybook.sources.scratch import materialize
 from daybook.sources.tables import Target
 
 log = logging.getLogger(__name__)
@@ -88,7 +88,7 @@ def load_missing_slices(target: Target, source: DataFrame, within: Slices) -> Da
         for rows in (source, target.read())
     )
     slice_key = ["_day", by.country]
-    missing = ScratchFolder(target.spark).store(absent_groups(source, present, slice_key))
+    missing = materialize(absent_groups(source, present, slice_key))
     report = missing.withColumnRenamed("_day", by.day)
     if days := _days_of(report, by):
         candidates = source.where(Slices.of(date_set(days), by=by).on_their_days())

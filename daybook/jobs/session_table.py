@@ -51,13 +51,10 @@ class SessionTable:
             delivered = delivered.exceptAll(
                 stored.where(F.col("file_date").isin(resent)).select(*_BOOKING)
             )
-        scratch = ScratchFolder(self._table.spark)
-        try:
+        with ScratchFolder(self._table.spark) as scratch:
             new, count = scratch.store_and_count(delivered)
             if count:
                 self._merge(_unlabelled(new), max(last_run_of.values()) + 1, scratch)
-        finally:
-            scratch.discard()
 
     def _merge(self, new: DataFrame, run_no: int, scratch: ScratchFolder) -> None:
         stored = self._table.read()

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.sources.scratch import materialize
 
 _GRID = 0.25
-_REGULARISATION = 0.001
+_RIDGE = 0.001
 
 
 def ramps(value: Column, knots: Sequence[float]) -> list[Column]:
@@ -28,18 +28,19 @@ def fit_probability(examples: DataFrame, label: str, features: Sequence[Column])
     optimizer's passes then cost the same for any number of examples. So features should span a few
     units, as logarithms do. Without both labels to learn from, the result is a smoothed base rate.
     """
-    point = F.array(*[F.rint(feature / _GRID) * _GRID for feature in features])
+    steps = [F.rint(feature / _GRID).cast("int").alias(f"x{n}") for n, feature in enumerate(features)]
     cells = materialize(
-        examples.groupBy(point.alias("point"), F.col(label).cast("double").alias("label")).agg(
-            F.count("*").alias("weight")
-        )
+        examples.groupBy(*steps).agg(F.count("*").alias("all"), F.count_if(label).alias("hits"))
+    )
+    total, hits = (figure or 0 for figure in cells.agg(F.sum("all"), F.sum("hits")).first())
+    if hits in (0, total):
+        return F.lit((hits + 1) / (total + 2))
+
+    point = F.array(*[F.col(name) * _GRID for name in cells.columns[: len(features)]])
+    learner = GeneralizedLinearRegression(family="binomial", weightCol="all", regParam=_RIDGE)
+    model = learner.fit(
+        cells.withColumns({"features": array_to_vector(point), "label": F.col("hits") / F.col("all")})
     )
-    weights = dict(cells.groupBy("label").sum("weight").collect())
-    if len(weights) < 2:
-        return F.lit((weights.get(1.0, 0) + 1) / (sum(weights.values()) + 2))
-
-    learner = LogisticRegression(weightCol="weight", regParam=_REGULARISATION)
-    model = learner.fit(cells.withColumn("features", array_to_vector("point")))
     margin = F.lit(model.intercept)
     for coefficient, feature in zip(model.coefficients.toArray(), features, strict=True):
         margin += float(coefficient) * feature

@@ -1,18 +1,19 @@
 """Grouping records that are connected through any chain of shared values.
 
-The method is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
-analysis", 2020). In each pass every node merges into the neighbour that comes first in a new
-pseudo-random order. The graph shrinks by a constant factor, so even a chain takes a logarithmic
-number of ever cheaper passes.
+The graph is contracted in the manner of Boruvka's algorithm. In each pass every node picks one of
+its edges by a new pseudo-random order, and the trees that these form are merged into their roots.
+A chain shrinks to about a third and a star to a point, so the passes are few and ever cheaper.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import HotKeys, join_lookup
 from daybook.settings import hot_key_rows
 from daybook.sources.scratch import ScratchFolder
 
+_TREE_DEPTH = 3
+
 
 def linked_groups(rows: DataFrame, record: str, link: str) -> DataFrame:
     """One row per non-null `record` value, with its group's least one and the group's size.
@@ -52,7 +53,12 @@ def _components(edges: DataFrame, scratch: ScratchFolder) -> DataFrame:
     edges, edge_count = scratch.store_and_count(_simplified(edges))
     while edge_count:
         hot = HotKeys() if edge_count < least_hot else None
-        leaders = scratch.store(_leaders(edges, seed=len(passes)))
+        parents = scratch.store(_parents(edges, seed=len(passes)))
+        # Few trees are deeper than this. Those are merged in part, which is just as correct.
+        leaders = parents
+        for _ in range(_TREE_DEPTH - 1):
+            leaders = _renamed(leaders, "leader", parents, hot)
+        leaders = scratch.store(leaders)
         passes.append((leaders, hot))
         for end in ("node", "neighbour"):
             edges = _renamed(edges, end, leaders, hot)
@@ -74,19 +80,21 @@ def _simplified(edges: DataFrame) -> DataFrame:
     )
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the least hash."""
-
-    def rank(node: str):
-        return F.xxhash64(F.lit(seed), node)
+def _parents(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with, as its `leader`, the other end of its edge with the least hash.
 
-    better = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
-    return (
-        edges.select(better.alias("candidate"), F.array("node", "neighbour").alias("ends"))
-        .select("candidate", F.explode("ends").alias("node"))
+    Where two nodes pick each other, the lesser is the root and leads both.
+    """
+    rank = F.xxhash64(F.lit(seed), "node", "neighbour")
+    picks = (
+        edges.select(rank.alias("rank"), F.expr("stack(2, node, neighbour, neighbour, node)"))
+        .toDF("rank", "node", "leader")
         .groupBy("node")
-        .agg(F.min_by("candidate", rank("candidate")).alias("leader"))
+        .agg(F.min_by("leader", "rank").alias("leader"))
     )
+    lesser, greater = F.least("node", "leader"), F.greatest("node", "leader")
+    is_mutual = F.count("*").over(Window.partitionBy(lesser, greater)) == 2
+    return picks.withColumn("leader", F.when(is_mutual, lesser).otherwise(F.col("leader")))
 
 
 def _renamed(rows: DataFrame, name: str, leaders: DataFrame, hot: HotKeys | None) -> DataFrame:

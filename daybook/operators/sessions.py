@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from daybook.functions.times import period_of
 from daybook.operators.ordering import Ordered
 from daybook.operators.shaping import union_all
-from daybook.operators.skew import join_lookup, split_hot_rows
+from daybook.operators.skew import find_hot_keys, join_lookup, split_hot_rows
+from daybook.sources.scratch import materialize
 
 SESSION_GAP = 300
 
@@ -83,6 +84,7 @@ def merge_spans(spans: DataFrame, key: str, gap: int = SESSION_GAP) -> DataFrame
     """
     return (
         _numbered_cells(spans, key, gap)
+        .where(F.col("session_no").isNotNull())
         .groupBy(key, "session_no")
         .agg(*_merged_span())
         .drop("session_no")
@@ -96,7 +98,8 @@ def compare_gaps(events: DataFrame, key: str, second: str, gaps: Sequence[int])
     """
     in_order = Window.partitionBy(key).orderBy("start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cells = _cells(as_spans(events, key, second), key, min(gaps)).withColumns(
+    cells = _cells(as_spans(events, key, second), key, min(gaps)).where(F.isnotnull("start"))
+    cells = cells.withColumns(
         {
             "pause_before": F.col("start") - F.lag("end").over(in_order),
             "pause_after": F.lead("start").over(in_order) - F.col("end"),
@@ -131,12 +134,14 @@ def _labelled_parts(events: DataFrame, key: str, second: str, gap: int) -> list[
     parts = [ordinary.withColumn("session_no", F.when(F.col(second).isNotNull(), breaks))]
 
     if hot is not None:
-        cells = _numbered_cells(as_spans(hot, key, second), key, gap)
+        # Once stored, the cells have a known size, and the events need no shuffle if it is small.
+        cells = materialize(_numbered_cells(as_spans(hot, key, second), key, gap).drop("start", "end"))
         labelled = join_lookup(
             hot.withColumn("_cell", _cell(second, gap)),
-            cells.select(key, "_cell", "session_no"),
+            cells.drop("row_count"),
             [key, "_cell"],
             nulls_match=True,
+            hot=find_hot_keys(cells, [key, "_cell"], weight="row_count"),
         )
         parts.append(labelled.drop("_cell"))
     return parts
@@ -157,13 +162,13 @@ def _merged_span() -> list[Column]:
 
 
 def _cells(spans: DataFrame, key: str, gap: int) -> DataFrame:
-    # Filtering before the aggregate would make Spark parse every time twice.
-    return (
-        spans.withColumn("_cell", _cell("start", gap))
-        .groupBy(key, "_cell")
-        .agg(*_merged_span())
-        .where(F.col("start").isNotNull())
-    )
+    """One span per key and cell. Spans without a start make a null cell, which sorts first.
+
+    Callers drop that one afterwards: filtering first would make Spark parse every time twice.
+    """
+    end = F.when(F.col("start").isNotNull(), F.col("end"))
+    placed = spans.withColumns({"_cell": _cell("start", gap), "end": end})
+    return placed.groupBy(key, "_cell").agg(*_merged_span())
 
 
 def _numbered_cells(spans: DataFrame, key: str, gap: int) -> DataFrame:
@@ -171,4 +176,4 @@ def _numbered_cells(spans: DataFrame, key: str, gap: int) -> DataFrame:
     busy_until = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     breaks = F.count_if(F.col("start") - busy_until > gap).over(so_far)
-    return _cells(spans, key, gap).withColumn("session_no", breaks)
+    return _cells(spans, key, gap).withColumn("session_no", F.when(F.isnotnull("start"), breaks))

@@ -35,23 +35,23 @@ class HotKeys:
         return F.xxhash64(*key).isin(*self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
     """Sample the key columns, in one Spark job, for keys that stand out in a shuffle.
 
-    Being hot takes a fixed share of all rows, so there are at most four hot keys per shuffle
-    partition however large the table is.
+    Rows that are already counted name that column as `weight`, and are not sampled. Being hot takes
+    a fixed share of all rows, so there are at most four hot keys per shuffle partition.
     """
     spark = rows.sparkSession
     least_rows = hot_key_rows(spark)
-    fraction = min(1.0, _SAMPLE_HITS / least_rows)
+    fraction = 1.0 if weight else min(1.0, _SAMPLE_HITS / least_rows)
     most_keys = _HOT_KEYS_PER_PARTITION * shuffle_partitions(spark)
     heaviest = (
         rows.sample(fraction, seed=0)
-        .select(F.xxhash64(*keys).alias("key"))
-        .rollup("key")
-        .agg(F.count("*").alias("hits"))
+        .withColumn("_key", F.xxhash64(*keys))
+        .rollup("_key")
+        .agg(F.sum(weight or F.lit(1)).alias("hits"))
         .where(F.col("hits") >= least_rows * fraction)
-        .orderBy(F.desc("hits"), "key")
+        .orderBy(F.desc("hits"), "_key")
         .limit(most_keys + 1)
     )
     hits = dict(heaviest.collect())

@@ -17,7 +17,7 @@ class Sandbox:
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._data_dir = data_dir
-        self._folder = ScratchFolder(spark).path
+        self._folder = ScratchFolder(spark, lasting=True).path
         self._schema = f"sandbox_{uuid.uuid4().hex}"
 
     def path(self, name: str) -> str:

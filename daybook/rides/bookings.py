@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.csv_fields import parse_line
+from daybook.functions.csv_fields import split_line
 from daybook.functions.times import parse_instant, parse_second
 from daybook.operators.skew import join_lookup
 
@@ -37,14 +37,18 @@ def parse_booking_lines(lines: DataFrame) -> DataFrame:
     `status` is `ok` or `malformed`. Only malformed lines keep their raw text.
     """
     line, is_ok = F.col("raw_line"), F.col("_fields").isNotNull()
+    fields = [
+        F.nullif(F.get("_fields", place), F.lit("")).alias(name)
+        for place, name in enumerate(BOOKING_FIELDS)
+    ]
     return (
         lines.where((F.trim(line) != "") & (line != ",".join(BOOKING_FIELDS)))
-        .withColumn("_fields", parse_line(line, BOOKING_FIELDS))
+        .withColumn("_fields", split_line(line, len(BOOKING_FIELDS)))
         .select(
             "file_name",
             "line_no",
             F.when(is_ok, "ok").otherwise("malformed").alias("status"),
-            "_fields.*",
+            *fields,
             F.when(~is_ok, line).alias("raw_line"),
         )
     )

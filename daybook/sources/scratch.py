@@ -14,39 +14,49 @@ from daybook.sources.files import locate
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="daybook-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
+    return context.getCheckpointDir()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them, with their partitioning, in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once, and keep them in the shared folder until the application ends."""
+    return ScratchFolder(rows.sparkSession).store(rows)
 
 
 class ScratchFolder:
-    """A new, uniquely named folder inside the shared folder."""
+    """A new, uniquely named folder inside the shared folder.
 
-    def __init__(self, spark: SparkSession):
+    It is removed at the end of a `with` block, and unless it is `lasting`, when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, lasting: bool = False):
         self._spark = spark
         self._path = f"{shared_folder(spark).rstrip('/')}/daybook-{uuid.uuid4().hex}"
+        self._file_system, self._location = locate(spark, self._path)
         self._tables = 0
+        if not lasting:
+            self._file_system.mkdirs(self._location)
+            self._file_system.deleteOnExit(self._location)
+
+    def __enter__(self) -> "ScratchFolder":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.discard()
 
     @property
     def path(self) -> str:
         return self._path
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Write rows and return them read back.
+        """Write rows as Parquet and return them read back.
 
-        Loops use this instead of `materialize`: a written table has a true size, whereas a
-        checkpoint inherits an estimate that multiplies with every join.
+        That reads several times faster than a checkpoint, and has a true size for Spark to choose
+        joins by, whereas a checkpoint inherits an estimate that multiplies with every join.
         """
         self._tables += 1
         path = f"{self._path}/{self._tables}"
@@ -61,5 +71,5 @@ class ScratchFolder:
 
     def discard(self) -> None:
         """Remove the folder that this object made."""
-        file_system, location = locate(self._spark, self._path)
-        file_system.delete(location, True)
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

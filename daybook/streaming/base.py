@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.functions.times import utc_date
+from daybook.sources.scratch import ScratchFolder
 
 MAX_DAYS_LATE = 8
 
@@ -64,7 +65,7 @@ class StreamJob(ABC):
         """The stored outcome of all runs so far."""
 
     @abstractmethod
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
         """Store the effect of one batch. After a stop, the last batch may be given again."""
 
     def _updates(self) -> DataFrame:
@@ -72,4 +73,8 @@ class StreamJob(ABC):
         return self.stream
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        return {"main": self._updates().writeStream.outputMode("update").foreachBatch(self._process)}
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with ScratchFolder(self.spark) as scratch:
+                self._process(batch, batch_id, scratch)
+
+        return {"main": self._updates().writeStream.outputMode("update").foreachBatch(process)}

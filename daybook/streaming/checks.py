@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook.plans.slices import DAY_AND_COUNTRY
 from daybook.rides.bookings import with_second
 from daybook.sources.datasets import SCHEMAS
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import ScratchFolder
 from daybook.streaming.base import StreamJob
 from daybook.streaming.outputs import BatchOutput, KeyedOutput
 
@@ -29,7 +29,7 @@ class SliceTotals(StreamJob):
             F.max("arrived_at").alias("last_arrived_at"),
         )
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
         self._totals.update(batch, batch_id)
 
 
@@ -51,8 +51,8 @@ class DuplicateWatch(StreamJob):
     def result(self) -> DataFrame:
         return self._seen.current().where(F.col("duplicate_count") > 1)
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.groupBy(self._key, "day").agg(F.count("*").alias("rows")))
+    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
+        arrived = scratch.store(batch.groupBy(self._key, "day").agg(F.count("*").alias("rows")))
         # To the figures, a known key is one row on its first day and the rest on its second.
         known = self._seen.current(batch_id, among=arrived).selectExpr(
             *arrived.columns[:1],
@@ -102,7 +102,7 @@ class DeliveryGate(StreamJob):
     def quarantined(self) -> DataFrame:
         return self._bookings.all().where(F.col("status") == "quarantined").drop("status")
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
         worst_share = F.greatest("unreadable_rows", "duplicate_keys") / F.col("row_count")
         status = F.when(worst_share > self._tolerance, "quarantined").otherwise("published")
         verdicts = self._verdicts.write(

@@ -11,6 +11,7 @@ from daybook.jobs.merges import merge_latest
 from daybook.operators.changes import ChangeFeed
 from daybook.operators.shaping import align_to
 from daybook.plans.slices import DAY_AND_COUNTRY
+from daybook.sources.scratch import ScratchFolder
 from daybook.sources.tables import Target
 from daybook.streaming.base import StreamJob
 
@@ -40,7 +41,7 @@ class FileLoader(StreamJob):
     def _updates(self) -> DataFrame:
         return align_to(self.stream, self._target.schema)
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
         journal = Journal(self.spark, f"{self.folder}/checkpoints/journal")
         journal.append_once(f"batch {batch_id}", self._target, batch)
 
@@ -71,7 +72,7 @@ class ChangeApplier(StreamJob):
     def _updates(self) -> DataFrame:
         return self._feed.latest(self.stream)
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
         # Opening the target anew completes a merge that was interrupted.
         merge_latest(Target(self.spark, self._target.name), batch, self._feed)
 

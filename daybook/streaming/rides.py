@@ -11,7 +11,7 @@ from daybook.rides.bookings import PASSENGER, with_second
 from daybook.rides.cohorts import newly_registered
 from daybook.rides.passengers import current_registrations, with_home_country
 from daybook.sources.datasets import SCHEMAS
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import ScratchFolder
 from daybook.streaming.base import MAX_DAYS_LATE, StreamJob, is_on_time
 from daybook.streaming.outputs import BatchOutput, KeyedOutput
 
@@ -42,7 +42,7 @@ class FirstDeliveries(StreamJob):
             .select("id", "first.*")
         )
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
         self._bookings.write(batch, batch_id)
 
 
@@ -60,9 +60,9 @@ class NewPassengerCounter(StreamJob):
     def result(self) -> DataFrame:
         return self._counts_before(None)
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        replaced = materialize(self._current.current(batch_id, among=batch))
-        current = materialize(current_registrations(replaced.unionByName(batch)))
+    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
+        replaced = scratch.store(self._current.current(batch_id, among=batch))
+        current = scratch.store(current_registrations(replaced.unionByName(batch)))
         steps = self._counted(replaced, -1).unionByName(self._counted(current, 1))
         self._counts.write(_totals(self._counts_before(batch_id).unionByName(steps)), batch_id)
         self._current.update(current, batch_id)
@@ -108,14 +108,14 @@ class HourlyBookingCounter(StreamJob):
     def result(self) -> DataFrame:
         return self._counts.current()
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
         # Counting before the lookup leaves even the busiest account with one row per hour.
         per_passenger = (
             batch.groupBy(PASSENGER, "hour_start")
             .agg(F.count("hour_start").alias("row_count"))
             .where(F.col("row_count") > 0)
         )
-        added = materialize(self._summed(with_home_country(per_passenger, self._passengers)))
+        added = scratch.store(self._summed(with_home_country(per_passenger, self._passengers)))
         known = self._counts.current(batch_id, among=added)
         self._counts.update(self._summed(known.unionByName(added)), batch_id)
 
@@ -163,7 +163,7 @@ class SignupMatcher(StreamJob):
     def result(self) -> DataFrame:
         return self._pairs.all()
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
         usable = F.col(PASSENGER).isNotNull() & is_on_time(self._max_days_late)
         new = self._events.write(batch.where(usable), batch_id)
         earliest, latest = new.agg(F.min("second"), F.max("second")).first()

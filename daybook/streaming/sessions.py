@@ -13,7 +13,7 @@ from daybook.operators.sessions import SESSION_GAP, as_spans, label_sessions, me
 from daybook.operators.skew import join_lookup
 from daybook.rides.bookings import PASSENGER, passenger_events, with_second
 from daybook.rides.sessions import session_id, span_times
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import ScratchFolder
 from daybook.streaming.base import MAX_DAYS_LATE, StreamJob, is_on_time
 from daybook.streaming.outputs import BatchOutput, KeyedOutput
 
@@ -57,8 +57,8 @@ class SessionTracker(StreamJob):
     def _open(self, before: int | None = None) -> DataFrame:
         return self._sessions.latest(before).where(F.col("state") == "open").drop("state")
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
+    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
+        batch = scratch.store(batch)
         old_horizon = self._horizons.latest(batch_id).agg(F.max("horizon")).first()[0]
         earliest = (F.unix_date(F.max("file_date")).cast("long") - self._max_days_late) * DAY_SECONDS
         advanced = batch.agg(F.greatest(earliest, F.lit(old_horizon)).alias("horizon"))
@@ -106,14 +106,14 @@ class SessionLabeller(StreamJob):
         """Every booking with its `status`: `labelled`, `late` or `unusable`."""
         return self._labels.all().drop("second", "session_no")
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
+    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
+        batch = scratch.store(batch)
         known = self._progress.current(batch_id, among=batch)
         # Each passenger's last booking takes part again, so that its session is the batch's first.
         resumed = known.select(PASSENGER, F.col("last_second").alias("second"))
         events = resumed.unionByName(self._with_status(batch, known), allowMissingColumns=True)
         labels = self._labels.write(
-            label_sessions(materialize(events), PASSENGER, "second", self._gap)
+            label_sessions(scratch.store(events), PASSENGER, "second", self._gap)
             .where(F.col("status").isNotNull())
             .withColumn("session_no", F.col("session_no") + F.coalesce("last_session", F.lit(0)))
             .select("*", session_id()),
