@@ -1,7 +1,8 @@
 """Finding the keys that would overload one task, and joining without being held up by them."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,24 +16,34 @@ from daybook.settings import hot_key_rows, shuffle_partitions
 _SAMPLE_HITS = 100
 # A key is hot from a quarter of an average shuffle partition on.
 _HOT_KEYS_PER_PARTITION = 4
+# Lanes are hashed to partitions, so it takes many small ones to fill those evenly.
+_LANES_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's heaviest keys. Null is a key like any other.
+    """A table's heaviest keys, as hashes, with their shares of its rows. Null is a key as well.
 
     They only choose the route that a row takes. Every route is exact, so neither a key that the
     sample missed nor a hash collision can change a result.
     """
 
-    hashes: tuple[int, ...] = ()
+    shares: Mapping[int, float] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.shares)
 
     def include(self, *key: Column | str) -> Column:
         """Whether a row's key is one of these."""
-        return F.xxhash64(*key).isin(*self.hashes)
+        return F.xxhash64(*key).isin(*self.shares)
+
+    def lanes(self, total: int, *key: Column | str) -> Column:
+        """A key's share of so many lanes, raised to a power of two; 1 for an ordinary key."""
+        hashes_with = defaultdict(list)
+        for key_hash, share in self.shares.items():
+            hashes_with[2 ** int(share * total).bit_length()].append(key_hash)
+        tiers = [F.when(F.xxhash64(*key).isin(hashes), n) for n, hashes in hashes_with.items()]
+        return F.coalesce(*tiers, F.lit(1))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
@@ -56,7 +67,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = Non
     )
     hits = dict(heaviest.collect())
     total = hits.pop(None, 0)
-    return HotKeys(tuple(key for key, count in hits.items() if count * most_keys >= total))
+    return HotKeys({key: n / total for key, n in hits.items() if n * most_keys >= total})
 
 
 def split_hot_rows(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
@@ -77,7 +88,7 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows, whose keys may be skewed, to a lookup that has at most one row per key.
 
-    The rows of a hot key are spread over all tasks and its lookup row is copied to each. Adaptive
+    The rows of a hot key are dealt into lanes and its lookup row is copied to each. Adaptive
     execution cannot be relied on for this: it does not split a join whose other side comes
     straight from an aggregation. Whether the lookup is small enough to broadcast is left to Spark.
     """
@@ -91,16 +102,16 @@ def join_lookup(
     equal = Column.eqNullSafe if nulls_match else Column.__eq__
     conditions = [equal(F.col(key), F.col(twin)) for key, twin in twins.items()]
     if hot:
-        lanes = shuffle_partitions(rows.sparkSession)
-        as_in_rows = [F.col(twin).try_cast(rows.schema[key].dataType) for key, twin in twins.items()]
-        last_lane = F.when(hot.include(*as_in_rows), lanes - 1).otherwise(0)
-        lookup = lookup.withColumn("_lookup_lane", F.explode(F.sequence(F.lit(0), last_lane)))
-        rows = rows.withColumn("_lane", F.when(hot.include(*keys), _lane(rows, lanes)).otherwise(0))
+        total = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        typed = [F.col(twin).try_cast(rows.schema[key].dataType) for key, twin in twins.items()]
+        every_lane = F.sequence(F.lit(0), hot.lanes(total, *typed) - 1)
+        lookup = lookup.withColumn("_lookup_lane", F.explode(every_lane))
+        rows = rows.withColumn("_lane", F.pmod(_spread(rows), hot.lanes(total, *keys)))
         conditions.append(F.col("_lane") == F.col("_lookup_lane"))
     return rows.join(lookup, all_of(conditions), how).drop("_lane", "_lookup_lane", *twins.values())
 
 
-def _lane(rows: DataFrame, lanes: int) -> Column:
-    """Spreads different rows by content and copies by origin, alike in every attempt of a task."""
-    content = [column(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return F.pmod(F.hash(F.spark_partition_id(), *content), F.lit(lanes))
+def _spread(rows: DataFrame) -> Column:
+    """Parts different rows by content and copies by origin, alike in every attempt of a task."""
+    names = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return F.hash(F.spark_partition_id(), *map(column, names))

@@ -76,4 +76,6 @@ class Slices:
 
 def distinct_countries(countries: Iterable[str | None]) -> tuple[str, ...]:
     """A hand-written list without its repeats and nulls."""
+    if isinstance(countries, str):
+        raise ValueError(f"expected a list of countries, got {countries!r}")
     return tuple(dict.fromkeys(country for country in countries if country is not None))

@@ -85,6 +85,8 @@ class Target:
     def with_defaults(self, rows: DataFrame, defaults: Mapping[str, Any] | None = None) -> DataFrame:
         """Add the columns that rows omit: from `defaults`, else the table's default, else null."""
         given, omitted = set(rows.columns), {}
+        if unknown := sorted(given.union(defaults or ()) - set(self.schema.names)):
+            raise ValueError(f"{self.name} has no columns {unknown}")
         for field in self.schema:
             if field.name in given:
                 continue
