@@ -75,7 +75,7 @@ def _plain_second(text: Column | str) -> Column:
 
 
 def _instant_of_any_form(text: Column | str) -> Column:
-    """The form is checked first, as a cast takes a bare number for a year and a time for today's."""
+    """The form is checked first: a cast takes a bare number for a year, a time for today's."""
     text = F.trim(text)
     with_offset = (
         F.when(text.rlike(rf"{_DATE}{_CLOCK}\z"), F.concat(text, F.lit("Z")))

@@ -1,5 +1,7 @@
 """A stored table of booking sessions that is brought up to date as files are delivered."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ class SessionTable:
         self._gap = gap
 
     def read(self) -> DataFrame:
-        """Each booking with its `id_session`, and the `previous_session` it had before the last run."""
+        """Each booking with its `id_session`, and its `previous_session` before the last run."""
         stored = self._table.read()
         in_last_run = F.col("run_no") == stored.agg(F.max("run_no")).scalar()
         previous = F.when(in_last_run, F.col("previous_session")).otherwise(F.col("id_session"))
@@ -60,18 +62,18 @@ class SessionTable:
         stored = self._table.read()
         passengers = new.select(PASSENGER).distinct()
         hot = find_hot_keys(stored, [PASSENGER])
-        affected, others = (
-            join_lookup(stored, passengers, [PASSENGER], how, nulls_match=True, hot=hot)
-            for how in ("left_semi", "left_anti")
-        )
+        match = partial(join_lookup, lookup=passengers, keys=[PASSENGER], nulls_match=True, hot=hot)
+
+        affected = match(stored, how="left_semi")
         known = affected.select(*_BOOKING, F.col("id_session").alias("previous_session"))
-        labelled = scratch.store(self._labelled(known.unionByName(new), run_no))
+        labelled = scratch.store(self._labelled(scratch.store(known.unionByName(new)), run_no))
 
         changed = labelled.where(~F.col("id_session").eqNullSafe(F.col("previous_session")))
         weeks = self._table.partitions_holding(
             changed.select("file_week").union(new.select(_file_week()))
         )
-        self._table.rewrite(others.unionByName(labelled).where(weeks), weeks)
+        others = match(stored.where(weeks), how="left_anti")
+        self._table.rewrite(others.unionByName(labelled.where(weeks)), weeks)
 
     def _labelled(self, bookings: DataFrame, run_no: int) -> DataFrame:
         return label_sessions(bookings, PASSENGER, "second", self._gap).select(

@@ -28,18 +28,21 @@ def fit_probability(examples: DataFrame, label: str, features: Sequence[Column])
     optimizer's passes then cost the same for any number of examples. So features should span a few
     units, as logarithms do. Without both labels to learn from, the result is a smoothed base rate.
     """
-    steps = [F.rint(feature / _GRID).cast("int").alias(f"x{n}") for n, feature in enumerate(features)]
+    steps = [
+        F.rint(feature / _GRID).cast("int").alias(f"step_{place}")
+        for place, feature in enumerate(features)
+    ]
     cells = materialize(
-        examples.groupBy(*steps).agg(F.count("*").alias("all"), F.count_if(label).alias("hits"))
+        examples.groupBy(*steps).agg(F.count("*").alias("size"), F.count_if(label).alias("hits"))
     )
-    total, hits = (figure or 0 for figure in cells.agg(F.sum("all"), F.sum("hits")).first())
+    total, hits = (figure or 0 for figure in cells.agg(F.sum("size"), F.sum("hits")).first())
     if hits in (0, total):
         return F.lit((hits + 1) / (total + 2))
 
     point = F.array(*[F.col(name) * _GRID for name in cells.columns[: len(features)]])
-    learner = GeneralizedLinearRegression(family="binomial", weightCol="all", regParam=_RIDGE)
+    learner = GeneralizedLinearRegression(family="binomial", weightCol="size", regParam=_RIDGE)
     model = learner.fit(
-        cells.withColumns({"features": array_to_vector(point), "label": F.col("hits") / F.col("all")})
+        cells.withColumns({"features": array_to_vector(point), "label": F.expr("hits / size")})
     )
     margin = F.lit(model.intercept)
     for coefficient, feature in zip(model.coefficients.toArray(), features, strict=True):

@@ -52,7 +52,7 @@ def _outlook(viewpoint: int, history_days: int, horizon_days: int) -> Column:
 
 
 def _features() -> list[Column]:
-    """Recency, frequency, and how many bookings the silence has cost at the passenger's own pace."""
+    """Recency, frequency, and the bookings that the silence has cost at the passenger's pace."""
     pace = F.col("active_days") / (F.col("days_known") - F.col("days_idle") + 14)
     return [
         F.log("days_idle"),

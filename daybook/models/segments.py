@@ -19,7 +19,7 @@ _SEEDS = range(1, 11)
 
 
 def booking_habits(bookings: DataFrame, min_sessions: int = 5) -> DataFrame:
-    """For regular passengers, the shares of sessions started in rush hours, at night, at weekends."""
+    """Regular passengers' shares of sessions begun in rush hours, at night and at weekends."""
 
     def share(condition: Column) -> Column:
         return F.count_if(condition) / F.count("*")
@@ -48,7 +48,8 @@ def segment_passengers(bookings: DataFrame, segments: int = 3, min_sessions: int
     segments = min(segments, points.count())
     if segments < 2:
         return habits.withColumn("segment", F.lit(0))
-    return _fit(points, segments).transform(habits.withColumn("features", features)).drop("features")
+    model = _fit(points, segments)
+    return model.transform(habits.withColumn("features", features)).drop("features")
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:

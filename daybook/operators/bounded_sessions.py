@@ -85,7 +85,7 @@ def _with_landings(starts: DataFrame, jumps: DataFrame, key: str) -> DataFrame:
 def _nearest(
     probes: DataFrame, time: str, marks: DataFrame, key: str, reach: int, name: str
 ) -> DataFrame:
-    """Add the first `second` of `marks` from `time` on, or the last up to it if `reach` is negative.
+    """Add the first `second` of `marks` from `time` on; for a negative `reach`, the last up to it.
 
     A mark must lie within `reach`. That confines the search to one period of that width, to which
     the marks of the neighbouring period are copied.

@@ -56,7 +56,8 @@ class ChangeFeed:
     def apply(self, rows: DataFrame, latest: DataFrame) -> DataFrame:
         """Remove all rows of the keys in `latest`, and put in one for each upsert."""
         untouched = join_lookup(rows, latest.select(self.key), [self.key], "left_anti")
-        return untouched.unionByName(align_to(latest.where(F.col(self.kind) == UPSERT), rows.schema))
+        upserts = latest.where(F.col(self.kind) == UPSERT)
+        return untouched.unionByName(align_to(upserts, rows.schema))
 
     def history(self, changes: DataFrame, values: Sequence[str]) -> DataFrame:
         """Each key's versions, valid from their upsert until the next version or delete.

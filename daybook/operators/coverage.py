@@ -108,7 +108,7 @@ def volume_anomalies(
     factor: float = 2.0,
     by: SliceColumns = DAY_AND_COUNTRY,
 ) -> DataFrame:
-    """Judge each slice against the median of the same weekday in the weeks before.
+    """Compare each slice with the median of the same weekday in the weeks before.
 
     `status` is `low` or `high` where the count is off that `baseline` by more than a factor.
     """
@@ -127,7 +127,7 @@ def volume_anomalies(
 def window_volumes(
     windows: DataFrame, rows: DataFrame, by: SliceColumns = DAY_AND_COUNTRY
 ) -> DataFrame:
-    """For each job's resolved load window, its `country_count` and the `row_count` it would load."""
+    """Each job's resolved window with its `country_count` and the `row_count` it would load."""
     slices = rows.groupBy(F.to_date(by.day).alias(by.day), by.country).count()
     in_range = F.col(by.day).between(F.col("aod_start"), F.col("aod_end"))
     described = [name for name in windows.columns if name != "cc_list"]

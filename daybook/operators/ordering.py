@@ -178,4 +178,5 @@ def _fixed_blocks(rows: DataFrame, block: Column) -> DataFrame:
 
     Spark samples the boundaries of a sort anew in every job, so they are fixed by storing the rows.
     """
-    return materialize(rows.withColumns({_BLOCK: block, _POSITION: F.monotonically_increasing_id()}))
+    placement = {_BLOCK: block, _POSITION: F.monotonically_increasing_id()}
+    return materialize(rows.withColumns(placement))

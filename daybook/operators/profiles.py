@@ -32,7 +32,8 @@ def arrival_lags(
     """
     lag, count = F.col("_lag"), F.col("count")
     whole_group = Window.partitionBy(group)
-    reached = F.sum(count).over(whole_group.orderBy(lag)) * 100 >= F.sum(count).over(whole_group) * 95
+    so_far = F.sum(count).over(whole_group.orderBy(lag))
+    reached = so_far * 100 >= F.sum(count).over(whole_group) * 95
     return (
         rows.dropna(subset=[day, arrived])
         .groupBy(group, F.greatest(F.datediff(arrived, day), F.lit(0)).alias("_lag"))
@@ -52,7 +53,7 @@ def arrival_lags(
 def plan_shards(
     rows: DataFrame, group: str, id_column: str, parts: int = 100, max_splits: int = 10
 ) -> DataFrame:
-    """Halve each group's shards, by id, until none holds more than the `parts`-th share of all rows.
+    """Halve each group's shards, by id, until none holds over the `parts`-th share of all rows.
 
     A shard is halved at most `max_splits` times. The rows are counted once, in the finest shards;
     the sizes of all coarser ones are sums of those, so nothing is repeated per split.

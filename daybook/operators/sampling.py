@@ -36,14 +36,15 @@ def sample_per_key(rows: DataFrame, key: str, rates: Mapping[str, float], seed:
     """Keep each row with the probability given for its key; rows of other keys are left out.
 
     Unlike with `sampleBy`, the sample does not change with the order of the rows or the size of the
-    cluster: a draw is a hash of the row and the seed. Identical rows are numbered, and drawn singly.
+    cluster: a draw is a hash of the row and the seed. Identical rows are numbered and drawn singly.
     """
     if not rates or not all(0 <= rate <= 1 for rate in rates.values()):
         raise ValueError("give at least one rate, each from 0 to 1")
     content = [column(name) for name in rows.columns]
     rate = F.create_map(*[F.lit(part) for entry in rates.items() for part in entry])[F.col(key)]
     draw = F.xxhash64(F.lit(seed), "_copy", *content, *map(F.isnull, content))
-    counted = rows.where(F.col(key).isin(*rates)).groupBy(*content).agg(F.count("*").alias("_copies"))
+    listed = rows.where(F.col(key).isin(*rates))
+    counted = listed.groupBy(*content).agg(F.count("*").alias("_copies"))
     return (
         _numbered_copies(counted, F.col("_copies"))
         .where(F.pmod(draw, F.lit(_DRAW_RANGE)) < rate * _DRAW_RANGE)

@@ -135,7 +135,8 @@ def _labelled_parts(events: DataFrame, key: str, second: str, gap: int) -> list[
 
     if hot is not None:
         # Once stored, the cells have a known size, and the events need no shuffle if it is small.
-        cells = materialize(_numbered_cells(as_spans(hot, key, second), key, gap).drop("start", "end"))
+        cells = _numbered_cells(as_spans(hot, key, second), key, gap)
+        cells = materialize(cells.drop("start", "end"))
         labelled = join_lookup(
             hot.withColumn("_cell", _cell(second, gap)),
             cells.drop("row_count"),

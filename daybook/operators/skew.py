@@ -86,7 +86,7 @@ def join_lookup(
     nulls_match: bool = False,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join rows, whose keys may be skewed, to a lookup that has at most one row per key.
+    """Join rows, whose keys may be skewed, to a lookup that has one or a few rows per key.
 
     The rows of a hot key are dealt into lanes and its lookup row is copied to each. Adaptive
     execution cannot be relied on for this: it does not split a join whose other side comes

@@ -20,7 +20,8 @@ def typed_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TYPED_BOOKINGS_SQL = f"""
     SELECT id, id_passenger, date_created, date_close,
-        {sql.instant("date_created")} AS ts_date_created, {sql.instant("date_close")} AS ts_date_close
+        {sql.instant("date_created")} AS ts_date_created,
+        {sql.instant("date_close")} AS ts_date_close
     FROM bookings"""
 
 

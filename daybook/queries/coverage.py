@@ -34,7 +34,8 @@ def slice_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.slice_counts(read_dataset(spark, data_dir, TARGET), days, COUNTRIES)
 
 
-SLICE_COVERAGE_SQL = f"""FROM {sql.slice_counts("huge_table_parallel", "2024-12-01", "2025-03-09")}"""
+SLICE_COVERAGE_SQL = f"""
+    SELECT * FROM {sql.slice_counts("huge_table_parallel", "2024-12-01", "2025-03-09")}"""
 
 
 def missing_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Recovery drills: jobs that are stopped on purpose in a sandbox, resumed, and then accounted for."""
+"""Recovery drills: jobs that are stopped on purpose in a sandbox, resumed and accounted for."""
 
 from contextlib import suppress
 from datetime import date
@@ -93,6 +93,7 @@ CHUNKED_BACKFILL_RESTART_SQL = """
         CAST(coalesce(sum(amount), 0) AS BIGINT) AS amount_total
     FROM (
         SELECT DATE '2024-12-01' + CAST(skipped AS INTEGER) AS chunk_start,
-            least(chunk_start + 29, DATE '2025-03-03') AS chunk_end, if(skipped = 0, 1, 2) AS attempt
+            least(chunk_start + 29, DATE '2025-03-03') AS chunk_end,
+            if(skipped = 0, 1, 2) AS attempt
         FROM range(0, 93, 30) AS chunk(skipped))
     LEFT JOIN huge_table ON created_at BETWEEN chunk_start AND chunk_end GROUP BY ALL"""

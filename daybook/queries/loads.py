@@ -105,7 +105,7 @@ STEP_LOAD_SQL = f"""{sql.appended("country = 'SG'")}
 
 
 def sharded_country_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trial load of 1,000 rows from each of six shards of the hot country, and 100 of the others."""
+    """A trial load: 1,000 rows from each of six shards of the hot country, 100 of the others."""
     sandbox = Sandbox(spark, data_dir)
     target = sandbox.create(TARGET, SCHEMAS[TARGET])
     order = ["id", "created_at", "amount", "payload"]
@@ -166,7 +166,8 @@ def session_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all login sessions, by descending token, with the run date as their day of copy."""
     sandbox = Sandbox(spark, data_dir)
     target = sandbox.copy("session_tgt")
-    loads.append_sorted(target, sandbox.read("session_src"), "session_id", {"inserted_dt": RUN_DATE})
+    source = sandbox.read("session_src")
+    loads.append_sorted(target, source, "session_id", defaults={"inserted_dt": RUN_DATE})
     return target.read()
 
 

@@ -63,9 +63,11 @@ CHANGE_HISTORY_SQL = f"""
         FROM effective QUALIFY change_type = 'delete'
             OR content IS DISTINCT FROM lag(content) OVER (PARTITION BY id ORDER BY changed_at)
     )
-    SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY changed_at) AS INTEGER) AS version_no,
+    SELECT id, row_number() OVER (PARTITION BY id ORDER BY changed_at)::INTEGER AS version_no,
         changed_at AS valid_from, valid_to, country, created_at, amount, payload
-    FROM (SELECT *, lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at) AS valid_to FROM turns)
+    FROM (
+        SELECT *, lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at) AS valid_to
+        FROM turns)
     WHERE change_type = 'upsert'"""
 
 
@@ -90,7 +92,8 @@ def session_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SESSION_MERGE_SQL = """
     SELECT id, data, expiry, session_id,
-        if(bool_and(staged) OVER token, DATE '2025-03-10', min(inserted_dt) OVER token) AS inserted_dt
+        if(bool_and(staged) OVER token, DATE '2025-03-10', min(inserted_dt) OVER token)
+            AS inserted_dt
     FROM (
         SELECT *, false AS staged FROM session_tgt UNION ALL SELECT *, NULL, true FROM session_src)
     WHERE session_id IS NOT NULL

@@ -61,7 +61,8 @@ SESSION_QUALITY_SQL = f"""
         true AS critical, if(observed >= 1, 'pass', 'fail') AS status
     FROM session_tgt WHERE {_JANUARY_SQL} AND data = 'data1'
     UNION ALL
-    SELECT 2, 'DuplicateCheck', 'session_tgt', count(*), 0, 0, true, if(count(*) = 0, 'pass', 'fail')
+    SELECT 2, 'DuplicateCheck', 'session_tgt', count(*), 0, 0, true,
+        if(count(*) = 0, 'pass', 'fail')
     FROM (SELECT data FROM session_tgt WHERE {_JANUARY_SQL} GROUP BY data HAVING count(*) > 1)"""
 
 
@@ -98,7 +99,9 @@ def quality_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def declarative_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The login sessions that each of the named filters selects, from one scan."""
     rows = read_dataset(spark, data_dir, "session_tgt")
-    names = [F.when(matches(rows.schema, spec), name) for name, spec in LOGIN_SESSION_FILTERS.items()]
+    names = [
+        F.when(matches(rows.schema, spec), name) for name, spec in LOGIN_SESSION_FILTERS.items()
+    ]
     return rows.select(F.explode(F.array(*names)).alias("filter_name"), "*").dropna(
         subset="filter_name"
     )

@@ -55,7 +55,8 @@ HISTORICAL_RELOAD_SQL = f"""
     ), marked AS (
         SELECT *, created_at >= coalesce((SELECT aod_start FROM request), DATE '2025-03-03')
             AND created_at <= coalesce((SELECT aod_end FROM request), DATE '2025-03-09')
-            AND list_contains(coalesce((SELECT cc_list FROM request), [{sql.COUNTRY_LIST}]), country)
+            AND list_contains(
+                coalesce((SELECT cc_list FROM request), [{sql.COUNTRY_LIST}]), country)
             AS chosen
         FROM (
             SELECT {sql.COLUMNS}, false AS staged FROM huge_table_parallel
@@ -141,7 +142,8 @@ def backfill_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BACKFILL_REQUESTS_SQL = f"""
     WITH reloaded AS (
-        FROM huge_table_parallel WHERE (created_at BETWEEN '2025-01-05' AND '2025-01-15') IS NOT TRUE
+        FROM huge_table_parallel
+        WHERE (created_at BETWEEN '2025-01-05' AND '2025-01-15') IS NOT TRUE
         UNION ALL
         SELECT {sql.COLUMNS} FROM huge_table WHERE created_at BETWEEN '2025-01-10' AND '2025-01-12'
     )
@@ -174,7 +176,8 @@ def gated_slice_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     week = LoadWindow.daily(RUN_DATE, COUNTRIES, start_offset=7)
     verdicts = reloads.publish_checked_slices(target, sandbox.read(STAGING), week)
     stored = slice_counts(target.read(), week.days, week.countries)
-    return verdicts.join(stored, list(DAY_AND_COUNTRY)).withColumnRenamed("row_count", "target_rows")
+    stored = stored.withColumnRenamed("row_count", "target_rows")
+    return verdicts.join(stored, list(DAY_AND_COUNTRY))
 
 
 GATED_SLICE_PUBLISH_SQL = f"""

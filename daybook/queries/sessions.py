@@ -38,7 +38,8 @@ SESSIONS_TIE_RESET_SQL = f"""
         WINDOW by_time AS (
             PARTITION BY id_passenger ORDER BY {sql.instant("date_created")}, id NULLS FIRST)
     ), stretches AS (
-        SELECT *, count(*) FILTER (pause = 0) OVER (PARTITION BY id_passenger ORDER BY place) AS resets
+        SELECT *,
+            count(*) FILTER (pause = 0) OVER (PARTITION BY id_passenger ORDER BY place) AS resets
         FROM paused
     ), counted AS (
         SELECT *, CASE WHEN made IS NOT NULL THEN
@@ -72,7 +73,8 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SESSION_SUMMARY_SQL = f"""
     SELECT id_passenger, session_no, session_start, session_end,
-        date_diff('second', session_start, session_end) AS duration_seconds, row_count, booking_count,
+        date_diff('second', session_start, session_end) AS duration_seconds,
+        row_count, booking_count,
         date_diff(
             'second', lag(session_end) OVER (PARTITION BY id_passenger ORDER BY session_no),
             session_start
@@ -90,7 +92,7 @@ def daily_country_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_COUNTRY_SESSIONS_SQL = f"""
     SELECT CAST(session_start AS DATE) AS session_date,
         coalesce(country_code, 'OTHER') AS country_code, count(*) AS session_count,
-        count(DISTINCT id_passenger) AS passenger_count, CAST(sum(row_count) AS BIGINT) AS row_count,
+        count(DISTINCT id_passenger) AS passenger_count, sum(row_count)::BIGINT AS row_count,
         count(*) FILTER (row_count > 1) / count(*) AS retry_share
     FROM {sql.sessions(sql.USABLE_BOOKINGS)} LEFT JOIN {sql.CURRENT_PASSENGERS} USING (id_passenger)
     GROUP BY 1, 2"""
@@ -114,7 +116,7 @@ LONGEST_SESSIONS_SQL = f"""
 
 
 def session_gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What other gap limits would do to the sessions, to judge the five-minute rule by."""
+    """What other gap limits would do to the sessions, as a test of the five-minute rule."""
     events = passenger_events(read_dataset(spark, data_dir, "bookings"))
     return compare_gaps(events, PASSENGER, "second", CANDIDATE_GAPS)
 
@@ -146,7 +148,8 @@ PASSENGER_BUSY_SPANS_SQL = f"""
     )
     SELECT id_passenger, min(made) AS span_start, max(ended) AS span_end, count(*) AS row_count
     FROM (
-        SELECT *, count(*) FILTER (pause > 300) OVER (PARTITION BY id_passenger ORDER BY made) AS span
+        SELECT *,
+            count(*) FILTER (pause > 300) OVER (PARTITION BY id_passenger ORDER BY made) AS span
         FROM paused)
     GROUP BY id_passenger, span"""
 

@@ -43,7 +43,7 @@ def slice_counts(table: str, first: str, last: str) -> str:
     return f"""(
         SELECT created_at, country, count(present) AS row_count
         FROM (SELECT created_at, unnest([{COUNTRY_LIST}]) AS country FROM {days(first, last)})
-        LEFT JOIN (SELECT created_at, country, 1 AS present FROM {table}) USING (created_at, country)
+        LEFT JOIN (SELECT *, 1 AS present FROM {table}) USING (created_at, country)
         GROUP BY ALL)"""
 
 

@@ -93,7 +93,7 @@ def describe_sessions(bookings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def length_limited_sessions(
     bookings: DataFrame, max_length: int = 1_800, gap: int = SESSION_GAP
 ) -> DataFrame:
-    """Sessions that also end after `max_length` seconds, so shared accounts make no endless ones."""
+    """Sessions that also end after `max_length` seconds, so busy accounts make no endless ones."""
     sessions = bounded_sessions(with_second(bookings), PASSENGER, "second", max_length, gap)
     return sessions.select(PASSENGER, "session_no", *span_times(), "row_count")
 

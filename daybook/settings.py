@@ -11,11 +11,7 @@ HOT_KEY_ROWS = "spark.daybook.hotKeyRows"
 
 def get_session(name: str = "daybook") -> SparkSession:
     """The running session, or a new one that takes its master and sizes from `spark-submit`."""
-    return SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(name)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(name).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

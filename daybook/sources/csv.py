@@ -12,17 +12,20 @@ from daybook.settings import shuffle_partitions
 
 # Spark numbers its files with five digits; beyond that, name order is no longer row order.
 _MAX_SORTED_FILES = 100_000
+_LARGE_FILE_BYTES = 8 * 2**20
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Sequence[str] = (), multiline: bool = True
+    spark: SparkSession, path: str, columns: Sequence[str] = (), multiline: bool | None = None
 ) -> DataFrame:
     """Read all columns, or the given ones, as text. Empty fields are null.
 
     Missing input, a missing column and a file whose header differs from the others' are errors.
-    Files are read in parallel. If no value holds a line break, `multiline=False` also lets Spark
-    split each file between tasks.
+    Spark can split a large file between tasks only if no value holds a line break. Unless
+    `multiline` tells whether any may, large files are first scanned for one.
     """
+    if multiline is None:
+        multiline = not _has_large_file(spark, path) or _has_open_quote(spark, path)
     rows = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
     require_columns(rows, columns)
     return rows.select(*map(column, columns)) if columns else rows
@@ -30,7 +33,8 @@ def read_csv(
 
 def read_numbered_csv(spark: SparkSession, path: str, name: str = "row_no") -> DataFrame:
     """Like `read_csv`, with each row's place from 1 when the files are taken in name order."""
-    return number_blocks(read_csv(spark, path), F.col("_metadata.file_path"), name)
+    whole_files = read_csv(spark, path, multiline=True)
+    return number_blocks(whole_files, F.col("_metadata.file_path"), name)
 
 
 def write_csv(
@@ -61,3 +65,14 @@ def write_csv(
         ignoreTrailingWhiteSpace=False,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     )
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.format("binaryFile").load(path)
+    return files.where(F.col("length") > _LARGE_FILE_BYTES).count() > 0
+
+
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    quotes = F.regexp_count("value", F.lit('"'))
+    lines = spark.read.text(path).where(F.col("value").contains('"'))
+    return lines.where(quotes % 2 == 1).count() > 0

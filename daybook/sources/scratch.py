@@ -30,7 +30,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 class ScratchFolder:
     """A new, uniquely named folder inside the shared folder.
 
-    It is removed at the end of a `with` block, and unless it is `lasting`, when the application ends.
+    It is removed when a `with` block ends or, unless it is `lasting`, when the application does.
     """
 
     def __init__(self, spark: SparkSession, lasting: bool = False):

@@ -82,7 +82,9 @@ class Target:
         """Forget the table's cached list of files, after another session has written to it."""
         self.spark.catalog.refreshTable(self._identifier)
 
-    def with_defaults(self, rows: DataFrame, defaults: Mapping[str, Any] | None = None) -> DataFrame:
+    def with_defaults(
+        self, rows: DataFrame, defaults: Mapping[str, Any] | None = None
+    ) -> DataFrame:
         """Add the columns that rows omit: from `defaults`, else the table's default, else null."""
         given, omitted = set(rows.columns), {}
         if unknown := sorted(given.union(defaults or ()) - set(self.schema.names)):

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.functions.times import utc_date
+from daybook.settings import session_setting
 from daybook.sources.scratch import ScratchFolder
 
 MAX_DAYS_LATE = 8
 
+# State with one entry per id outgrows the executors' heaps, where Spark would keep it by default.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None
@@ -49,12 +54,14 @@ class StreamJob(ABC):
 
     def run(self) -> None:
         """Process all files that have arrived since the last run, and return."""
+        provider = self.spark.conf.get(_STATE_STORE, None) or _STATE_ON_DISK
         for name, writer in self._writers().items():
-            query = (
-                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-                .trigger(availableNow=True)
-                .start()
-            )
+            with session_setting(self.spark, _STATE_STORE, provider):
+                query = (
+                    writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+                    .trigger(availableNow=True)
+                    .start()
+                )
             try:
                 query.awaitTermination()
             finally:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.times import DAY_SECONDS, HOUR_SECONDS, parse_second, period_of
 from daybook.operators.ranking import least_row
+from daybook.operators.skew import join_lookup
 from daybook.rides.bookings import PASSENGER, with_second
 from daybook.rides.cohorts import newly_registered
 from daybook.rides.passengers import current_registrations, with_home_country
@@ -47,7 +48,7 @@ class FirstDeliveries(StreamJob):
 
 
 class NewPassengerCounter(StreamJob):
-    """Counts new passengers per country. A correction takes back the count of the row it replaces."""
+    """Counts new passengers per country. A correction takes back the replaced row's count."""
 
     def __init__(self, stream: DataFrame, folder: str, as_of: date):
         super().__init__(stream, folder)
@@ -151,7 +152,9 @@ class SignupMatcher(StreamJob):
         self._within = within_seconds
         self._max_days_late = max_days_late
         self._events = BatchOutput(
-            self.spark, f"{folder}/events", "kind string, id_passenger string, second bigint, id string"
+            self.spark,
+            f"{folder}/events",
+            "kind string, id_passenger string, second bigint, id string",
         )
         self._pairs = BatchOutput(
             self.spark,
@@ -184,11 +187,10 @@ class SignupMatcher(StreamJob):
             F.col("is_new").alias("signup_is_new"),
             F.explode(F.array(period, period + 1)).alias("period"),
         )
+        bookings = events.where(F.col("kind") == "booking").withColumn("period", period)
         wait = F.col("second") - F.col("registered")
         return (
-            events.where(F.col("kind") == "booking")
-            .withColumn("period", period)
-            .join(signups, [PASSENGER, "period"])
+            join_lookup(bookings, signups, [PASSENGER, "period"], "inner")
             .where(wait.between(0, self._within) & (F.col("is_new") | F.col("signup_is_new")))
             .select(
                 PASSENGER,

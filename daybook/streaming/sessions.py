@@ -23,7 +23,7 @@ class SessionTracker(StreamJob):
 
     The horizon is the earliest time that the newest file could still bring. A session that ended
     over a gap before it is closed and never read again; only open ones pass to the next batch.
-    Files must come in `file_date` order, or their rows from before the horizon are too late as well.
+    Files must come in `file_date` order, or their rows from before the horizon are too late.
     """
 
     def __init__(
@@ -60,7 +60,8 @@ class SessionTracker(StreamJob):
     def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
         batch = scratch.store(batch)
         old_horizon = self._horizons.latest(batch_id).agg(F.max("horizon")).first()[0]
-        earliest = (F.unix_date(F.max("file_date")).cast("long") - self._max_days_late) * DAY_SECONDS
+        newest_day = F.unix_date(F.max("file_date")).cast("long")
+        earliest = (newest_day - self._max_days_late) * DAY_SECONDS
         advanced = batch.agg(F.greatest(earliest, F.lit(old_horizon)).alias("horizon"))
         horizon = self._horizons.write(advanced, batch_id).first().horizon
 
@@ -69,7 +70,8 @@ class SessionTracker(StreamJob):
             accepted &= F.col("second") >= old_horizon
         self._too_late.write(batch.where(~accepted), batch_id)
 
-        spans = self._open(batch_id).unionByName(as_spans(batch.where(accepted), PASSENGER, "second"))
+        arrived = as_spans(batch.where(accepted), PASSENGER, "second")
+        spans = self._open(batch_id).unionByName(arrived)
         state = F.when(F.col("end") + self._gap < F.lit(horizon), "closed").otherwise("open")
         sessions = merge_spans(spans, PASSENGER, self._gap).withColumn("state", state)
         self._sessions.write(sessions, batch_id)
@@ -130,7 +132,9 @@ class SessionLabeller(StreamJob):
     def _with_status(batch: DataFrame, known: DataFrame) -> DataFrame:
         """The batch with `status` and `last_session`. Only labelled rows keep their `second`."""
         earlier_days = (
-            Window.partitionBy(PASSENGER).orderBy("file_date").rowsBetween(Window.unboundedPreceding, -1)
+            Window.partitionBy(PASSENGER)
+            .orderBy("file_date")
+            .rowsBetween(Window.unboundedPreceding, -1)
         )
         days = (
             batch.groupBy(PASSENGER, "file_date")

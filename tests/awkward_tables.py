@@ -65,7 +65,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "load_runs": [dice.load_run(number) for number in range(300)],
         "load_overrides": [
             (1, "country_load", date(2025, 3, 10), date(2025, 1, 1), None, None, ["HK"]),
-            (2, "country_load", date(2025, 3, 10), None, date(9999, 12, 31), None, ["", None, "IN"]),
+            (2, "country_load", date(2025, 3, 10), None, date.max, None, ["", None, "IN"]),
             (3, "country_load", None, None, None, None, None),
             (4, "reversed", date(2025, 3, 10), date(2025, 3, 9), date(2025, 3, 1), None, None),
             (5, "nowhere", date(2025, 3, 10), None, None, date(2025, 1, 1), []),
@@ -146,7 +146,8 @@ class _Dice(random.Random):
 
     def load_day(self) -> date | None:
         ages = [self.randrange(12), self.randrange(33, 39), self.randrange(105), 375, -300]
-        return self.maybe(date(2025, 3, 10) - timedelta(days=self.choices(ages, [8, 3, 8, 1, 1])[0]))
+        (age,) = self.choices(ages, [8, 3, 8, 1, 1])
+        return self.maybe(date(2025, 3, 10) - timedelta(days=age))
 
     def record_id(self) -> int | None:
         return self.skewed(7, self.choice([2**63 - 1, -(2**63), *[self.randrange(-300, 900)] * 60]))

@@ -60,7 +60,8 @@ def test_amount_deciles(spark, data_dir, exact):
 
 def test_active_passengers(spark, data_dir, exact):
     truth = exact(f"""
-        SELECT as_of, count(DISTINCT id_passenger) FROM {sql.days("2021-01-01", "2021-07-15", "as_of")}
+        SELECT as_of, count(DISTINCT id_passenger)
+        FROM {sql.days("2021-01-01", "2021-07-15", "as_of")}
         LEFT JOIN (SELECT DISTINCT id_passenger, made::DATE AS day FROM {sql.USABLE_BOOKINGS})
             ON day BETWEEN as_of - 89 AND as_of
         GROUP BY 1""")
@@ -77,7 +78,8 @@ def test_hot_passengers(spark, data_dir, exact):
 
 def assert_frequent(reported, counts):
     total = sum(counts.values())
-    assert {key for key, count in counts.items() if count > 0.002 * total} <= {r[0] for r in reported}
+    heavy = {key for key, count in counts.items() if count > 0.002 * total}
+    assert heavy <= {key for key, _, _ in reported}
     for key, estimate, total_rows in reported:
         assert total_rows == total and counts[key] >= 0.001 * total
         assert abs(estimate - counts[key]) <= 0.0005 * total
@@ -102,7 +104,8 @@ def test_sketches_hold_far_beyond_their_capacity(spark):
 
 
 def test_the_sampled_load_is_a_fair_subset(spark, data_dir, exact):
-    source = bag(exact(f"SELECT {sql.COLUMNS} FROM huge_table WHERE country IN ({sql.COUNTRY_LIST})"))
+    statement = f"SELECT {sql.COLUMNS} FROM huge_table WHERE country IN ({sql.COUNTRY_LIST})"
+    source = bag(exact(statement))
     sample = rows_of(loads.sampled_country_load(spark, data_dir))
     assert sample <= source
 

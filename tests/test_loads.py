@@ -61,12 +61,12 @@ def test_faulty_loads_are_refused(settings, complaint):
 
 
 def test_a_stored_query_wins_and_its_parameters_are_values(spark, source, target, tmp_path):
-    query = "-- one country\nWITH own AS (SELECT * FROM IDENTIFIER(:table) WHERE country = :country)"
+    query = "-- A comment\nWITH own AS (SELECT * FROM IDENTIFIER(:table) WHERE country = :country)"
     (tmp_path / "day.sql").write_text(f"{query} SELECT * FROM own WHERE created_at < :run_date;\n")
 
     def run(country):
         parameters = {"table": source.name, "country": country}
-        config = {"target": target.name, "source": "ignored", "query_file": "day.sql", "days_back": 2}
+        config = dict(target=target.name, source="ignored", query_file="day.sql", days_back=2)
         load = Load.from_config(config | {"parameters": parameters}, tmp_path)
         return loads.run_load(spark, load, RUN_DATE)
 
@@ -103,7 +103,9 @@ def test_a_failed_step_stops_the_rest_and_undoes_nothing(spark, source, target):
 
 
 @pytest.mark.parametrize("got_through", [[], [(1, "IN")], [(1, "IN"), (1, "IN"), (2, "IN")]])
-def test_a_step_resumes_however_far_its_append_got(spark, source, target, frame, tmp_path, got_through):
+def test_a_step_resumes_however_far_its_append_got(
+    spark, source, target, frame, tmp_path, got_through
+):
     steps = [Load(target.name, source.name, matching={"country": code}) for code in ("IN", "HK")]
     with stopping_at(Target, "append"):
         loads.run_steps(spark, steps, journal=Journal(spark, f"{tmp_path}/journal"))
@@ -133,7 +135,8 @@ def test_arrivals_are_loaded_once_across_stops_and_repeats(spark, frame, table,
 
 def test_a_window_that_starts_after_its_end_loads_nothing(source, target):
     def run(*offsets):
-        return loads.append_window(target, source.read(), LoadWindow.daily(RUN_DATE, ["IN"], *offsets))
+        window = LoadWindow.daily(RUN_DATE, ["IN"], *offsets)
+        return loads.append_window(target, source.read(), window)
 
     assert [run(1, 2), run(2, 1)] == [0, 3]
 

@@ -58,10 +58,11 @@ def test_the_latest_change_wins_and_other_partitions_stay(spark, target, frame,
 def test_login_sessions_merge_by_token(spark, table, frame, tmp_path):
     copied = [(1, "a", ONE, "t", D2), (1, "a", ONE, "t", D1), (2, "b", None, "u", None)]
     target = table(SCHEMAS["session_tgt"], [*copied, (3, "c", None, None, D1)])
-    source = frame(SCHEMAS["session_src"], [(4, "d", NOON, "t"), (5, "e", None, "t"), (6, "f", None, "T")])
+    stored = [(4, "d", NOON, "t"), (5, "e", None, "t"), (6, "f", None, "T")]
+    source = frame(SCHEMAS["session_src"], stored)
     for run_date in (D3, date(2025, 4, 1)):
         merges.merge_login_sessions(target, source, f"{tmp_path}/tokenless", run_date)
-        assert rows_of(target.read()) == bag([(4, "d", NOON, "t", D1), copied[2], (6, "f", None, "T", D3)])
+        assert rows_of(target.read()) == bag([(*stored[0], D1), copied[2], (*stored[2], D3)])
     assert rows_of(spark.read.parquet(f"{tmp_path}/tokenless"), "id") == bag([(3,)])
 
 

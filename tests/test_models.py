@@ -6,7 +6,6 @@ from datetime import date, datetime, timezone
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from daybook.functions.times import parse_instant
 from daybook.models.rebooking import score_rebookings
@@ -70,14 +69,16 @@ def test_too_few_gaps_give_no_mixture(spark, empty_dir):
 
 def test_volume_bounds_equal_a_general_least_squares_fit(spark, data_dir):
     counted = sql.slice_counts("huge_table", "2024-12-01", "2025-03-09")
-    series = fetch(data_dir, f"SELECT country, list(row_count ORDER BY created_at) FROM {counted} GROUP BY 1")
+    statement = f"SELECT country, list(row_count ORDER BY created_at) FROM {counted} GROUP BY 1"
+    series = fetch(data_dir, statement)
     forecasts = models.learn_volume_bounds(spark, data_dir).orderBy("created_at").collect()
     design = np.column_stack([np.arange(99), np.eye(7)[np.arange(99) % 7]])
     assert len(forecasts) == 63
     for country, counts in series:
         fitted = design @ np.linalg.lstsq(design[:90], counts[:90], rcond=None)[0]
         margin = 3 * math.sqrt(((counts - fitted)[:90] ** 2).sum() / 82)
-        expected = np.column_stack([counts, fitted, np.maximum(fitted - margin, 0), fitted + margin])
+        lower, upper = np.maximum(fitted - margin, 0), fitted + margin
+        expected = np.column_stack([counts, fitted, lower, upper])
         actual = np.array([row[2:] for row in forecasts if row.country == country])
         assert actual == pytest.approx(expected[90:], abs=2e-6)
 
@@ -93,7 +94,7 @@ def test_rebooking_examples_and_labels(spark, data_dir):
 def test_rebooking_scores_beat_duration_and_ignore_the_future(spark, sample_dir):
     def scores(bookings):
         scored = score_rebookings(bookings, datetime(2021, 6, 1, tzinfo=timezone.utc))
-        return {(row.id_passenger, row.booked_at.timestamp()): row.score for row in scored.collect()}
+        return {(who, when.timestamp()): score for who, when, _, score in scored.collect()}
 
     bookings = read_dataset(spark, sample_dir, "bookings")
     score_of = scores(bookings)

@@ -43,7 +43,8 @@ def test_a_date_set_names_each_day_once_and_needs_both_ends_of_a_range():
     listed = [date(2025, 1, 2), date(2025, 1, 9)]
     ranges = date_set(listed, date(2025, 1, 1), date(2025, 1, 3))
     assert list(map(str, ranges)) == ["2025-01-01..2025-01-03", "2025-01-09..2025-01-09"]
-    assert date_set(listed, start=date(2024, 1, 1)) == date_set(listed, end=TODAY) == date_set(listed)
+    for half_a_range in ({"start": date(2024, 1, 1)}, {"end": TODAY}):
+        assert date_set(listed, **half_a_range) == date_set(listed)
 
 
 def test_daily_windows():

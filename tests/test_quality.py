@@ -68,14 +68,18 @@ def test_every_check_gets_its_own_verdict(logins):
 
 
 def test_a_check_that_fails_while_running_hides_no_other(logins):
-    broken = logins.repartition(2).withColumn("data", F.expr("if(id < 5, data, raise_error('bad'))"))
+    unreadable = F.expr("if(id < 5, data, raise_error('bad row'))")
+    broken = logins.repartition(2).withColumn("data", unreadable)
     report = report_on(broken, duplicates("data"), rows(), duplicates("session_id"))
     assert outcomes(report) == [(None, "error"), (8, "pass"), (1, "pass")]
 
 
 def test_checks_may_be_keyed_by_metric_and_name_catalog_tables(spark, table):
     name = table("data string", [("a",), ("a",), ("a",)]).name
-    config = {"RcountCheck": {"tableName": name}, "DuplicateCheck": {"tableName": name, "key_col": "data"}}
+    config = {
+        "RcountCheck": {"tableName": name},
+        "DuplicateCheck": {"tableName": name, "key_col": "data"},
+    }
     assert outcomes(run_checks(spark, checks_from_config(config))) == [(3, "pass"), (1, "pass")]
     unknown = checks_from_config([rows(table_name="missing"), rows(table_name="a.b.c")])
     assert outcomes(run_checks(spark, unknown)) == [(None, "error")] * 2
@@ -83,7 +87,12 @@ def test_checks_may_be_keyed_by_metric_and_name_catalog_tables(spark, table):
 
 @pytest.mark.parametrize(
     "setting",
-    [{"criticality": "yes"}, {"key_by_val": "id = 1"}, {"key_cols": "id"}, {"threshold": {"upper": "0"}}],
+    [
+        {"criticality": "yes"},
+        {"key_by_val": "id = 1"},
+        {"key_cols": "id"},
+        {"threshold": {"upper": "0"}},
+    ],
 )
 def test_settings_of_the_wrong_type_are_refused(setting):
     with pytest.raises(ValueError, match="must be of type"):

@@ -13,7 +13,8 @@ from tests.helpers import bag, rows_of, stopping_at
 
 SCHEMA = "id int, created_at date, country string"
 D1, D2, D3, D4 = DateRange(date(2025, 3, 1), date(2025, 3, 4))
-LOADED = [(1, D1, "IN"), (2, D1, "HK"), (3, D1, None), (4, D2, "IN"), (5, D3, "IN"), (6, None, "IN")]
+LOADED = [(1, D1, "IN"), (2, D1, "HK"), (3, D1, None), (4, D2, "IN"), (5, D3, "IN")]
+LOADED += [(6, None, "IN")]
 STAGED = [(11, D1, "IN"), (11, D1, "IN"), (12, D1, "HK"), (13, D3, "IN"), (14, D3, None)]
 STAGED += [(15, D4, "IN"), (16, None, "IN")]
 

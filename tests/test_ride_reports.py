@@ -28,7 +28,7 @@ PASSENGERS = """id,date_registered,country_code
 7,,ES
 8,junk,ES
 """
-SESSIONS = [("1", "A", "A_0"), ("2", "A", "A_1"), ("3", " A", " A_0"), ("4", "", "0"), ("5", "A", "")]
+SESSIONS = [line.split(",") for line in ("1,A,A_0", "2,A,A_1", "3, A, A_0", "4,,0", "5,A,")]
 COUNTS = [("DE", "2"), ("de", "1"), ("OTHER", "1"), ("FR", "1")]
 AS_OF = date(2021, 7, 15)
 
@@ -55,7 +55,8 @@ def test_sessions_replace_earlier_output_and_fit_one_file_on_request(spark, fold
         ride_reports.write_booking_sessions(
             spark, f"{folder}/bookings.csv", f"{folder}/out", single_file=single_file
         )
-        assert bag(records_in(folder / "out", "id_booking,id_passenger,id_session")) == bag(SESSIONS)
+        written = records_in(folder / "out", "id_booking,id_passenger,id_session")
+        assert bag(written) == bag(SESSIONS)
     assert len(list((folder / "out").glob("*.csv"))) == 1
 
 
@@ -109,3 +110,13 @@ def test_malformed_lines_are_quarantined_with_their_text(frame, tmp_path):
     stored = ingest_booking_lines(frame(SCHEMAS["booking_lines"], lines), f"{tmp_path}/out")
     assert rows_of(stored.accepted, "id", "id_passenger", "date_created") == bag([("1", None, "x")])
     assert rows_of(stored.quarantined, "file_name", "line_no", "raw_line") == bag(lines[2:])
+
+
+@pytest.mark.parametrize("last_value, is_split", [('say ""hi""', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, last_value, is_split):
+    filler = f"1,{'x' * 997}\n" * 10_000
+    (tmp_path / "large.csv").write_text(f'a,b\n{filler}2,"{last_value}"\n')
+    rows = read_csv(spark, f"{tmp_path}/large.csv")
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    assert rows.count() == 10_001
+    assert rows.where("a = '2'").first().b == last_value.replace('""', '"')

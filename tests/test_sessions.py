@@ -51,7 +51,7 @@ def walk(events, gap, max_length=float("inf")):
         if not own or second - own[-1][-1] > gap or second - own[-1][0] > max_length:
             own.append([])
         own[-1].append(second)
-    return [(key, number, times) for key, own in sessions.items() for number, times in enumerate(own)]
+    return [(key, *numbered) for key, own in sessions.items() for numbered in enumerate(own)]
 
 
 @pytest.mark.parametrize("reset_on_tie, field", [(False, 3), (True, 4)])
@@ -80,7 +80,8 @@ def test_labels_and_spans_agree_with_a_walk(frame, as_at_scale, pauses):
 
 def test_a_long_span_bridges_others_but_one_without_a_start_does_not(frame):
     spans = [("a", 0, 100, 1), ("a", 50, 51, 2), ("a", 110, 110, 1), ("a", 121, 121, 1)]
-    rows = frame("key string, start bigint, end bigint, row_count bigint", [*spans, ("a", None, 999, 1)])
+    spans.append(("a", None, 999, 1))
+    rows = frame("key string, start bigint, end bigint, row_count bigint", spans)
     assert rows_of(merge_spans(rows, "key", 10)) == bag([("a", 0, 110, 4), ("a", 121, 121, 1)])
 
 
@@ -117,5 +118,6 @@ def test_session_table_renumbers_only_what_a_late_booking_changes(spark, frame):
     expected += [("4", "A_1", None), ("5", None, None)]
     for _ in range(2):
         stored.add(late)
-        assert rows_of(stored.read(), "id_booking", "id_session", "previous_session") == bag(expected)
+        labels = rows_of(stored.read(), "id_booking", "id_session", "previous_session")
+        assert labels == bag(expected)
     assert files_of_june() == untouched != set()

@@ -94,7 +94,8 @@ def test_an_older_change_neither_overwrites_nor_revives(feed, table):
         [change(1, 1, "upsert", "12:00", 10), change(2, 2, "delete", "12:00")]
         + [change(3, 3, "upsert", "12:00", 30), change(4, 4, "upsert", "12:00", 40)],
         [change(5, 1, "upsert", "11:00", 11), change(6, 2, "upsert", "11:00", 21)]
-        + [change(7, 3, "delete", "12:00"), change(8, 4, "upsert", "13:00"), change(9, 1, None, "14:00")],
+        + [change(7, 3, "delete", "12:00"), change(8, 4, "upsert", "13:00")]
+        + [change(9, 1, None, "14:00")],
     )
     assert rows_of(job.result()) == bag([(1, 10, july(1)), (4, None, july(8))])
     assert rows_of(job.unusable(), "change_id", "reason") == bag([(9, "unknown_type")])
@@ -124,9 +125,19 @@ def test_labels_carry_on_across_runs_and_are_never_revised(feed):
     job = feed(
         sessions.SessionLabeller,
         "bookings",
-        [booking("1", "A", 1, "08:00"), booking("2", "A", 1, "23:58"), booking("3", None, 1, "08:00")],
-        [booking("4", "A", 2, "00:03"), booking("5", "A", 1, "08:01", 2), booking("6", "A", 2, "09:00")]
-        + [booking("7", "A", 2, "08:59", 3), booking("8", "A", 2, "09:00", 3), booking("9", "B", 3, "08:00")],
+        [
+            booking("1", "A", 1, "08:00"),
+            booking("2", "A", 1, "23:58"),
+            booking("3", None, 1, "08:00"),
+        ],
+        [
+            booking("4", "A", 2, "00:03"),
+            booking("5", "A", 1, "08:01", delivered=2),
+            booking("6", "A", 2, "09:00"),
+            booking("7", "A", 2, "08:59", delivered=3),
+            booking("8", "A", 2, "09:00", delivered=3),
+            booking("9", "B", 3, "08:00"),
+        ],
     )
     labelled = {"1": "A_0", "2": "A_1", "4": "A_1", "6": "A_2", "8": "A_2", "9": "B_0"}
     expected = [(id_, "labelled", session) for id_, session in labelled.items()]
@@ -135,8 +146,8 @@ def test_labels_carry_on_across_runs_and_are_never_revised(feed):
 
 
 def test_only_the_first_delivery_of_a_booking_is_passed_on(feed):
-    first = [booking("1", "B", 1, "08:00"), booking("1", "A", 1, "08:00"), booking("1", None, 1, "08:00")]
-    later = [booking("1", "A", 1, "07:00", 30), booking("2", "A", 30, "08:00"), booking(None, "A", 30, "08:00")]
+    first = [booking("1", passenger, 1, "08:00") for passenger in ("B", "A", None)]
+    later = [booking(id_, "A", 1, "07:00", delivered=30) for id_ in ("1", "2", None)]
     job = feed(rides.FirstDeliveries, "bookings", first, later)
     assert rows_of(job.result()) == bag([first[1], later[1]])
 
@@ -145,8 +156,16 @@ def test_a_correction_takes_back_a_count_and_a_new_day_recounts(feed):
     job = feed(
         partial(rides.NewPassengerCounter, as_of=july(15)),
         "passengers",
-        [("1", "2021-07-01", "DE", july(1)), ("2", "2021-04-17", "FR", july(1)), (None, "2021-07-01", "DE", july(1))],
-        [("1", "2021-07-01", None, july(2)), ("2", "2021-04-17", "FR", july(2)), ("3", "n/a", "ES", july(2))],
+        [
+            ("1", "2021-07-01", "DE", july(1)),
+            ("2", "2021-04-17", "FR", july(1)),
+            (None, "2021-07-01", "DE", july(1)),
+        ],
+        [
+            ("1", "2021-07-01", None, july(2)),
+            ("2", "2021-04-17", "FR", july(2)),
+            ("3", "n/a", "ES", july(2)),
+        ],
     )
     assert rows_of(job.result()) == bag([("OTHER", 1), ("FR", 1)])
     next_day = rides.NewPassengerCounter(job.stream, job.folder, july(16))
@@ -154,7 +173,8 @@ def test_a_correction_takes_back_a_count_and_a_new_day_recounts(feed):
 
 
 def test_hourly_counts_add_up_across_runs(feed, frame):
-    passengers = frame(SCHEMAS["passengers"], [("A", None, "FR", july(1)), ("A", None, "DE", july(2))])
+    registrations = [("A", None, "FR", july(1)), ("A", None, "DE", july(2))]
+    passengers = frame(SCHEMAS["passengers"], registrations)
     job = feed(
         partial(rides.HourlyBookingCounter, passengers=passengers),
         "bookings",
@@ -174,7 +194,8 @@ def test_signups_meet_bookings_whichever_comes_first(spark, tmp_path):
     bookings.deliver([booking("1", "A", 1, "08:00"), booking("2", "B", 1, "09:00")])
     new_job().run()
     passengers.deliver([("B", "2021-07-01 08:00:00", None, july(day)) for day in (2, 9, 10)])
-    bookings.deliver([booking("3", "A", 2, "08:00"), booking("4", "A", 2, "08:01"), booking("5", "A", 1, "07:59", 2)])
+    outside = [booking("4", "A", 2, "08:01"), booking("5", "A", 1, "07:59", delivered=2)]
+    bookings.deliver([booking("3", "A", 2, "08:00"), *outside])
     pairs = rows_of(run_with_a_stop(new_job).result(), "id_booking", "wait_seconds")
     assert pairs == bag([("1", 0), ("2", 3_600), ("2", 3_600), ("3", 86_400)])
 
@@ -210,7 +231,8 @@ def test_a_bad_day_is_quarantined_whole_and_stops_nothing(feed):
         times = ["n/a"] * unreadable + [str(july(day))] * (10 - unreadable)
         return [(str(n), "A", time, None, july(day)) for n, time in enumerate(times)]
 
-    good, garbled, doubled, later = delivery(1, 1), delivery(2, 2), delivery(3, 0) * 2, delivery(4, 0)
+    good, garbled = delivery(1, unreadable=1), delivery(2, unreadable=2)
+    doubled, later = delivery(3, unreadable=0) * 2, delivery(4, unreadable=0)
     job = feed(checks.DeliveryGate, "bookings", good + garbled, doubled + later)
     assert rows_of(job.published()) == bag(good + later)
     assert rows_of(job.quarantined()) == bag(garbled + doubled)
@@ -232,6 +254,7 @@ def test_keyed_output_reads_back_only_to_its_last_full_batch(spark, frame, tmp_p
     for batch_id, rows in enumerate(updates):
         output.update(frame(schema, rows), batch_id)
     assert rows_of(output.current()) == bag([("a", 1), (None, 0), ("b", None), ("c", 3)])
-    assert {name.split("/")[-2] for name in output.current().inputFiles()} == {"batch_id=2", "batch_id=3"}
+    folders = {name.split("/")[-2] for name in output.current().inputFiles()}
+    assert folders == {"batch_id=2", "batch_id=3"}
     wanted = frame("key string", [(None,), ("b",), ("b",)])
     assert rows_of(output.current(before=2, among=wanted)) == bag([(None, 0), ("b", 0)])

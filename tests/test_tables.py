@@ -69,7 +69,11 @@ def test_statistics_replace_older_ones(spark, table, frame):
     target.append(frame(schema, [(-1, "", None), (None, None, None)]))
     refresh_statistics(spark, target.name)
     assert rows_of(read_statistics(spark, target.name)) == bag(
-        [("id", 3, 1, "-1", "5", None), ("name", 3, 1, None, None, 2), ("note", 3, 3, None, None, None)]
+        [
+            ("id", 3, 1, "-1", "5", None),
+            ("name", 3, 1, None, None, 2),
+            ("note", 3, 3, None, None, None),
+        ]
     )
     with pytest.raises(AnalysisException):
         refresh_statistics(spark, "no_such_table")
