@@ -12,7 +12,7 @@ def delete_where(target: Target, condition: Column) -> int:
     count = doomed.count()
     if count:
         partitions = target.partitions_holding(doomed)
-        target.rewrite(target.read().where(partitions & is_not_true(condition)), partitions)
+        target.rewrite(target.read(partitions).where(is_not_true(condition)), partitions)
     return count
 
 

@@ -43,11 +43,12 @@ def upsert(
         write_screened(judged, F.isnull("reason"), screening_folder).accepted, target.schema
     )
     with ScratchFolder(target.spark) as scratch:
-        matched, updated = scratch.store_and_count(_rows_with_keys(target, accepted, key))
+        matched = _rows_with_keys(target, accepted, key)
+        matched, updated = scratch.store_and_measure(matched, F.count("*"))
         inserts = accepted.join(matched.select(key).distinct(), key, "left_anti")
         counts = UpsertCounts(updated, inserts.count())
         touched = target.partitions_holding(matched.unionByName(accepted.select(matched.columns)))
-        merged = update_rows(target.read().where(touched), accepted, key).unionByName(inserts)
+        merged = update_rows(target.read(touched), accepted, key).unionByName(inserts)
         target.rewrite(merged, touched)
     return counts
 
@@ -64,12 +65,12 @@ def merge_latest(target: Target, latest: DataFrame, feed: ChangeFeed = ChangeFee
     """Apply changes that are already reduced to one per key. They are computed only once."""
     with ScratchFolder(target.spark) as scratch:
         latest = scratch.store(latest)
-        touched = F.lit(True)
+        touched = None
         if target.partition_columns:
             leaving = _rows_with_keys(target, latest, feed.key)
             entering = latest.where(F.col(feed.kind) == UPSERT).select(leaving.columns)
             touched = target.partitions_holding(leaving.unionByName(entering))
-        target.rewrite(feed.apply(target.read().where(touched), latest), touched)
+        target.rewrite(feed.apply(target.read(touched), latest), touched)
 
 
 def merge_login_sessions(

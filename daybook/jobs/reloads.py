@@ -36,8 +36,8 @@ def replace_slices(target: Target, source: DataFrame, slices: Slices) -> None:
         target.overwrite(fresh, slices.contain_row())
         return
     by_day = slices.by.day in target.partition_columns
-    partitions = slices.on_their_days() if by_day else F.lit(True)
-    neighbours = target.read().where(partitions & is_not_true(slices.contain_row()))
+    partitions = slices.on_their_days() if by_day else None
+    neighbours = target.read(partitions).where(is_not_true(slices.contain_row()))
     target.rewrite(neighbours.unionByName(fresh), partitions)
 
 

@@ -54,7 +54,7 @@ class SessionTable:
                 stored.where(F.col("file_date").isin(resent)).select(*_BOOKING)
             )
         with ScratchFolder(self._table.spark) as scratch:
-            new, count = scratch.store_and_count(delivered)
+            new, count = scratch.store_and_measure(delivered, F.count("*"))
             if count:
                 self._merge(_unlabelled(new), max(last_run_of.values()) + 1, scratch)
 

@@ -24,11 +24,11 @@ def bounded_sessions(
         raise ValueError("the greatest length cannot be negative")
     scratch = ScratchFolder(events.sparkSession)
     events = events.where(F.col(key).isNotNull()).select(key, F.col(second).alias("second"))
-    sessions = scratch.store(merge_spans(as_spans(events, key, "second"), key, gap))
-
     length = F.col("end") - F.col("start")
-    most_cuts = (sessions.agg(F.max(length)).first()[0] or 0) // (max_length + 1)
-    if most_cuts:
+    unbounded = merge_spans(as_spans(events, key, "second"), key, gap)
+    sessions, longest = scratch.store_and_measure(unbounded, F.max(length))
+
+    if most_cuts := (longest or 0) // (max_length + 1):
         overlong = sessions.where(length > max_length)
         seconds = scratch.store(_busy_seconds(events, overlong, key, gap))
         starts = overlong.select(key, F.col("start").alias("second"))

@@ -8,7 +8,7 @@ A chain shrinks to about a third and a star to a point, so the passes are few an
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import HotKeys, join_lookup
+from daybook.operators.skew import HotKeys, join_lookup, store_with_hot_keys
 from daybook.settings import hot_key_rows
 from daybook.sources.scratch import ScratchFolder
 
@@ -48,25 +48,26 @@ def linked_groups(rows: DataFrame, record: str, link: str) -> DataFrame:
 
 def _components(edges: DataFrame, scratch: ScratchFolder) -> DataFrame:
     """Every `node` that has an edge, with a `leader` that it shares with its whole component."""
-    least_hot = hot_key_rows(edges.sparkSession)
     passes = []
-    edges, edge_count = scratch.store_and_count(_simplified(edges))
-    while edge_count:
-        hot = HotKeys() if edge_count < least_hot else None
-        parents = scratch.store(_parents(edges, seed=len(passes)))
+    while True:
+        edges, edge_count = scratch.store_and_measure(_simplified(edges), F.count("*"))
+        if not edge_count:
+            break
+        picks = _parents(edges, seed=len(passes))
+        parents, hubs = store_with_hot_keys(picks, ["node"], "degree", scratch)
         # Few trees are deeper than this. Those are merged in part, which is just as correct.
         leaders = parents
         for _ in range(_TREE_DEPTH - 1):
-            leaders = _renamed(leaders, "leader", parents, hot)
-        leaders = scratch.store(leaders)
-        passes.append((leaders, hot))
+            leaders = _renamed(parents, "leader", leaders, hubs)
+        leaders = scratch.store(leaders.drop("degree"))
+        passes.append((leaders, edge_count))
         for end in ("node", "neighbour"):
-            edges = _renamed(edges, end, leaders, hot)
-        edges, edge_count = scratch.store_and_count(_simplified(edges))
+            edges = _renamed(edges, end, leaders, hubs)
 
     members = edges.withColumnRenamed("neighbour", "leader")
-    for leaders, hot in reversed(passes):
-        members = _renamed(leaders, "leader", members, hot)
+    for leaders, edge_count in reversed(passes):
+        is_small = edge_count < hot_key_rows(edges.sparkSession)
+        members = _renamed(leaders, "leader", members, HotKeys() if is_small else None)
     return scratch.store(members)
 
 
@@ -81,7 +82,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _parents(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `node` with, as its `leader`, the other end of its edge with the least hash.
+    """Each `node` with its `degree` and, as `leader`, the other end of its edge of least hash.
 
     Where two nodes pick each other, the lesser is the root and leads both.
     """
@@ -90,7 +91,7 @@ def _parents(edges: DataFrame, seed: int) -> DataFrame:
         edges.select(rank.alias("rank"), F.expr("stack(2, node, neighbour, neighbour, node)"))
         .toDF("rank", "node", "leader")
         .groupBy("node")
-        .agg(F.min_by("leader", "rank").alias("leader"))
+        .agg(F.min_by("leader", "rank").alias("leader"), F.count("*").alias("degree"))
     )
     lesser, greater = F.least("node", "leader"), F.greatest("node", "leader")
     is_mutual = F.count("*").over(Window.partitionBy(lesser, greater)) == 2

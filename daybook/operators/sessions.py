@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from daybook.functions.times import period_of
 from daybook.operators.ordering import Ordered
 from daybook.operators.shaping import union_all
-from daybook.operators.skew import find_hot_keys, join_lookup, split_hot_rows
-from daybook.sources.scratch import materialize
+from daybook.operators.skew import join_lookup, split_hot_rows, store_with_hot_keys
+from daybook.sources.scratch import ScratchFolder
 
 SESSION_GAP = 300
 
@@ -134,20 +134,23 @@ def _labelled_parts(events: DataFrame, key: str, second: str, gap: int) -> list[
     parts = [ordinary.withColumn("session_no", F.when(F.col(second).isNotNull(), breaks))]
 
     if hot is not None:
-        # Once stored, the cells have a known size, and the events need no shuffle if it is small.
-        cells = _numbered_cells(as_spans(hot, key, second), key, gap)
-        cells = materialize(cells.drop("start", "end"))
-        labelled = join_lookup(
-            hot.withColumn("_cell", _cell(second, gap)),
-            cells.drop("row_count"),
-            [key, "_cell"],
-            nulls_match=True,
-            hot=find_hot_keys(cells, [key, "_cell"], weight="row_count"),
-        )
-        parts.append(labelled.drop("_cell"))
+        parts.append(_labelled_by_cell(hot, key, second, gap))
     return parts
 
 
+def _labelled_by_cell(events: DataFrame, key: str, second: str, gap: int) -> DataFrame:
+    """Once stored, the cells have a known size, and if that is small the events need no shuffle."""
+    cell_key = [key, "_cell"]
+    cells, crowded = store_with_hot_keys(
+        _numbered_cells(as_spans(events, key, second), key, gap).drop("start", "end"),
+        cell_key,
+        "row_count",
+        ScratchFolder(events.sparkSession),
+    )
+    placed, numbers = events.withColumn("_cell", _cell(second, gap)), cells.drop("row_count")
+    return join_lookup(placed, numbers, cell_key, nulls_match=True, hot=crowded).drop("_cell")
+
+
 def _cell(second: str, gap: int) -> Column:
     if gap < 0:
         raise ValueError("the gap cannot be negative")

@@ -11,9 +11,10 @@ from pyspark.sql.types import AtomicType
 from daybook.functions.names import column
 from daybook.functions.predicates import all_of
 from daybook.settings import hot_key_rows, shuffle_partitions
+from daybook.sources.scratch import ScratchFolder
 
 # A key of the least hot size is expected this often in the sample.
-_SAMPLE_HITS = 100
+_SAMPLE_HITS = 10
 # A key is hot from a quarter of an average shuffle partition on.
 _HOT_KEYS_PER_PARTITION = 4
 # Lanes are hashed to partitions, so it takes many small ones to fill those evenly.
@@ -46,28 +47,24 @@ class HotKeys:
         return F.coalesce(*tiers, F.lit(1))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Sample the key columns, in one Spark job, for keys that stand out in a shuffle.
 
-    Rows that are already counted name that column as `weight`, and are not sampled. Being hot takes
-    a fixed share of all rows, so there are at most four hot keys per shuffle partition.
+    Being hot takes a fixed share of all rows, so there are at most four hot keys per shuffle
+    partition however large the table is.
     """
-    spark = rows.sparkSession
-    least_rows = hot_key_rows(spark)
-    fraction = 1.0 if weight else min(1.0, _SAMPLE_HITS / least_rows)
-    most_keys = _HOT_KEYS_PER_PARTITION * shuffle_partitions(spark)
-    heaviest = (
-        rows.sample(fraction, seed=0)
-        .withColumn("_key", F.xxhash64(*keys))
-        .rollup("_key")
-        .agg(F.sum(weight or F.lit(1)).alias("hits"))
-        .where(F.col("hits") >= least_rows * fraction)
-        .orderBy(F.desc("hits"), "_key")
-        .limit(most_keys + 1)
-    )
-    hits = dict(heaviest.collect())
-    total = hits.pop(None, 0)
-    return HotKeys({key: n / total for key, n in hits.items() if n * most_keys >= total})
+    fraction = min(1.0, _SAMPLE_HITS / hot_key_rows(rows.sparkSession))
+    return _heaviest(rows.sample(fraction, seed=0), keys, F.lit(1 / fraction))
+
+
+def store_with_hot_keys(
+    counted: DataFrame, keys: Sequence[str], count: str, scratch: ScratchFolder
+) -> tuple[DataFrame, HotKeys]:
+    """Store a table with one row and `count` per key, and tell its hot keys without a sample."""
+    stored, greatest = scratch.store_and_measure(counted, F.max(count))
+    if (greatest or 0) < hot_key_rows(counted.sparkSession):
+        return stored, HotKeys()
+    return stored, _heaviest(stored, keys, F.col(count))
 
 
 def split_hot_rows(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
@@ -111,6 +108,22 @@ def join_lookup(
     return rows.join(lookup, all_of(conditions), how).drop("_lane", "_lookup_lane", *twins.values())
 
 
+def _heaviest(rows: DataFrame, keys: Sequence[str], weight: Column) -> HotKeys:
+    most_keys = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    heaviest = (
+        rows.withColumn("_key", F.xxhash64(*keys))
+        .rollup("_key")
+        .agg(F.sum(weight).alias("rows"))
+        .where(F.col("rows") >= hot_key_rows(rows.sparkSession))
+        .orderBy(F.desc("rows"), "_key")
+        .limit(most_keys + 1)
+    )
+    rows_of = dict(heaviest.collect())
+    # No hash is null, so that entry is the rollup's total.
+    total = rows_of.pop(None, 0)
+    return HotKeys({key: n / total for key, n in rows_of.items() if n * most_keys >= total})
+
+
 def _spread(rows: DataFrame) -> Column:
     """Parts different rows by content and copies by origin, alike in every attempt of a task."""
     names = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]

@@ -1,7 +1,7 @@
 """The standard appending loads. Each runs on a sandbox target and returns that table."""
 
 from datetime import datetime, time
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +59,7 @@ def query_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "parameters": {"table": sandbox.view(STAGING), "country": HOT_COUNTRY},
         "days_back": SETTLED_AFTER_DAYS,
     }
-    loads.run_load(spark, Load.from_config(config, Path(__file__).parent), RUN_DATE)
+    loads.run_load(spark, Load.from_config(config, resources.files(__package__)), RUN_DATE)
     return target.read()
 
 

@@ -3,9 +3,9 @@
 import re
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from daybook.settings import CHECKPOINT_DIR
 from daybook.sources.files import locate
@@ -63,11 +63,11 @@ class ScratchFolder:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def store_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Like `store`, with the number of rows, counted while they are written."""
+    def store_and_measure(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+        """Like `store`, with an aggregate of the rows that is taken while they are written."""
         written = Observation()
-        stored = self.store(rows.observe(written, F.count("*").alias("rows")))
-        return stored, written.get["rows"]
+        stored = self.store(rows.observe(written, aggregate.alias("figure")))
+        return stored, written.get["figure"]
 
     def discard(self) -> None:
         """Remove the folder that this object made."""

@@ -55,7 +55,7 @@ class Target:
         self.name = name
         self._identifier = table_identifier(name)
         self.schema = self.read().schema
-        self.partition_columns, self._is_managed = self._describe()
+        self.partition_columns, self._details = self._describe()
         self._finish_pending_rewrite()
 
     @classmethod
@@ -74,14 +74,20 @@ class Target:
         spark.sql(statement)
         return cls(spark, name)
 
-    def read(self) -> DataFrame:
-        """The table's rows as they are now."""
-        return self.spark.table(self._identifier)
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The rows that the table, or its partitions that meet a condition, hold now."""
+        rows = self.spark.table(self._identifier)
+        return rows if partitions is None else rows.where(partitions)
 
     def refresh(self) -> None:
         """Forget the table's cached list of files, after another session has written to it."""
         self.spark.catalog.refreshTable(self._identifier)
 
+    def require_files(self, purpose: str) -> None:
+        """Refuse a table that is not a folder of files, such as one in a database."""
+        if "Location" not in self._details:
+            raise ValueError(f"{purpose} needs a table of files, which {self.name} is not")
+
     def with_defaults(
         self, rows: DataFrame, defaults: Mapping[str, Any] | None = None
     ) -> DataFrame:
@@ -137,6 +143,8 @@ class Target:
     def partitions(self, condition: Column | None = None) -> list[Partition]:
         """The partitions in the catalog whose values meet a condition. No data is read."""
         if not self.partition_columns:
+            if condition is not None:
+                raise ValueError(f"{self.name} has no partitions to choose from")
             return []
         levels = F.split("partition", "/")
         values = []
@@ -150,10 +158,10 @@ class Target:
             known = known.where(condition)
         return [tuple(texts) for (texts,) in known.select(self._partition_of_row()).collect()]
 
-    def partitions_holding(self, rows: DataFrame) -> Column:
-        """A condition that covers the partitions of some rows, to confine a rewrite to them."""
+    def partitions_holding(self, rows: DataFrame) -> Column | None:
+        """A condition that covers the partitions of some rows; none if there are no partitions."""
         if not self.partition_columns:
-            return F.lit(True)
+            return None
         found = [texts for (texts,) in rows.select(self._partition_of_row()).distinct().collect()]
         conditions = []
         for level, name in enumerate(self.partition_columns):
@@ -168,7 +176,7 @@ class Target:
         specs = [self._partition_spec(partition) for partition in partitions]
         if not specs:
             return
-        if not self._is_managed:
+        if self._details.get("Type") != "MANAGED":
             # An external table keeps a dropped partition's files, and a later append revives them.
             names = [name for name in self.schema.names if name not in self.partition_columns]
             nothing = f"SELECT {', '.join('NULL' for _ in names)} WHERE false"
@@ -210,17 +218,17 @@ class Target:
             log.warning("completing an interrupted rewrite of %s", self.name)
             self._apply_rewrite(**json.loads(properties[_PENDING_REWRITE]))
 
-    def _describe(self) -> tuple[list[str], bool]:
-        """The partition columns, and whether the catalog owns the table's files."""
-        section, partition_columns, is_managed = None, [], False
+    def _describe(self) -> tuple[list[str], dict[str, str]]:
+        """The partition columns, and details such as the table's `Type` and `Location`."""
+        section, partition_columns, details = None, [], {}
         for name, value, _ in self.spark.sql(f"DESCRIBE EXTENDED {self._identifier}").collect():
             if name.startswith("# ") and name != "# col_name":
                 section = name
             elif section == "# Partition Information" and name in self.schema.names:
                 partition_columns.append(name)
-            elif section == "# Detailed Table Information" and name == "Type":
-                is_managed = value == "MANAGED"
-        return partition_columns, is_managed
+            elif section == "# Detailed Table Information":
+                details[name] = value
+        return partition_columns, details
 
     def _partition_of_row(self) -> Column:
         return F.array(*[column(name).cast("string") for name in self.partition_columns])

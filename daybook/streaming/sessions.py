@@ -13,6 +13,7 @@ from daybook.operators.sessions import SESSION_GAP, as_spans, label_sessions, me
 from daybook.operators.skew import join_lookup
 from daybook.rides.bookings import PASSENGER, passenger_events, with_second
 from daybook.rides.sessions import session_id, span_times
+from daybook.sources.literals import literal_frame
 from daybook.sources.scratch import ScratchFolder
 from daybook.streaming.base import MAX_DAYS_LATE, StreamJob, is_on_time
 from daybook.streaming.outputs import BatchOutput, KeyedOutput
@@ -58,21 +59,22 @@ class SessionTracker(StreamJob):
         return self._sessions.latest(before).where(F.col("state") == "open").drop("state")
 
     def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
-        batch = scratch.store(batch)
-        old_horizon = self._horizons.latest(batch_id).agg(F.max("horizon")).first()[0]
         newest_day = F.unix_date(F.max("file_date")).cast("long")
         earliest = (newest_day - self._max_days_late) * DAY_SECONDS
-        advanced = batch.agg(F.greatest(earliest, F.lit(old_horizon)).alias("horizon"))
-        horizon = self._horizons.write(advanced, batch_id).first().horizon
-
         accepted = is_on_time(self._max_days_late)
-        if old_horizon is not None:
-            accepted &= F.col("second") >= old_horizon
+        if previous := self._horizons.latest(batch_id).first():
+            earliest = F.greatest(earliest, F.lit(previous.horizon))
+            accepted &= F.col("second") >= previous.horizon
+
+        batch, horizon = scratch.store_and_measure(batch, earliest)
+        if horizon is None:
+            return
+        self._horizons.write(literal_frame(self.spark, [(horizon,)], "horizon bigint"), batch_id)
         self._too_late.write(batch.where(~accepted), batch_id)
 
         arrived = as_spans(batch.where(accepted), PASSENGER, "second")
         spans = self._open(batch_id).unionByName(arrived)
-        state = F.when(F.col("end") + self._gap < F.lit(horizon), "closed").otherwise("open")
+        state = F.when(F.col("end") + self._gap < horizon, "closed").otherwise("open")
         sessions = merge_spans(spans, PASSENGER, self._gap).withColumn("state", state)
         self._sessions.write(sessions, batch_id)
 

@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -107,8 +108,9 @@ def test_a_step_resumes_however_far_its_append_got(
     spark, source, target, frame, tmp_path, got_through
 ):
     steps = [Load(target.name, source.name, matching={"country": code}) for code in ("IN", "HK")]
-    with stopping_at(Target, "append"):
-        loads.run_steps(spark, steps, journal=Journal(spark, f"{tmp_path}/journal"))
+    journal = Journal(spark, f"{tmp_path}/journal")
+    with patch.object(Target, "append", side_effect=SystemExit), pytest.raises(SystemExit):
+        loads.run_steps(spark, steps, journal=journal)
     if got_through:
         target.append(frame("id bigint, country string", got_through))
     for _ in range(2):
@@ -117,6 +119,15 @@ def test_a_step_resumes_however_far_its_append_got(
     assert [step.status for step in outcomes] == ["skipped", "skipped"]
 
 
+def test_other_jobs_may_write_after_a_step_has_failed_cleanly(spark, source, target, tmp_path):
+    step = Load(target.name, source.name, matching={"country": "HK"})
+    with stopping_at(Target, "append"):
+        loads.run_steps(spark, [step], journal=Journal(spark, f"{tmp_path}/journal"))
+    loads.run_load(spark, step)
+    loads.run_steps(spark, [step], journal=Journal(spark, f"{tmp_path}/journal"))
+    assert ids_in(target) == [0, 3, 3]
+
+
 def test_arrivals_are_loaded_once_across_stops_and_repeats(spark, frame, table, tmp_path):
     times = [None, datetime(2025, 3, 1), datetime(2025, 3, 1, 0, 0, 1), datetime(2025, 3, 3)]
     source = frame("id int, arrived_at timestamp_ntz", enumerate([*times, datetime(2025, 4, 1)]))

@@ -33,8 +33,8 @@ def pushed_filters(frame):
         sessions.session_summary,
     ],
 )
-def test_sessions_of_ordinary_keys_take_one_shuffle_of_three_columns(spark, sample_dir, query):
-    plan = plan_of(query(spark, sample_dir))
+def test_sessions_of_ordinary_keys_take_one_shuffle_of_three_columns(spark, data_root, query):
+    plan = plan_of(query(spark, str(data_root / "sf0.001")))
     assert plan.count("Exchange") == 1
     assert "ReadSchema: struct<id:string,id_passenger:string,date_created:string>" in plan
 

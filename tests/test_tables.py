@@ -28,6 +28,13 @@ def test_overwrite_clears_chosen_partitions_that_get_no_rows(table, frame):
     assert rows_of(target.read()) == bag([(9, MONDAY), (3, TUESDAY)])
 
 
+def test_partitions_cannot_be_chosen_in_a_table_without_any(table, frame):
+    target = table(SCHEMA, ROWS)
+    with pytest.raises(ValueError, match="no partitions"):
+        target.overwrite(frame(SCHEMA, []), F.col("day") == MONDAY)
+    assert rows_of(target.read()) == bag(ROWS)
+
+
 def test_partition_values_may_hold_any_characters(table):
     labels = ["a/b=c", "100% +1", "it's", "back\\slash", "IN "]
     target = table("id int, label string", list(enumerate([*labels, "keep"])), ["label"])
@@ -83,7 +90,7 @@ def test_scratch_space_removes_only_itself(spark):
     neighbour = ScratchFolder(spark).store(spark.range(3))
     with ScratchFolder(spark) as scratch:
         assert scratch.path.startswith(shared_folder(spark))
-        assert scratch.store_and_count(spark.range(5))[1] == 5
+        assert scratch.store_and_measure(spark.range(5), F.sum("id"))[1] == 10
     assert not Path(urlparse(scratch.path).path).exists()
     assert neighbour.count() == 3
 
