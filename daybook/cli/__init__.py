@@ -5,7 +5,8 @@ import logging
 from collections.abc import Sequence
 
 import daybook
-from daybook.cli import loads, quality, reports, streams
+from daybook.cli import loads, merges, quality, reloads, reports, streams
+from daybook.operators.quality import QualityGateClosed
 from daybook.settings import get_session
 
 log = logging.getLogger("daybook")
@@ -15,7 +16,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it fails or a quality gate closes."""
     parser = argparse.ArgumentParser(prog="daybook", description=daybook.__doc__)
     subparsers = parser.add_subparsers(required=True, dest="command", metavar="COMMAND")
-    for module in (reports, quality, loads, streams):
+    for module in (reports, quality, loads, reloads, merges, streams):
         module.commands.add_to(subparsers)
     options = parser.parse_args(arguments)
 
@@ -23,6 +24,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.run(get_session(f"daybook {options.command}"), options)
+    except QualityGateClosed as closed:
+        log.error("the quality gate is closed: %s", closed)
+        return 1
     except Exception:
         log.exception("%s failed", options.command)
         return 1

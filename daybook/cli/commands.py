@@ -7,7 +7,9 @@ from datetime import date
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from daybook.sources.tables import Target, read_table
 
 Argument = tuple[str, dict[str, Any]]
 Handler = Callable[[SparkSession, Namespace], None]
@@ -61,3 +63,12 @@ def read_json(path: Path | str) -> Any:
 SOURCE = argument("source", "table to read, as table or schema.table")
 TARGET = argument("target", "table to change, as table or schema.table")
 COUNTRIES = argument("--countries", "country codes", nargs="+", required=True, metavar="CODE")
+RUN_DATE = day("--run-date", "the day that relative dates count from")
+START = day("--start", "first day", required=True)
+END = day("--end", "last day", required=True)
+JOURNAL = argument("--journal", "shared folder that records this job's progress", required=True)
+
+
+def target_and_source(spark: SparkSession, options: Namespace) -> tuple[Target, DataFrame]:
+    """The tables that the `TARGET` and `SOURCE` arguments name."""
+    return Target(spark, options.target), read_table(spark, options.source)

@@ -1,12 +1,12 @@
-"""Commands that load, reload, merge into and clean up warehouse tables."""
+"""Commands that add rows to warehouse tables."""
 
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
 from daybook.cli.commands import (
     COUNTRIES,
+    JOURNAL,
+    RUN_DATE,
     SOURCE,
     TARGET,
     Commands,
@@ -15,28 +15,19 @@ from daybook.cli.commands import (
     number,
     read_json,
     switch,
+    target_and_source,
 )
-from daybook.jobs import backfills, cleanup, loads, merges, reloads
+from daybook.jobs import loads, reloads
 from daybook.jobs.ingest import extract_table
 from daybook.jobs.journal import Journal
-from daybook.plans.backfills import requests_from_config
-from daybook.plans.dates import DateRange
+from daybook.jobs.serial import insert_with_serial
 from daybook.plans.loads import Load
 from daybook.plans.windows import LoadWindow, overrides_from_config, resolve_window
 from daybook.sources.jdbc import Database
-from daybook.sources.tables import Target, read_table
+from daybook.sources.tables import Target
 
 commands = Commands()
 
-RUN_DATE = day("--run-date", "the day that relative dates count from")
-START = day("--start", "first day", required=True)
-END = day("--end", "last day", required=True)
-JOURNAL = argument("--journal", "shared folder that records this job's progress", required=True)
-
-
-def _target_and_source(spark, options):
-    return Target(spark, options.target), read_table(spark, options.source)
-
 
 @commands.add(
     argument("config", "JSON file with one load or a list of steps", type=Path),
@@ -72,22 +63,13 @@ def daily_load(spark, options):
         overrides = overrides_from_config(spark, read_json(options.overrides))
         window = resolve_window(overrides, options.job or options.target, window, date.today())
     if options.replace or window.load_type == "historical":
-        reloads.reload_window(*_target_and_source(spark, options), window)
+        reloads.reload_window(*target_and_source(spark, options), window)
         print(f"{window.load_type} load replaced {window.days}")
     else:
-        count = loads.append_window(*_target_and_source(spark, options), window)
+        count = loads.append_window(*target_and_source(spark, options), window)
         print(f"{window.load_type} load appended {count} rows of {window.days}")
 
 
-@commands.add(
-    SOURCE, TARGET, COUNTRIES, RUN_DATE, number("--days", "days to reload", reloads.ROLLING_DAYS)
-)
-def rolling_reload(spark, options):
-    """Reload the last days, to pick up late rows and corrections."""
-    target, source = _target_and_source(spark, options)
-    reloads.reload_recent_days(target, source, options.run_date, options.countries, options.days)
-
-
 @commands.add(
     SOURCE,
     TARGET,
@@ -96,65 +78,68 @@ def rolling_reload(spark, options):
 )
 def load_arrivals(spark, options):
     """Append the rows that have arrived since the last run's cut-off."""
-    target, source = _target_and_source(spark, options)
+    target, source = target_and_source(spark, options)
     journal = Journal(spark, options.journal)
     print(f"appended {loads.append_new_arrivals(target, source, options.cut_off, journal)} rows")
 
 
-@commands.add(argument("config", "JSON file with one backfill request or a list"))
-def backfill(spark, options):
-    """Delete, reload or complete the requested dates."""
-    backfills.apply_requests(spark, requests_from_config(read_json(options.config)))
-
-
-@commands.add(SOURCE, TARGET, START, END, JOURNAL, number("--chunk-days", "days per chunk", 30))
-def chunked_backfill(spark, options):
-    """Reload a long range chunk by chunk, resuming at the first unfinished one."""
-    chunks = DateRange(options.start, options.end).chunks(options.chunk_days)
-    target, source = _target_and_source(spark, options)
-    backfills.reload_in_chunks(target, source, chunks, Journal(spark, options.journal))
-
-
-@commands.add(SOURCE, TARGET, argument("run_log", "table of load attempts"), START, END, COUNTRIES)
-def catch_up(spark, options):
-    """Reload the slices whose last attempt is not running, queued or successful."""
-    target, source = _target_and_source(spark, options)
-    run_log, days = Target(spark, options.run_log), DateRange(options.start, options.end)
-    outcome = backfills.catch_up(target, source, run_log, days, options.countries)
-    for (skipped_day, country), state in sorted(outcome.skipped.items()):
-        print(f"skipped {skipped_day} {country}: {state}")
-    print(f"reloaded {len(outcome.reloaded)} slices")
-
-
-@commands.add(SOURCE, TARGET, argument("unusable", "folder for the changes that are set aside"))
-def merge_changes(spark, options):
-    """Apply a table of upserts and deletes, the latest per id winning."""
-    merges.merge_feed(*_target_and_source(spark, options), options.unusable)
+@commands.add(
+    SOURCE,
+    TARGET,
+    COUNTRIES,
+    argument("--hot-country", "the country to load in shards", required=True),
+    argument("--order-by", "columns that decide which rows are first", nargs="+", required=True),
+    number("--shards", "shards of the hot country", 6),
+    number("--shard-cap", "rows per shard", 1_000),
+    number("--country-cap", "rows per other country", 100),
+)
+def capped_load(spark, options):
+    """Append the first rows of each country, and of each shard of the hot one."""
+    count = loads.append_capped(
+        *target_and_source(spark, options),
+        options.countries,
+        options.hot_country,
+        options.order_by,
+        options.shards,
+        options.shard_cap,
+        options.country_cap,
+    )
+    print(f"appended {count} rows")
 
 
 @commands.add(
     SOURCE,
     TARGET,
-    argument("screening", "folder for the accepted and the quarantined changes"),
-    argument("--key", "column to match on (default id)", default="id"),
+    argument("rates", "JSON file with the share of rows to take from each country"),
+    number("--seed", "chooses the sample", 1),
 )
-def upsert(spark, options):
-    """Update or insert rows by key, rejecting keys that come more than once."""
-    counts = merges.upsert(*_target_and_source(spark, options), options.screening, options.key)
-    print(f"updated {counts.updated} rows and inserted {counts.inserted}")
+def sampled_load(spark, options):
+    """Append a repeatable random sample."""
+    target, source = target_and_source(spark, options)
+    count = loads.append_sample(target, source, read_json(options.rates), options.seed)
+    print(f"appended {count} rows")
 
 
-@commands.add(TARGET, argument("condition", "SQL condition on the rows to delete"))
-def delete_rows(spark, options):
-    """Delete the rows that meet a condition."""
-    count = cleanup.delete_where(Target(spark, options.target), F.expr(options.condition))
-    print(f"deleted {count} rows")
+@commands.add(SOURCE, TARGET, RUN_DATE)
+def copy_logins(spark, options):
+    """Append all login sessions by descending token, with the run date as their day of copy."""
+    count = loads.copy_login_sessions(*target_and_source(spark, options), options.run_date)
+    print(f"appended {count} rows")
 
 
-@commands.add(TARGET)
-def deduplicate(spark, options):
-    """Reduce identical rows to one."""
-    print(f"removed {cleanup.remove_repeated_rows(Target(spark, options.target))} rows")
+@commands.add(
+    SOURCE,
+    TARGET,
+    argument("--create", "column definitions with which to create the target if it is absent"),
+    argument("--key", "the serial column (default id)", default="id"),
+    argument("--required", "columns that cannot be null", nargs="+", default=[]),
+)
+def insert(spark, options):
+    """Insert rows with serial keys, filling the columns that they omit with defaults."""
+    if options.create:
+        Target.create(spark, options.target, options.create)
+    count = insert_with_serial(*target_and_source(spark, options), options.key, options.required)
+    print(f"inserted {count} rows")
 
 
 @commands.add(

@@ -3,10 +3,12 @@
 from daybook.cli.commands import Commands, argument, day, number, switch
 from daybook.jobs import ingest
 from daybook.jobs import ride_reports as jobs
+from daybook.jobs.session_table import SessionTable
 from daybook.operators.sessions import SESSION_GAP
 from daybook.queries.catalog import standard_queries
 from daybook.rides.bookings import BOOKING_FIELDS
 from daybook.sources.csv import read_csv
+from daybook.sources.tables import read_table
 
 commands = Commands()
 
@@ -71,6 +73,21 @@ def validate_bookings(spark, options):
     ingest.validate_bookings(bookings, read_csv(spark, options.passengers, ["id"]), options.output)
 
 
+@commands.add(argument("lines", "table of file_name, line_no and raw_line"), OUTPUT)
+def ingest_lines(spark, options):
+    """Store well-formed booking lines as records and quarantine the others."""
+    ingest.ingest_booking_lines(read_table(spark, options.lines), options.output)
+
+
+@commands.add(
+    argument("delivery", "Parquet file or folder with whole days of bookings"),
+    argument("table", "the session table, which is created if it is absent"),
+)
+def update_sessions(spark, options):
+    """Add a delivery to a stored session table, renumbering where late bookings call for it."""
+    SessionTable(spark, options.table).add(spark.read.parquet(options.delivery))
+
+
 @commands.add(
     argument("name", "one of: %(choices)s", choices=sorted(standard_queries()), metavar="name"),
     argument("data_dir", "folder of NAME.parquet tables"),

@@ -1,4 +1,4 @@
-"""Commands that work off an inbox of Parquet files and end. Run them again when more arrive."""
+"""Commands that work off an inbox of files and end. Run them again when more have arrived."""
 
 from daybook.cli.commands import TARGET, Commands, argument, day
 from daybook.sources.datasets import SCHEMAS
@@ -8,81 +8,84 @@ from daybook.streaming.base import read_arrivals
 
 commands = Commands()
 
-INBOX = argument("inbox", "folder in which files arrive")
-FOLDER = argument("folder", "shared folder for the job's checkpoints and output")
+STREAM = (
+    argument("inbox", "folder in which files arrive"),
+    argument("folder", "shared folder for the job's checkpoints and output"),
+    argument("--format", "format of the files", choices=["parquet", "csv"], default="parquet"),
+)
 
 
 def _stream_and_folder(spark, options, dataset):
-    return read_arrivals(spark, options.inbox, SCHEMAS[dataset]), options.folder
+    return read_arrivals(spark, options.inbox, SCHEMAS[dataset], options.format), options.folder
 
 
-@commands.add(INBOX, FOLDER, TARGET, argument("--countries", "load only these", nargs="+"))
+@commands.add(*STREAM, TARGET, argument("--countries", "load only these", nargs="+"))
 def stream_load(spark, options):
     """Append new staging files to a target, each exactly once."""
     stream, folder = _stream_and_folder(spark, options, "huge_table")
     loads.FileLoader(stream, folder, Target(spark, options.target), options.countries).run()
 
 
-@commands.add(INBOX, FOLDER, TARGET)
+@commands.add(*STREAM, TARGET)
 def stream_changes(spark, options):
     """Merge new upserts and deletes into a table of current records."""
     stream, folder = _stream_and_folder(spark, options, "huge_table_changes")
     loads.ChangeApplier(stream, folder, Target(spark, options.target)).run()
 
 
-@commands.add(INBOX, FOLDER)
+@commands.add(*STREAM)
 def stream_slice_totals(spark, options):
     """Add new staging rows to the totals per day and country."""
     checks.SliceTotals(*_stream_and_folder(spark, options, "huge_table")).run()
 
 
-@commands.add(INBOX, FOLDER)
+@commands.add(*STREAM)
 def stream_duplicates(spark, options):
     """Update the list of login tokens that occur more than once."""
     stream, folder = _stream_and_folder(spark, options, "session_tgt")
     checks.DuplicateWatch(stream, folder, key="session_id", day="inserted_dt").run()
 
 
-@commands.add(INBOX, FOLDER)
+@commands.add(*STREAM)
 def stream_gate(spark, options):
     """Publish or quarantine each new day of bookings."""
     checks.DeliveryGate(*_stream_and_folder(spark, options, "bookings")).run()
 
 
-@commands.add(INBOX, FOLDER)
+@commands.add(*STREAM)
 def stream_sessions(spark, options):
     """Bring the sessions up to date with new bookings."""
     sessions.SessionTracker(*_stream_and_folder(spark, options, "bookings")).run()
 
 
-@commands.add(INBOX, FOLDER)
+@commands.add(*STREAM)
 def stream_labels(spark, options):
     """Give new bookings session ids that are never revised."""
     sessions.SessionLabeller(*_stream_and_folder(spark, options, "bookings")).run()
 
 
-@commands.add(INBOX, FOLDER)
+@commands.add(*STREAM)
 def stream_first_deliveries(spark, options):
     """Pass on the bookings that have not been delivered before."""
     rides.FirstDeliveries(*_stream_and_folder(spark, options, "bookings")).run()
 
 
-@commands.add(INBOX, FOLDER, day("--as-of", "the day to count for"))
+@commands.add(*STREAM, day("--as-of", "the day to count for"))
 def stream_new_passengers(spark, options):
     """Bring the new-passenger counts up to date with registrations and corrections."""
     stream, folder = _stream_and_folder(spark, options, "passengers")
     rides.NewPassengerCounter(stream, folder, options.as_of).run()
 
 
-@commands.add(INBOX, FOLDER, argument("passengers", "table of registrations"))
+@commands.add(*STREAM, argument("passengers", "table of registrations"))
 def stream_hourly(spark, options):
     """Add new bookings to the counts per hour and home country."""
     stream, folder = _stream_and_folder(spark, options, "bookings")
     rides.HourlyBookingCounter(stream, folder, read_table(spark, options.passengers)).run()
 
 
-@commands.add(argument("registrations", "folder in which passenger files arrive"), INBOX, FOLDER)
+@commands.add(argument("registrations", "folder in which passenger files arrive"), *STREAM)
 def stream_signups(spark, options):
     """Pair registrations with the bookings of their first 24 hours."""
-    passengers = read_arrivals(spark, options.registrations, SCHEMAS["passengers"])
+    passengers = read_arrivals(spark, options.registrations, SCHEMAS["passengers"], options.format)
     rides.SignupMatcher(passengers, *_stream_and_folder(spark, options, "bookings")).run()

@@ -1,8 +1,4 @@
-"""Backfills: working through requests, long ranges, and the gaps that a run log shows.
-
-A run log has one row per attempt to load a slice: `run_id`, which rises with time, `slice_date`,
-`country` and `run_state`.
-"""
+"""Backfills: working through requests, long ranges, and the gaps that a run log shows."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,15 +10,13 @@ from pyspark.sql import functions as F
 from daybook.jobs.journal import Journal
 from daybook.jobs.reloads import delete_slices, load_missing_slices, replace_slices
 from daybook.jobs.serial import insert_with_serial
+from daybook.operators.run_log import SETTLED_STATES, SUCCESS, last_states
 from daybook.plans.backfills import Action, BackfillRequest
 from daybook.plans.dates import DateRange, date_set
 from daybook.plans.slices import DAY_AND_COUNTRY, SliceColumns, Slices, distinct_countries
 from daybook.sources.literals import literal_frame
 from daybook.sources.tables import Target, read_table
 
-# The run states in which a slice needs no new attempt.
-SETTLED_STATES = ("running", "queued", "success")
-
 
 @dataclass(frozen=True)
 class CatchUp:
@@ -82,13 +76,8 @@ def catch_up(
     """
     runs = run_log.read().where(days.covers("slice_date"))
     countries = distinct_countries(countries)
-    last_attempts = (
-        runs.where(F.col("country").isin(*countries))
-        .groupBy("slice_date", "country")
-        .agg(F.max_by("run_state", "run_id").alias("state"))
-        .where(F.col("state").isin(*SETTLED_STATES))
-    )
-    skipped = {(day, country): state for day, country, state in last_attempts.collect()}
+    states = last_states(runs.where(F.col("country").isin(*countries))).collect()
+    skipped = {(day, country): state for day, country, state in states if state in SETTLED_STATES}
     due = [
         (day, country)
         for day in _days_with_runs(runs, days)
@@ -98,7 +87,7 @@ def catch_up(
     if due:
         replace_slices(target, source, Slices.listed(due, by))
         attempts = literal_frame(target.spark, due, "slice_date date, country string")
-        insert_with_serial(run_log, attempts, key="run_id", defaults={"run_state": "success"})
+        insert_with_serial(run_log, attempts, key="run_id", defaults={"run_state": SUCCESS})
     return CatchUp(due, skipped)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.predicates import is_not_true
 from daybook.operators.duplicates import duplicates_per_group
-from daybook.operators.reconcile import absent_groups
+from daybook.operators.reconcile import absent_groups, reconcile_groups
 from daybook.operators.shaping import align_to
 from daybook.operators.skew import join_lookup
 from daybook.plans.dates import date_set
@@ -96,6 +96,22 @@ def load_missing_slices(target: Target, source: DataFrame, within: Slices) -> Da
     return report
 
 
+def reload_differing_slices(
+    target: Target, source: DataFrame, window: LoadWindow, by: SliceColumns = DAY_AND_COUNTRY
+) -> list[tuple[date, str]]:
+    """Replace those of a window's slices whose rows differ from the source's, and return them."""
+    staged, loaded = (
+        rows.where(window.slices(by).contain_row()).withColumn("_day", F.to_date(by.day))
+        for rows in (align_to(source, target.schema), target.read())
+    )
+    values = [name for name in target.schema.names if name != by.country]
+    compared = reconcile_groups(staged, loaded, ["_day", by.country], values)
+    # There is at most one row per day and country of the window.
+    differing = sorted(row[:2] for row in compared.where(~F.col("in_sync")).collect())
+    replace_slices(target, source, Slices.listed(differing, by))
+    return differing
+
+
 def publish_checked_slices(
     target: Target,
     source: DataFrame,

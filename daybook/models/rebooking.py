@@ -37,17 +37,18 @@ def score_rebookings(bookings: DataFrame, cut: datetime, gap: int = SESSION_GAP)
 
 
 def _examples(bookings: DataFrame, gap: int) -> DataFrame:
-    second, duration = F.col("second"), F.col("duration")
-    moments = (
+    """The shortest booking of each passenger and second, with the passenger's history up to it."""
+    second, pause = F.col("second"), F.col("second") - F.col("previous")
+    events = (
         passenger_events(bookings)
-        .withColumn("duration", parse_second("date_close") - second)
-        .groupBy(PASSENGER, "second")
-        .agg(F.min(F.when(duration >= 0, duration)).alias("duration"))
+        .select(PASSENGER, second, (parse_second("date_close") - second).alias("duration"))
+        .withColumn("duration", F.when(F.col("duration") >= 0, F.col("duration")))
+        .withColumn("has_no_end", F.isnull("duration"))
     )
-    pause = second - F.col("previous")
     return (
-        Ordered.by(materialize(moments).where(second.isNotNull()), PASSENGER, ["second"])
+        Ordered.by(events, PASSENGER, ["second", "has_no_end", "duration"])
         .lag(second, "previous")
+        .where(~second.eqNullSafe(F.col("previous")))
         .running_count(pause <= gap, "retries")
         .running_count(pause > gap, "fresh_starts")
         .lead(second, "next")
@@ -61,7 +62,7 @@ def _features() -> list[Column]:
     """How long the booking lasted, the pause before it, and the passenger's habit of retrying."""
     return [
         *ramps(F.log1p("duration"), _DURATION_KNOTS),
-        F.isnull("duration").cast("double"),
+        F.col("has_no_end").cast("double"),
         *ramps(F.log1p(F.col("second") - F.col("previous")), _PAUSE_KNOTS),
         F.isnull("previous").cast("double"),
         F.log((F.col("retries") + 2) / (F.col("fresh_starts") + 4)),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.times import period_of
 from daybook.operators.sessions import SESSION_GAP, as_spans, merge_spans
+from daybook.operators.skew import join_lookup
 from daybook.sources.scratch import ScratchFolder
 
 
@@ -53,12 +54,12 @@ def _busy_seconds(events: DataFrame, sessions: DataFrame, key: str, gap: int) ->
     """The distinct seconds of some sessions, with their `row_count` and their session's `end`."""
     width = gap + 1
     cells = F.sequence(period_of(F.col("start"), width), period_of(F.col("end"), width))
+    placed = events.withColumn("cell", period_of(F.col("second"), width))
+    covered = sessions.select(key, "end", F.explode(cells).alias("cell"))
     return (
-        events.groupBy(key, "second")
+        join_lookup(placed, covered, [key, "cell"], "inner")
+        .groupBy(key, "second", "end")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("cell", period_of(F.col("second"), width))
-        .join(sessions.select(key, "end", F.explode(cells).alias("cell")), [key, "cell"])
-        .drop("cell")
     )
 
 

@@ -16,7 +16,7 @@ def reconcile_groups(
     """Per group, the rows on each side and those left over when equal rows pair off."""
     excess = F.col("source_rows") - F.col("target_rows")
     return (
-        _copies_per_side(source, target, [*groups, *values])
+        rows_per_side(source, target, [*groups, *values])
         .groupBy(*groups)
         .agg(
             F.sum("source_rows").alias("source_rows"),
@@ -44,7 +44,7 @@ def differing_keys(
         .when(F.bool_or(in_source != in_target), "copies")
     )
     return (
-        _copies_per_side(source, target, [key, *values])
+        rows_per_side(source, target, [key, *values])
         .where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(
@@ -58,11 +58,12 @@ def differing_keys(
 
 def absent_groups(source: DataFrame, target: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The groups that only the source has, with their `source_rows`."""
-    counted = _copies_per_side(source, target, groups)
+    counted = rows_per_side(source, target, groups)
     return counted.where(F.col("target_rows") == 0).drop("target_rows")
 
 
-def _copies_per_side(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
+def rows_per_side(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of values in some columns, with its `source_rows` and `target_rows`."""
     return (
         source.select(*columns, F.lit(True).alias("_in_source"))
         .unionByName(target.select(*columns, F.lit(False).alias("_in_source")))

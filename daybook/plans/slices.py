@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from daybook.functions.predicates import any_of
 from daybook.plans.dates import DateRange, date_set
 
+# Beyond this, looking a row's day up in a set is cheaper than comparing it with every range.
+_MOST_RANGES_TO_COMPARE = 4
+
 
 class SliceColumns(NamedTuple):
     """The names of the two columns that a table is sliced by."""
@@ -62,17 +65,26 @@ class Slices:
 
     def on_their_days(self) -> Column:
         """Whether a row is on a day that has one of the slices."""
-        ranges = sorted({days for days, _ in self.parts})
-        return any_of(days.covers(self.by.day) for days in ranges)
+        return self._on_days({days for days, _ in self.parts})
 
     def contain_row(self) -> Column:
         """Whether a row is in one of the slices."""
+        ranges_of = defaultdict(set)
+        for days, countries in self.parts:
+            ranges_of[countries].add(days)
         return any_of(
-            days.covers(self.by.day)
+            self._on_days(ranges)
             & (F.lit(True) if countries is None else F.col(self.by.country).isin(*countries))
-            for days, countries in self.parts
+            for countries, ranges in ranges_of.items()
         )
 
+    def _on_days(self, ranges: set[DateRange]) -> Column:
+        if len(ranges) <= _MOST_RANGES_TO_COMPARE:
+            return any_of(days.covers(self.by.day) for days in sorted(ranges))
+        listed = sorted({day for days in ranges for day in days})
+        overall = DateRange(listed[0], listed[-1])
+        return overall.covers(self.by.day) & F.to_date(self.by.day).isin(listed)
+
 
 def distinct_countries(countries: Iterable[str | None]) -> tuple[str, ...]:
     """A hand-written list without its repeats and nulls."""

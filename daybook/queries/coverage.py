@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators import coverage
 from daybook.operators.reconcile import differing_keys, reconcile_groups
+from daybook.operators.run_log import false_successes
 from daybook.plans.dates import DateRange
 from daybook.plans.slices import DAY_AND_COUNTRY
 from daybook.plans.windows import LoadWindow, resolve_windows
@@ -97,6 +98,31 @@ SOURCE_TARGET_DIFF_SQL = f"""
     WHERE id IN (SELECT id FROM uneven)"""
 
 
+def load_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slices whose last run is logged as a success, but which lack rows or have too many."""
+    return false_successes(
+        *(read_dataset(spark, data_dir, name) for name in ("load_runs", STAGING, TARGET))
+    )
+
+
+LOAD_RUN_AUDIT_SQL = """
+    WITH succeeded AS (
+        FROM load_runs
+        QUALIFY run_id = max(run_id) OVER (PARTITION BY slice_date, country)
+            AND run_state = 'success'
+    ), counted AS (
+        SELECT slice_date, country,
+            (SELECT count(*) FROM huge_table
+                WHERE created_at = slice_date AND country = succeeded.country) AS source_rows,
+            (SELECT count(*) FROM huge_table_parallel
+                WHERE created_at = slice_date AND country = succeeded.country) AS target_rows
+        FROM succeeded
+    )
+    SELECT *, CASE WHEN target_rows = 0 THEN 'empty' WHEN target_rows < source_rows THEN 'short'
+        ELSE 'surplus' END AS finding
+    FROM counted WHERE source_rows <> target_rows"""
+
+
 def volume_anomaly_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged slice of this year, judged against the same weekday of the four weeks before."""
     days = DateRange.half_open(date(2025, 1, 1), RUN_DATE)

@@ -166,8 +166,7 @@ def session_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all login sessions, by descending token, with the run date as their day of copy."""
     sandbox = Sandbox(spark, data_dir)
     target = sandbox.copy("session_tgt")
-    source = sandbox.read("session_src")
-    loads.append_sorted(target, source, "session_id", defaults={"inserted_dt": RUN_DATE})
+    loads.copy_login_sessions(target, sandbox.read("session_src"), RUN_DATE)
     return target.read()
 
 

@@ -169,6 +169,20 @@ MISSING_SLICES_LOAD_SQL = sql.appended("""
             AND loaded.country IS NOT DISTINCT FROM huge_table.country)""")
 
 
+def differing_slices_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the last 30 days with staging, and reload just the slices that are out of step."""
+    sandbox = Sandbox(spark, data_dir)
+    target = sandbox.copy(TARGET, partition_by=BY_DAY)
+    month = LoadWindow.daily(RUN_DATE, COUNTRIES, start_offset=30)
+    reloads.reload_differing_slices(target, sandbox.read(STAGING), month)
+    return target.read().select(TARGET_COLUMNS)
+
+
+DIFFERING_SLICES_RELOAD_SQL = sql.replaced(
+    f"created_at BETWEEN '2025-02-08' AND '2025-03-09' AND country IN ({sql.COUNTRY_LIST})"
+)
+
+
 def gated_slice_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the past week's slices that pass their checks; returns each slice's verdict."""
     sandbox = Sandbox(spark, data_dir)

@@ -10,6 +10,9 @@ from daybook.operators.ordering import number_blocks, sort_globally
 from daybook.operators.shaping import require_columns
 from daybook.settings import shuffle_partitions
 
+# Every file has a header, which is checked. Quotes within a value are doubled.
+DIALECT = {"header": True, "enforceSchema": False, "escape": '"'}
+
 # Spark numbers its files with five digits; beyond that, name order is no longer row order.
 _MAX_SORTED_FILES = 100_000
 _LARGE_FILE_BYTES = 8 * 2**20
@@ -26,7 +29,7 @@ def read_csv(
     """
     if multiline is None:
         multiline = not _has_large_file(spark, path) or _has_open_quote(spark, path)
-    rows = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    rows = spark.read.options(**DIALECT).csv(path, multiLine=multiline)
     require_columns(rows, columns)
     return rows.select(*map(column, columns)) if columns else rows
 
@@ -56,11 +59,9 @@ def write_csv(
         rows = sort_globally(rows, order_by)
         if shuffle_partitions(rows.sparkSession) > _MAX_SORTED_FILES:
             rows = rows.coalesce(_MAX_SORTED_FILES)
-    rows.write.option("timeZone", "UTC").csv(
+    rows.write.options(**DIALECT, timeZone="UTC").csv(
         path,
         mode="overwrite",
-        header=True,
-        escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

@@ -129,6 +129,7 @@ class Target:
         They are stored in the shared folder, and noted in a table property, before the table is
         touched. So a run that stops at any point loses nothing, and the next one completes it.
         """
+        self.require_files("a rewrite")
         staging = ScratchFolder(self.spark, lasting=True)
         staged, outcome = self._observed(align_to(rows, self.schema))
         staged.write.parquet(staging.path)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.functions.times import utc_date
 from daybook.settings import session_setting
+from daybook.sources.csv import DIALECT
 from daybook.sources.scratch import ScratchFolder
 
 MAX_DAYS_LATE = 8
@@ -18,18 +19,18 @@ _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 
 
 def read_arrivals(
-    spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, inbox: str, schema: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """The Parquet files in and below a folder, as a stream. Files must appear complete.
+    """The files in and below a folder, as a stream. Files must appear complete.
 
-    By default a batch takes all new files, so a delivery that was moved in as one folder is never
-    split between batches. Jobs that need whole days rely on that.
+    A batch takes all new files, so a delivery that was moved in as one folder is never split
+    between batches. Jobs that need whole days rely on that.
     """
     # Spark would silently skip a file that is over a week older than the newest one.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    if file_format == "csv":
+        reader = reader.options(**DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.format(file_format).load(inbox)
 
 
 def is_on_time(max_days_late: int) -> Column:

@@ -84,6 +84,18 @@ def test_windows_and_sorts_spread_copies_of_a_hot_row(mostly_copies, as_at_scale
     assert largest_share(sort_globally(mostly_copies, ["key"]).checkpoint()) < 0.25
 
 
+def test_results_stay_the_same_when_shuffle_output_is_lost(spark, mostly_copies, as_at_scale):
+    counts = mostly_copies.groupBy("key").agg(F.count("*").alias("rows"))
+    placed = Ordered.by(mostly_copies, "key", ["time"]).running_count(F.lit(True), "place").rows()
+    result = join_lookup(placed, counts, ["key"])
+    undisturbed = rows_of(result)
+    assert len(undisturbed) == 40_000
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(result) == undisturbed
+
+
 def test_numbers_are_consecutive_and_in_order(frame, as_at_scale):
     names = [f"n{n % 37:02d}" for n in range(300)] + ["same"] * 200
     numbered = number_rows(frame("name string", zip(names)), ["name"], "number", first=11)

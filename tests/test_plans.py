@@ -83,6 +83,15 @@ def test_counts_follow_the_real_calendar_and_cover_whole_days(frame):
     assert slice_counts(rows, days, []).isEmpty()
 
 
+def test_many_scattered_slices_select_exactly_their_rows(frame):
+    days = DateRange.days_back(TODAY, 59, 0)
+    every_slice = [(day, country) for day in days for country in ("IN", "HK")]
+    chosen = every_slice[::7]
+    rows = frame("created_at date, country string", [*every_slice, (None, "IN"), (TODAY, None)])
+    assert rows_of(rows.where(Slices.listed(chosen).contain_row())) == bag(chosen)
+    assert rows.where(Slices.listed(chosen[:-1]).on_their_days()).count() == 2 * len(chosen[:-1])
+
+
 @pytest.mark.parametrize(
     "config, complaint",
     [

@@ -34,6 +34,7 @@ STATEMENTS = {
     coverage.missing_date_ranges: coverage.MISSING_DATE_RANGES_SQL,
     coverage.slice_reconciliation: coverage.SLICE_RECONCILIATION_SQL,
     coverage.source_target_diff: coverage.SOURCE_TARGET_DIFF_SQL,
+    coverage.load_run_audit: coverage.LOAD_RUN_AUDIT_SQL,
     coverage.volume_anomaly_check: coverage.VOLUME_ANOMALY_SQL,
     coverage.load_window_plan: coverage.LOAD_WINDOW_PLAN_SQL,
     coverage.equal_date_chunks: coverage.EQUAL_DATE_CHUNKS_SQL,
@@ -76,6 +77,7 @@ STATEMENTS = {
     reloads.new_country_backfill_job: reloads.NEW_COUNTRY_BACKFILL_SQL,
     reloads.backfill_requests_job: reloads.BACKFILL_REQUESTS_SQL,
     reloads.missing_slices_load: reloads.MISSING_SLICES_LOAD_SQL,
+    reloads.differing_slices_reload: reloads.DIFFERING_SLICES_RELOAD_SQL,
     reloads.gated_slice_publish: reloads.GATED_SLICE_PUBLISH_SQL,
     sessions.booking_sessions: sessions.BOOKING_SESSIONS_SQL,
     sessions.sessions_tie_reset: sessions.SESSIONS_TIE_RESET_SQL,

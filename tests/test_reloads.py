@@ -91,6 +91,15 @@ def test_only_wholly_missing_slices_are_loaded_and_only_once(target, source):
     assert ids_in(target) == [1, 2, 3, 4, 5, 6, 14, 15]
 
 
+def test_only_slices_that_differ_are_reloaded(target, frame):
+    source = frame(SCHEMA, [LOADED[0], (12, D1, "HK"), LOADED[4], LOADED[4], (15, D4, "IN")])
+    window = LoadWindow.daily(D4, ["IN", "HK"], start_offset=3, end_offset=0)
+    differing = [(D1, "HK"), (D2, "IN"), (D3, "IN"), (D4, "IN")]
+    assert reloads.reload_differing_slices(target, source, window) == differing
+    assert reloads.reload_differing_slices(target, source, window) == []
+    assert ids_in(target) == [1, 3, 5, 5, 6, 12, 15]
+
+
 def test_slices_that_fail_their_checks_keep_their_old_rows(target, source):
     window = LoadWindow.daily(D3, ["IN", "HK"], start_offset=2)
     for _ in range(2):
