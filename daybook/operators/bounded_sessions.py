@@ -31,7 +31,7 @@ def bounded_sessions(
 
     if most_cuts := (longest or 0) // (max_length + 1):
         overlong = sessions.where(length > max_length)
-        seconds = scratch.store(_busy_seconds(events, overlong, key, gap))
+        seconds = _busy_seconds(events, overlong, key, gap, scratch)
         starts = overlong.select(key, F.col("start").alias("second"))
         jumps = _jumps(seconds, key, max_length, gap)
         for _ in range(most_cuts.bit_length() - 1):
@@ -50,13 +50,16 @@ def bounded_sessions(
     return sessions.withColumn("session_no", (place - 1).cast("long"))
 
 
-def _busy_seconds(events: DataFrame, sessions: DataFrame, key: str, gap: int) -> DataFrame:
+def _busy_seconds(
+    events: DataFrame, sessions: DataFrame, key: str, gap: int, scratch: ScratchFolder
+) -> DataFrame:
     """The distinct seconds of some sessions, with their `row_count` and their session's `end`."""
     width = gap + 1
     cells = F.sequence(period_of(F.col("start"), width), period_of(F.col("end"), width))
     placed = events.withColumn("cell", period_of(F.col("second"), width))
-    covered = sessions.select(key, "end", F.explode(cells).alias("cell"))
-    return (
+    # Unless they are stored, Spark takes the cells to be as few as the sessions.
+    covered = scratch.store(sessions.select(key, "end", F.explode(cells).alias("cell")))
+    return scratch.store(
         join_lookup(placed, covered, [key, "cell"], "inner")
         .groupBy(key, "second", "end")
         .agg(F.count("*").alias("row_count"))

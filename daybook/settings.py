@@ -1,5 +1,6 @@
 """The Spark session and the settings that the library reads from it."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -8,6 +9,8 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 HOT_KEY_ROWS = "spark.daybook.hotKeyRows"
 
+_SETTING_LOCK = threading.RLock()
+
 
 def get_session(name: str = "daybook") -> SparkSession:
     """The running session, or a new one that takes its master and sizes from `spark-submit`."""
@@ -27,13 +30,17 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting for the length of a block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+    """Change a setting for the length of a block.
+
+    Threads take turns, since all of them see a session's settings and one could undo another's.
+    """
+    with _SETTING_LOCK:
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)

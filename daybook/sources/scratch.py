@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,6 +28,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchFolder(rows.sparkSession).store(rows)
 
 
+def write_measuring(rows: DataFrame, aggregate: Column, write: Callable[[DataFrame], None]) -> Any:
+    """Write rows, and return an aggregate of them that is taken in passing."""
+    observation = Observation()
+    write(rows.observe(observation, aggregate.alias("figure")))
+    return observation.get["figure"]
+
+
 class ScratchFolder:
     """A new, uniquely named folder inside the shared folder.
 
@@ -58,18 +66,21 @@ class ScratchFolder:
         That reads several times faster than a checkpoint, and has a true size for Spark to choose
         joins by, whereas a checkpoint inherits an estimate that multiplies with every join.
         """
-        self._tables += 1
-        path = f"{self._path}/{self._tables}"
+        path = self._new_path()
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def store_and_measure(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
         """Like `store`, with an aggregate of the rows that is taken while they are written."""
-        written = Observation()
-        stored = self.store(rows.observe(written, aggregate.alias("figure")))
-        return stored, written.get["figure"]
+        path = self._new_path()
+        figure = write_measuring(rows, aggregate, lambda rows: rows.write.parquet(path))
+        return self._spark.read.schema(rows.schema).parquet(path), figure
 
     def discard(self) -> None:
         """Remove the folder that this object made."""
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
+
+    def _new_path(self) -> str:
+        self._tables += 1
+        return f"{self._path}/{self._tables}"

@@ -7,9 +7,10 @@ so each target must have one writer at a time.
 import json
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +18,7 @@ from daybook.functions.names import column, quoted, table_identifier, text_liter
 from daybook.functions.predicates import all_of
 from daybook.operators.shaping import align_to
 from daybook.settings import session_setting
-from daybook.sources.scratch import ScratchFolder
+from daybook.sources.scratch import ScratchFolder, write_measuring
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,7 @@ log = logging.getLogger(__name__)
 Partition = tuple[str | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _PENDING_REWRITE = "daybook.pendingRewrite"
 
 
@@ -109,7 +111,8 @@ class Target:
 
         An unpartitioned table stores them in the order in which they come.
         """
-        count, _ = self._insert(rows, overwrite=False)
+        count = self._insert(rows, F.count("*"), overwrite=False)
+        log.info("appended %d rows to %s", count, self.name)
         return count
 
     def overwrite(self, rows: DataFrame, partitions: Column | None = None) -> int:
@@ -119,9 +122,10 @@ class Target:
         partitions and must not be read from this table; for that there is `rewrite`.
         """
         before = self.partitions(partitions)
-        count, written = self._insert(rows, overwrite=True)
-        self.drop_partitions([partition for partition in before if partition not in written])
-        return count
+        written = self._insert(rows, self._rows_and_partitions(), overwrite=True)
+        self.drop_partitions(_left_empty(before, written))
+        log.info("overwrote %s with %d rows", self.name, written.rows)
+        return written.rows
 
     def rewrite(self, rows: DataFrame, partitions: Column | None = None) -> int:
         """Like `overwrite`, for rows that are derived from the table itself.
@@ -131,15 +135,18 @@ class Target:
         """
         self.require_files("a rewrite")
         staging = ScratchFolder(self.spark, lasting=True)
-        staged, outcome = self._observed(align_to(rows, self.schema))
-        staged.write.parquet(staging.path)
-        _, written = _counted(outcome)
-        emptied = [known for known in self.partitions(partitions) if known not in written]
-        note = text_literal(json.dumps({"path": staging.path, "emptied": emptied}))
+        before = self.partitions(partitions)
+        fitted = align_to(rows, self.schema)
+        written = write_measuring(
+            fitted, self._rows_and_partitions(), lambda rows: rows.write.parquet(staging.path)
+        )
+        pending = {"path": staging.path, "emptied": _left_empty(before, written)}
+        note = text_literal(json.dumps(pending))
         self._alter(f"SET TBLPROPERTIES ('{_PENDING_REWRITE}' = {note})")
-        count = self._apply_rewrite(staging.path, emptied)
+        self._apply_rewrite(**pending)
         staging.discard()
-        return count
+        log.info("rewrote %d rows of %s", written.rows, self.name)
+        return written.rows
 
     def partitions(self, condition: Column | None = None) -> list[Partition]:
         """The partitions in the catalog whose values meet a condition. No data is read."""
@@ -185,33 +192,30 @@ class Target:
                 self.spark.sql(f"INSERT OVERWRITE {self._identifier} {spec} {nothing}")
         self._alter(f"DROP IF EXISTS {', '.join(specs)}")
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> tuple[int, set[Partition]]:
+    def _insert(self, rows: DataFrame, measure: Column, overwrite: bool) -> Any:
+        """Write rows to the table, and return an aggregate of them."""
         rows = align_to(rows, self.schema)
         if self.partition_columns:
             # Few files per partition, while a large partition is still written by many tasks.
             rows = rows.hint("rebalance", *map(column, self.partition_columns))
-        rows, outcome = self._observed(rows)
-        with session_setting(
-            rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"
-        ):
-            rows.write.insertInto(self._identifier, overwrite=overwrite)
+        only_written_partitions = session_setting(rows.sparkSession, _OVERWRITE_MODE, "dynamic")
+        with only_written_partitions if overwrite else nullcontext():
+            figure = write_measuring(
+                rows, measure, lambda rows: rows.write.insertInto(self._identifier, overwrite)
+            )
         self.refresh()
-        count, written = _counted(outcome)
-        log.info("wrote %d rows to %s", count, self.name)
-        return count, written
+        return figure
 
-    def _observed(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
-        figures = [F.count("*").alias("rows")]
-        if self.partition_columns:
-            figures.append(F.collect_set(self._partition_of_row()).alias("partitions"))
-        outcome = Observation()
-        return rows.observe(outcome, *figures), outcome
+    def _rows_and_partitions(self) -> Column:
+        """An aggregate: the number of `rows`, and the `partitions` that they lie in."""
+        found = F.collect_set(self._partition_of_row()) if self.partition_columns else F.array()
+        return F.struct(F.count("*").alias("rows"), found.alias("partitions"))
 
-    def _apply_rewrite(self, path: str, emptied: Sequence[Partition]) -> int:
-        count, _ = self._insert(self.spark.read.schema(self.schema).parquet(path), overwrite=True)
+    def _apply_rewrite(self, path: str, emptied: Sequence[Partition]) -> None:
+        staged = self.spark.read.schema(self.schema).parquet(path)
+        self._insert(staged, F.count("*"), overwrite=True)
         self.drop_partitions(emptied)
         self._alter(f"UNSET TBLPROPERTIES ('{_PENDING_REWRITE}')")
-        return count
 
     def _finish_pending_rewrite(self) -> None:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._identifier}").collect())
@@ -245,6 +249,6 @@ class Target:
         self.spark.sql(f"ALTER TABLE {self._identifier} {change}")
 
 
-def _counted(outcome: Observation) -> tuple[int, set[Partition]]:
-    figures = outcome.get
-    return figures["rows"], {tuple(values) for values in figures.get("partitions", ())}
+def _left_empty(partitions: Sequence[Partition], written: Row) -> list[Partition]:
+    filled = set(map(tuple, written.partitions))
+    return [partition for partition in partitions if partition not in filled]

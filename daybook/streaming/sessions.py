@@ -1,8 +1,8 @@
 """Booking sessions over arriving files.
 
-Spark's `session_window` and per-key state functions hand all rows of a passenger to one task.
-These jobs instead apply the batch session operators, which split hot passengers, to each batch
-together with what earlier batches stored.
+Per-key state functions would hand all rows of a passenger to one task, and `session_window` shows a
+session only once a watermark has closed it. These jobs instead apply the batch session operators,
+which split hot passengers, to each batch together with what earlier batches stored.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -1,13 +1,12 @@
 import os
 import uuid
-from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from daybook.settings import CHECKPOINT_DIR, HOT_KEY_ROWS, session_setting
+from daybook.settings import CHECKPOINT_DIR, HOT_KEY_ROWS
 from daybook.sources.literals import literal_frame
 from daybook.sources.tables import Target
 from tests.awkward_tables import awkward_tables, write_tables
@@ -76,10 +75,11 @@ def as_at_scale(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with ExitStack() as stack:
-        for name, value in changes.items():
-            stack.enter_context(session_setting(spark, name, value))
-        yield
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    yield
+    for name in changes:
+        spark.conf.unset(name)
 
 
 @pytest.fixture

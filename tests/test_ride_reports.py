@@ -89,8 +89,13 @@ def test_faulty_input_is_refused(spark, folder):
         read_csv(spark, f"{folder}/mixed").collect()
 
 
-def test_any_text_survives_a_write_and_a_read(spark, frame, tmp_path):
-    texts = [" a ", " ", "a\nb", "a\r\nb", '"', 'a"b', "a\\", "#x", ",", "\t", "null", "é", None]
+@pytest.mark.parametrize("large_from", [0, 2**30])
+@pytest.mark.parametrize("breaks", [[], ["a\rb"], ["a\nb", "a\r\nb"]])
+def test_any_text_survives_a_write_and_a_read(
+    spark, frame, tmp_path, monkeypatch, breaks, large_from
+):
+    monkeypatch.setattr("daybook.sources.csv._LARGE_FILE_BYTES", large_from)
+    texts = [" a ", " ", *breaks, "\0", '"', 'a"b', "a\\", "#x", ",", "\t", "null", "é", None]
     rows = [(text, str(place), text) for place, text in enumerate([*texts, "x" * 30_000])]
     write_csv(frame("a string, place string, b string", rows), f"{tmp_path}/out")
     assert rows_of(read_csv(spark, f"{tmp_path}/out")) == bag(rows)
