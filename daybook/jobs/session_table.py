@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.sessions import SESSION_GAP, label_sessions
+from daybook.functions.predicates import is_not_true
+from daybook.operators.sessions import SESSION_GAP, label_sessions, last_labels, resume_sessions
 from daybook.operators.skew import find_hot_keys, join_lookup
 from daybook.rides.bookings import PASSENGER, with_second
 from daybook.rides.sessions import session_id
@@ -14,8 +15,8 @@ from daybook.sources.tables import Target
 
 _BOOKING = ("id_booking", PASSENGER, "file_date", "second")
 _COLUMNS = (
-    "id_booking string, id_passenger string, file_date date, second bigint, id_session string,"
-    " previous_session string, run_no int, file_week date"
+    "id_booking string, id_passenger string, file_date date, second bigint, session_no bigint,"
+    " id_session string, previous_session string, run_no int, file_week date"
 )
 
 
@@ -23,7 +24,8 @@ class SessionTable:
     """Bookings with the session ids that one run over all of them would give.
 
     A late booking can join two sessions or add one, which renumbers the passenger's later ones. So
-    an update labels the passengers in the delivery anew, and rewrites only the weeks that changed.
+    an update labels each passenger's bookings anew from the earliest delivered one on, and rewrites
+    only the weeks in which those were filed.
     """
 
     def __init__(self, spark: SparkSession, name: str, gap: int = SESSION_GAP):
@@ -45,7 +47,8 @@ class SessionTable:
         delivered = with_second(bookings).withColumnRenamed("id", "id_booking").select(*_BOOKING)
         last_run_of = dict(stored.groupBy("file_date").agg(F.max("run_no")).collect())
         if not last_run_of:
-            self._table.append(self._labelled(_unlabelled(delivered), run_no=1))
+            numbered = label_sessions(_unlabelled(delivered), PASSENGER, "second", self._gap)
+            self._table.append(_as_stored(numbered, run_no=1))
             return
 
         days = [day for (day,) in bookings.select("file_date").distinct().collect()]
@@ -59,31 +62,38 @@ class SessionTable:
                 self._merge(_unlabelled(new), max(last_run_of.values()) + 1, scratch)
 
     def _merge(self, new: DataFrame, run_no: int, scratch: ScratchFolder) -> None:
+        """Label new bookings, and with them the stored ones from each passenger's `cut` on."""
+        cuts, first_cut = scratch.store_and_measure(
+            new.groupBy(PASSENGER).agg(F.min("second").alias("cut")), F.min("cut")
+        )
         stored = self._table.read()
-        passengers = new.select(PASSENGER).distinct()
         hot = find_hot_keys(stored, [PASSENGER])
-        match = partial(join_lookup, lookup=passengers, keys=[PASSENGER], nulls_match=True, hot=hot)
+        with_cut = partial(join_lookup, lookup=cuts, keys=[PASSENGER], nulls_match=True, hot=hot)
+        is_affected = F.col("second") >= F.col("cut")
 
-        affected = match(stored, how="left_semi")
-        known = affected.select(*_BOOKING, F.col("id_session").alias("previous_session"))
-        labelled = scratch.store(self._labelled(scratch.store(known.unionByName(new)), run_no))
+        # The bulk of the table precedes every cut, and is reduced to a row per passenger at once.
+        is_old = F.col("second") < F.lit(first_cut)
+        old = with_cut(last_labels(stored.where(is_old), PASSENGER, "second"), how="left_semi")
+        recent = with_cut(stored.where(~is_old), how="inner")
+        settled = old.unionByName(recent.where(~is_affected).select(old.columns))
+        last = scratch.store(last_labels(settled, PASSENGER, "second"))
 
-        changed = labelled.where(~F.col("id_session").eqNullSafe(F.col("previous_session")))
-        weeks = self._table.partitions_holding(
-            changed.select("file_week").union(new.select(_file_week()))
-        )
-        others = match(stored.where(weeks), how="left_anti")
-        self._table.rewrite(others.unionByName(labelled.where(weeks)), weeks)
+        previous = F.col("id_session").alias("previous_session")
+        pending = scratch.store(recent.where(is_affected).select(*_BOOKING, previous).union(new))
+        numbered = resume_sessions(pending, last, PASSENGER, "second", self._gap)
 
-    def _labelled(self, bookings: DataFrame, run_no: int) -> DataFrame:
-        return label_sessions(bookings, PASSENGER, "second", self._gap).select(
-            *bookings.columns, session_id(), F.lit(run_no).alias("run_no"), _file_week()
-        )
+        weeks = self._table.partitions_holding(pending.select(_file_week()))
+        others = with_cut(stored.where(weeks)).where(is_not_true(is_affected)).drop("cut")
+        self._table.rewrite(others.unionByName(_as_stored(numbered, run_no)), weeks)
 
 
 def _unlabelled(bookings: DataFrame) -> DataFrame:
     return bookings.withColumn("previous_session", F.lit(None).cast("string"))
 
 
+def _as_stored(numbered: DataFrame, run_no: int) -> DataFrame:
+    return numbered.select("*", session_id(), F.lit(run_no).alias("run_no"), _file_week())
+
+
 def _file_week() -> Column:
     return F.trunc("file_date", "week").alias("file_week")

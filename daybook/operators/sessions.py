@@ -15,19 +15,50 @@ from pyspark.sql import functions as F
 from daybook.functions.times import period_of
 from daybook.operators.ordering import Ordered
 from daybook.operators.shaping import union_all
-from daybook.operators.skew import join_lookup, split_hot_rows, store_with_hot_keys
+from daybook.operators.skew import HotKeys, join_lookup, split_hot_rows, store_with_hot_keys
 from daybook.sources.scratch import ScratchFolder
 
 SESSION_GAP = 300
 
 
-def label_sessions(
-    events: DataFrame, key: str, second: str, gap: int = SESSION_GAP
-) -> DataFrame:
+def label_sessions(events: DataFrame, key: str, second: str, gap: int = SESSION_GAP) -> DataFrame:
     """Add `session_no`, from 0 per key. It is null on events without a time."""
     return union_all(_labelled_parts(events, key, second, gap))
 
 
+def last_labels(labelled: DataFrame, key: str, second: str) -> DataFrame:
+    """The time and `session_no` of each key's last labelled event."""
+    return (
+        labelled.where(F.col("session_no").isNotNull())
+        .groupBy(key)
+        .agg(F.max(second).alias(second), F.max("session_no").alias("session_no"))
+    )
+
+
+def resume_sessions(
+    events: DataFrame, last: DataFrame, key: str, second: str, gap: int = SESSION_GAP
+) -> DataFrame:
+    """Like `label_sessions`, numbering on from the `last_labels` of earlier events.
+
+    Each key's last earlier event takes part again. Its session comes out as number 0, so adding
+    the number that it really has puts all the others right.
+    """
+    resumed = last.withColumnRenamed("session_no", "_last_no")
+    ordinary, hot = split_hot_rows(events.unionByName(resumed, allowMissingColumns=True), key)
+    shift = F.max("_last_no").over(Window.partitionBy(key))
+    parts = [_labelled_by_window(ordinary, key, second, gap).withColumn("_shift", shift)]
+    if hot is not None:
+        # There is one shift per hot key.
+        shifts = hot.dropna(subset="_last_no").select(key, F.col("_last_no").alias("_shift"))
+        labelled = _labelled_by_cell(hot, key, second, gap)
+        parts.append(
+            join_lookup(labelled, F.broadcast(shifts), [key], nulls_match=True, hot=HotKeys())
+        )
+    number = F.col("session_no") + F.coalesce("_shift", F.lit(0))
+    new = union_all(parts).where(F.isnull("_last_no"))
+    return new.select(*events.columns, number.alias("session_no"))
+
+
 def aggregate_sessions(
     events: DataFrame, key: str, second: str, measures: Sequence[Column], gap: int = SESSION_GAP
 ) -> DataFrame:
@@ -127,15 +158,17 @@ def compare_gaps(events: DataFrame, key: str, second: str, gaps: Sequence[int])
 def _labelled_parts(events: DataFrame, key: str, second: str, gap: int) -> list[DataFrame]:
     """Labelled events of ordinary keys, still partitioned by key, and those of any hot keys."""
     ordinary, hot = split_hot_rows(events, key)
+    parts = [_labelled_by_window(ordinary, key, second, gap)]
+    if hot is not None:
+        parts.append(_labelled_by_cell(hot, key, second, gap))
+    return parts
 
+
+def _labelled_by_window(events: DataFrame, key: str, second: str, gap: int) -> DataFrame:
     in_order = Window.partitionBy(key).orderBy(second)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     breaks = F.count_if(F.col(second) - F.lag(second).over(in_order) > gap).over(so_far)
-    parts = [ordinary.withColumn("session_no", F.when(F.col(second).isNotNull(), breaks))]
-
-    if hot is not None:
-        parts.append(_labelled_by_cell(hot, key, second, gap))
-    return parts
+    return events.withColumn("session_no", F.when(F.col(second).isNotNull(), breaks))
 
 
 def _labelled_by_cell(events: DataFrame, key: str, second: str, gap: int) -> DataFrame:

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.times import DAY_SECONDS
-from daybook.operators.sessions import SESSION_GAP, as_spans, label_sessions, merge_spans
+from daybook.operators.sessions import (
+    SESSION_GAP,
+    as_spans,
+    last_labels,
+    merge_spans,
+    resume_sessions,
+)
 from daybook.operators.skew import join_lookup
 from daybook.rides.bookings import PASSENGER, passenger_events, with_second
 from daybook.rides.sessions import session_id, span_times
@@ -102,7 +108,7 @@ class SessionLabeller(StreamJob):
         self._progress = KeyedOutput(
             self.spark,
             f"{folder}/passengers",
-            "id_passenger string, last_second bigint, last_session bigint",
+            "id_passenger string, second bigint, session_no bigint",
             [PASSENGER],
         )
 
@@ -112,27 +118,15 @@ class SessionLabeller(StreamJob):
 
     def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
         batch = scratch.store(batch)
-        known = self._progress.current(batch_id, among=batch)
-        # Each passenger's last booking takes part again, so that its session is the batch's first.
-        resumed = known.select(PASSENGER, F.col("last_second").alias("second"))
-        events = resumed.unionByName(self._with_status(batch, known), allowMissingColumns=True)
-        labels = self._labels.write(
-            label_sessions(scratch.store(events), PASSENGER, "second", self._gap)
-            .where(F.col("status").isNotNull())
-            .withColumn("session_no", F.col("session_no") + F.coalesce("last_session", F.lit(0)))
-            .select("*", session_id()),
-            batch_id,
-        )
-        progress = (
-            labels.where(F.col("status") == "labelled")
-            .groupBy(PASSENGER)
-            .agg(F.max("second").alias("last_second"), F.max("session_no").alias("last_session"))
-        )
-        self._progress.update(progress, batch_id)
+        known = scratch.store(self._progress.current(batch_id, among=batch))
+        judged = scratch.store(self._with_status(batch, known))
+        numbered = resume_sessions(judged, known, PASSENGER, "second", self._gap)
+        labels = self._labels.write(numbered.select("*", session_id()), batch_id)
+        self._progress.update(last_labels(labels, PASSENGER, "second"), batch_id)
 
     @staticmethod
     def _with_status(batch: DataFrame, known: DataFrame) -> DataFrame:
-        """The batch with `status` and `last_session`. Only labelled rows keep their `second`."""
+        """The batch with its `status`. Only labelled rows keep their `second`."""
         earlier_days = (
             Window.partitionBy(PASSENGER)
             .orderBy("file_date")
@@ -142,8 +136,8 @@ class SessionLabeller(StreamJob):
             batch.groupBy(PASSENGER, "file_date")
             .agg(F.max("second").alias("latest"))
             .join(known, PASSENGER, "left")
-            .withColumn("seen_until", F.greatest("last_second", F.max("latest").over(earlier_days)))
-            .drop("latest", "last_second")
+            .withColumn("seen_until", F.greatest("second", F.max("latest").over(earlier_days)))
+            .select(PASSENGER, "file_date", "seen_until")
         )
         is_late = F.col("second") < F.col("seen_until")
         status = F.when(F.isnull("second"), "unusable").when(is_late, "late").otherwise("labelled")

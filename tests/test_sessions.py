@@ -3,12 +3,18 @@ from datetime import date
 from itertools import accumulate
 
 import pytest
-from hypothesis import example, given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from daybook.jobs.session_table import SessionTable
 from daybook.operators.bounded_sessions import bounded_sessions
-from daybook.operators.sessions import as_spans, label_sessions, merge_spans
+from daybook.operators.sessions import (
+    as_spans,
+    label_sessions,
+    last_labels,
+    merge_spans,
+    resume_sessions,
+)
 from daybook.rides.sessions import assign_sessions, gaps_between
 from daybook.sources.datasets import SCHEMAS
 from tests.helpers import bag, rows_of
@@ -78,6 +84,18 @@ def test_labels_and_spans_agree_with_a_walk(frame, as_at_scale, pauses):
     assert rows_of(merge_spans(as_spans(rows, "key", "second"), "key", 10)) == bag(spans)
 
 
+@given(PAUSES, st.integers(-60, 200))
+@settings(max_examples=4)
+def test_resumed_labels_equal_those_of_one_run(frame, as_at_scale, pauses, cut):
+    sessions = walk(events_from(pauses), gap=10)
+    labels = [(key, second, number) for key, number, times in sessions for second in times]
+    labelled = frame("key string, second bigint, session_no bigint", labels)
+    last = last_labels(labelled.where(labelled.second < cut), "key", "second")
+    later = labelled.where(labelled.second >= cut)
+    resumed = resume_sessions(later.drop("session_no"), last, "key", "second", 10)
+    assert rows_of(resumed) == rows_of(later)
+
+
 def test_a_long_span_bridges_others_but_one_without_a_start_does_not(frame):
     spans = [("a", 0, 100, 1), ("a", 50, 51, 2), ("a", 110, 110, 1), ("a", 121, 121, 1)]
     spans.append(("a", None, 999, 1))
@@ -121,3 +139,8 @@ def test_session_table_renumbers_only_what_a_late_booking_changes(spark, frame):
         labels = rows_of(stored.read(), "id_booking", "id_session", "previous_session")
         assert labels == bag(expected)
     assert files_of_june() == untouched != set()
+
+    stored.add(delivery(date(2021, 7, 16), ("6", "A", "n/a")))
+    assert rows_of(stored.read(), "id_booking", "id_session") == bag(
+        [*(label[:2] for label in expected), ("6", None)]
+    )
