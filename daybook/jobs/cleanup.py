@@ -1,8 +1,11 @@
 """Removing unwanted rows from a target. A stop midway loses none of the rows that should stay."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from daybook.functions.names import column
 from daybook.functions.predicates import is_not_true
+from daybook.operators.duplicates import duplicate_keys
 from daybook.sources.tables import Target
 
 
@@ -17,6 +20,12 @@ def delete_where(target: Target, condition: Column) -> int:
 
 
 def remove_repeated_rows(target: Target) -> int:
-    """Reduce rows that are equal in all columns to one, and return how many were removed."""
-    before = target.read().count()
-    return before - target.rewrite(target.read().distinct())
+    """Reduce rows that are equal in all columns to one, and return how many were removed.
+
+    A shuffle of hashes first finds the partitions that may hold any, and only those are rewritten.
+    """
+    hashed = target.read().withColumn("_hash", F.xxhash64(*map(column, target.schema.names)))
+    suspects = duplicate_keys(hashed, [*target.partition_columns, "_hash"])
+    partitions = target.partitions_holding(suspects)
+    rows = target.read(partitions)
+    return rows.count() - target.rewrite(rows.distinct(), partitions)

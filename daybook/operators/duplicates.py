@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.predicates import any_of
+from daybook.operators.shaping import digest_long_texts
 from daybook.sources.literals import literal_frame
 
 _MAX_KEY_CANDIDATE_COLUMNS = 10
@@ -21,7 +22,8 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def duplicate_versions(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Like `duplicate_keys`, with a `version_count` that is 1 where the rows are plain repeats."""
     return (
-        rows.groupBy(*keys, *values)
+        digest_long_texts(rows, values)
+        .groupBy(*keys, *values)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*keys)
         .agg(F.sum("_copies").alias("duplicate_count"), F.count("*").alias("version_count"))

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.shaping import digest_long_texts
+
 
 def reconcile_groups(
     source: DataFrame, target: DataFrame, groups: Sequence[str], values: Sequence[str]
@@ -16,7 +18,7 @@ def reconcile_groups(
     """Per group, the rows on each side and those left over when equal rows pair off."""
     excess = F.col("source_rows") - F.col("target_rows")
     return (
-        rows_per_side(source, target, [*groups, *values])
+        _versions(source, target, groups, values)
         .groupBy(*groups)
         .agg(
             F.sum("source_rows").alias("source_rows"),
@@ -44,7 +46,7 @@ def differing_keys(
         .when(F.bool_or(in_source != in_target), "copies")
     )
     return (
-        rows_per_side(source, target, [key, *values])
+        _versions(source, target, [key], values)
         .where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(
@@ -73,3 +75,10 @@ def rows_per_side(source: DataFrame, target: DataFrame, columns: Sequence[str])
             F.count_if(~F.col("_in_source")).alias("target_rows"),
         )
     )
+
+
+def _versions(
+    source: DataFrame, target: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    sides = (digest_long_texts(rows, values) for rows in (source, target))
+    return rows_per_side(*sides, [*keys, *values])

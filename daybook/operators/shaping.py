@@ -1,4 +1,4 @@
-"""Selecting rows and fitting them to another table's columns."""
+"""Selecting rows, and fitting their columns to another table or to a shuffle."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -6,11 +6,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from daybook.functions.names import column
 from daybook.functions.predicates import matches
 
+_DIGEST_LENGTH = 64
+
 
 def filter_rows(
     rows: DataFrame, matching: Mapping[str, Any] | None = None, condition: str | None = None
@@ -40,6 +42,20 @@ def align_to(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def digest_long_texts(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Replace long texts by their SHA-256 in columns that are only compared, to shuffle less.
+
+    Whatever stays is shorter than a digest, so it cannot be taken for one.
+    """
+    texts = {name: column(name) for name in names if rows.schema[name].dataType == StringType()}
+    return rows.withColumns(
+        {
+            name: F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+            for name, text in texts.items()
+        }
+    )
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames, with columns matched by name and repeats kept."""
     return reduce(DataFrame.unionByName, parts)
