@@ -21,6 +21,8 @@ from daybook.jobs import loads, reloads
 from daybook.jobs.ingest import extract_table
 from daybook.jobs.journal import Journal
 from daybook.jobs.serial import insert_with_serial
+from daybook.operators.quality import enforce, run_checks
+from daybook.plans.checks import checks_from_config
 from daybook.plans.loads import Load
 from daybook.plans.windows import LoadWindow, overrides_from_config, resolve_window
 from daybook.sources.jdbc import Database
@@ -33,12 +35,15 @@ commands = Commands()
     argument("config", "JSON file with one load or a list of steps", type=Path),
     RUN_DATE,
     argument("--journal", "shared folder that lets a stopped load resume; one per run date"),
+    argument("--checks", "JSON file of checks whose gate must be open for the load to start"),
 )
 def load(spark, options):
     """Append selections from tables or queries to their targets, step by step."""
     config = read_json(options.config)
     entries = config if isinstance(config, list) else [config]
     steps = [Load.from_config(entry, options.config.parent) for entry in entries]
+    if options.checks:
+        enforce(run_checks(spark, checks_from_config(read_json(options.checks))))
     journal = Journal(spark, options.journal) if options.journal else None
     loads.run_steps(spark, steps, options.run_date, journal, on_step=print)
 

@@ -38,9 +38,9 @@ def upsert(
     A change is quarantined in `screening_folder`, with a `reason`, if its key is `missing_key` or
     `ambiguous`, or if it has `no_parent`: no row of `parents` that agrees with it in all columns.
     """
-    judged = _with_reason(changes, key, parents)
+    marked = _with_reason(changes, key, parents)
     accepted = align_to(
-        write_screened(judged, F.isnull("reason"), screening_folder).accepted, target.schema
+        write_screened(marked, F.isnull("reason"), screening_folder).accepted, target.schema
     )
     with ScratchFolder(target.spark) as scratch:
         matched = _rows_with_keys(target, accepted, key)
@@ -100,13 +100,13 @@ def merge_login_sessions(
 
 
 def _with_reason(changes: DataFrame, key: str, parents: DataFrame | None) -> DataFrame:
-    judged = join_lookup(changes, duplicate_keys(changes, [key]), [key])
+    marked = join_lookup(changes, duplicate_keys(changes, [key]), [key])
     reason = F.when(F.isnull(key), "missing_key").when(F.isnotnull("duplicate_count"), "ambiguous")
     if parents is not None:
         known = parents.distinct().withColumn("_has_parent", F.lit(True))
-        judged = join_lookup(judged, known, parents.columns)
+        marked = join_lookup(marked, known, parents.columns)
         reason = reason.when(F.isnull("_has_parent"), "no_parent")
-    return judged.select(*changes.columns, reason.alias("reason"))
+    return marked.select(*changes.columns, reason.alias("reason"))
 
 
 def _rows_with_keys(target: Target, changes: DataFrame, key: str) -> DataFrame:

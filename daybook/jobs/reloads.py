@@ -52,7 +52,7 @@ def delete_slices(target: Target, slices: Slices) -> list[date]:
         days = _days_of(target.read().where(slices.contain_row()), slices.by)
         if days:
             replace_slices(target, target.read().limit(0), slices)
-    log.info("deleted slices of %d days from %s", len(days), target.name)
+    log.info("deleted from %s: %s", target.name, ", ".join(map(str, date_set(days))) or "nothing")
     return sorted(days)
 
 
@@ -90,8 +90,9 @@ def load_missing_slices(target: Target, source: DataFrame, within: Slices) -> Da
     slice_key = ["_day", by.country]
     missing = materialize(absent_groups(source, present, slice_key))
     report = missing.withColumnRenamed("_day", by.day)
-    if days := _days_of(report, by):
-        candidates = source.where(Slices.of(date_set(days), by=by).on_their_days())
+    if days := date_set(_days_of(report, by)):
+        log.info("%s lacks slices on %s", target.name, ", ".join(map(str, days)))
+        candidates = source.where(Slices.of(days, by=by).on_their_days())
         target.append(join_lookup(candidates, missing, slice_key, "left_semi", nulls_match=True))
     return report
 

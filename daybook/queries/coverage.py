@@ -124,21 +124,21 @@ LOAD_RUN_AUDIT_SQL = """
 
 
 def volume_anomaly_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each staged slice of this year, judged against the same weekday of the four weeks before."""
+    """Each staged slice of this year, compared with the same weekday of the four weeks before."""
     days = DateRange.half_open(date(2025, 1, 1), RUN_DATE)
     return coverage.volume_anomalies(read_dataset(spark, data_dir, STAGING), days, COUNTRIES)
 
 
 VOLUME_ANOMALY_SQL = f"""
     WITH counted AS (FROM {sql.slice_counts("huge_table", "2024-12-01", "2025-03-09")})
-    SELECT judged.*, CAST(median(earlier.row_count) AS DOUBLE) AS baseline,
-        CASE WHEN judged.row_count < baseline / 2 THEN 'low'
-            WHEN judged.row_count > baseline * 2 THEN 'high' ELSE 'pass' END AS status
-    FROM counted AS judged JOIN counted AS earlier
-        ON judged.country = earlier.country
-        AND judged.created_at - earlier.created_at IN (7, 14, 21, 28)
-    WHERE judged.created_at >= DATE '2025-01-01'
-    GROUP BY judged.created_at, judged.country, judged.row_count"""
+    SELECT marked.*, CAST(median(earlier.row_count) AS DOUBLE) AS baseline,
+        CASE WHEN marked.row_count < baseline / 2 THEN 'low'
+            WHEN marked.row_count > baseline * 2 THEN 'high' ELSE 'pass' END AS status
+    FROM counted AS marked JOIN counted AS earlier
+        ON marked.country = earlier.country
+        AND marked.created_at - earlier.created_at IN (7, 14, 21, 28)
+    WHERE marked.created_at >= DATE '2025-01-01'
+    GROUP BY marked.created_at, marked.country, marked.row_count"""
 
 
 def load_window_plan(spark: SparkSession, data_dir: str) -> DataFrame:

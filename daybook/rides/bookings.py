@@ -54,7 +54,7 @@ def parse_booking_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_bookings(bookings: DataFrame, passengers: DataFrame) -> DataFrame:
+def with_verdict(bookings: DataFrame, passengers: DataFrame) -> DataFrame:
     """Add a `verdict`: the booking's first fault, or `valid`. A missing end is no fault."""
     known = passengers.select(F.col("id").alias(PASSENGER), F.lit(True).alias("_known")).distinct()
     verdict = (

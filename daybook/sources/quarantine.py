@@ -20,11 +20,11 @@ def write_screened(rows: DataFrame, passes: Column, folder: str) -> Screened:
     Both come from one pass and one commit, so every row lands in exactly one of them. Earlier
     output is replaced.
     """
-    judged = rows.withColumn("outcome", F.when(passes, "accepted").otherwise("quarantined"))
-    judged.write.option("partitionOverwriteMode", "static").parquet(
+    marked = rows.withColumn("outcome", F.when(passes, "accepted").otherwise("quarantined"))
+    marked.write.option("partitionOverwriteMode", "static").parquet(
         folder, mode="overwrite", partitionBy="outcome"
     )
-    stored = rows.sparkSession.read.schema(judged.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(marked.schema).parquet(folder)
     return Screened(
         accepted=stored.where(F.col("outcome") == "accepted").drop("outcome"),
         quarantined=stored.where(F.col("outcome") == "quarantined").drop("outcome"),

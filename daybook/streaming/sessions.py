@@ -119,8 +119,8 @@ class SessionLabeller(StreamJob):
     def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
         batch = scratch.store(batch)
         known = scratch.store(self._progress.current(batch_id, among=batch))
-        judged = scratch.store(self._with_status(batch, known))
-        numbered = resume_sessions(judged, known, PASSENGER, "second", self._gap)
+        marked = scratch.store(self._with_status(batch, known))
+        numbered = resume_sessions(marked, known, PASSENGER, "second", self._gap)
         labels = self._labels.write(numbered.select("*", session_id()), batch_id)
         self._progress.update(last_labels(labels, PASSENGER, "second"), batch_id)
 
