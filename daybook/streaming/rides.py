@@ -154,7 +154,8 @@ class SignupMatcher(StreamJob):
         self._events = BatchOutput(
             self.spark,
             f"{folder}/events",
-            "kind string, id_passenger string, second bigint, id string",
+            "id_passenger string, second bigint, id string, kind string",
+            partition_by=["kind"],
         )
         self._pairs = BatchOutput(
             self.spark,
