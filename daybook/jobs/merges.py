@@ -13,6 +13,7 @@ from daybook.operators.changes import UPSERT, ChangeFeed, update_rows
 from daybook.operators.duplicates import duplicate_keys
 from daybook.operators.shaping import align_to
 from daybook.operators.skew import join_lookup
+from daybook.sources.files import require_input_outside
 from daybook.sources.quarantine import write_screened
 from daybook.sources.scratch import ScratchFolder
 from daybook.sources.tables import Target
@@ -57,6 +58,7 @@ def merge_feed(
     target: Target, changes: DataFrame, unusable_path: str, feed: ChangeFeed = ChangeFeed()
 ) -> None:
     """Apply each key's latest upsert or delete. Unusable changes are written to a path instead."""
+    require_input_outside(changes, unusable_path)
     feed.unusable(changes).write.parquet(unusable_path, "overwrite")
     merge_latest(target, feed.latest(changes), feed)
 

@@ -9,6 +9,7 @@ from daybook.functions.names import column
 from daybook.operators.ordering import number_blocks, sort_globally
 from daybook.operators.shaping import require_columns
 from daybook.settings import shuffle_partitions
+from daybook.sources.files import require_input_outside
 
 # Every file has a header, which is checked. Quotes within a value are doubled.
 DIALECT = {"header": True, "enforceSchema": False, "escape": '"'}
@@ -51,6 +52,7 @@ def write_csv(
     With `order_by`, the files in name order hold the rows in that order. `single_file` sends the
     finished rows through one writing task, so it is meant for small results.
     """
+    require_input_outside(rows, path)
     if single_file:
         rows = rows.repartition(1)
         if order_by:

@@ -1,6 +1,8 @@
 """Looking at folders on any file system that Spark can read."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -16,6 +18,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_input_outside(rows: DataFrame, output: str) -> None:
+    """Refuse an output path that holds files from which rows are read: writing would erase them."""
+    file_system, location = locate(rows.sparkSession, output)
+    folder = file_system.makeQualified(location).toUri().toString()
+    within = _place(folder)
+    if any(_place(name).startswith(within) for name in rows.inputFiles()):
+        raise ValueError(f"the output {output} would replace the input")
+
+
 def marked_subfolders(spark: SparkSession, folder: str, marker: str) -> list[str]:
     """The names of the subfolders that hold a marker file."""
     file_system, pattern = locate(spark, f"{folder}/*/{marker}")
@@ -27,3 +38,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     file_system, location = locate(spark, path)
     file_system.createNewFile(location)
+
+
+def _place(uri: str) -> str:
+    """One spelling for `file:/a` and `file:///a/`."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{parts.path.rstrip('/')}/"

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.sources.files import require_input_outside
+
 
 @dataclass(frozen=True)
 class Screened:
@@ -20,6 +22,7 @@ def write_screened(rows: DataFrame, passes: Column, folder: str) -> Screened:
     Both come from one pass and one commit, so every row lands in exactly one of them. Earlier
     output is replaced.
     """
+    require_input_outside(rows, folder)
     marked = rows.withColumn("outcome", F.when(passes, "accepted").otherwise("quarantined"))
     marked.write.option("partitionOverwriteMode", "static").parquet(
         folder, mode="overwrite", partitionBy="outcome"

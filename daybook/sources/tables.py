@@ -58,6 +58,8 @@ class Target:
         self._identifier = table_identifier(name)
         self.schema = self.read().schema
         self.partition_columns, self._details = self._describe()
+        if "partitionoverwritemode=static" in self._details.get("Storage Properties", "").lower():
+            raise ValueError(f"{name} is set to lose all partitions whenever one is overwritten")
         self._finish_pending_rewrite()
 
     @classmethod

@@ -89,6 +89,17 @@ def test_faulty_input_is_refused(spark, folder):
         read_csv(spark, f"{folder}/mixed").collect()
 
 
+@pytest.mark.parametrize("output", ["day 1", "day 1/", "day 1/bookings.csv"])
+def test_output_never_replaces_the_input(spark, tmp_path, output):
+    (tmp_path / "day 1").mkdir()
+    source = tmp_path / "day 1/bookings.csv"
+    source.write_text(BOOKINGS)
+    with pytest.raises(ValueError, match="would replace the input"):
+        ride_reports.write_booking_sessions(spark, str(source), f"{tmp_path}/{output}")
+    write_csv(read_csv(spark, str(source)), f"{tmp_path}/day")
+    assert source.read_text() == BOOKINGS
+
+
 @pytest.mark.parametrize("large_from", [0, 2**30])
 @pytest.mark.parametrize("breaks", [[], ["a\rb"], ["a\nb", "a\r\nb"]])
 def test_any_text_survives_a_write_and_a_read(

@@ -35,6 +35,13 @@ def test_partitions_cannot_be_chosen_in_a_table_without_any(table, frame):
     assert rows_of(target.read()) == bag(ROWS)
 
 
+def test_a_table_that_insists_on_static_overwrites_is_refused(spark):
+    layout = "PARTITIONED BY (day) OPTIONS (partitionOverwriteMode 'STATIC')"
+    spark.sql(f"CREATE TABLE insistent ({SCHEMA}) USING parquet {layout}")
+    with pytest.raises(ValueError, match="lose all partitions"):
+        Target(spark, "insistent")
+
+
 def test_partition_values_may_hold_any_characters(table):
     labels = ["a/b=c", "100% +1", "it's", "back\\slash", "IN "]
     target = table("id int, label string", list(enumerate([*labels, "keep"])), ["label"])
