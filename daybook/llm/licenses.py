@@ -18,7 +18,7 @@ UNRECOGNISED = "NOASSERTION"
 # A sentence with one of these, in lower case, is part of a notice.
 _CUE = (
     r"licen[cs]|copyright|rights reserved|public domain|permission|distribut|warrant|terms of|"
-    r"free software|creative commons|cc[ -]by|gnu |gpl|version \d"
+    r"free software|creative commons|\b(cc[ -]by|gnu\b|[al]?gpl(\b|v)|version \d)"
 )
 _HOLDER = r"^\W*copyright\W+(c\W+)?\d{4}(?!.*(licen[cs]|rights reserved))"
 _LICENSE_FILE = (
