@@ -33,7 +33,7 @@ def replace_slices(target: Target, source: DataFrame, slices: Slices) -> None:
         return
     fresh = align_to(source.where(slices.contain_row()), target.schema)
     if _are_whole_partitions(target, slices):
-        target.overwrite(fresh, slices.contain_row())
+        target.rewrite(fresh, slices.contain_row())
         return
     by_day = slices.by.day in target.partition_columns
     partitions = slices.on_their_days() if by_day else None

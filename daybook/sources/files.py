@@ -1,5 +1,7 @@
-"""Looking at folders on any file system that Spark can read."""
+"""Working with folders on any file system that Spark can read."""
 
+from collections.abc import Collection, Iterator
+from contextlib import closing
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +21,45 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def require_input_outside(rows: DataFrame, output: str) -> None:
-    """Refuse an output path that holds files from which rows are read: writing would erase them."""
+    """Refuse an output path that overlaps one from which rows are read: writing would erase them."""
     file_system, location = locate(rows.sparkSession, output)
-    folder = file_system.makeQualified(location).toUri().toString()
-    within = _place(folder)
-    if any(_place(name).startswith(within) for name in rows.inputFiles()):
-        raise ValueError(f"the output {output} would replace the input")
+    written = _place(file_system.makeQualified(location))
+    for read in map(_place, _root_paths(rows)):
+        if read.startswith(written) or written.startswith(read):
+            raise ValueError(f"the output {output} would replace the input")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. It must not exist yet."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def move_contents(spark: SparkSession, source: str, target: str, leave: Collection[str]) -> None:
+    """Add what one folder holds to another, except some names. After a stop, call it again."""
+    file_system, destination = locate(spark, target)
+
+    def merge(folder, into) -> None:
+        for status in file_system.listStatus(folder):
+            path = status.getPath()
+            if (name := path.getName()) in leave:
+                continue
+            moved = into.suffix(f"/{name}")
+            if status.isDirectory() and file_system.exists(moved):
+                merge(path, moved)
+            elif not file_system.rename(path, moved):
+                raise OSError(f"cannot move {path.toString()} to {moved.toString()}")
+
+    file_system.mkdirs(destination)
+    merge(locate(spark, source)[1], destination)
 
 
 def marked_subfolders(spark: SparkSession, folder: str, marker: str) -> list[str]:
@@ -40,7 +75,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def _place(uri: str) -> str:
+def _root_paths(rows: DataFrame) -> Iterator:
+    """The folders or files that were named to read some rows. No file within them is listed."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() != "LogicalRelation":
+            continue
+        if leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = leaf.relation().location().rootPaths()
+            yield from map(roots.apply, range(roots.size()))
+
+
+def _place(location) -> str:
     """One spelling for `file:/a` and `file:///a/`."""
-    parts = urlsplit(uri)
+    parts = urlsplit(location.toUri().toString())
     return f"{parts.scheme}://{parts.netloc}{parts.path.rstrip('/')}/"

@@ -36,14 +36,14 @@ def write_measuring(rows: DataFrame, aggregate: Column, write: Callable[[DataFra
 
 
 class ScratchFolder:
-    """A new, uniquely named folder inside the shared folder.
+    """A new, uniquely named folder inside the shared folder, or inside another `parent`.
 
     It is removed when a `with` block ends or, unless it is `lasting`, when the application does.
     """
 
-    def __init__(self, spark: SparkSession, lasting: bool = False):
+    def __init__(self, spark: SparkSession, lasting: bool = False, parent: str | None = None):
         self._spark = spark
-        self._path = f"{shared_folder(spark).rstrip('/')}/daybook-{uuid.uuid4().hex}"
+        self._path = f"{(parent or shared_folder(spark)).rstrip('/')}/daybook-{uuid.uuid4().hex}"
         self._file_system, self._location = locate(spark, self._path)
         self._tables = 0
         if not lasting:

@@ -1,23 +1,25 @@
 """Catalog tables as sources and targets of loads.
 
-Everything here goes through Spark's own table commands. Plain Parquet tables have no transactions,
-so each target must have one writer at a time.
+Plain Parquet tables have no transactions, so each target must have one writer at a time. A write
+that replaces rows goes to a folder beside the table first, and is then moved in. The old rows thus
+stay whole until the new ones are, and each row is written once.
 """
 
 import json
 import logging
+import posixpath
+import uuid
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from daybook.functions.names import column, quoted, table_identifier, text_literal
 from daybook.functions.predicates import all_of
 from daybook.operators.shaping import align_to
-from daybook.settings import session_setting
+from daybook.sources.files import move_contents, read_text, write_text
 from daybook.sources.scratch import ScratchFolder, write_measuring
 
 log = logging.getLogger(__name__)
@@ -26,13 +28,30 @@ log = logging.getLogger(__name__)
 Partition = tuple[str | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _PENDING_REWRITE = "daybook.pendingRewrite"
+_MANIFEST = "_manifest.json"
+_NO_DATA = (_MANIFEST, "_SUCCESS", "_temporary")
+
+
+class UnfinishedRewrite(ValueError):
+    """A table is between its old files and its new ones."""
+
+
+class Staged(NamedTuple):
+    """Rows that are written but not yet in their table, and the partitions they would replace."""
+
+    path: str
+    rows: int
+    partitions: list[Partition]
+    outdated: list[Partition]
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table or view named `table` or `schema.table`."""
-    return spark.table(table_identifier(name))
+    """A table or view named `table` or `schema.table`. One in mid-rewrite is refused."""
+    rows = spark.table(table_identifier(name))
+    if _pending_rewrite(spark, table_identifier(name)):
+        raise UnfinishedRewrite(f"{name} is being rewritten; if that job has stopped, run it again")
+    return rows
 
 
 def read_query(
@@ -49,17 +68,16 @@ def read_query(
 class Target:
     """An existing table that this application writes to.
 
-    Opening it completes a rewrite that an earlier run left unfinished.
+    Every method that reads or writes it first completes a rewrite that was left unfinished.
     """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
         self._identifier = table_identifier(name)
-        self.schema = self.read().schema
+        self._own_folders: dict[str, ScratchFolder] = {}
+        self.schema = spark.table(self._identifier).schema
         self.partition_columns, self._details = self._describe()
-        if "partitionoverwritemode=static" in self._details.get("Storage Properties", "").lower():
-            raise ValueError(f"{name} is set to lose all partitions whenever one is overwritten")
         self._finish_pending_rewrite()
 
     @classmethod
@@ -80,6 +98,7 @@ class Target:
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The rows that the table, or its partitions that meet a condition, hold now."""
+        self._finish_pending_rewrite()
         rows = self.spark.table(self._identifier)
         return rows if partitions is None else rows.where(partitions)
 
@@ -111,47 +130,67 @@ class Target:
     def append(self, rows: DataFrame) -> int:
         """Append rows, matching columns by name, and return their number.
 
-        An unpartitioned table stores them in the order in which they come.
+        An unpartitioned table stores them in the order in which they come. Empty text in a
+        partition column fails the write, here and below, because it would be read back as null.
         """
-        count = self._insert(rows, F.count("*"), overwrite=False)
+        self._finish_pending_rewrite()
+        count = self._insert(rows, F.count("*"), self._identifier)
+        self.refresh()
         log.info("appended %d rows to %s", count, self.name)
         return count
 
-    def overwrite(self, rows: DataFrame, partitions: Column | None = None) -> int:
+    def rewrite(self, rows: DataFrame, partitions: Column | None = None) -> int:
         """Make rows the whole content of the partitions that meet a condition, or of the table.
 
-        Chosen partitions that get no rows are dropped. The rows must lie within the chosen
-        partitions and must not be read from this table; for that there is `rewrite`.
+        The rows must lie within those partitions, and may be read from the table itself. Chosen
+        partitions that get none are dropped. If the write fails, the table is as it was. The
+        exchange of files that follows is noted in a table property, so it is never left half done.
         """
-        before = self.partitions(partitions)
-        written = self._insert(rows, self._rows_and_partitions(), overwrite=True)
-        self.drop_partitions(_left_empty(before, written))
-        log.info("overwrote %s with %d rows", self.name, written.rows)
-        return written.rows
-
-    def rewrite(self, rows: DataFrame, partitions: Column | None = None) -> int:
-        """Like `overwrite`, for rows that are derived from the table itself.
+        staged = self.stage(rows, outdated=self.partitions(partitions))
+        self._note_rewrite(staged, is_cleared=False)
+        self._exchange(staged, is_cleared=False)
+        self.release(staged)
+        log.info("rewrote %d rows of %s", staged.rows, self.name)
+        return staged.rows
+
+    def stage(self, rows: DataFrame, outdated: Sequence[Partition] = ()) -> Staged:
+        """Write rows in the table's own format and layout, to a new folder beside it."""
+        self.require_files("a rewrite or journalled append")
+        parent = posixpath.dirname(self._details["Location"])
+        folder = ScratchFolder(self.spark, lasting=True, parent=parent)
+        twin = table_identifier(f"{self.name}_staged_{uuid.uuid4().hex[:8]}")
+        location = text_literal(folder.path)
+        self.spark.sql(f"CREATE TABLE {twin} LIKE {self._identifier} LOCATION {location}")
+        try:
+            count, written = self._insert(rows, self._rows_and_partitions(), twin)
+        except Exception:
+            folder.discard()
+            raise
+        finally:
+            self.spark.sql(f"DROP TABLE {twin}")
+        written = list(map(tuple, written))
+        staged = Staged(folder.path, count, written, list({*outdated, *written}))
+        write_text(self.spark, f"{folder.path}/{_MANIFEST}", json.dumps(staged))
+        self._own_folders[folder.path] = folder
+        return staged
+
+    def staged_at(self, path: str) -> Staged:
+        """What an earlier call of `stage` returned."""
+        return Staged(*json.loads(read_text(self.spark, f"{path}/{_MANIFEST}")))
+
+    def publish(self, staged: Staged) -> None:
+        """Add staged rows to the table. Doing so again adds only those that had not got there."""
+        self._finish_pending_rewrite()
+        self._move_in(staged)
 
-        They are stored in the shared folder, and noted in a table property, before the table is
-        touched. So a run that stops at any point loses nothing, and the next one completes it.
-        """
-        self.require_files("a rewrite")
-        staging = ScratchFolder(self.spark, lasting=True)
-        before = self.partitions(partitions)
-        fitted = align_to(rows, self.schema)
-        written = write_measuring(
-            fitted, self._rows_and_partitions(), lambda rows: rows.write.parquet(staging.path)
-        )
-        pending = {"path": staging.path, "emptied": _left_empty(before, written)}
-        note = text_literal(json.dumps(pending))
-        self._alter(f"SET TBLPROPERTIES ('{_PENDING_REWRITE}' = {note})")
-        self._apply_rewrite(**pending)
-        staging.discard()
-        log.info("rewrote %d rows of %s", written.rows, self.name)
-        return written.rows
+    def release(self, staged: Staged) -> None:
+        """Remove the emptied folder of published rows, if this object made it."""
+        if folder := self._own_folders.pop(staged.path, None):
+            folder.discard()
 
     def partitions(self, condition: Column | None = None) -> list[Partition]:
         """The partitions in the catalog whose values meet a condition. No data is read."""
+        self._finish_pending_rewrite()
         if not self.partition_columns:
             if condition is not None:
                 raise ValueError(f"{self.name} has no partitions to choose from")
@@ -183,47 +222,72 @@ class Target:
 
     def drop_partitions(self, partitions: Sequence[Partition]) -> None:
         """Remove partitions and their rows from the table."""
+        self._finish_pending_rewrite()
+        self._drop(partitions)
+
+    def _drop(self, partitions: Sequence[Partition]) -> None:
         specs = [self._partition_spec(partition) for partition in partitions]
         if not specs:
             return
         if self._details.get("Type") != "MANAGED":
             # An external table keeps a dropped partition's files, and a later append revives them.
-            names = [name for name in self.schema.names if name not in self.partition_columns]
-            nothing = f"SELECT {', '.join('NULL' for _ in names)} WHERE false"
             for spec in specs:
-                self.spark.sql(f"INSERT OVERWRITE {self._identifier} {spec} {nothing}")
+                self._empty(spec)
         self._alter(f"DROP IF EXISTS {', '.join(specs)}")
 
-    def _insert(self, rows: DataFrame, measure: Column, overwrite: bool) -> Any:
-        """Write rows to the table, and return an aggregate of them."""
+    def _empty(self, spec: str = "") -> None:
+        nulls = ["NULL" for name in self.schema.names if name not in self.partition_columns]
+        nothing = f"SELECT {', '.join(nulls)} WHERE false"
+        self.spark.sql(f"INSERT OVERWRITE {self._identifier} {spec} {nothing}")
+
+    def _insert(self, rows: DataFrame, measure: Column, table: str) -> Any:
+        """Append rows to this table or a twin of it, and return an aggregate of them."""
         rows = align_to(rows, self.schema)
+        for name in self.partition_columns:
+            if self.schema[name].dataType == StringType():
+                refusal = F.raise_error(f"the partition column {name} cannot hold empty text")
+                value = F.when(column(name).isin("", _NULL_PARTITION), refusal)
+                rows = rows.withColumn(name, value.otherwise(column(name)))
         if self.partition_columns:
             # Few files per partition, while a large partition is still written by many tasks.
             rows = rows.hint("rebalance", *map(column, self.partition_columns))
-        only_written_partitions = session_setting(rows.sparkSession, _OVERWRITE_MODE, "dynamic")
-        with only_written_partitions if overwrite else nullcontext():
-            figure = write_measuring(
-                rows, measure, lambda rows: rows.write.insertInto(self._identifier, overwrite)
-            )
-        self.refresh()
-        return figure
+        return write_measuring(rows, measure, lambda rows: rows.write.insertInto(table))
 
     def _rows_and_partitions(self) -> Column:
         """An aggregate: the number of `rows`, and the `partitions` that they lie in."""
         found = F.collect_set(self._partition_of_row()) if self.partition_columns else F.array()
         return F.struct(F.count("*").alias("rows"), found.alias("partitions"))
 
-    def _apply_rewrite(self, path: str, emptied: Sequence[Partition]) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(path)
-        self._insert(staged, F.count("*"), overwrite=True)
-        self.drop_partitions(emptied)
-        self._alter(f"UNSET TBLPROPERTIES ('{_PENDING_REWRITE}')")
-
     def _finish_pending_rewrite(self) -> None:
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._identifier}").collect())
-        if _PENDING_REWRITE in properties:
+        if pending := _pending_rewrite(self.spark, self._identifier):
             log.warning("completing an interrupted rewrite of %s", self.name)
-            self._apply_rewrite(**json.loads(properties[_PENDING_REWRITE]))
+            staged = self.staged_at(pending["path"])
+            self._exchange(staged, pending["is_cleared"])
+            self.release(staged)
+
+    def _exchange(self, staged: Staged, is_cleared: bool) -> None:
+        """Clear the old rows and move the new ones in. Once that has begun, nothing is cleared."""
+        if not is_cleared:
+            if self.partition_columns:
+                self._drop(staged.outdated)
+            else:
+                self._empty()
+            self._note_rewrite(staged, is_cleared=True)
+        self._move_in(staged)
+        self._alter(f"UNSET TBLPROPERTIES ('{_PENDING_REWRITE}')")
+
+    def _note_rewrite(self, staged: Staged, is_cleared: bool) -> None:
+        note = text_literal(json.dumps({"path": staged.path, "is_cleared": is_cleared}))
+        self._alter(f"SET TBLPROPERTIES ('{_PENDING_REWRITE}' = {note})")
+
+    def _move_in(self, staged: Staged) -> None:
+        move_contents(self.spark, staged.path, self._details["Location"], leave=_NO_DATA)
+        # Both commands also do away with statistics that no longer hold.
+        if specs := " ".join(map(self._partition_spec, staged.partitions)):
+            self._alter(f"ADD IF NOT EXISTS {specs}")
+        elif "Statistics" in self._details:
+            self.spark.sql(f"ANALYZE TABLE {self._identifier} COMPUTE STATISTICS NOSCAN")
+        self.refresh()
 
     def _describe(self) -> tuple[list[str], dict[str, str]]:
         """The partition columns, and details such as the table's `Type` and `Location`."""
@@ -251,6 +315,6 @@ class Target:
         self.spark.sql(f"ALTER TABLE {self._identifier} {change}")
 
 
-def _left_empty(partitions: Sequence[Partition], written: Row) -> list[Partition]:
-    filled = set(map(tuple, written.partitions))
-    return [partition for partition in partitions if partition not in filled]
+def _pending_rewrite(spark: SparkSession, identifier: str) -> dict[str, Any] | None:
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {identifier}").collect())
+    return json.loads(properties.get(_PENDING_REWRITE, "null"))

@@ -1,7 +1,9 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import timezone
+from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import duckdb
 import pytest
@@ -21,6 +23,23 @@ def stopping_at(owner, method):
             yield
 
 
+@contextmanager
+def stopping_after_moves(count: int):
+    """Expect the block to be cut short when so many staged files have been moved into a table."""
+
+    def move_some(spark, source, target, leave):
+        source, target = (Path(urlparse(path).path) for path in (source, target))
+        for file in sorted(source.rglob("*.parquet"))[:count]:
+            moved = target / file.relative_to(source)
+            moved.parent.mkdir(parents=True, exist_ok=True)
+            file.rename(moved)
+        raise Stop("stopped for the test")
+
+    with patch("daybook.sources.tables.move_contents", move_some):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
 def bag(rows) -> Counter:
     """Rows without their order, but with their repeats."""
     return Counter(

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from daybook.sources.scratch import ScratchFolder, shared_folder
 from daybook.sources.statistics import read_statistics, refresh_statistics
-from daybook.sources.tables import Target
-from tests.helpers import bag, rows_of, stopping_at
+from daybook.sources.tables import Target, UnfinishedRewrite, read_table
+from tests.helpers import bag, rows_of, stopping_after_moves, stopping_at
 
 SCHEMA = "id int, day date"
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -22,29 +22,42 @@ def test_creating_a_table_again_keeps_it(spark, table):
     assert rows_of(Target.create(spark, target.name, "other string").read()) == bag(ROWS)
 
 
-def test_overwrite_clears_chosen_partitions_that_get_no_rows(table, frame):
+def test_a_rewrite_clears_chosen_partitions_that_get_no_rows(table, frame):
     target = table(SCHEMA, ROWS, ["day"])
-    assert target.overwrite(frame(SCHEMA, [(9, MONDAY)]), ~F.col("day").eqNullSafe(TUESDAY)) == 1
+    assert target.rewrite(frame(SCHEMA, [(9, MONDAY)]), ~F.col("day").eqNullSafe(TUESDAY)) == 1
     assert rows_of(target.read()) == bag([(9, MONDAY), (3, TUESDAY)])
 
 
 def test_partitions_cannot_be_chosen_in_a_table_without_any(table, frame):
     target = table(SCHEMA, ROWS)
     with pytest.raises(ValueError, match="no partitions"):
-        target.overwrite(frame(SCHEMA, []), F.col("day") == MONDAY)
+        target.rewrite(frame(SCHEMA, []), F.col("day") == MONDAY)
     assert rows_of(target.read()) == bag(ROWS)
 
 
-def test_a_table_that_insists_on_static_overwrites_is_refused(spark):
+def test_a_table_keeps_its_format_and_other_partitions_whatever_its_options(spark, frame):
     layout = "PARTITIONED BY (day) OPTIONS (partitionOverwriteMode 'STATIC')"
-    spark.sql(f"CREATE TABLE insistent ({SCHEMA}) USING parquet {layout}")
-    with pytest.raises(ValueError, match="lose all partitions"):
-        Target(spark, "insistent")
+    spark.sql(f"CREATE TABLE insistent ({SCHEMA}) USING orc {layout}")
+    target = Target(spark, "insistent")
+    target.append(frame(SCHEMA, ROWS))
+    target.rewrite(frame(SCHEMA, [(9, MONDAY)]), F.col("day") == MONDAY)
+    assert rows_of(target.read()) == bag([(9, MONDAY), *ROWS[2:]])
+
+
+def test_empty_text_is_refused_as_a_partition_value(table, frame):
+    schema, rows = "id int, country string", [(1, None), (2, "IN")]
+    target = table(schema, rows, ["country"])
+    for write in (target.append, target.rewrite):
+        with pytest.raises(Exception, match="cannot hold empty text"):
+            write(frame(schema, [(3, "IN"), (4, "")]))
+    assert rows_of(target.read()) == bag(rows)
 
 
 def test_partition_values_may_hold_any_characters(table):
     labels = ["a/b=c", "100% +1", "it's", "back\\slash", "IN "]
     target = table("id int, label string", list(enumerate([*labels, "keep"])), ["label"])
+    target.rewrite(target.read())
+    assert rows_of(target.read(), "label") == bag(zip([*labels, "keep"]))
     target.drop_partitions(target.partitions(F.col("label").isin(labels)))
     assert rows_of(target.read()) == bag([(5, "keep")])
 
@@ -55,23 +68,41 @@ def test_dropped_rows_of_an_external_table_do_not_come_back(spark, frame, tmp_pa
     target.drop_partitions(target.partitions(~F.col("day").eqNullSafe(TUESDAY)))
     target.append(frame(SCHEMA, [(8, MONDAY), (9, None)]))
     assert rows_of(target.read()) == bag([(3, TUESDAY), (8, MONDAY), (9, None)])
+    target.rewrite(target.read().where("id > 3"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "t"))) == bag([(8, MONDAY), (9, None)])
+
+
+def staged_files(spark):
+    warehouse = Path(urlparse(spark.conf.get("spark.sql.warehouse.dir")).path)
+    return {file for file in warehouse.glob("daybook-*/**/*.parquet") if file.stat().st_size}
 
 
 @pytest.mark.parametrize("partition_by", [[], ["day"]])
-def test_an_interrupted_rewrite_is_completed_by_the_next_run(spark, table, partition_by):
-    target = table(SCHEMA, ROWS, partition_by)
-    with stopping_at(Target, "_insert"):
+@pytest.mark.parametrize("moves", [None, 0, 1, 9])
+def test_a_rewrite_that_stops_between_files_is_completed(spark, table, frame, partition_by, moves):
+    target, leftovers = table(SCHEMA, ROWS, partition_by), staged_files(spark)
+    with stopping_at(Target, "_exchange") if moves is None else stopping_after_moves(moves):
         target.rewrite(target.read().where("id IN (1, 4)"))
-    # The worst case: the run had removed the old files and not yet written a new one.
-    spark.sql(f"TRUNCATE TABLE {target.name}")
-    assert rows_of(Target(spark, target.name).read()) == bag([(1, MONDAY), (4, None)])
+    with pytest.raises(UnfinishedRewrite):
+        read_table(spark, target.name)
 
+    writer = Target(spark, target.name) if moves == 1 else target
+    writer.append(frame(SCHEMA, [(5, MONDAY)]))
+    assert rows_of(Target(spark, target.name).read()) == bag([(1, MONDAY), (4, None), (5, MONDAY)])
+    assert staged_files(spark) <= leftovers
 
-def test_a_rewrite_that_cannot_be_computed_leaves_the_table_alone(spark, table):
-    target = table(SCHEMA, ROWS)
+
+@pytest.mark.parametrize("partition_by", [[], ["day"]])
+def test_a_write_that_fails_halfway_leaves_the_table_whole(spark, table, partition_by):
+    target, leftovers = table(SCHEMA, ROWS, partition_by), staged_files(spark)
     with pytest.raises(Exception, match="bad row"):
         target.rewrite(target.read().where("id < 3 OR raise_error('bad row')"))
-    assert rows_of(Target(spark, target.name).read()) == bag(ROWS)
+    target.refresh()
+    assert rows_of(spark.table(target.name)) == bag(ROWS)
+    assert target.rewrite(target.read().where("id < 3")) == 2
+    assert rows_of(spark.table(target.name)) == bag(ROWS[:2])
+    assert staged_files(spark) <= leftovers
+    assert not spark.catalog.listTables(pattern="*_staged_*")
 
 
 def test_statistics_replace_older_ones(spark, table, frame):
