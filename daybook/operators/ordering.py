@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import split_hot_rows
+from daybook.operators.skew import HotKeys, split_hot_rows
 from daybook.sources.literals import literal_frame
 from daybook.sources.scratch import materialize
 
@@ -58,7 +58,8 @@ class Ordered:
     """Rows in order within each key, with window functions that split hot keys.
 
     Ordinary keys take a plain window: one shuffle and one sort, however many calls are chained.
-    Null is a key like any other.
+    The blocks of hot keys are read twice by each call, so they are stored between calls. Null is a
+    key like any other.
 
         Ordered.by(events, "user", ["time"]).lag(F.col("time"), "previous").rows()
     """
@@ -67,11 +68,14 @@ class Ordered:
     order_by: Sequence[str]
     ordinary: DataFrame
     hot: DataFrame | None
+    is_stored: bool = True
 
     @classmethod
-    def by(cls, rows: DataFrame, key: str, order_by: Sequence[str]) -> "Ordered":
-        """Find the hot keys and sort their rows into blocks. This runs Spark jobs."""
-        ordinary, hot = split_hot_rows(rows, key)
+    def by(
+        cls, rows: DataFrame, key: str, order_by: Sequence[str], hot_keys: HotKeys | None = None
+    ) -> "Ordered":
+        """Find the hot keys unless given, and sort their rows into blocks. This runs Spark jobs."""
+        ordinary, hot = split_hot_rows(rows, key, hot_keys)
         if hot is not None:
             hot = _fixed_blocks(sort_globally(hot, [key, *order_by]), F.spark_partition_id())
         return cls(key, order_by, ordinary, hot)
@@ -146,8 +150,9 @@ class Ordered:
         if self.hot is None:
             return replace(self, ordinary=ordinary)
 
+        blocks = self.hot if self.is_stored else materialize(self.hot)
         carries = (
-            self.hot.groupBy(self.key, _BLOCK)
+            blocks.groupBy(self.key, _BLOCK)
             .agg(summary.alias(_SUMMARY))
             .select(
                 F.col(self.key).alias("_carry_key"),
@@ -162,11 +167,11 @@ class Ordered:
         one_block = Window.partitionBy(self.key, _BLOCK).orderBy(_POSITION)
         # There is at most one carry per shuffle partition plus one per hot key.
         hot = (
-            self.hot.join(F.broadcast(carries), same_block, "left")
+            blocks.join(F.broadcast(carries), same_block, "left")
             .withColumn(name, combine(local(one_block), one_block))
             .drop(*carries.columns)
         )
-        return replace(self, ordinary=ordinary, hot=hot)
+        return replace(self, ordinary=ordinary, hot=hot, is_stored=False)
 
 
 def _so_far(window: WindowSpec, last: int = Window.currentRow) -> WindowSpec:

@@ -21,9 +21,11 @@ from daybook.sources.scratch import ScratchFolder
 SESSION_GAP = 300
 
 
-def label_sessions(events: DataFrame, key: str, second: str, gap: int = SESSION_GAP) -> DataFrame:
+def label_sessions(
+    events: DataFrame, key: str, second: str, gap: int = SESSION_GAP, hot: HotKeys | None = None
+) -> DataFrame:
     """Add `session_no`, from 0 per key. It is null on events without a time."""
-    return union_all(_labelled_parts(events, key, second, gap))
+    return union_all(_labelled_parts(events, key, second, gap, hot))
 
 
 def last_labels(labelled: DataFrame, key: str, second: str) -> DataFrame:
@@ -78,7 +80,12 @@ def aggregate_sessions(
 
 
 def label_sessions_resetting(
-    events: DataFrame, key: str, time: str, tie_breaker: str, gap: int = SESSION_GAP
+    events: DataFrame,
+    key: str,
+    time: str,
+    tie_breaker: str,
+    gap: int = SESSION_GAP,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the legacy `session_no`, which falls back to 0 when two events share a second.
 
@@ -88,7 +95,7 @@ def label_sessions_resetting(
     pause = F.unix_seconds(time) - F.col("_previous")
     number = F.col("_breaks") - F.coalesce("_breaks_at_reset", F.lit(0))
     return (
-        Ordered.by(events, key, [time, tie_breaker])
+        Ordered.by(events, key, [time, tie_breaker], hot)
         .lag(F.unix_seconds(time), "_previous")
         .running_count(pause > gap, "_breaks")
         .running_max(F.when(pause == 0, F.col("_breaks")), "_breaks_at_reset")
@@ -155,9 +162,11 @@ def compare_gaps(events: DataFrame, key: str, second: str, gaps: Sequence[int])
     return cells.withColumns(sizes).agg(F.array(*figures).alias("gaps")).select(F.inline("gaps"))
 
 
-def _labelled_parts(events: DataFrame, key: str, second: str, gap: int) -> list[DataFrame]:
+def _labelled_parts(
+    events: DataFrame, key: str, second: str, gap: int, hot_keys: HotKeys | None = None
+) -> list[DataFrame]:
     """Labelled events of ordinary keys, still partitioned by key, and those of any hot keys."""
-    ordinary, hot = split_hot_rows(events, key)
+    ordinary, hot = split_hot_rows(events, key, hot_keys)
     parts = [_labelled_by_window(ordinary, key, second, gap)]
     if hot is not None:
         parts.append(_labelled_by_cell(hot, key, second, gap))

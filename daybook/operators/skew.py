@@ -11,10 +11,10 @@ from pyspark.sql.types import AtomicType
 from daybook.functions.names import column
 from daybook.functions.predicates import all_of
 from daybook.settings import hot_key_rows, shuffle_partitions
-from daybook.sources.scratch import ScratchFolder
+from daybook.sources.scratch import ScratchFolder, shared_folder
 
 # A key of the least hot size is expected this often in the sample.
-_SAMPLE_HITS = 10
+_SAMPLE_HITS = 50
 # A key is hot from a quarter of an average shuffle partition on.
 _HOT_KEYS_PER_PARTITION = 4
 # Lanes are hashed to partitions, so it takes many small ones to fill those evenly.
@@ -67,9 +67,17 @@ def store_with_hot_keys(
     return stored, _heaviest(stored, keys, F.col(count))
 
 
-def split_hot_rows(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys if there are any."""
-    hot = find_hot_keys(rows, [key])
+def split_hot_rows(
+    rows: DataFrame, key: str, hot: HotKeys | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys if there are any.
+
+    Work on hot keys needs the shared folder. It is asked for in any case, so that a job without one
+    fails on its first day, and not on the day when a key turns hot.
+    """
+    shared_folder(rows.sparkSession)
+    if hot is None:
+        hot = find_hot_keys(rows, [key])
     if not hot:
         return rows, None
     return rows.where(~hot.include(key)), rows.where(hot.include(key))

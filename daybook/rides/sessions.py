@@ -15,9 +15,13 @@ from daybook.operators.sessions import (
     label_sessions_resetting,
     merge_spans,
 )
+from daybook.operators.skew import HotKeys
 from daybook.rides.bookings import PASSENGER, passenger_events, with_second
 from daybook.rides.passengers import with_home_country
 
+SESSION_COLUMNS = ("id_booking", PASSENGER, "id_session")
+LEGACY_ORDER = ("previous_created", PASSENGER, "ts_date_created", "id_booking")
+
 
 def session_id() -> Column:
     """`id_session`: the passenger and `session_no`, or the number alone without a passenger."""
@@ -40,29 +44,35 @@ def creation_times(bookings: DataFrame) -> DataFrame:
 
 
 def assign_sessions(
-    bookings: DataFrame, gap: int = SESSION_GAP, reset_on_tie: bool = False
+    bookings: DataFrame,
+    gap: int = SESSION_GAP,
+    reset_on_tie: bool = False,
+    with_times: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """One row per booking: `id_booking`, `id_passenger` and `id_session`.
 
     Bookings without a passenger count as one passenger's. An unreadable time gives no session and
     affects no other booking. `reset_on_tie` gives the legacy numbering, which starts again from 0
-    whenever two bookings share a second.
+    whenever two bookings share a second. `with_times` adds the times that `LEGACY_ORDER` goes by.
     """
+    events = gaps_between(bookings, hot) if with_times else creation_times(bookings)
     if reset_on_tie:
-        events = creation_times(bookings)
-        labelled = label_sessions_resetting(events, PASSENGER, "ts_date_created", "id_booking", gap)
+        order = "ts_date_created", "id_booking"
+        labelled = label_sessions_resetting(events, PASSENGER, *order, gap, hot)
     else:
-        events = with_second(bookings).select(F.col("id").alias("id_booking"), PASSENGER, "second")
-        labelled = label_sessions(events, PASSENGER, "second", gap)
-    return labelled.select("id_booking", PASSENGER, session_id())
+        events = events.withColumn("second", F.unix_seconds("ts_date_created"))
+        labelled = label_sessions(events, PASSENGER, "second", gap, hot)
+    times = ["ts_date_created", "previous_created"] if with_times else []
+    return labelled.select("id_booking", PASSENGER, session_id(), *times)
 
 
-def gaps_between(bookings: DataFrame) -> DataFrame:
+def gaps_between(bookings: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each booking with the time of its passenger's previous one, or its own, and the gap."""
     created = F.col("ts_date_created")
     seconds = F.unix_seconds(created) - F.unix_seconds("previous_created")
     return (
-        Ordered.by(creation_times(bookings), PASSENGER, ["ts_date_created", "id_booking"])
+        Ordered.by(creation_times(bookings), PASSENGER, ["ts_date_created", "id_booking"], hot)
         .lag(created, "previous_created")
         .rows()
         .withColumn("previous_created", F.coalesce("previous_created", created))

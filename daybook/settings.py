@@ -25,7 +25,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows below which a key is never worth splitting."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "1000"))
+    return int(spark.conf.get(HOT_KEY_ROWS, "250000"))
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daybook.operators.ordering import Ordered, number_rows, sort_globally
 from daybook.operators.ranking import top_per_key
 from daybook.operators.skew import find_hot_keys, join_lookup
-from tests.helpers import bag, rows_of
+from tests.helpers import bag, plan_of, rows_of
 
 KEYS = st.sampled_from(["hot", "hot", "hot", None, None, "a", "b"])
 VALUES = st.none() | st.integers(-3, 3)
@@ -30,10 +30,11 @@ def mostly_copies(spark):
 
 def test_only_keys_that_stand_out_are_hot(spark):
     key = F.when(F.col("id") % 3 == 0, None).when(F.col("id") % 3 == 1, 7).otherwise(F.col("id"))
-    rows = spark.range(100_000).select(key.alias("key"))
+    rows = spark.range(2_000_000).select(key.alias("key"))
     hot = find_hot_keys(rows, ["key"])
     assert rows_of(rows.where(hot.include("key")).distinct()) == bag([(None,), (7,)])
-    assert not find_hot_keys(spark.range(100_000), ["id"])
+    assert not find_hot_keys(spark.range(100_000).select(key.alias("key")), ["key"])
+    assert not find_hot_keys(spark.range(2_000_000), ["id"])
     assert not find_hot_keys(spark.range(0), ["id"])
 
 
@@ -84,6 +85,14 @@ def test_windows_and_sorts_spread_copies_of_a_hot_row(mostly_copies, as_at_scale
     assert largest_share(sort_globally(mostly_copies, ["key"]).checkpoint()) < 0.25
 
 
+def test_the_plan_does_not_grow_with_chained_windows(mostly_copies, as_at_scale):
+    ordered, scans = Ordered.by(mostly_copies, "key", ["time"]), []
+    for step in range(4):
+        ordered = ordered.lag(F.col(ordered.ordinary.columns[-1]), f"lag_{step}")
+        scans.append(plan_of(ordered.rows()).count("FileScan"))
+    assert scans == [2] * 4
+
+
 def test_results_stay_the_same_when_shuffle_output_is_lost(spark, mostly_copies, as_at_scale):
     counts = mostly_copies.groupBy("key").agg(F.count("*").alias("rows"))
     placed = Ordered.by(mostly_copies, "key", ["time"]).running_count(F.lit(True), "place").rows()
