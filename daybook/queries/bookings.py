@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.times import parse_instant
 from daybook.jobs.ingest import ingest_booking_lines, validate_bookings
-from daybook.jobs.ride_reports import export_sorted_bookings
+from daybook.jobs.ride_reports import SessionReport, export_sorted_bookings
 from daybook.queries import sql_parts as sql
 from daybook.queries.sandbox import Sandbox
 from daybook.rides.bookings import latest_deliveries, type_bookings
 from daybook.rides.passengers import type_passengers
+from daybook.rides.sessions import SESSION_COLUMNS
 from daybook.sources.csv import read_numbered_csv
 from daybook.sources.datasets import read_dataset
 
@@ -120,3 +121,27 @@ SORTED_BOOKING_EXPORT_SQL = f"""
         SELECT nullif(id_passenger, '') AS id_passenger,
             {sql.instant("date_created")} AS ts_date_created, nullif(id, '') AS id_booking
         FROM bookings)"""
+
+
+def ordered_session_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the session report in its legacy order; returns each row with its place in the files."""
+    sandbox = Sandbox(spark, data_dir)
+    # CSV readers take empty text for null, so it has to group and sort as null.
+    bookings = sandbox.read("bookings").replace("", None)
+    SessionReport(legacy_order=True).write(bookings, sandbox.path("sessions"))
+    return read_numbered_csv(spark, sandbox.path("sessions")).select("row_no", *SESSION_COLUMNS)
+
+
+_WITH_PREVIOUS = f"""(
+    SELECT *, date_trunc('second', created) AS made, coalesce(lag(created) OVER (
+        PARTITION BY id_passenger ORDER BY created NULLS FIRST, id NULLS FIRST), created) AS previous
+    FROM (
+        SELECT nullif(id, '') AS id, nullif(id_passenger, '') AS id_passenger,
+            {sql.instant("date_created")} AS created
+        FROM bookings))"""
+
+ORDERED_SESSION_EXPORT_SQL = f"""
+    SELECT row_number() OVER (
+        ORDER BY previous NULLS FIRST, id_passenger NULLS FIRST, created NULLS FIRST, id NULLS FIRST
+    ) AS row_no, id AS id_booking, id_passenger, {sql.SESSION_ID} AS id_session
+    FROM {sql.numbered(_WITH_PREVIOUS)}"""

@@ -45,8 +45,7 @@ def parse_booking_lines(lines: DataFrame) -> DataFrame:
         lines.where((F.trim(line) != "") & (line != ",".join(BOOKING_FIELDS)))
         .withColumn("_fields", split_line(line, len(BOOKING_FIELDS)))
         .select(
-            "file_name",
-            "line_no",
+            *lines.drop("raw_line").columns,
             F.when(is_ok, "ok").otherwise("malformed").alias("status"),
             *fields,
             F.when(~is_ok, line).alias("raw_line"),

@@ -16,28 +16,41 @@ DIALECT = {"header": True, "enforceSchema": False, "escape": '"'}
 
 # Spark numbers its files with five digits; beyond that, name order is no longer row order.
 _MAX_SORTED_FILES = 100_000
-_LARGE_FILE_BYTES = 8 * 2**20
+
+# A well-formed line may begin within a quoted value, and may end within one.
+_INSIDE = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE}(?:"|\z)|[^",]*+)'
+_WELL_QUOTED_LINE = rf'\A(?:{_FIELD}|{_INSIDE}(?:"|\z))(?:,{_FIELD})*+\z'
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Sequence[str] = (), multiline: bool | None = None
+    spark: SparkSession, path: str, columns: Sequence[str] = (), multiline: bool = False
 ) -> DataFrame:
     """Read all columns, or the given ones, as text. Empty fields are null.
 
     Missing input, a missing column and a file whose header differs from the others' are errors.
-    Spark can split a large file between tasks only if no value holds a line break. Unless
-    `multiline` tells whether any may, large files are first scanned for one.
+
+    Each line that is not blank is one record, so a stray quote spoils no other line and large files
+    are split between tasks. With `multiline`, quoted values may hold line breaks. Each file is then
+    read by one task, and a file with a stray or unclosed quote, which would swallow the records
+    after it, is refused.
     """
-    if multiline is None:
-        multiline = not _has_large_file(spark, path) or _has_open_quote(spark, path)
     rows = spark.read.options(**DIALECT).csv(path, multiLine=multiline)
     require_columns(rows, columns)
+    if multiline:
+        _require_matching_quotes(spark, path)
     return rows.select(*map(column, columns)) if columns else rows
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `raw_line` of the files in and below a folder, with its `file_name`. CR and LF end one."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return lines.select("_metadata.file_path", "value").toDF("file_name", "raw_line")
+
+
 def read_numbered_csv(spark: SparkSession, path: str, name: str = "row_no") -> DataFrame:
-    """Like `read_csv`, with each row's place from 1 when the files are taken in name order."""
-    whole_files = read_csv(spark, path, multiline=True)
+    """What `write_csv` wrote, with each row's place from 1 when the files are in name order."""
+    whole_files = spark.read.options(**DIALECT).csv(path, multiLine=True)
     return number_blocks(whole_files, F.col("_metadata.file_path"), name)
 
 
@@ -46,11 +59,13 @@ def write_csv(
     path: str,
     order_by: Sequence[Column | str] = (),
     single_file: bool = False,
+    columns: Sequence[str] = (),
 ) -> None:
     """Write a folder of CSV files, replacing earlier output.
 
-    With `order_by`, the files in name order hold the rows in that order. `single_file` sends the
-    finished rows through one writing task, so it is meant for small results.
+    With `order_by`, the files in name order hold the rows in that order, also if it goes by others
+    than the `columns` to write. `single_file` sends the finished rows through one writing task, so
+    it is meant for small results.
     """
     require_input_outside(rows, path)
     if single_file:
@@ -61,6 +76,8 @@ def write_csv(
         rows = sort_globally(rows, order_by)
         if shuffle_partitions(rows.sparkSession) > _MAX_SORTED_FILES:
             rows = rows.coalesce(_MAX_SORTED_FILES)
+    if columns:
+        rows = rows.select(*map(column, columns))
     rows.write.options(**DIALECT, timeZone="UTC").csv(
         path,
         mode="overwrite",
@@ -70,12 +87,15 @@ def write_csv(
     )
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.format("binaryFile").load(path)
-    return files.where(F.col("length") > _LARGE_FILE_BYTES).count() > 0
-
-
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    quotes = F.regexp_count("value", F.lit('"'))
-    lines = spark.read.text(path).where(F.col("value").contains('"'))
-    return lines.where(quotes % 2 == 1).count() > 0
+def _require_matching_quotes(spark: SparkSession, path: str) -> None:
+    line = F.col("value")
+    is_unclosed = F.sum(F.regexp_count(line, F.lit('"'))) % 2 == 1
+    faulty = (
+        spark.read.text(path)
+        .where(line.contains('"'))
+        .groupBy("_metadata.file_path")
+        .agg((is_unclosed | ~F.bool_and(line.rlike(_WELL_QUOTED_LINE))).alias("is_faulty"))
+        .agg(F.min(F.when(F.col("is_faulty"), F.col("file_path"))))
+    )
+    if name := faulty.first()[0]:
+        raise ValueError(f"{name} has a stray or unclosed quote")

@@ -52,9 +52,8 @@ def records_in(output, header):
 
 def test_sessions_replace_earlier_output_and_fit_one_file_on_request(spark, folder):
     for single_file in (False, True):
-        ride_reports.write_booking_sessions(
-            spark, f"{folder}/bookings.csv", f"{folder}/out", single_file=single_file
-        )
+        report = ride_reports.SessionReport(single_file=single_file)
+        ride_reports.write_booking_sessions(spark, f"{folder}/bookings.csv", f"{folder}/out", report)
         written = records_in(folder / "out", "id_booking,id_passenger,id_session")
         assert bag(written) == bag(SESSIONS)
     assert len(list((folder / "out").glob("*.csv"))) == 1
@@ -100,16 +99,12 @@ def test_output_never_replaces_the_input(spark, tmp_path, output):
     assert source.read_text() == BOOKINGS
 
 
-@pytest.mark.parametrize("large_from", [0, 2**30])
-@pytest.mark.parametrize("breaks", [[], ["a\rb"], ["a\nb", "a\r\nb"]])
-def test_any_text_survives_a_write_and_a_read(
-    spark, frame, tmp_path, monkeypatch, breaks, large_from
-):
-    monkeypatch.setattr("daybook.sources.csv._LARGE_FILE_BYTES", large_from)
+@pytest.mark.parametrize("breaks", [[], ["a\rb"], ["a\nb", "a\r\nb", '"\n,""\n"', "\n"]])
+def test_any_text_survives_a_write_and_a_read(spark, frame, tmp_path, breaks):
     texts = [" a ", " ", *breaks, "\0", '"', 'a"b', "a\\", "#x", ",", "\t", "null", "é", None]
     rows = [(text, str(place), text) for place, text in enumerate([*texts, "x" * 30_000])]
     write_csv(frame("a string, place string, b string", rows), f"{tmp_path}/out")
-    assert rows_of(read_csv(spark, f"{tmp_path}/out")) == bag(rows)
+    assert rows_of(read_csv(spark, f"{tmp_path}/out", multiline=bool(breaks))) == bag(rows)
 
 
 @pytest.mark.parametrize("single_file", [False, True])
@@ -129,10 +124,53 @@ def test_malformed_lines_are_quarantined_with_their_text(frame, tmp_path):
 
 
 @pytest.mark.parametrize("last_value, is_split", [('say ""hi""', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, last_value, is_split):
+def test_a_large_file_is_split_unless_values_may_span_lines(spark, tmp_path, last_value, is_split):
     filler = f"1,{'x' * 997}\n" * 10_000
     (tmp_path / "large.csv").write_text(f'a,b\n{filler}2,"{last_value}"\n')
-    rows = read_csv(spark, f"{tmp_path}/large.csv")
+    rows = read_csv(spark, f"{tmp_path}/large.csv", multiline=not is_split)
     assert (rows.rdd.getNumPartitions() > 1) == is_split
     assert rows.count() == 10_001
     assert rows.where("a = '2'").first().b == last_value.replace('""', '"')
+
+
+# Each file is damaged on purpose: its content, its records, and whether a quote is at fault.
+DAMAGED = {
+    "stray quote": ('1,a"b,"2021-01-01 00:00:00,\n' + "2,b,,x\n" * 99, 100, True),
+    "unclosed quote": ('1,a,,"x\n' + "2,b,,x\n" * 99, 100, True),
+    "line of spaces": ("2,b,,x\n   \n2,b,,x\n", 2, False),
+    "mixed line ends": ("2,b,,x\r\n2,b,,x\n", 2, False),
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGED)
+def test_damaged_files_keep_their_records_beside_any_neighbour(spark, tmp_path, damage):
+    content, records, has_bad_quote = DAMAGED[damage]
+    (tmp_path / "damaged.csv").write_bytes(f"id,b,c,d\n{content}".encode())
+    alone = rows_of(read_csv(spark, str(tmp_path)))
+    assert alone.total() == records and alone["2", "b", None, "x"] == records - has_bad_quote
+
+    (tmp_path / "large.csv").write_text("id,b,c,d\n" + f"0,,,{'x' * 995}\n" * 9_000)
+    assert rows_of(read_csv(spark, str(tmp_path)).where("id != '0'")) == alone
+    if has_bad_quote:
+        with pytest.raises(ValueError, match="damaged.csv has a stray or unclosed quote"):
+            read_csv(spark, str(tmp_path), multiline=True)
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_the_legacy_order_goes_by_the_previous_booking(spark, folder, as_at_scale, single_file):
+    (folder / "bookings.csv").write_text(f"{BOOKINGS}6,0,2021-07-01 10:01:00,\n")
+    report = ride_reports.SessionReport(legacy_order=True, single_file=single_file)
+    ride_reports.write_booking_sessions(spark, f"{folder}/bookings.csv", f"{folder}/out", report)
+    records = records_in(folder / "out", "id_booking,id_passenger,id_session")
+    assert [record[0] for record in records] == ["5", "4", "3", "1", "2", "6"]
+
+
+def test_a_raw_feed_accounts_for_every_line(spark, tmp_path):
+    (tmp_path / "feed/day").mkdir(parents=True)
+    malformed = ['7,A,"2021-07-01 10:02:00,', "8;A;;"]
+    content = f"{malformed[0]}\r{malformed[1]}\r\n  \n{BOOKINGS}"
+    (tmp_path / "feed/day/a.csv").write_bytes(content.encode())
+    paths = [f"{tmp_path}/{name}" for name in ("feed", "out", "bad")]
+    assert [ride_reports.write_feed_sessions(spark, *paths) for _ in range(2)] == [2, 2]
+    assert bag(records_in(tmp_path / "out", "id_booking,id_passenger,id_session")) == bag(SESSIONS)
+    assert rows_of(spark.read.parquet(paths[2]), "raw_line") == bag(zip(malformed))
