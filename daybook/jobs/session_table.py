@@ -1,5 +1,6 @@
 """A stored table of booking sessions that is brought up to date as files are delivered."""
 
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from daybook.operators.sessions import SESSION_GAP, label_sessions, last_labels,
 from daybook.operators.skew import find_hot_keys, join_lookup
 from daybook.rides.bookings import PASSENGER, with_second
 from daybook.rides.sessions import session_id
+from daybook.sources.literals import literal_frame
 from daybook.sources.scratch import ScratchFolder
 from daybook.sources.tables import Target
 
@@ -18,6 +20,7 @@ _COLUMNS = (
     "id_booking string, id_passenger string, file_date date, second bigint, session_no bigint,"
     " id_session string, previous_session string, run_no int, file_week date"
 )
+_RUN_COLUMNS = "run_no int, file_date date"
 
 
 class SessionTable:
@@ -25,41 +28,50 @@ class SessionTable:
 
     A late booking can join two sessions or add one, which renumbers the passenger's later ones. So
     an update labels each passenger's bookings anew from the earliest delivered one on, and rewrites
-    only the weeks in which those were filed.
+    only the weeks in which those were filed. The table `NAME_runs` lists the days of each run.
     """
 
     def __init__(self, spark: SparkSession, name: str, gap: int = SESSION_GAP):
         self._table = Target.create(spark, name, _COLUMNS, partition_by=["file_week"])
+        self._runs = Target.create(spark, f"{name}_runs", _RUN_COLUMNS)
         self._gap = gap
 
     def read(self) -> DataFrame:
         """Each booking with its `id_session`, and its `previous_session` before the last run."""
         stored = self._table.read()
-        in_last_run = F.col("run_no") == stored.agg(F.max("run_no")).scalar()
+        in_last_run = F.col("run_no") == self._runs.read().agg(F.max("run_no")).scalar()
         previous = F.when(in_last_run, F.col("previous_session")).otherwise(F.col("id_session"))
         return stored.select(
             "id_booking", PASSENGER, "file_date", "id_session", previous.alias("previous_session")
         )
 
     def add(self, bookings: DataFrame) -> None:
-        """Add the bookings of whole daily files. A day sent again adds only the rows it lacked."""
-        stored = self._table.read()
+        """Add the bookings of whole daily files. A day sent again adds only the rows it lacked.
+
+        A delivery that only repeats earlier ones is no run, whereas an empty one is.
+        """
+        runs = self._runs.read().collect()
+        run_no = max((run.run_no for run in runs), default=0) + 1
+        days = {day for (day,) in bookings.select("file_date").distinct().collect()}
+        added = self._store(bookings, days, run_no) if days else 0
+        if added or not days or not days <= {run.file_date for run in runs}:
+            entries = [(run_no, day) for day in days or [None]]
+            self._runs.append(literal_frame(self._table.spark, entries, _RUN_COLUMNS).coalesce(1))
+
+    def _store(self, bookings: DataFrame, days: set[date], run_no: int) -> int:
+        """Store those bookings of some days that the table lacks, and return their number."""
         delivered = with_second(bookings).withColumnRenamed("id", "id_booking").select(*_BOOKING)
-        last_run_of = dict(stored.groupBy("file_date").agg(F.max("run_no")).collect())
-        if not last_run_of:
+        if not self._table.partitions():
             numbered = label_sessions(_unlabelled(delivered), PASSENGER, "second", self._gap)
-            self._table.append(_as_stored(numbered, run_no=1))
-            return
-
-        days = [day for (day,) in bookings.select("file_date").distinct().collect()]
-        if resent := [day for day in days if day in last_run_of]:
-            delivered = delivered.exceptAll(
-                stored.where(F.col("file_date").isin(resent)).select(*_BOOKING)
-            )
+            return self._table.append(_as_stored(numbered, run_no))
+
+        weeks = F.col("file_week").isin({day - timedelta(days=day.weekday()) for day in days})
+        known = self._table.read(weeks).where(F.col("file_date").isin(days)).select(*_BOOKING)
         with ScratchFolder(self._table.spark) as scratch:
-            new, count = scratch.store_and_measure(delivered, F.count("*"))
+            new, count = scratch.store_and_measure(delivered.exceptAll(known), F.count("*"))
             if count:
-                self._merge(_unlabelled(new), max(last_run_of.values()) + 1, scratch)
+                self._merge(_unlabelled(new), run_no, scratch)
+        return count
 
     def _merge(self, new: DataFrame, run_no: int, scratch: ScratchFolder) -> None:
         """Label new bookings, and with them the stored ones from each passenger's `cut` on."""

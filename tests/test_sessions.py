@@ -144,3 +144,11 @@ def test_session_table_renumbers_only_what_a_late_booking_changes(spark, frame):
     assert rows_of(stored.read(), "id_booking", "id_session") == bag(
         [*(label[:2] for label in expected), ("6", None)]
     )
+
+
+def test_an_empty_delivery_is_a_run_that_changes_no_session(spark, frame):
+    first = frame(SCHEMAS["bookings"], [("1", "A", "2021-07-06", None, date(2021, 7, 6))])
+    stored = SessionTable(spark, "sessions_of_an_idle_day")
+    for delivery, previous in ((first, None), (first, None), (first.limit(0), "A_0")):
+        stored.add(delivery)
+        assert rows_of(stored.read(), "id_session", "previous_session") == bag([("A_0", previous)])
