@@ -15,11 +15,12 @@ def column(name: str) -> Column:
 
 
 def table_identifier(name: str) -> str:
-    """`table` or `schema.table` as SQL text. Other forms are refused."""
-    parts = name.split(".") if isinstance(name, str) else []
-    if len(parts) not in (1, 2) or not all(parts):
+    """`table` or `schema.table` as SQL text, perhaps after `catalog:`. Other forms are refused."""
+    *catalog, rest = name.split(":", 1) if isinstance(name, str) else [""]
+    parts = rest.split(".")
+    if len(parts) > 2 or not all([*catalog, *parts]):
         raise ValueError(f"expected 'table' or 'schema.table', got {name!r}")
-    return ".".join(quoted(part) for part in parts)
+    return ".".join(quoted(part) for part in [*catalog, *parts])
 
 
 def text_literal(text: str) -> str:

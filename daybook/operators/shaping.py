@@ -15,14 +15,20 @@ _DIGEST_LENGTH = 64
 
 
 def filter_rows(
-    rows: DataFrame, matching: Mapping[str, Any] | None = None, condition: str | None = None
+    rows: DataFrame,
+    matching: Mapping[str, Any] | None = None,
+    condition: str | None = None,
+    parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """The rows that meet a filter given as data and a SQL condition, which may be blank.
 
-    The condition is evaluated as a whole, so an `OR` in it never weakens the filter.
+    The condition is evaluated as a whole, so an `OR` in it never weakens the filter. Its `:name`
+    parameters are bound, never pasted in.
     """
     if condition and condition.strip():
-        rows = rows.where(F.expr(condition))
+        literal = condition.replace("{", "{{").replace("}", "}}")
+        query = f"SELECT * FROM {{rows}} WHERE (\n{literal}\n)"
+        rows = rows.sparkSession.sql(query, args=dict(parameters or {}), rows=rows)
     return rows.where(matches(rows.schema, matching)) if matching else rows
 
 

@@ -18,7 +18,7 @@ class Sandbox:
         self._spark = spark
         self._data_dir = data_dir
         self._folder = ScratchFolder(spark, lasting=True).path
-        self._schema = f"sandbox_{uuid.uuid4().hex}"
+        self.schema = f"sandbox_{uuid.uuid4().hex}"
 
     def path(self, name: str) -> str:
         """A path of the sandbox's own."""
@@ -27,8 +27,8 @@ class Sandbox:
     def table_name(self, name: str) -> str:
         """A table name of the sandbox's own."""
         location = text_literal(self.path("tables"))
-        self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {location}")
-        return f"{self._schema}.{name}"
+        self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {location}")
+        return f"{self.schema}.{name}"
 
     def read(self, dataset: str) -> DataFrame:
         """A table of the data folder."""
@@ -36,7 +36,7 @@ class Sandbox:
 
     def view(self, dataset: str) -> str:
         """A name under which a table of the data folder can be read."""
-        name = f"{self._schema}_{dataset}"
+        name = f"{self.schema}_{dataset}"
         self.read(dataset).createOrReplaceTempView(name)
         return name
 

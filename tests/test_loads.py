@@ -1,6 +1,5 @@
 from collections import Counter
 from datetime import date, datetime
-from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -12,7 +11,7 @@ from daybook.jobs.serial import ConstraintViolation, insert_with_serial
 from daybook.plans.loads import Load
 from daybook.plans.windows import LoadWindow
 from daybook.sources.tables import Target
-from tests.helpers import bag, rows_of, stopping_at
+from tests.helpers import bag, rows_of, stopping_after_moves, stopping_at
 
 RUN_DATE = date(2025, 3, 10)
 
@@ -103,25 +102,30 @@ def test_a_failed_step_stops_the_rest_and_undoes_nothing(spark, source, target):
     assert ids_in(target) == [0, 3]
 
 
-@pytest.mark.parametrize("got_through", [[], [(1, "IN")], [(1, "IN"), (1, "IN"), (2, "IN")]])
-def test_a_step_resumes_however_far_its_append_got(
-    spark, source, target, frame, tmp_path, got_through
-):
+@pytest.mark.parametrize("moves", [0, 1, 9])
+def test_a_step_resumes_however_far_its_append_got(spark, source, target, frame, tmp_path, moves):
     steps = [Load(target.name, source.name, matching={"country": code}) for code in ("IN", "HK")]
-    journal = Journal(spark, f"{tmp_path}/journal")
-    with patch.object(Target, "append", side_effect=SystemExit), pytest.raises(SystemExit):
-        loads.run_steps(spark, steps, journal=journal)
-    if got_through:
-        target.append(frame("id bigint, country string", got_through))
+    with stopping_after_moves(moves):
+        loads.run_steps(spark, steps, journal=Journal(spark, f"{tmp_path}/journal"))
+    # Another job's row, which looks like one of the step's own.
+    target.append(frame("id bigint, country string", [(2, "IN")]))
     for _ in range(2):
         outcomes = loads.run_steps(spark, steps, journal=Journal(spark, f"{tmp_path}/journal"))
-        assert ids_in(target) == [0, 1, 1, 2, 3]
+        assert ids_in(target) == [0, 1, 1, 2, 2, 3]
     assert [step.status for step in outcomes] == ["skipped", "skipped"]
 
 
+def test_one_journal_serves_every_day_with_two_entries_each(spark, source, target, tmp_path):
+    step = Load(target.name, source.name, condition="created_at = :run_date AND country != '{x}'")
+    for day in (8, 9, 9, 10):
+        loads.run_steps(spark, [step], date(2025, 3, day), Journal(spark, f"{tmp_path}/journal"))
+    assert ids_in(target) == [0, 1, 1, 2, 3]
+    assert spark.read.parquet(f"{tmp_path}/journal").count() == 6
+
+
 def test_other_jobs_may_write_after_a_step_has_failed_cleanly(spark, source, target, tmp_path):
     step = Load(target.name, source.name, matching={"country": "HK"})
-    with stopping_at(Target, "append"):
+    with stopping_at(Target, "stage"):
         loads.run_steps(spark, [step], journal=Journal(spark, f"{tmp_path}/journal"))
     loads.run_load(spark, step)
     loads.run_steps(spark, [step], journal=Journal(spark, f"{tmp_path}/journal"))
@@ -140,7 +144,8 @@ def test_arrivals_are_loaded_once_across_stops_and_repeats(spark, frame, table,
     assert [run(1), run(1)] == [2, 0]
     with stopping_at(Journal, "finish"):
         run(2)
-    assert [run(3), run(2)] == [1, 0]
+    # The stopped run reported nothing, so its row is counted by the one that finishes it.
+    assert [run(3), run(2)] == [2, 0]
     assert rows_of(target.read()) == bag([(0, 1), (1, 1), (2, 2), (3, 3)])
 
 
