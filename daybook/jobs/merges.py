@@ -3,17 +3,19 @@
 On a partitioned target, only the partitions that a key leaves or enters are rewritten.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.names import column
 from daybook.operators.changes import UPSERT, ChangeFeed, update_rows
 from daybook.operators.duplicates import duplicate_keys
 from daybook.operators.shaping import align_to
-from daybook.operators.skew import join_lookup
-from daybook.sources.files import require_input_outside
+from daybook.operators.skew import HotKeys, find_hot_keys, join_lookup
+from daybook.sources.files import exists, require_input_outside
 from daybook.sources.quarantine import write_screened
 from daybook.sources.scratch import ScratchFolder
 from daybook.sources.tables import Target
@@ -44,16 +46,24 @@ def upsert(
         write_screened(marked, F.isnull("reason"), screening_folder).accepted, target.schema
     )
     with ScratchFolder(target.spark) as scratch:
-        matched = _rows_with_keys(target, accepted, key)
+        hot = find_hot_keys(target.read(), [key])
+        matched = _rows_with_keys(target, accepted, key, hot)
         matched, updated = scratch.store_and_measure(matched, F.count("*"))
         inserts = accepted.join(matched.select(key).distinct(), key, "left_anti")
         counts = UpsertCounts(updated, inserts.count())
         touched = target.partitions_holding(matched.unionByName(accepted.select(matched.columns)))
-        merged = update_rows(target.read(touched), accepted, key).unionByName(inserts)
+        merged = update_rows(target.read(touched), accepted, key, hot).unionByName(inserts)
         target.rewrite(merged, touched)
     return counts
 
 
+def parent_keys(parents: DataFrame, parent_key: Mapping[str, str]) -> DataFrame:
+    """The `parents` of an upsert, given each column of a change and the parent's that it equals."""
+    if not parent_key:
+        raise ValueError("a parent table needs a key")
+    return parents.select(*map(column, parent_key.values())).toDF(*parent_key)
+
+
 def merge_feed(
     target: Target, changes: DataFrame, unusable_path: str, feed: ChangeFeed = ChangeFeed()
 ) -> None:
@@ -67,12 +77,12 @@ def merge_latest(target: Target, latest: DataFrame, feed: ChangeFeed = ChangeFee
     """Apply changes that are already reduced to one per key. They are computed only once."""
     with ScratchFolder(target.spark) as scratch:
         latest = scratch.store(latest)
-        touched = None
+        hot, touched = find_hot_keys(target.read(), [feed.key]), None
         if target.partition_columns:
-            leaving = _rows_with_keys(target, latest, feed.key)
+            leaving = _rows_with_keys(target, latest, feed.key, hot)
             entering = latest.where(F.col(feed.kind) == UPSERT).select(leaving.columns)
             touched = target.partitions_holding(leaving.unionByName(entering))
-        target.rewrite(feed.apply(target.read(touched), latest), touched)
+        target.rewrite(feed.apply(target.read(touched), latest, hot), touched)
 
 
 def merge_login_sessions(
@@ -81,14 +91,20 @@ def merge_login_sessions(
     """Leave one row per `session_id`: the source's best if it has one, else the target's.
 
     The best row expires last. A known token keeps its earliest `inserted_dt` and a new one gets the
-    run date. Rows without a token are appended to `tokenless_path` before they leave the target.
+    run date. Rows without a token are kept in `tokenless_path`, once however often this runs,
+    before they leave the target.
     """
+    touched = _partitions_to_merge(target, source, run_date)
     both = (
-        target.read()
+        target.read(touched)
         .withColumn("in_source", F.lit(False))
         .unionByName(source.withColumn("in_source", F.lit(True)), allowMissingColumns=True)
     )
-    both.where(F.isnull("session_id")).write.parquet(tokenless_path, "append")
+    tokenless = both.where(F.isnull("session_id"))
+    if exists(target.spark, tokenless_path):
+        kept = target.spark.read.schema(tokenless.schema).parquet(tokenless_path)
+        tokenless = tokenless.exceptAll(kept)
+    tokenless.write.parquet(tokenless_path, "append")
 
     best = F.max(F.struct("in_source", "expiry", "id", "data"))
     first_copied = F.min(F.when(~F.col("in_source"), F.col("inserted_dt")))
@@ -97,8 +113,25 @@ def merge_login_sessions(
         both.where(F.col("session_id").isNotNull())
         .groupBy("session_id")
         .agg(best.alias("best"), inserted.alias("inserted_dt"))
-        .select("best.*", "session_id", "inserted_dt")
+        .select("best.*", "session_id", "inserted_dt"),
+        touched,
+    )
+
+
+def _partitions_to_merge(target: Target, source: DataFrame, run_date: date) -> Column | None:
+    """The run date, and the days with a token that is missing, repeated or in the source."""
+    if target.partition_columns != ["inserted_dt"]:
+        return None
+    days = (
+        target.read()
+        .select("session_id", F.struct("inserted_dt").alias("day"))
+        .unionByName(source.select("session_id"), allowMissingColumns=True)
+        .groupBy("session_id")
+        .agg(F.count("*").alias("rows"), F.collect_set("day").alias("days"))
+        .where((F.col("rows") > 1) | F.isnull("session_id"))
+        .select(F.inline("days"))
     )
+    return target.partitions_holding(days) | (F.col("inserted_dt") == run_date)
 
 
 def _with_reason(changes: DataFrame, key: str, parents: DataFrame | None) -> DataFrame:
@@ -111,7 +144,7 @@ def _with_reason(changes: DataFrame, key: str, parents: DataFrame | None) -> Dat
     return marked.select(*changes.columns, reason.alias("reason"))
 
 
-def _rows_with_keys(target: Target, changes: DataFrame, key: str) -> DataFrame:
+def _rows_with_keys(target: Target, changes: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """The key and partition columns of the target rows that have a change."""
     narrow = target.read().select(*dict.fromkeys([key, *target.partition_columns]))
-    return join_lookup(narrow, changes.select(key), [key], "left_semi")
+    return join_lookup(narrow, changes.select(key), [key], "left_semi", hot=hot)

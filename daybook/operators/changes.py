@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.ordering import Ordered
 from daybook.operators.shaping import align_to
-from daybook.operators.skew import join_lookup
+from daybook.operators.skew import HotKeys, join_lookup
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -53,9 +53,9 @@ class ChangeFeed:
             .select(self.key, "_latest.*")
         )
 
-    def apply(self, rows: DataFrame, latest: DataFrame) -> DataFrame:
+    def apply(self, rows: DataFrame, latest: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Remove all rows of the keys in `latest`, and put in one for each upsert."""
-        untouched = join_lookup(rows, latest.select(self.key), [self.key], "left_anti")
+        untouched = join_lookup(rows, latest.select(self.key), [self.key], "left_anti", hot=hot)
         upserts = latest.where(F.col(self.kind) == UPSERT)
         return untouched.unionByName(align_to(upserts, rows.schema))
 
@@ -85,19 +85,20 @@ class ChangeFeed:
             )
         )
 
+    def versions_at(self, changes: DataFrame, values: Sequence[str], moment: Column) -> DataFrame:
+        """The versions that were current at a moment. Later changes are not read."""
+        so_far = self.history(changes.where(F.col(self.time) <= moment), values)
+        return so_far.where(F.isnull("valid_to")).drop("valid_to")
 
-def valid_at(history: DataFrame, moment: Column) -> DataFrame:
-    """The versions of a history that were current at a moment."""
-    still_valid = F.isnull("valid_to") | (F.col("valid_to") > moment)
-    return history.where((F.col("valid_from") <= moment) & still_valid)
 
-
-def update_rows(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def update_rows(
+    rows: DataFrame, changes: DataFrame, key: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Give every row whose key has a change all its values, nulls too. Repeats stay repeated.
 
     `changes` has the rows' columns and at most one row per key.
     """
     record = F.struct(*rows.columns)
     new_values = align_to(changes, rows.schema).select(key, record.alias("_new"))
-    updated = join_lookup(rows, new_values, [key]).select(F.coalesce("_new", record).alias("_row"))
-    return updated.select("_row.*")
+    joined = join_lookup(rows, new_values, [key], hot=hot)
+    return joined.select(F.coalesce("_new", record).alias("_row")).select("_row.*")

@@ -1,46 +1,72 @@
 """The standard merges and clean-ups, each on a sandbox copy, and the history of the change feed."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.predicates import matches
 from daybook.jobs import cleanup, merges
-from daybook.operators.changes import UPSERT, ChangeFeed, valid_at
+from daybook.jobs.nightly import Night, run_night
+from daybook.operators.changes import UPSERT, ChangeFeed
+from daybook.operators.quality import QualityGateClosed
 from daybook.queries import sql_parts as sql
 from daybook.queries.sandbox import Sandbox
-from daybook.queries.standing import RUN_DATE, TARGET, TARGET_COLUMNS
+from daybook.queries.standing import BY_DAY, COUNTRIES, RUN_DATE, STAGING, TARGET, TARGET_COLUMNS
 from daybook.sources.datasets import read_dataset
 
 CHANGES = "huge_table_changes"
+RECORD_VALUES = ["country", "created_at", "amount", "payload"]
+BY_DAY_OF_COPY = ["inserted_dt"]
 
 
 def keyed_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the unambiguous upserts whose day has had a load run; returns the target."""
     sandbox = Sandbox(spark, data_dir)
-    target = sandbox.copy(TARGET)
+    target = sandbox.copy(TARGET, partition_by=BY_DAY)
     upserts = sandbox.read(CHANGES).where(F.col("change_type") == UPSERT)
     run_days = sandbox.read("load_runs").select(F.col("slice_date").alias("created_at"))
     merges.upsert(target, upserts, sandbox.path("changes"), parents=run_days)
-    return target.read()
+    return target.read().select(TARGET_COLUMNS)
+
+
+KEYED_UPSERT_SQL = sql.upserted("FROM huge_table_parallel")
+
+
+def nightly_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the last nine days, apply the upserts, check and analyze.
+
+    Returns the target whatever the verdicts.
+    """
+    sandbox = Sandbox(spark, data_dir)
+    target = sandbox.copy(TARGET, partition_by=BY_DAY)
+    night = Night(
+        source=sandbox.view(STAGING),
+        target=target.name,
+        changes=sandbox.view(CHANGES),
+        screening_folder=sandbox.path("changes"),
+        countries=COUNTRIES,
+        parent_table=sandbox.view("load_runs"),
+        parent_key={"created_at": "slice_date"},
+    )
+    with suppress(QualityGateClosed):
+        run_night(spark, night, RUN_DATE)
+    return target.read().select(TARGET_COLUMNS)
 
 
-KEYED_UPSERT_SQL = f"""
-    WITH accepted AS (
-        SELECT {sql.COLUMNS} FROM (
-            FROM huge_table_changes WHERE change_type = 'upsert' AND id IS NOT NULL
-            QUALIFY count(*) OVER (PARTITION BY id) = 1)
-        WHERE created_at IN (SELECT slice_date FROM load_runs)
+NIGHTLY_WAREHOUSE_SQL = sql.upserted(
+    sql.replaced(
+        f"created_at BETWEEN '2025-03-02' AND '2025-03-10' AND country IN ({sql.COUNTRY_LIST})"
     )
-    FROM huge_table_parallel ANTI JOIN accepted USING (id)
-    UNION ALL SELECT accepted.* FROM accepted LEFT JOIN huge_table_parallel USING (id)"""
+)
 
 
 def change_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each record's latest upsert or delete; returns the target."""
     sandbox = Sandbox(spark, data_dir)
-    target = sandbox.copy(TARGET)
+    target = sandbox.copy(TARGET, partition_by=BY_DAY)
     merges.merge_feed(target, sandbox.read(CHANGES), sandbox.path("unusable"))
-    return target.read()
+    return target.read().select(TARGET_COLUMNS)
 
 
 CHANGE_FEED_MERGE_SQL = f"""
@@ -51,7 +77,7 @@ CHANGE_FEED_MERGE_SQL = f"""
 def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version that a record had, with the period in which it was valid."""
     changes = read_dataset(spark, data_dir, CHANGES)
-    return ChangeFeed().history(changes, ["country", "created_at", "amount", "payload"])
+    return ChangeFeed().history(changes, RECORD_VALUES)
 
 
 CHANGE_HISTORY_SQL = f"""
@@ -74,7 +100,9 @@ CHANGE_HISTORY_SQL = f"""
 def records_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed records as they stood at the start of 2025-03-06, for a reload as of that day."""
     moment = F.lit("2025-03-06").cast("timestamp_ntz")
-    return valid_at(change_history(spark, data_dir), moment).select(*TARGET_COLUMNS, "version_no")
+    changes = read_dataset(spark, data_dir, CHANGES)
+    versions = ChangeFeed().versions_at(changes, RECORD_VALUES, moment)
+    return versions.select(*TARGET_COLUMNS, "version_no")
 
 
 RECORDS_AS_OF_SQL = f"""
@@ -85,7 +113,8 @@ RECORDS_AS_OF_SQL = f"""
 def session_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the login sessions into their copy by token; returns the copy."""
     sandbox = Sandbox(spark, data_dir)
-    target, source = sandbox.copy("session_tgt"), sandbox.read("session_src")
+    target = sandbox.copy("session_tgt", partition_by=BY_DAY_OF_COPY)
+    source = sandbox.read("session_src")
     merges.merge_login_sessions(target, source, sandbox.path("tokenless"), RUN_DATE)
     return target.read()
 
@@ -105,7 +134,7 @@ SESSION_MERGE_SQL = """
 
 def expired_sessions_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the copied login sessions that expired before the run date; returns the rest."""
-    target = Sandbox(spark, data_dir).copy("session_tgt")
+    target = Sandbox(spark, data_dir).copy("session_tgt", partition_by=BY_DAY_OF_COPY)
     cleanup.delete_where(target, matches(target.schema, {"expiry": {"lt": RUN_DATE.isoformat()}}))
     return target.read()
 
@@ -115,9 +144,9 @@ EXPIRED_SESSIONS_PURGE_SQL = "FROM session_tgt WHERE expiry IS NULL OR expiry >=
 
 def target_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the identical rows that repeated appends left; returns the target."""
-    target = Sandbox(spark, data_dir).copy(TARGET)
+    target = Sandbox(spark, data_dir).copy(TARGET, partition_by=BY_DAY)
     cleanup.remove_repeated_rows(target)
-    return target.read()
+    return target.read().select(TARGET_COLUMNS)
 
 
 TARGET_DEDUPLICATION_SQL = "SELECT DISTINCT * FROM huge_table_parallel"

@@ -13,6 +13,7 @@ from daybook.plans.windows import LoadWindow, resolve_window
 from daybook.queries import sql_parts as sql
 from daybook.queries.sandbox import Sandbox
 from daybook.queries.standing import (
+    BY_DAY,
     COUNTRIES,
     FIRST_LOAD_DAY,
     RUN_DATE,
@@ -22,8 +23,6 @@ from daybook.queries.standing import (
 )
 from daybook.sources.datasets import SCHEMAS
 
-BY_DAY = [DAY_AND_COUNTRY.day]
-
 
 def rolling_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the last nine days of the configured countries."""

@@ -81,6 +81,19 @@ def replaced(condition: str) -> str:
         UNION ALL SELECT {COLUMNS} FROM huge_table AS loaded WHERE {condition}"""
 
 
+def upserted(target: str) -> str:
+    """The rows of a query after the unambiguous upserts whose day has had a run were applied."""
+    return f"""
+        WITH standing AS ({target}), accepted AS (
+            SELECT {COLUMNS} FROM (
+                FROM huge_table_changes WHERE change_type = 'upsert' AND id IS NOT NULL
+                QUALIFY count(*) OVER (PARTITION BY id) = 1)
+            WHERE created_at IN (SELECT slice_date FROM load_runs)
+        )
+        FROM standing ANTI JOIN accepted USING (id)
+        UNION ALL SELECT accepted.* FROM accepted LEFT JOIN standing USING (id)"""
+
+
 SESSION_ID = "CASE WHEN session_no IS NOT NULL THEN concat_ws('_', id_passenger, session_no) END"
 STAGED = "(SELECT * REPLACE (CAST(amount AS BIGINT) AS amount) FROM huge_table)"
 TIMED_BOOKINGS = f"(SELECT *, {second('date_created')} AS made FROM bookings)"

@@ -16,3 +16,4 @@ HOT_COUNTRY = "IN"
 STAGING = "huge_table"
 TARGET = "huge_table_parallel"
 TARGET_COLUMNS = ["id", "created_at", "payload", "country", "amount"]
+BY_DAY = ["created_at"]

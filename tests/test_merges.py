@@ -55,15 +55,18 @@ def test_the_latest_change_wins_and_other_partitions_stay(spark, target, frame,
     assert unusable == bag([(6, "unknown_type"), (7, "missing_time"), (8, "missing_key")])
 
 
-def test_login_sessions_merge_by_token(spark, table, frame, tmp_path):
+@pytest.mark.parametrize("partition_by", [[], ["inserted_dt"]])
+def test_login_sessions_merge_by_token(spark, table, frame, tmp_path, partition_by):
     copied = [(1, "a", ONE, "t", D2), (1, "a", ONE, "t", D1), (2, "b", None, "u", None)]
-    target = table(SCHEMAS["session_tgt"], [*copied, (3, "c", None, None, D1)])
+    target = table(SCHEMAS["session_tgt"], [*copied, (3, "c", None, None, D1)], partition_by)
     stored = [(4, "d", NOON, "t"), (5, "e", None, "t"), (6, "f", None, "T")]
-    source = frame(SCHEMAS["session_src"], stored)
+    source = frame(SCHEMAS["session_src"], [*stored, *[(7, "g", None, None)] * 2])
+    untouched = {name for name in target.read().inputFiles() if "DEFAULT_PARTITION" in name}
     for run_date in (D3, date(2025, 4, 1)):
         merges.merge_login_sessions(target, source, f"{tmp_path}/tokenless", run_date)
         assert rows_of(target.read()) == bag([(*stored[0], D1), copied[2], (*stored[2], D3)])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/tokenless"), "id") == bag([(3,)])
+    assert untouched <= set(target.read().inputFiles())
+    assert rows_of(spark.read.parquet(f"{tmp_path}/tokenless"), "id") == bag(zip([3, 7, 7]))
 
 
 def test_deleting_by_condition_keeps_rows_for_which_it_is_null(target):

@@ -25,6 +25,7 @@ STATEMENTS = {
     bookings.booking_validation: bookings.BOOKING_VALIDATION_SQL,
     bookings.latest_bookings: bookings.LATEST_BOOKINGS_SQL,
     bookings.sorted_booking_export: bookings.SORTED_BOOKING_EXPORT_SQL,
+    bookings.ordered_session_export_job: bookings.ORDERED_SESSION_EXPORT_SQL,
     cohorts.new_passenger_counts: cohorts.NEW_PASSENGER_COUNTS_SQL,
     cohorts.new_passengers_backfill: cohorts.NEW_PASSENGERS_BACKFILL_SQL,
     cohorts.new_passenger_bookings: cohorts.NEW_PASSENGER_BOOKINGS_SQL,
@@ -52,6 +53,7 @@ STATEMENTS = {
     loads.session_copy_job: loads.SESSION_COPY_SQL,
     loads.serial_insert_job: loads.SERIAL_INSERT_SQL,
     merges.keyed_upsert_job: merges.KEYED_UPSERT_SQL,
+    merges.nightly_warehouse_job: merges.NIGHTLY_WAREHOUSE_SQL,
     merges.change_feed_merge: merges.CHANGE_FEED_MERGE_SQL,
     merges.change_history: merges.CHANGE_HISTORY_SQL,
     merges.records_as_of: merges.RECORDS_AS_OF_SQL,
