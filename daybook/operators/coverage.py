@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.predicates import any_of
 from daybook.plans.dates import DateRange
 from daybook.plans.slices import DAY_AND_COUNTRY, SliceColumns, Slices, distinct_countries
 from daybook.sources.literals import literal_frame
@@ -127,7 +128,15 @@ def volume_anomalies(
 def window_volumes(
     windows: DataFrame, rows: DataFrame, by: SliceColumns = DAY_AND_COUNTRY
 ) -> DataFrame:
-    """Each job's resolved window with its `country_count` and the `row_count` it would load."""
+    """Each job's resolved window with its `country_count` and the `row_count` it would load.
+
+    There is one window per job. They are fetched first, so that only their slices are read.
+    """
+    wanted = {
+        Slices.of(DateRange(start, end), countries, by)
+        for start, end, countries in windows.select("aod_start", "aod_end", "cc_list").collect()
+    }
+    rows = rows.where(any_of(slices.contain_row() for slices in wanted))
     slices = rows.groupBy(F.to_date(by.day).alias(by.day), by.country).count()
     in_range = F.col(by.day).between(F.col("aod_start"), F.col("aod_end"))
     described = [name for name in windows.columns if name != "cc_list"]

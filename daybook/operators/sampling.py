@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from daybook.settings import shuffle_partitions
 
 _COPIES_PER_BATCH = 100_000
 _DRAW_RANGE = 2**32
+_PLACE = ("_metadata.file_name", "_metadata.row_index")
 
 
 def cap_per_key(
@@ -35,21 +37,31 @@ def cap_per_shard(
 def sample_per_key(rows: DataFrame, key: str, rates: Mapping[str, float], seed: int) -> DataFrame:
     """Keep each row with the probability given for its key; rows of other keys are left out.
 
-    Unlike with `sampleBy`, the sample does not change with the order of the rows or the size of the
-    cluster: a draw is a hash of the row and the seed. Identical rows are numbered and drawn singly.
+    Unlike with `sampleBy`, the sample does not change with the size of the cluster. Rows that come
+    straight from Parquet files are drawn by a hash of the seed and their place there, without any
+    shuffle. Other rows are drawn by their content, for which identical ones have to be numbered.
     """
     if not rates or not all(0 <= rate <= 1 for rate in rates.values()):
         raise ValueError("give at least one rate, each from 0 to 1")
     content = [column(name) for name in rows.columns]
     rate = F.create_map(*[F.lit(part) for entry in rates.items() for part in entry])[F.col(key)]
-    draw = F.xxhash64(F.lit(seed), "_copy", *content, *map(F.isnull, content))
+
+    def is_drawn(*identity: Column | str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(_DRAW_RANGE)) < rate * _DRAW_RANGE
+
     listed = rows.where(F.col(key).isin(*rates))
+    if _has_places(rows):
+        return listed.where(is_drawn(*_PLACE, *content))
     counted = listed.groupBy(*content).agg(F.count("*").alias("_copies"))
-    return (
-        _numbered_copies(counted, F.col("_copies"))
-        .where(F.pmod(draw, F.lit(_DRAW_RANGE)) < rate * _DRAW_RANGE)
-        .select(*content)
-    )
+    numbered = _numbered_copies(counted, F.col("_copies"))
+    return numbered.where(is_drawn("_copy", *content, *map(F.isnull, content))).select(*content)
+
+
+def _has_places(rows: DataFrame) -> bool:
+    try:
+        return bool(rows.select(*_PLACE).columns)
+    except AnalysisException:
+        return False
 
 
 def _numbered_copies(counted: DataFrame, copies: Column) -> DataFrame:

@@ -4,14 +4,15 @@ import re
 
 import pytest
 
+from daybook.operators.sampling import sample_per_key
 from daybook.plans.loads import Load
 from daybook.plans.windows import LoadWindow
-from daybook.queries import coverage, profiles, quality, sessions
+from daybook.queries import cohorts, coverage, merges, profiles, quality, sessions
 from daybook.queries.sandbox import Sandbox
 from daybook.queries.standing import RUN_DATE, STAGING
 from daybook.settings import session_setting
 from daybook.sources.datasets import read_dataset
-from tests.helpers import plan_of
+from tests.helpers import plan_of, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -76,3 +77,28 @@ def test_all_filters_of_a_load_reach_the_scan(spark, sample_dir):
 def test_rankings_are_cut_before_each_shuffle(spark, sample_dir):
     plan = plan_of(sessions.longest_sessions(spark, sample_dir))
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 2
+
+
+def test_the_window_plan_reads_only_the_windows(spark, sample_dir):
+    plan = plan_of(coverage.load_window_plan(spark, sample_dir))
+    assert "GreaterThanOrEqual(created_at,2025-03-09)" in plan and "In(country, [" in plan
+
+
+def test_a_past_state_reads_no_later_change(spark, sample_dir):
+    pushed = pushed_filters(merges.records_as_of(spark, sample_dir))
+    assert "LessThanOrEqual(changed_at,2025-03-06" in pushed
+
+
+def test_only_the_bookings_of_new_passengers_are_shuffled(spark, sample_dir):
+    plan = plan_of(cohorts.new_passenger_bookings(spark, sample_dir))
+    assert "Exchange" not in re.search(r"LeftSemi(.*?)bookings.parquet", plan, re.DOTALL)[1]
+
+
+def test_a_sample_of_files_needs_no_shuffle_and_ignores_their_splits(spark, awkward_dir):
+    def sample():
+        return sample_per_key(read_dataset(spark, awkward_dir, STAGING), "country", {"IN": 0.5}, 1)
+
+    assert "Exchange" not in plan_of(sample())
+    whole = rows_of(sample())
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
+        assert rows_of(sample()) == whole != {}
