@@ -1,5 +1,7 @@
 """Grouping passengers by the times at which they start their sessions."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,8 @@ from daybook.rides.bookings import PASSENGER
 from daybook.rides.sessions import session_spans
 from daybook.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 RUSH_HOURS = (7, 8, 17, 18)
 NIGHT_HOURS = (22, 23, 0, 1, 2, 3)
 
@@ -61,4 +65,6 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
         model = learner.fit(points)
         if all(model.summary.clusterSizes):
             break
+    if model.summary.numIter == learner.getMaxIter():
+        log.warning("the segments have not settled after %d steps", model.summary.numIter)
     return model

@@ -4,6 +4,7 @@ The logarithms of the gaps are modelled as a mixture of two normal distributions
 gaps to a fine histogram in one pass, so that fitting needs no further pass over the bookings.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from daybook.operators.sessions import SESSION_GAP
 from daybook.rides.bookings import PASSENGER, passenger_events
 from daybook.sources.literals import literal_frame
 
+log = logging.getLogger(__name__)
+
 # No gap between four-digit years has a logarithm above 27, so there are under 14,000 bins.
 _BINS_PER_UNIT = 500
 _MIN_GAP_LENGTHS = 100
@@ -121,4 +124,6 @@ def _fit(gaps: np.ndarray, mean: np.ndarray, square: np.ndarray, is_short: np.nd
         previous, membership = membership, np.exp(densities - np.logaddexp(*densities))
         if np.abs(membership - previous).max() < _TOLERANCE:
             break
+    else:
+        log.warning("the gap mixture has not settled after %d steps", _MAX_STEPS)
     return mixture

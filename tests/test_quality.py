@@ -1,7 +1,9 @@
 from datetime import date
+from unittest.mock import patch
 
 import duckdb
 import pytest
+from pyspark.errors import UnknownException
 from pyspark.sql import functions as F
 
 from daybook.operators.quality import QualityGateClosed, enforce, run_checks
@@ -74,6 +76,13 @@ def test_a_check_that_fails_while_running_hides_no_other(logins):
     assert outcomes(report) == [(None, "error"), (8, "pass"), (1, "pass")]
 
 
+def test_a_failure_of_the_cluster_causes_no_scan_per_check(logins):
+    failure = UnknownException("executor lost")
+    with patch("daybook.operators.quality.union_all", side_effect=failure) as attempts:
+        report = report_on(logins, duplicates("data"), rows(), duplicates("session_id"))
+    assert attempts.call_count == 1 and outcomes(report) == [(None, "error")] * 3
+
+
 def test_checks_may_be_keyed_by_metric_and_name_catalog_tables(spark, table):
     name = table("data string", [("a",), ("a",), ("a",)]).name
     config = {
