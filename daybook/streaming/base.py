@@ -19,17 +19,25 @@ _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 
 
 def read_arrivals(
-    spark: SparkSession, inbox: str, schema: str, file_format: str = "parquet"
+    spark: SparkSession,
+    inbox: str,
+    schema: str,
+    file_format: str = "parquet",
+    multiline: bool = False,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """The files in and below a folder, as a stream. Files must appear complete.
 
     A batch takes all new files, so a delivery that was moved in as one folder is never split
-    between batches. Jobs that need whole days rely on that.
+    between batches. Jobs that need whole days rely on that; for the others, `batch_bytes` cuts a
+    backlog into several. `multiline` lets CSV values hold line breaks, at one task per file.
     """
     # Spark would silently skip a file that is over a week older than the newest one.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if file_format == "csv":
-        reader = reader.options(**DIALECT, multiLine=True, mode="FAILFAST")
+        reader = reader.options(**DIALECT, multiLine=multiline, mode="FAILFAST")
     return reader.format(file_format).load(inbox)
 
 

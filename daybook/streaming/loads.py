@@ -1,6 +1,7 @@
 """Keeping warehouse tables in step with arriving staging files and changes."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from daybook.jobs.journal import Journal
 from daybook.jobs.merges import merge_latest
 from daybook.operators.changes import ChangeFeed
+from daybook.operators.run_log import SUCCESS
 from daybook.operators.shaping import align_to
-from daybook.plans.slices import DAY_AND_COUNTRY
+from daybook.plans.dates import date_set
+from daybook.plans.slices import DAY_AND_COUNTRY, SliceColumns, Slices, distinct_countries
 from daybook.sources.scratch import ScratchFolder
 from daybook.sources.tables import Target
 from daybook.streaming.base import StreamJob
+from daybook.streaming.outputs import BatchOutput
 
 
 class FileLoader(StreamJob):
@@ -34,6 +38,7 @@ class FileLoader(StreamJob):
             stream = stream.where(F.col(DAY_AND_COUNTRY.country).isin(*countries))
         super().__init__(stream, folder)
         self._target = target
+        self._journal = Journal(self.spark, f"{folder}/checkpoints/journal")
 
     def result(self) -> DataFrame:
         return self._target.read()
@@ -42,8 +47,46 @@ class FileLoader(StreamJob):
         return align_to(self.stream, self._target.schema)
 
     def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
-        journal = Journal(self.spark, f"{self.folder}/checkpoints/journal")
-        journal.append_once(f"batch {batch_id}", self._target, batch)
+        self._journal.append_once(f"batch {batch_id}", self._target, batch)
+
+
+class DependentLoader(StreamJob):
+    """Follows a run log, and passes each day on once, when all countries have had a success.
+
+    Each batch stores the slices that have succeeded so far: at most one row per day and country.
+    """
+
+    def __init__(
+        self,
+        runs: DataFrame,
+        folder: str,
+        target: Target,
+        source: DataFrame,
+        countries: Sequence[str],
+        by: SliceColumns = DAY_AND_COUNTRY,
+    ):
+        self._countries = distinct_countries(countries)
+        counts = (F.col("run_state") == SUCCESS) & F.col("country").isin(*self._countries)
+        super().__init__(runs.where(counts).select("slice_date", "country"), folder)
+        self._target, self._source, self._by = target, source, by
+        self._journal = Journal(self.spark, f"{folder}/checkpoints/journal")
+        self._succeeded = BatchOutput(
+            self.spark, f"{folder}/succeeded", "slice_date date, country string"
+        )
+
+    def result(self) -> DataFrame:
+        return self._target.read()
+
+    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
+        before = self._succeeded.latest(before=batch_id)
+        now = self._succeeded.write(before.union(batch).distinct(), batch_id)
+        if days := self._ready_days(now) - self._ready_days(before):
+            due = Slices.of(date_set(days), self._countries, self._by).contain_row()
+            self._journal.append_once(f"batch {batch_id}", self._target, self._source.where(due))
+
+    def _ready_days(self, succeeded: DataFrame) -> set[date]:
+        counts = succeeded.dropna().groupBy("slice_date").count().collect()
+        return {day for day, countries in counts if countries == len(self._countries)}
 
 
 class ChangeApplier(StreamJob):
@@ -73,8 +116,7 @@ class ChangeApplier(StreamJob):
         return self._feed.latest(self.stream)
 
     def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
-        # Opening the target anew completes a merge that was interrupted.
-        merge_latest(Target(self.spark, self._target.name), batch, self._feed)
+        merge_latest(self._target, batch, self._feed)
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         unusable = self._feed.unusable(self.stream).writeStream.format("parquet")

@@ -1,8 +1,9 @@
 """Counting, de-duplicating and matching bookings and registrations as they arrive."""
 
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.times import DAY_SECONDS, HOUR_SECONDS, parse_second, period_of
@@ -10,9 +11,9 @@ from daybook.operators.ranking import least_row
 from daybook.operators.skew import join_lookup
 from daybook.rides.bookings import PASSENGER, with_second
 from daybook.rides.cohorts import newly_registered
-from daybook.rides.passengers import current_registrations, with_home_country
+from daybook.rides.passengers import current_registrations, home_countries, with_country_from
 from daybook.sources.datasets import SCHEMAS
-from daybook.sources.scratch import ScratchFolder
+from daybook.sources.scratch import ScratchFolder, materialize
 from daybook.streaming.base import MAX_DAYS_LATE, StreamJob, is_on_time
 from daybook.streaming.outputs import BatchOutput, KeyedOutput
 
@@ -116,10 +117,15 @@ class HourlyBookingCounter(StreamJob):
             .agg(F.count("hour_start").alias("row_count"))
             .where(F.col("row_count") > 0)
         )
-        added = scratch.store(self._summed(with_home_country(per_passenger, self._passengers)))
+        added = scratch.store(self._summed(with_country_from(self._countries, per_passenger)))
         known = self._counts.current(batch_id, among=added)
         self._counts.update(self._summed(known.unionByName(added)), batch_id)
 
+    @cached_property
+    def _countries(self) -> DataFrame:
+        """The passengers are reduced to this lookup once per run, not once per batch."""
+        return materialize(home_countries(self._passengers))
+
     def _summed(self, counts: DataFrame) -> DataFrame:
         return counts.groupBy(self._keys).agg(F.sum("row_count").alias("row_count"))
 
@@ -127,8 +133,9 @@ class HourlyBookingCounter(StreamJob):
 class SignupMatcher(StreamJob):
     """Pairs registrations with the bookings made soon after them, whichever arrives first.
 
-    Timely rows of both streams are kept. A batch is joined only with the stored rows near its own
-    times, and by passenger and period, so a busy account is spread over its days.
+    Timely rows of both streams are kept, with a list of the periods that each batch holds. A batch
+    opens only the earlier ones near its own periods, and joins by passenger and period, so a busy
+    account is spread over its days.
     """
 
     def __init__(
@@ -157,6 +164,7 @@ class SignupMatcher(StreamJob):
             "id_passenger string, second bigint, id string, kind string",
             partition_by=["kind"],
         )
+        self._periods = BatchOutput(self.spark, f"{folder}/periods", "period bigint, held_by bigint")
         self._pairs = BatchOutput(
             self.spark,
             f"{folder}/pairs",
@@ -170,29 +178,37 @@ class SignupMatcher(StreamJob):
     def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
         usable = F.col(PASSENGER).isNotNull() & is_on_time(self._max_days_late)
         new = self._events.write(batch.where(usable), batch_id)
-        earliest, latest = new.agg(F.min("second"), F.max("second")).first()
-        if earliest is None:
-            return
-        nearby = F.col("second").between(earliest - self._within, latest + self._within)
-        stored = self._events.all(before=batch_id).where(nearby)
-        events = new.withColumn("is_new", F.lit(True)).unionByName(
-            stored.withColumn("is_new", F.lit(False))
-        )
-        self._pairs.write(self._new_pairs(events), batch_id)
-
-    def _new_pairs(self, events: DataFrame) -> DataFrame:
-        period = period_of(F.col("second"), self._within + 1)
-        signups = events.where(F.col("kind") == "signup").select(
-            PASSENGER,
-            F.col("second").alias("registered"),
-            F.col("is_new").alias("signup_is_new"),
-            F.explode(F.array(period, period + 1)).alias("period"),
+        stored = self._stored_near(new, batch_id)
+        pairs = self._matches(new.unionByName(stored), new).union(self._matches(new, stored))
+        self._pairs.write(pairs, batch_id)
+
+    def _period(self) -> Column:
+        return period_of(F.col("second"), self._within + 1)
+
+    def _stored_near(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """Note the periods of a batch, and give the earlier events in or next to them."""
+        own = new.select(self._period(), F.lit(batch_id)).distinct()
+        held = self._periods.write(self._periods.latest(batch_id).union(own), batch_id).collect()
+        near = {period + step for period, batch in held if batch == batch_id for step in (-1, 0, 1)}
+        batches = {batch for period, batch in held if batch < batch_id and period in near}
+        stored = self._events.read_batches(sorted(batches))
+        return stored.where(self._period().isin(near)).select(new.columns)
+
+    def _matches(self, signups: DataFrame, bookings: DataFrame) -> DataFrame:
+        """Pair the signups among some events with the bookings among others."""
+        period = self._period()
+        signups = (
+            signups.where(F.col("kind") == "signup")
+            .withColumn("period", F.explode(F.array(period, period + 1)))
+            .groupBy(PASSENGER, "period", F.col("second").alias("registered"))
+            .agg(F.count("*").alias("copies"))
         )
-        bookings = events.where(F.col("kind") == "booking").withColumn("period", period)
+        bookings = bookings.where(F.col("kind") == "booking").withColumn("period", period)
         wait = F.col("second") - F.col("registered")
         return (
             join_lookup(bookings, signups, [PASSENGER, "period"], "inner")
-            .where(wait.between(0, self._within) & (F.col("is_new") | F.col("signup_is_new")))
+            .where(wait.between(0, self._within))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select(
                 PASSENGER,
                 F.col("id").alias("id_booking"),

@@ -101,6 +101,61 @@ def test_an_older_change_neither_overwrites_nor_revives(feed, table):
     assert rows_of(job.unusable(), "change_id", "reason") == bag([(9, "unknown_type")])
 
 
+def test_one_change_leaves_the_files_of_other_days_alone(spark, table, tmp_path):
+    rows = [(day, 0, july(day)) for day in (1, 2, 3)]
+    target = table("id bigint, amount bigint, created_at date", rows, ["created_at"])
+    others = {name for name in target.read().inputFiles() if str(july(2)) not in name}
+    inbox = Inbox(spark, tmp_path, "huge_table_changes")
+    inbox.deliver([(1, 2, "upsert", at(2, "12:00"), "IN", july(2), 5, None)])
+    loads.ChangeApplier(inbox.stream(), f"{tmp_path}/job", target).run()
+    assert rows_of(target.read()) == bag([rows[0], (2, 5, july(2)), rows[2]])
+    assert len(others) == 2 and others < set(target.read().inputFiles())
+
+
+def test_a_day_is_passed_on_once_all_its_countries_have_succeeded(feed, table, frame):
+    def run(day, country, state="success"):
+        return 0, july(day), country, state
+
+    schema = "created_at date, country string"
+    source = frame(schema, [(july(day), code) for day in (1, 2, 3) for code in ("IN", "US")])
+    job = feed(
+        partial(loads.DependentLoader, target=table(schema), source=source, countries=["IN", "HK"]),
+        "load_runs",
+        [run(1, "IN"), run(1, "HK"), run(2, "IN"), run(2, "HK", "failed"), run(3, "IN")],
+        [run(1, "HK"), run(2, "IN", "failed"), run(2, "HK"), run(3, "IN"), run(3, "US")],
+    )
+    assert rows_of(job.result()) == bag([(july(1), "IN"), (july(2), "IN")])
+
+
+def test_a_backlog_can_be_cut_into_batches(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "huge_table")
+    for amount in (1, 2):
+        inbox.deliver([(1, "IN", july(1), None, amount, None)])
+    stream = read_arrivals(spark, f"{tmp_path}/huge_table", SCHEMAS["huge_table"], batch_bytes=1)
+    job = checks.SliceTotals(stream, f"{tmp_path}/job")
+    job.run()
+    assert rows_of(job.result(), "amount_total") == bag([(3,)])
+    assert len(list((tmp_path / "job/totals").iterdir())) >= 2
+
+
+def test_signups_open_only_the_batches_near_their_own_times(spark, tmp_path):
+    passengers, bookings = (Inbox(spark, tmp_path, name) for name in ("passengers", "bookings"))
+
+    def run():
+        job = rides.SignupMatcher(passengers.stream(), bookings.stream(), f"{tmp_path}/job")
+        job.run()
+        return job.result()
+
+    bookings.deliver([booking("1", "A", 1, "08:00")])
+    run()
+    # The first batch's events are spoilt on purpose, so that reading them would fail the job.
+    for file in (tmp_path / "job/events").rglob("*.parquet"):
+        file.write_text("unreadable")
+    passengers.deliver([("B", f"{july(9)} 07:00:00", "DE", july(9))] * 2)
+    bookings.deliver([booking("2", "B", 9, "08:00")])
+    assert rows_of(run(), "id_booking", "wait_seconds") == bag([("2", 3600)] * 2)
+
+
 def test_late_bookings_merge_sessions_until_they_are_too_late(feed):
     far_future = ("9", "B", "2099-01-01", None, july(1))
     job = feed(
