@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.plans.slices import DAY_AND_COUNTRY, SliceColumns
 from daybook.sources.tables import Target, read_table
 
 Argument = tuple[str, dict[str, Any]]
@@ -67,6 +68,17 @@ RUN_DATE = day("--run-date", "the day that relative dates count from")
 START = day("--start", "first day", required=True)
 END = day("--end", "last day", required=True)
 JOURNAL = argument("--journal", "shared folder that records this job's progress", required=True)
+CONNECTIONS = argument("--connections", "JSON file of named connections", type=read_json, default={})
+MULTILINE = switch("--multiline", "quoted CSV values may hold line breaks; files are read unsplit")
+SLICED_BY = (
+    argument("--day-column", "date column (default %(default)s)", default=DAY_AND_COUNTRY.day),
+    argument("--country-column", "(default %(default)s)", default=DAY_AND_COUNTRY.country),
+)
+
+
+def sliced_by(options: Namespace) -> SliceColumns:
+    """The columns that the `SLICED_BY` arguments name."""
+    return SliceColumns(options.day_column, options.country_column)
 
 
 def target_and_source(spark: SparkSession, options: Namespace) -> tuple[Target, DataFrame]:

@@ -4,9 +4,11 @@ from datetime import date, datetime
 from pathlib import Path
 
 from daybook.cli.commands import (
+    CONNECTIONS,
     COUNTRIES,
     JOURNAL,
     RUN_DATE,
+    SLICED_BY,
     SOURCE,
     TARGET,
     Commands,
@@ -14,16 +16,15 @@ from daybook.cli.commands import (
     day,
     number,
     read_json,
+    sliced_by,
     switch,
     target_and_source,
 )
 from daybook.jobs import loads, reloads
+from daybook.jobs.configured import run_configured_load
 from daybook.jobs.ingest import extract_table
 from daybook.jobs.journal import Journal
 from daybook.jobs.serial import insert_with_serial
-from daybook.operators.quality import enforce, run_checks
-from daybook.plans.checks import checks_from_config
-from daybook.plans.loads import Load
 from daybook.plans.windows import LoadWindow, overrides_from_config, resolve_window
 from daybook.sources.jdbc import Database
 from daybook.sources.tables import Target
@@ -32,20 +33,24 @@ commands = Commands()
 
 
 @commands.add(
-    argument("config", "JSON file with one load or a list of steps", type=Path),
+    argument("config", "JSON file with one step, a list of them, or a whole load", type=Path),
     RUN_DATE,
-    argument("--journal", "shared folder that lets a stopped load resume; one per run date"),
+    argument("--journal", "shared folder that lets a stopped load resume on the same run date"),
     argument("--checks", "JSON file of checks whose gate must be open for the load to start"),
+    CONNECTIONS,
 )
 def load(spark, options):
     """Append selections from tables or queries to their targets, step by step."""
     config = read_json(options.config)
-    entries = config if isinstance(config, list) else [config]
-    steps = [Load.from_config(entry, options.config.parent) for entry in entries]
+    if isinstance(config, list) or "steps" not in config:
+        config = {"steps": config if isinstance(config, list) else [config]}
+    config["connections"] = options.connections | config.get("connections", {})
     if options.checks:
-        enforce(run_checks(spark, checks_from_config(read_json(options.checks))))
+        if "gate" in config:
+            raise ValueError("give the checks either as the load's gate or with --checks")
+        config["gate"] = read_json(options.checks)
     journal = Journal(spark, options.journal) if options.journal else None
-    loads.run_steps(spark, steps, options.run_date, journal, on_step=print)
+    run_configured_load(spark, config, options.run_date, options.config.parent, journal, print)
 
 
 @commands.add(
@@ -58,6 +63,7 @@ def load(spark, options):
     switch("--replace", "replace the slices instead of appending; implied by an override"),
     argument("--overrides", "JSON file of override requests"),
     argument("--job", "this job's name in the override requests (default: the target)"),
+    *SLICED_BY,
 )
 def daily_load(spark, options):
     """Load the daily window, or the one that an override request names for today."""
@@ -68,10 +74,10 @@ def daily_load(spark, options):
         overrides = overrides_from_config(spark, read_json(options.overrides))
         window = resolve_window(overrides, options.job or options.target, window, date.today())
     if options.replace or window.load_type == "historical":
-        reloads.reload_window(*target_and_source(spark, options), window)
+        reloads.reload_window(*target_and_source(spark, options), window, sliced_by(options))
         print(f"{window.load_type} load replaced {window.days}")
     else:
-        count = loads.append_window(*target_and_source(spark, options), window)
+        count = loads.append_window(*target_and_source(spark, options), window, sliced_by(options))
         print(f"{window.load_type} load appended {count} rows of {window.days}")
 
 

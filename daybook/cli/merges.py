@@ -2,9 +2,18 @@
 
 from pyspark.sql import functions as F
 
-from daybook.cli.commands import RUN_DATE, SOURCE, TARGET, Commands, argument, target_and_source
+from daybook.cli.commands import (
+    RUN_DATE,
+    SOURCE,
+    TARGET,
+    Commands,
+    argument,
+    read_json,
+    target_and_source,
+)
 from daybook.jobs import cleanup, merges
-from daybook.sources.tables import Target
+from daybook.jobs.nightly import Night, run_night
+from daybook.sources.tables import Target, read_table
 
 commands = Commands()
 
@@ -20,11 +29,26 @@ def merge_changes(spark, options):
     TARGET,
     argument("screening", "folder for the accepted and the quarantined changes"),
     argument("--key", "column to match on (default id)", default="id"),
+    argument("--parents", "table in which each change needs a row"),
+    argument("--parent-key", "columns to find it by, as NAME or OWN=PARENTS", nargs="+", default=[]),
 )
 def upsert(spark, options):
     """Update or insert rows by key, rejecting keys that come more than once."""
-    counts = merges.upsert(*target_and_source(spark, options), options.screening, options.key)
+    target, changes = target_and_source(spark, options)
+    parents = None
+    if options.parents or options.parent_key:
+        parent_key = {pair.split("=")[0]: pair.split("=")[-1] for pair in options.parent_key}
+        parents = merges.parent_keys(read_table(spark, options.parents), parent_key)
+    counts = merges.upsert(target, changes, options.screening, options.key, parents)
+    print(f"updated {counts.updated} rows and inserted {counts.inserted}")
+
+
+@commands.add(argument("config", "JSON file with the night's tables and settings"), RUN_DATE)
+def nightly(spark, options):
+    """Reload the last days, apply waiting upserts, check the target and refresh its statistics."""
+    counts, report = run_night(spark, Night(**read_json(options.config)), options.run_date)
     print(f"updated {counts.updated} rows and inserted {counts.inserted}")
+    report.show(truncate=False)
 
 
 @commands.add(SOURCE, TARGET, argument("tokenless", "folder for rows without a token"), RUN_DATE)

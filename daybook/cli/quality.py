@@ -2,10 +2,20 @@
 
 from pyspark.sql import SparkSession
 
-from daybook.cli.commands import Commands, argument, day, number, read_json, switch
+from daybook.cli.commands import (
+    CONNECTIONS,
+    SLICED_BY,
+    Commands,
+    argument,
+    day,
+    number,
+    read_json,
+    sliced_by,
+    switch,
+)
 from daybook.operators.quality import enforce, run_checks
 from daybook.plans.checks import Check, checks_from_config, checks_from_table, slice_check
-from daybook.plans.slices import DAY_AND_COUNTRY, SliceColumns
+from daybook.sources.connections import Connections
 from daybook.sources.statistics import read_statistics, refresh_statistics
 from daybook.sources.tables import read_table
 
@@ -14,10 +24,11 @@ commands = Commands()
 TABLE = argument("table", "table or schema.table")
 
 
-@commands.add(argument("config", "JSON file of check definitions"))
+@commands.add(argument("config", "JSON file of check definitions"), CONNECTIONS)
 def check(spark, options):
     """Run the checks of a file; fail if a critical one does not pass."""
-    _report_and_enforce(spark, checks_from_config(read_json(options.config)))
+    connections = Connections.from_config(spark, options.connections)
+    _report_and_enforce(spark, checks_from_config(read_json(options.config), connections))
 
 
 @commands.add(argument("definitions", "table of check definitions"))
@@ -34,12 +45,12 @@ def check_suite(spark, options):
     number("--max-rows", "most rows", 0),
     argument("--key", "columns that must not repeat (default id)", nargs="+", default=["id"]),
     switch("--tolerate-duplicates", "only warn of repeated keys"),
-    argument("--day-column", "name of the date column", default=DAY_AND_COUNTRY.day),
+    *SLICED_BY,
 )
 def check_slice(spark, options):
     """Check one day and country for its row count and repeated keys."""
     where = options.table, options.date, options.country
-    by = SliceColumns(options.day_column, DAY_AND_COUNTRY.country)
+    by = sliced_by(options)
     checks = [
         slice_check(1, *where, lower=options.min_rows, upper=options.max_rows, by=by),
         slice_check(2, *where, options.key, critical=not options.tolerate_duplicates, by=by),

@@ -5,6 +5,7 @@ from daybook.cli.commands import (
     END,
     JOURNAL,
     RUN_DATE,
+    SLICED_BY,
     SOURCE,
     START,
     TARGET,
@@ -12,6 +13,7 @@ from daybook.cli.commands import (
     argument,
     number,
     read_json,
+    sliced_by,
     target_and_source,
 )
 from daybook.jobs import backfills, reloads
@@ -23,61 +25,70 @@ from daybook.sources.tables import Target, read_table
 
 commands = Commands()
 
+TABLES = (SOURCE, TARGET, *SLICED_BY)
 RUN_LOG = argument("run_log", "table of load attempts")
 
 
 @commands.add(
-    SOURCE, TARGET, COUNTRIES, RUN_DATE, number("--days", "days to reload", reloads.ROLLING_DAYS)
+    *TABLES, COUNTRIES, RUN_DATE, number("--days", "days to reload", reloads.ROLLING_DAYS)
 )
 def rolling_reload(spark, options):
     """Reload the last days, to pick up late rows and corrections."""
     target, source = target_and_source(spark, options)
-    reloads.reload_recent_days(target, source, options.run_date, options.countries, options.days)
+    reloads.reload_recent_days(
+        target, source, options.run_date, options.countries, options.days, sliced_by(options)
+    )
 
 
-@commands.add(SOURCE, TARGET, COUNTRIES, RUN_DATE, number("--days", "days before the run date", 7))
+@commands.add(*TABLES, COUNTRIES, RUN_DATE, number("--days", "days before the run date", 7))
 def publish(spark, options):
     """Reload the slices that have rows and no repeated id; hold the others back."""
     window = LoadWindow.daily(options.run_date, options.countries, start_offset=options.days)
-    report = reloads.publish_checked_slices(*target_and_source(spark, options), window)
+    target, source = target_and_source(spark, options)
+    report = reloads.publish_checked_slices(target, source, window, by=sliced_by(options))
     report.show(report.count())
 
 
-@commands.add(SOURCE, TARGET, COUNTRIES, RUN_DATE, number("--days", "days before the run date", 30))
+@commands.add(*TABLES, COUNTRIES, RUN_DATE, number("--days", "days before the run date", 30))
 def repair(spark, options):
     """Reload just the slices whose rows differ from the source's."""
     window = LoadWindow.daily(options.run_date, options.countries, start_offset=options.days)
-    for day, country in reloads.reload_differing_slices(*target_and_source(spark, options), window):
+    target, source = target_and_source(spark, options)
+    for day, country in reloads.reload_differing_slices(target, source, window, sliced_by(options)):
         print(f"reloaded {day} {country}")
 
 
-@commands.add(argument("config", "JSON file with one backfill request or a list"))
+@commands.add(argument("config", "JSON file with one backfill request or a list"), *SLICED_BY)
 def backfill(spark, options):
     """Delete, reload or complete the requested dates."""
-    backfills.apply_requests(spark, requests_from_config(read_json(options.config)))
+    requests = requests_from_config(read_json(options.config), sliced_by(options))
+    backfills.apply_requests(spark, requests)
 
 
-@commands.add(SOURCE, TARGET, START, END, JOURNAL, number("--chunk-days", "days per chunk", 30))
+@commands.add(*TABLES, START, END, JOURNAL, number("--chunk-days", "days per chunk", 30))
 def chunked_backfill(spark, options):
     """Reload a long range chunk by chunk, resuming at the first unfinished one."""
     chunks = DateRange(options.start, options.end).chunks(options.chunk_days)
     target, source = target_and_source(spark, options)
-    backfills.reload_in_chunks(target, source, chunks, Journal(spark, options.journal))
+    journal = Journal(spark, options.journal)
+    backfills.reload_in_chunks(target, source, chunks, journal, by=sliced_by(options))
 
 
-@commands.add(SOURCE, TARGET, RUN_LOG, START, END, COUNTRIES)
+@commands.add(*TABLES, RUN_LOG, START, END, COUNTRIES)
 def catch_up(spark, options):
     """Reload the slices whose last attempt is not running, queued or successful."""
     target, source = target_and_source(spark, options)
     run_log, days = Target(spark, options.run_log), DateRange(options.start, options.end)
-    outcome = backfills.catch_up(target, source, run_log, days, options.countries)
+    by = sliced_by(options)
+    outcome = backfills.catch_up(target, source, run_log, days, options.countries, by)
     for (day, country), state in sorted(outcome.skipped.items()):
         print(f"skipped {day} {country}: {state}")
     print(f"reloaded {len(outcome.reloaded)} slices")
 
 
-@commands.add(SOURCE, TARGET, RUN_LOG, argument("country", "the new country"), START, END)
+@commands.add(*TABLES, RUN_LOG, argument("country", "the new country"), START, END)
 def add_country(spark, options):
     """Load a newly configured country on the days that have had a run."""
     runs, days = read_table(spark, options.run_log), DateRange(options.start, options.end)
-    backfills.add_country(*target_and_source(spark, options), runs, days, options.country)
+    target, source = target_and_source(spark, options)
+    backfills.add_country(target, source, runs, days, options.country, sliced_by(options))

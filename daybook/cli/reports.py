@@ -1,6 +1,6 @@
 """Commands that turn booking and passenger files into reports, and that run standard queries."""
 
-from daybook.cli.commands import Commands, argument, day, number, switch
+from daybook.cli.commands import MULTILINE, Commands, argument, day, number, switch
 from daybook.jobs import ingest
 from daybook.jobs import ride_reports as jobs
 from daybook.jobs.session_table import SessionTable
@@ -17,31 +17,39 @@ PASSENGERS = argument("passengers", "passenger CSV file or folder")
 OUTPUT = argument("output", "folder to write; earlier output is replaced")
 AS_OF = day("--as-of", "the day on which registrations must be under 90 days old")
 SINGLE_FILE = switch("--single-file", "write one file; only for small results")
-
-
-@commands.add(
-    BOOKINGS,
-    OUTPUT,
+SESSION_REPORT = (
     number("--gap", "longest pause within a session, in seconds", SESSION_GAP),
     switch("--reset-on-tie", "use the legacy numbering"),
+    switch("--legacy-order", "sort by the time of each passenger's previous booking"),
     SINGLE_FILE,
 )
+
+
+def _session_report(options) -> jobs.SessionReport:
+    return jobs.SessionReport(
+        options.gap, options.reset_on_tie, options.legacy_order, options.single_file
+    )
+
+
+@commands.add(BOOKINGS, OUTPUT, *SESSION_REPORT, MULTILINE)
 def booking_sessions(spark, options):
     """Give every booking its passenger's session id."""
-    jobs.write_booking_sessions(
-        spark,
-        options.bookings,
-        options.output,
-        options.gap,
-        options.reset_on_tie,
-        options.single_file,
-    )
+    report = _session_report(options)
+    jobs.write_booking_sessions(spark, options.bookings, options.output, report, options.multiline)
 
 
-@commands.add(PASSENGERS, OUTPUT, AS_OF)
+@commands.add(BOOKINGS, OUTPUT, argument("quarantine", "folder for bad lines"), *SESSION_REPORT)
+def feed_sessions(spark, options):
+    """Give session ids to the well-formed lines of raw files, and quarantine the others."""
+    paths = options.bookings, options.output, options.quarantine
+    print(f"quarantined {jobs.write_feed_sessions(spark, *paths, _session_report(options))} lines")
+
+
+@commands.add(PASSENGERS, OUTPUT, AS_OF, MULTILINE)
 def new_passengers(spark, options):
     """Count recent registrations per country."""
-    jobs.write_new_passengers(spark, options.passengers, options.output, options.as_of)
+    paths = options.passengers, options.output
+    jobs.write_new_passengers(spark, *paths, options.as_of, options.multiline)
 
 
 @commands.add(
@@ -50,27 +58,28 @@ def new_passengers(spark, options):
     OUTPUT,
     AS_OF,
     argument("--only", "write just this report", choices=jobs.REPORTS),
+    MULTILINE,
 )
 def ride_reports(spark, options):
     """Write both the new-passenger and the session report."""
     reports = [options.only] if options.only else jobs.REPORTS
-    jobs.write_ride_reports(
-        spark, options.bookings, options.passengers, options.output, options.as_of, reports
-    )
+    paths = options.bookings, options.passengers, options.output
+    jobs.write_ride_reports(spark, *paths, options.as_of, reports, options.multiline)
 
 
-@commands.add(BOOKINGS, OUTPUT, SINGLE_FILE)
+@commands.add(BOOKINGS, OUTPUT, SINGLE_FILE, MULTILINE)
 def export_bookings(spark, options):
     """Export bookings sorted by passenger and time."""
-    bookings = read_csv(spark, options.bookings, BOOKING_FIELDS)
+    bookings = read_csv(spark, options.bookings, BOOKING_FIELDS, options.multiline)
     jobs.export_sorted_bookings(bookings, options.output, options.single_file)
 
 
-@commands.add(BOOKINGS, PASSENGERS, OUTPUT)
+@commands.add(BOOKINGS, PASSENGERS, OUTPUT, MULTILINE)
 def validate_bookings(spark, options):
     """Store the valid bookings and quarantine the others."""
-    bookings = read_csv(spark, options.bookings, BOOKING_FIELDS)
-    ingest.validate_bookings(bookings, read_csv(spark, options.passengers, ["id"]), options.output)
+    bookings = read_csv(spark, options.bookings, BOOKING_FIELDS, options.multiline)
+    passengers = read_csv(spark, options.passengers, ["id"], options.multiline)
+    ingest.validate_bookings(bookings, passengers, options.output)
 
 
 @commands.add(argument("lines", "table of file_name, line_no and raw_line"), OUTPUT)

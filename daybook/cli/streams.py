@@ -1,6 +1,17 @@
 """Commands that work off an inbox of files and end. Run them again when more have arrived."""
 
-from daybook.cli.commands import TARGET, Commands, argument, day
+from daybook.cli.commands import (
+    COUNTRIES,
+    MULTILINE,
+    SLICED_BY,
+    SOURCE,
+    TARGET,
+    Commands,
+    argument,
+    day,
+    sliced_by,
+    target_and_source,
+)
 from daybook.sources.datasets import SCHEMAS
 from daybook.sources.tables import Target, read_table
 from daybook.streaming import checks, loads, rides, sessions
@@ -12,34 +23,45 @@ STREAM = (
     argument("inbox", "folder in which files arrive"),
     argument("folder", "shared folder for the job's checkpoints and output"),
     argument("--format", "format of the files", choices=["parquet", "csv"], default="parquet"),
+    MULTILINE,
 )
+# For the jobs whose result does not depend on a day arriving in one batch.
+IN_BATCHES = (*STREAM, argument("--batch-bytes", "most bytes of files per batch", type=int))
 
 
 def _stream_and_folder(spark, options, dataset):
-    return read_arrivals(spark, options.inbox, SCHEMAS[dataset], options.format), options.folder
+    settings = options.format, options.multiline, getattr(options, "batch_bytes", None)
+    return read_arrivals(spark, options.inbox, SCHEMAS[dataset], *settings), options.folder
 
 
-@commands.add(*STREAM, TARGET, argument("--countries", "load only these", nargs="+"))
+@commands.add(*IN_BATCHES, TARGET, argument("--countries", "load only these", nargs="+"))
 def stream_load(spark, options):
     """Append new staging files to a target, each exactly once."""
     stream, folder = _stream_and_folder(spark, options, "huge_table")
     loads.FileLoader(stream, folder, Target(spark, options.target), options.countries).run()
 
 
-@commands.add(*STREAM, TARGET)
+@commands.add(*STREAM, SOURCE, TARGET, COUNTRIES, *SLICED_BY)
+def stream_ready_days(spark, options):
+    """Follow a run log, and append each day once all its countries have succeeded."""
+    runs, tables = _stream_and_folder(spark, options, "load_runs"), target_and_source(spark, options)
+    loads.DependentLoader(*runs, *tables, options.countries, sliced_by(options)).run()
+
+
+@commands.add(*IN_BATCHES, TARGET)
 def stream_changes(spark, options):
     """Merge new upserts and deletes into a table of current records."""
     stream, folder = _stream_and_folder(spark, options, "huge_table_changes")
     loads.ChangeApplier(stream, folder, Target(spark, options.target)).run()
 
 
-@commands.add(*STREAM)
+@commands.add(*IN_BATCHES)
 def stream_slice_totals(spark, options):
     """Add new staging rows to the totals per day and country."""
     checks.SliceTotals(*_stream_and_folder(spark, options, "huge_table")).run()
 
 
-@commands.add(*STREAM)
+@commands.add(*IN_BATCHES)
 def stream_duplicates(spark, options):
     """Update the list of login tokens that occur more than once."""
     stream, folder = _stream_and_folder(spark, options, "session_tgt")
@@ -77,7 +99,7 @@ def stream_new_passengers(spark, options):
     rides.NewPassengerCounter(stream, folder, options.as_of).run()
 
 
-@commands.add(*STREAM, argument("passengers", "table of registrations"))
+@commands.add(*IN_BATCHES, argument("passengers", "table of registrations"))
 def stream_hourly(spark, options):
     """Add new bookings to the counts per hour and home country."""
     stream, folder = _stream_and_folder(spark, options, "bookings")
@@ -87,5 +109,7 @@ def stream_hourly(spark, options):
 @commands.add(argument("registrations", "folder in which passenger files arrive"), *STREAM)
 def stream_signups(spark, options):
     """Pair registrations with the bookings of their first 24 hours."""
-    passengers = read_arrivals(spark, options.registrations, SCHEMAS["passengers"], options.format)
+    passengers = read_arrivals(
+        spark, options.registrations, SCHEMAS["passengers"], options.format, options.multiline
+    )
     rides.SignupMatcher(passengers, *_stream_and_folder(spark, options, "bookings")).run()
