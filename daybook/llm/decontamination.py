@@ -162,13 +162,13 @@ def _seeds(items: DataFrame, rule: LeakRule, scratch: ScratchFolder) -> DataFram
         F.explode(F.array_distinct("seeds")).alias("seed"),
     )
     templates = seeds.groupBy("seed").count().where(F.col("count") > rule.template_items)
-    holders = F.coalesce("count", F.lit(0))
+    holders, item = F.coalesce("count", F.lit(0)), Window.partitionBy("item_no")
     return (
         Lookup.store(templates, scratch)
         .join(seeds, "seed", "left")
-        .withColumn("is_rarest", holders == F.min(holders).over(Window.partitionBy("item_no")))
+        .withColumn("is_rarest", holders == F.min(holders).over(item))
         .where("is_rarest")
-        .select(*seeds.columns)
+        .select(*seeds.columns, F.count("*").over(item).alias("item_seeds"))
     )
 
 
@@ -218,12 +218,12 @@ def _candidates(
     hits = Lookup.store(common, scratch).join(seeds.join(hits, "seed"), "seed", "left")
     length, stretch = F.col("item_words"), F.col("stretch")
     latest = whole_quotient(F.col("position"), length)
-    is_rare = F.col("count").isNull()
+    is_rare, several = F.col("count").isNull(), F.least("item_seeds", F.lit(rule.several_seeds))
     return (
         hits.withColumn("stretch", F.explode(F.array(latest - 1, latest)))
-        .groupBy("key", "item_no", "item_words", "stretch")
+        .groupBy("key", "item_no", "item_words", "item_seeds", "stretch")
         .agg(F.bool_or(is_rare).alias("has_rare"), F.count_distinct("seed").alias("seeds"))
-        .where(F.col("has_rare") | (F.col("seeds") >= _several(length, rule)))
+        .where(F.col("has_rare") | (F.col("seeds") >= several))
         .select(
             "key",
             "item_no",
@@ -233,10 +233,6 @@ def _candidates(
     )
 
 
-def _several(item_words: Column, rule: LeakRule) -> Column:
-    return F.least(item_words - rule.seed_words + 1, F.lit(rule.several_seeds))
-
-
 def _alignments(suspects: DataFrame, reader: WordReader) -> DataFrame:
     """Align each of the `passages` of each `text` with its item."""
 
