@@ -39,17 +39,21 @@ class Forest:
 
     def probability(self, features: Column) -> Column:
         """The mean over the trees of the share of label 1 in the leaf that a row reaches."""
+        trees = F.from_json(F.lit(json.dumps(self.trees)), f"array<array<{_NODE}>>")
+        steps = F.array_repeat(F.lit(0), self.depth)
 
-        def vote(tree: Column) -> Column:
+        def vote(tree: Column, values: Column) -> Column:
             def descend(node: Column, _: Column) -> Column:
-                is_low = features[node["feature"]] <= node["threshold"]
+                is_low = values[node["feature"]] <= node["threshold"]
                 return tree[F.when(is_low, node["low"]).otherwise(node["high"])]
 
-            return F.aggregate(F.array_repeat(F.lit(0), self.depth), tree[0], descend)["probability"]
+            return F.aggregate(steps, tree[0], descend)["probability"]
 
-        trees = F.from_json(F.lit(json.dumps(self.trees)), f"array<array<{_NODE}>>")
-        votes = F.aggregate(trees, F.lit(0.0), lambda total, tree: total + vote(tree))
-        return votes / len(self.trees)
+        def votes(values: Column) -> Column:
+            return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + vote(tree, values))
+
+        # Bound to a variable, the features are computed once per row and not again at every node.
+        return F.transform(F.array(features), votes)[0] / len(self.trees)
 
 
 def _node(saved: Row) -> dict:
