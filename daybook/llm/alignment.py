@@ -53,7 +53,7 @@ class WordReader:
 
 
 def align(items: Sequence[np.ndarray], passages: Sequence[np.ndarray]) -> np.ndarray:
-    """A row per pair: the best local score, and the words of the passage where it starts and ends."""
+    """A row per pair: the best local score, and where in the passage it starts and ends."""
     results = np.zeros((len(items), 3), np.int64)
     widths = np.array([len(passage) for passage in passages])
     order = np.argsort(widths)

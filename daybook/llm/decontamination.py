@@ -243,9 +243,10 @@ def _alignments(suspects: DataFrame, reader: WordReader) -> DataFrame:
             passages = batch["passages"].flatten()
             items = Ragged.from_arrow(passages.field("words"))
             firsts, lasts = (passages.field(name).to_numpy() for name in ("first", "last"))
+            places = zip(owners, firsts, lasts)
             scores, starts, ends = align(
                 [items[index] for index in range(len(items))],
-                [text.hashes[owner][first:last] for owner, first, last in zip(owners, firsts, lasts)],
+                [text.hashes[owner][first:last] for owner, first, last in places],
             ).T
             origins = text.hashes.offsets[owners] + firsts
             span = text.starts.values[origins + starts], text.ends.values[origins + ends - 1]

@@ -44,7 +44,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each component of `jaccard_join`, with exactly the input's columns.
 
-    It is the one with the least id, or one of them if that is repeated. Rows without words all stay.
+    It is the one with the least id, or one of them if that is repeated. Wordless rows all stay.
     """
     rows = keyed(documents, id_column)
     classes = _classify(rows, text_column, similarity, capacity)

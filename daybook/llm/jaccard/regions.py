@@ -93,7 +93,8 @@ def _links_within_cores(rows: DataFrame, scratch: ScratchFolder) -> DataFrame:
 
 
 def _overfull(rows: DataFrame, capacity: Capacity) -> DataFrame:
-    loads = rows.groupBy("region").agg(F.sum(_load(capacity)).alias("load"), F.count("*").alias("n"))
+    load = F.sum(_load(capacity)).alias("load")
+    loads = rows.groupBy("region").agg(load, F.count("*").alias("n"))
     return loads.where((F.col("load") > 1) & (F.col("n") > 2)).select("region")
 
 

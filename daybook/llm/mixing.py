@@ -79,7 +79,8 @@ def mix_sources(
     rows = keyed(documents, id_column)
     plan = _plan(rows, mixture, text_column, source_column)
     taken = plan.where(F.col("copies") > 0).select("key", "copies")
-    return unpacked(rows.join(taken, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+    return unpacked(rows.join(taken, "key").select("row", each_copy))
 
 
 def trade_down(mass: np.ndarray, size: np.ndarray, random: np.random.Generator) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Finding credentials in texts: patterns propose candidates, and a random forest weeds them out.
 
-The scan uses only DataFrame functions. It reads the texts once, and shuffles nothing but candidates.
+The scan uses only DataFrame functions. It reads the texts once, and shuffles only candidates.
 """
 
 from collections.abc import Sequence
@@ -29,7 +29,8 @@ class SecretFilter:
         rows = candidates.select(whole_row(), _features(self.dictionary))
         rows = rows.select("row", self.forest.probability(F.col("features")).alias("probability"))
         probability = F.col("probability")
-        return unpacked(rows, probability=probability, is_secret=probability >= self.min_probability)
+        is_secret = probability >= self.min_probability
+        return unpacked(rows, probability=probability, is_secret=is_secret)
 
 
 def train_secret_filter(

@@ -2,7 +2,7 @@
 
 A document keeps a segment tree beside its text. The leaves are runs of whole pre-tokens, and each
 node holds the code points and the tokens below it. An edit finds its leaves by the former, encodes
-those anew together with one character of context on each side, and corrects the sums up to the root.
+those anew with one character of context on each side, and corrects the sums up to the root.
 Trees are plain columns, so they are stored with the corpus and need no shuffle of their own.
 """
 
@@ -53,7 +53,7 @@ class TokenTree:
         return node, start
 
     def replace(self, first: int, last: int, segments: Sequence[tuple[int, int]]) -> None:
-        """Put segments in the place of some leaves. If they need more, the tree is laid out anew."""
+        """Put segments in place of some leaves. If they need more, the tree is laid out anew."""
         if len(segments) <= last - first + 1:
             self._assign(first, last, segments)
             return
@@ -86,7 +86,9 @@ def edit_text(
     return text[:start] + replacement + text[end:], len(region)
 
 
-def count_tokens(documents: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
+def count_tokens(
+    documents: DataFrame, tokenizer: Tokenizer, text_column: str = "text"
+) -> DataFrame:
     """Every row with its `n_tokens`, and the `token_tree` that `apply_edits` needs.
 
     Texts of any length are encoded whole, and a null or empty one has 0 tokens. Repeated rows are
@@ -149,7 +151,9 @@ def apply_edits(counted: DataFrame, tokenizer: Tokenizer, text_column: str = "te
     )
 
 
-def _edited(original: str | None, sums: dict | None, edits: list | None, tokenizer: Tokenizer) -> dict:
+def _edited(
+    original: str | None, sums: dict | None, edits: list | None, tokenizer: Tokenizer
+) -> dict:
     text, encoded, skipped = original or "", 0, 0
     if sums and sums["chars"][1] == len(text):
         tree = TokenTree(**sums)

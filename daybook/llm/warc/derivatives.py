@@ -119,7 +119,8 @@ def _examine(body: bytes, fields: dict[str, str], facts: dict, most_bytes: int)
     verdicts = {
         records.digest_matches(fields.get("warc-block-digest"), block),
         # Crawlers differ on whether the digest covers the framing of chunks.
-        records.digest_matches(declared, payload) or records.digest_matches(declared, response.body),
+        records.digest_matches(declared, payload)
+        or records.digest_matches(declared, response.body),
     } - {None}
     facts.update(
         payload_length=len(payload),

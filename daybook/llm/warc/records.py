@@ -24,7 +24,7 @@ class Message(NamedTuple):
 
     @classmethod
     def parse(cls, data: bytes, protocol: str) -> "Message":
-        """Raises ValueError unless the data starts with the protocol's name and has a whole head."""
+        """Raises ValueError unless the data starts with a whole head of that protocol."""
         end = _END_OF_HEAD.search(data)
         if not end or not data.startswith(f"{protocol}/".encode()):
             raise ValueError(f"no {protocol} header")
@@ -58,7 +58,7 @@ def build_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
 
 
 def split_records(stream: BinaryIO) -> Iterator[bytes]:
-    """The records of an archive, by their declared lengths. Raises ValueError where it is broken."""
+    """The records of an archive, by their declared lengths. Raises ValueError if it is broken."""
     while line := stream.readline():
         if not line.strip():
             continue

@@ -42,9 +42,9 @@ def test_hostile_texts_come_back_unchanged(frame):
     roles = [generator.choice(["assistant", "user", hostile()]) for _ in range(900)]
     rows = [(n // 3, n, role, hostile()) for n, role in enumerate(roles)]
     rows[4] = (1, 4, "assistant", "<s>é" * 600_000)
-    text = F.col("text")
+    text, spans = F.col("text"), F.col("loss_spans")
     read_back = format_conversations(frame(SCHEMA, rows)).select(
-        "conv_id", text, template.read_turns(text), template.read_loss_texts(text, F.col("loss_spans"))
+        "conv_id", text, template.read_turns(text), template.read_loss_texts(text, spans)
     )
     for conv_id, formatted, turns, trained in read_back.collect():
         own = [row[2:] for row in rows[3 * conv_id : 3 * conv_id + 3]]

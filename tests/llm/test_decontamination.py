@@ -19,7 +19,8 @@ def local_score(item, passage):
     for word in item:
         row = [0]
         for at, other in enumerate(passage):
-            row.append(max(0, above[at] + (2 if word == other else -1), above[at + 1] - 1, row[-1] - 1))
+            diagonal = above[at] + (2 if word == other else -1)
+            row.append(max(0, diagonal, above[at + 1] - 1, row[-1] - 1))
         best, above = max(best, *row), row
     return best
 
@@ -84,4 +85,6 @@ def test_the_query_finds_what_a_plain_search_finds(spark, sample_dir):
     leaks = queries.benchmark_leaks(spark, sample_dir).collect()
     assert expected and {leak[:2] for leak in leaks if leak.similarity == 1} == expected
     for leak in leaks:
-        assert leak.score == local_score(items[leak.item_id].split(), documents[leak.doc_id].split())
+        assert leak.score == local_score(
+            items[leak.item_id].split(), documents[leak.doc_id].split()
+        )

@@ -38,8 +38,8 @@ def test_the_excess_of_capped_sources_is_shared_out_again(frame):
     weights = {"tiny": 5, "small": 2, "large": 1, None: 0.01, "blank": 5, "absent": 9}
     targets = dict(plan_mix(documents, Mixture(weights)).select("source", "target").collect())
     rest = (1000 - 30 - 210) / 1.01
-    expected = {"tiny": 30, "small": 210, "large": rest, None: rest / 100, "unlisted": 0, "blank": 0}
-    assert targets == pytest.approx(expected)
+    expected = {"tiny": 30, "small": 210, "large": rest, None: rest / 100}
+    assert targets == pytest.approx(expected | {"unlisted": 0, "blank": 0})
 
 
 def test_a_deep_tree_meets_the_targets_however_the_input_lies(frame, without_broadcasts):

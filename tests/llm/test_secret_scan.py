@@ -41,14 +41,17 @@ def secret_filter(spark):
 
 
 def test_the_forest_holds_on_unseen_findings(frame, secret_filter):
-    unseen = frame(FINDINGS, map(finding, range(1000, 1500))).withColumn("truth", F.col("is_secret"))
+    unseen = frame(FINDINGS, map(finding, range(1000, 1500)))
+    unseen = unseen.withColumn("truth", F.col("is_secret"))
     outcomes = rows_of(secret_filter.judge(unseen), "truth", "is_secret")
     assert outcomes[True, True] >= 196 and outcomes[False, False] >= 294
 
 
 def test_the_expression_averages_the_leaves(frame):
     def node(low, high, probability=0.0, feature=0, threshold=0.0):
-        return dict(feature=feature, threshold=threshold, low=low, high=high, probability=probability)
+        return dict(
+            feature=feature, threshold=threshold, low=low, high=high, probability=probability
+        )
 
     stump = [node(1, 2, feature=1, threshold=5.0), node(1, 1, 0.25), node(2, 2, 0.75)]
     forest = Forest([stump, [node(0, 0, 0.5)]], depth=3)
@@ -62,14 +65,19 @@ def test_features(frame):
     values = row.select(*[value.alias(name) for name, value in features.items()]).first()
     assert values.length == 10 and values.dictionary_coverage == 0.8
     assert (values.letter_digit_transitions, values.case_transitions) == (0.2, 0.3)
-    assert (values.credential_before, values.identifier_before, values.illustration_path) == (0, 1, 1)
+    assert (values.credential_before, values.identifier_before) == (0, 1)
+    assert values.illustration_path == 1
 
 
 def test_candidates_have_exact_spans(frame):
-    wanted = ["p@ss-w0rd!", "hunter22", "s3cr3t", "-----BEGIN RSA PRIVATE KEY-----", "a1" * 8, "a1" * 8]
-    text = '😀 x = "{}"\npassword: {} db://me:{}@host\n{}\n{} {} short1 internationalize'.format(*wanted)
+    wanted = ["p@ss-w0rd!", "hunter22", "s3cr3t", "-----BEGIN RSA PRIVATE KEY-----"]
+    wanted += ["a1" * 8] * 2
+    text = '😀 x = "{}"\npassword: {} db://me:{}@host\n{}\n{} {} short1 internationalize'.format(
+        *wanted
+    )
     found = find_candidates(frame("key int, path string, text string", [(1, None, text)])).collect()
-    assert [row.candidate for row in found] == [text[row.start : row.end] for row in found] == wanted
+    assert [row.candidate for row in found] == wanted
+    assert [text[row.start : row.end] for row in found] == wanted
 
 
 def test_scanning_and_redacting_odd_rows(frame, secret_filter):

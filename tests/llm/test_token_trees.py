@@ -12,7 +12,8 @@ from tests.helpers import bag, plan_of, rows_of
 from tests.llm.helpers import made_up_text, stored_rows
 
 EDITS = "doc_id bigint, edit_no int, start int, end int, replacement string"
-PIECES = ["the", "ing", " ", "  ", "\n", "'", "s", "'ll", ",", ".", "12", "é", "世", "。", " ", "\x1f"]
+PIECES = ["the", "ing", " ", "  ", "\n", "'", "s", "'ll", ",", ".", "12"]
+PIECES += ["é", "世", "。", " ", "\x1f"]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
 
 
@@ -36,14 +37,17 @@ def test_any_edits_keep_the_count_exact(tokenizer, plain_count, monkeypatch, tex
     tree = TokenTree.over(tokenizer.segments(text, 3))
     for place, length, replacement in edits:
         start = place % (len(text) + 1)
-        text, _ = edit_text(text, tree, start, min(start + length, len(text)), replacement, tokenizer)
+        end = min(start + length, len(text))
+        text, _ = edit_text(text, tree, start, end, replacement, tokenizer)
         assert (tree.chars[1], tree.tokens[1]) == (len(text), plain_count(text))
 
 
 def test_counts_of_sample_and_odd_texts(frame, tokenizer, plain_count, sample_dir):
     texts = [row["text"] for row in stored_rows(sample_dir, "documents")[:200]]
     texts += [None, "", "", "<|endoftext|>", "ab" * 100_000]
-    counted = count_tokens(frame("text string, n_tokens string", [(t, "x") for t in texts]), tokenizer)
+    counted = count_tokens(
+        frame("text string, n_tokens string", [(t, "x") for t in texts]), tokenizer
+    )
     assert "Exchange" not in plan_of(counted)
     assert rows_of(counted, "text", "n_tokens") == bag((text, plain_count(text)) for text in texts)
     assert tokenizer.count(" " * 1_100_000 + "x") == 1_100_000
@@ -52,10 +56,11 @@ def test_counts_of_sample_and_odd_texts(frame, tokenizer, plain_count, sample_di
 def test_stored_trees_follow_edits_at_little_cost(spark, frame, tokenizer, plain_count, tmp_path):
     long = made_up_text(1, 50_000)
     rows = [(1, long), (2, None), (3, None), (None, "kept"), (4, "abc"), (4, "abc")]
-    count_tokens(frame("doc_id bigint, text string", rows), tokenizer).write.parquet(f"{tmp_path}/t")
+    documents = frame("doc_id bigint, text string", rows)
+    count_tokens(documents, tokenizer).write.parquet(f"{tmp_path}/t")
     edits = [(1, 2, 0, 0, "Title\n"), (1, 1, 70_000, 70_020, None), (2, 1, 0, 0, "new")]
-    edits += [(4, 1, 1, 2, " and "), (4, 1, 1, 2, " and "), (4, 2, 5, 99, "x"), (4, 3, None, 1, "x")]
-    edits += [(None, 1, 0, 1, "x"), (9, 1, 0, 0, "x")]
+    edits += [(4, 1, 1, 2, " and "), (4, 1, 1, 2, " and "), (4, 2, 5, 99, "x")]
+    edits += [(4, 3, None, 1, "x"), (None, 1, 0, 1, "x"), (9, 1, 0, 0, "x")]
     stored = attach_edits(spark.read.parquet(f"{tmp_path}/t"), frame(EDITS, edits))
     result = apply_edits(stored, tokenizer).collect()
 
