@@ -68,7 +68,7 @@ RUN_DATE = day("--run-date", "the day that relative dates count from")
 START = day("--start", "first day", required=True)
 END = day("--end", "last day", required=True)
 JOURNAL = argument("--journal", "shared folder that records this job's progress", required=True)
-CONNECTIONS = argument("--connections", "JSON file of named connections", type=read_json, default={})
+CONNECTIONS = argument("--connections", "JSON file of connections", type=read_json, default={})
 MULTILINE = switch("--multiline", "quoted CSV values may hold line breaks; files are read unsplit")
 SLICED_BY = (
     argument("--day-column", "date column (default %(default)s)", default=DAY_AND_COUNTRY.day),

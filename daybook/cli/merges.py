@@ -30,7 +30,7 @@ def merge_changes(spark, options):
     argument("screening", "folder for the accepted and the quarantined changes"),
     argument("--key", "column to match on (default id)", default="id"),
     argument("--parents", "table in which each change needs a row"),
-    argument("--parent-key", "columns to find it by, as NAME or OWN=PARENTS", nargs="+", default=[]),
+    argument("--parent-key", "columns to match, as NAME or OWN=PARENTS", nargs="+", default=[]),
 )
 def upsert(spark, options):
     """Update or insert rows by key, rejecting keys that come more than once."""

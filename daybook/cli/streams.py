@@ -44,7 +44,8 @@ def stream_load(spark, options):
 @commands.add(*STREAM, SOURCE, TARGET, COUNTRIES, *SLICED_BY)
 def stream_ready_days(spark, options):
     """Follow a run log, and append each day once all its countries have succeeded."""
-    runs, tables = _stream_and_folder(spark, options, "load_runs"), target_and_source(spark, options)
+    runs = _stream_and_folder(spark, options, "load_runs")
+    tables = target_and_source(spark, options)
     loads.DependentLoader(*runs, *tables, options.countries, sliced_by(options)).run()
 
 

@@ -124,7 +124,7 @@ SORTED_BOOKING_EXPORT_SQL = f"""
 
 
 def ordered_session_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the session report in its legacy order; returns each row with its place in the files."""
+    """Write the session report in legacy order; returns each row with its place in the files."""
     sandbox = Sandbox(spark, data_dir)
     # CSV readers take empty text for null, so it has to group and sort as null.
     bookings = sandbox.read("bookings").replace("", None)
@@ -134,7 +134,8 @@ def ordered_session_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _WITH_PREVIOUS = f"""(
     SELECT *, date_trunc('second', created) AS made, coalesce(lag(created) OVER (
-        PARTITION BY id_passenger ORDER BY created NULLS FIRST, id NULLS FIRST), created) AS previous
+        PARTITION BY id_passenger ORDER BY created NULLS FIRST, id NULLS FIRST
+    ), created) AS previous
     FROM (
         SELECT nullif(id, '') AS id, nullif(id_passenger, '') AS id_passenger,
             {sql.instant("date_created")} AS created

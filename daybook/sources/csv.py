@@ -43,7 +43,7 @@ def read_csv(
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each `raw_line` of the files in and below a folder, with its `file_name`. CR and LF end one."""
+    """Each `raw_line` of the files below a folder, with its `file_name`. CR and LF end one."""
     lines = spark.read.text(path, recursiveFileLookup=True)
     return lines.select("_metadata.file_path", "value").toDF("file_name", "raw_line")
 

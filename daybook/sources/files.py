@@ -21,7 +21,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def require_input_outside(rows: DataFrame, output: str) -> None:
-    """Refuse an output path that overlaps one from which rows are read: writing would erase them."""
+    """Refuse an output path that overlaps one that rows are read from: writing would erase them."""
     file_system, location = locate(rows.sparkSession, output)
     written = _place(file_system.makeQualified(location))
     for read in map(_place, _root_paths(rows)):

@@ -164,7 +164,9 @@ class SignupMatcher(StreamJob):
             "id_passenger string, second bigint, id string, kind string",
             partition_by=["kind"],
         )
-        self._periods = BatchOutput(self.spark, f"{folder}/periods", "period bigint, held_by bigint")
+        self._periods = BatchOutput(
+            self.spark, f"{folder}/periods", "period bigint, held_by bigint"
+        )
         self._pairs = BatchOutput(
             self.spark,
             f"{folder}/pairs",

@@ -53,7 +53,8 @@ def records_in(output, header):
 def test_sessions_replace_earlier_output_and_fit_one_file_on_request(spark, folder):
     for single_file in (False, True):
         report = ride_reports.SessionReport(single_file=single_file)
-        ride_reports.write_booking_sessions(spark, f"{folder}/bookings.csv", f"{folder}/out", report)
+        paths = f"{folder}/bookings.csv", f"{folder}/out"
+        ride_reports.write_booking_sessions(spark, *paths, report)
         written = records_in(folder / "out", "id_booking,id_passenger,id_session")
         assert bag(written) == bag(SESSIONS)
     assert len(list((folder / "out").glob("*.csv"))) == 1
