@@ -23,7 +23,8 @@ from daybook.operators.skew import join_lookup
 LEAF_CHARS = 512
 
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
-_OUTCOME = f"struct<text: string, tree: {_TREE}, encoded_chars: bigint, skipped_edits: int>"
+_FIGURES = ("unedited_tokens", "encoded_chars", "skipped_edits")
+_OUTCOME = f"text string, tree {_TREE}, " + ", ".join(f"{name} bigint" for name in _FIGURES)
 
 
 @dataclass
@@ -125,9 +126,10 @@ def apply_edits(counted: DataFrame, tokenizer: Tokenizer, text_column: str = "te
 
     An edit replaces the code points from `start`, counted from 0, to before `end` of the text as
     the edits before it left it. A null replacement deletes. An edit whose range is null or not
-    within the text is counted in `skipped_edits`. `encoded_chars` tells how much was encoded anew.
-    A null text is edited as an empty one, and stays null without edits. A tree that is null or of
-    another length than its text is built afresh. Other columns, `edits` included, pass through.
+    within the text is counted in `skipped_edits`. `unedited_tokens` is the count before the edits,
+    and `encoded_chars` tells how much was encoded for them. A null text is edited as an empty one,
+    and stays null without edits. A tree that is absent, null or of another length than its text is
+    built first. Other columns, `edits` included, pass through.
     """
     outcome_type = to_arrow_type(DataType.fromDDL(_OUTCOME))
 
@@ -138,16 +140,16 @@ def apply_edits(counted: DataFrame, tokenizer: Tokenizer, text_column: str = "te
         return pa.array(outcomes, outcome_type, size=len(texts))
 
     outcome = F.col("outcome")
+    tree = F.col("token_tree") if "token_tree" in counted.columns else F.lit(None).cast(_TREE)
     edited = counted.select(
-        whole_row(), update(column(text_column), "token_tree", "edits").alias("outcome")
+        whole_row(), update(column(text_column), tree, "edits").alias("outcome")
     )
     return unpacked(
         edited,
         **{text_column: outcome["text"]},
         n_tokens=outcome["tree"]["tokens"][1].cast("bigint"),
         token_tree=outcome["tree"],
-        encoded_chars=outcome["encoded_chars"],
-        skipped_edits=outcome["skipped_edits"],
+        **{name: outcome[name] for name in _FIGURES},
     )
 
 
@@ -158,7 +160,8 @@ def _edited(
     if sums and sums["chars"][1] == len(text):
         tree = TokenTree(**sums)
     else:
-        tree, encoded = TokenTree.over(tokenizer.segments(text, LEAF_CHARS)), len(text)
+        tree = TokenTree.over(tokenizer.segments(text, LEAF_CHARS))
+    unedited = tree.tokens[1]
     for edit in edits or ():
         start, end = (edit["start"], edit["end"]) if edit else (None, None)
         if start is None or end is None or not 0 <= start <= end <= len(text):
@@ -168,4 +171,4 @@ def _edited(
         encoded += length
     if original is None and not text:
         text = None
-    return {"text": text, "tree": vars(tree), "encoded_chars": encoded, "skipped_edits": skipped}
+    return {"text": text, "tree": vars(tree), **dict(zip(_FIGURES, (unedited, encoded, skipped)))}
