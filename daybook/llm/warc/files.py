@@ -3,9 +3,12 @@
 import gzip
 import io
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,23 +16,27 @@ from daybook.llm.warc.records import BLANK_LINE, split_records
 
 _BATCH_BYTES = 2**21
 _GZIP_MAGIC = b"\x1f\x8b"
+# Every record holds this byte, so a piece between two of them is never longer than a record.
+_CUT = b"\r"
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Each `record` of plain or gzipped archives, with the path of its `file`.
+    """Each `record` of plain or gzipped archives, with the URI of its `file`.
 
-    A task holds its files as they are stored, and unpacks them record by record. Spark cannot read
-    a binary file of over 2 GB; archives are customarily cut at 1 GB. A broken file fails the job.
+    A file named `*.gz` streams through one task, so it can be of any size. Any other file is held
+    by its task as it is stored, and must be under 2 GB: Spark would cut it between tasks, where the
+    start of a record cannot be told from one quoted in a payload. A broken file fails the job, and
+    an empty one has no records.
     """
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for found in _batches_of(name, content.as_buffer()):
-                    yield pa.record_batch({"file": [name] * len(found), "record": found})
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "file string, record binary")
+    file = F.col("_metadata.file_path").alias("file")
+    is_streamed = F.col("_metadata.file_name").endswith(".gz")
+    # Spark's text reader unpacks as it goes, and passes bytes through unchanged.
+    streamed = spark.read.text(path, lineSep=_CUT.decode()).where(is_streamed)
+    held = spark.read.format("binaryFile").load(path).where(~is_streamed)
+    pieces = streamed.select(file, F.col("value").cast("binary").alias("content"))
+    return pieces.union(held.select(file, "content")).mapInArrow(
+        _split_files, "file string, record binary"
+    )
 
 
 def write_warc(archive: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -45,8 +52,44 @@ def write_warc(archive: DataFrame, path: str, compression: str = "gzip") -> None
     )
 
 
-def _batches_of(name: str, content: pa.Buffer) -> Iterator[list[bytes]]:
-    stream = io.BufferedReader(pa.BufferReader(content))
+class _Rejoined(io.RawIOBase):
+    """A file read from its pieces, with the byte at which it was cut put back between them."""
+
+    def __init__(self, pieces: Iterator[pa.Buffer]):
+        self._current = pa.BufferReader(next(pieces))
+        self._coming = (part for piece in pieces for part in (_CUT, piece))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        while not (count := self._current.readinto(target)):
+            if (part := next(self._coming, None)) is None:
+                break
+            self._current = pa.BufferReader(part)
+        return count
+
+
+def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stretches = (stretch for batch in batches for stretch in _stretches(batch))
+    for name, own in groupby(stretches, itemgetter(0)):
+        for found in _batches_of(name, (content for _, content in own)):
+            yield pa.record_batch({"file": [name] * len(found), "record": found})
+
+
+def _stretches(batch: pa.RecordBatch) -> Iterable[tuple[str, pa.Buffer]]:
+    """The pieces of each file in a batch, joined into one."""
+    files = pc.run_end_encode(batch["file"])
+    bounds = pa.array([0, *files.run_ends.to_pylist()], pa.int32())
+    contents = batch["content"]
+    if len(files.values) < len(contents):
+        cut = pa.scalar(_CUT, contents.type)
+        contents = pc.binary_join(pa.ListArray.from_arrays(bounds, contents), cut)
+    return zip(files.values.to_pylist(), (content.as_buffer() for content in contents))
+
+
+def _batches_of(name: str, pieces: Iterator[pa.Buffer]) -> Iterator[list[bytes]]:
+    stream = io.BufferedReader(_Rejoined(pieces))
     if stream.peek().startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     batch, size = [], 0

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from daybook.llm.warc.derivatives import derivatives_of, derive_records
 from daybook.llm.warc.files import read_warc, write_warc
 from daybook.llm.warc.markup import read_page
 from daybook.llm.warc.records import Message, build_record
+from daybook.settings import session_setting
 from tests.helpers import bag, plan_of, rows_of
 
 PAGE = (
@@ -132,3 +134,35 @@ def test_records_packed_one_by_one_are_read_and_a_cut_file_is_refused(spark, tmp
     assert rows_of(read_warc(spark, f"{tmp_path}/whole.warc.gz"), "record") == {(source,): 3}
     with pytest.raises(Exception, match="cut.warc is broken"):
         read_warc(spark, f"{tmp_path}/cut.warc").collect()
+
+
+def test_packed_files_stream_through_many_batches_beside_plain_ones(spark, tmp_path):
+    generator = random.Random(0)
+    endings = [b"", b"\r", b"\r\r", b"\r\n", b"\r\n\r\n"]
+    names = ["a.warc.gz", "b.warc.gz", "c.warc.gz", "d.warc", "e.warc"]
+    expected = []
+    for name in names:
+        generator.shuffle(endings)
+        records = [response(generator.randbytes(30_000) + ending) for ending in endings]
+        stored = map(gzip.compress, records) if name.endswith(".gz") else records
+        (tmp_path / name).write_bytes(b"".join(stored))
+        expected += [(name, record) for record in records]
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    for task_bytes in ("10k", "1g"):
+        with (
+            session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"),
+            session_setting(spark, "spark.sql.files.minPartitionNum", "1"),
+            session_setting(spark, "spark.sql.files.maxPartitionBytes", task_bytes),
+        ):
+            found = read_warc(spark, str(tmp_path)).collect()
+        assert bag((file.split("/")[-1], record) for file, record in found) == bag(expected)
+
+
+def test_a_packed_file_is_never_read_whole_and_must_not_end_early(spark, tmp_path):
+    source = response(PAGE, HTML)
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(source))
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(source[:-5]))
+    with session_setting(spark, "spark.sql.sources.binaryFile.maxLength", "10"):
+        assert read_warc(spark, f"{tmp_path}/whole.warc.gz").first().record == source
+    with pytest.raises(Exception, match="cut.warc.gz is broken"):
+        read_warc(spark, f"{tmp_path}/cut.warc.gz").collect()
