@@ -95,11 +95,12 @@ def format_conversations(
     role_column: str = "role",
     text_column: str = "text",
 ) -> DataFrame:
-    """Rows of the conversation's id, `part`, the formatted `text` and its `loss_spans`.
+    """Rows of the conversation's id, `part`, the formatted `text`, its `loss_spans`, `is_short`.
 
     A span runs from the code point `start`, counted from 0, to before `end`. A conversation with
     over `turns_per_part` turns goes on in parts 1, 2 and so on, so that no task has to hold all of
-    it; the parts joined in order are the whole.
+    it; the parts joined in order are the whole. One with fewer turns than that `is_short`, which
+    tells a reader that there is no other part to look for.
 
     A null role or text is empty. Turns are in the order of their numbers, null last, and ties in
     that of role and text. Repeated rows are repeated turns, and rows without an id are one
@@ -128,8 +129,9 @@ def format_conversations(
     def formatted(conversations: pa.Array) -> pa.Array:
         return assemble(conversations, template)
 
-    return parts.select("id", "part", formatted("turns").alias("formatted")).select(
-        F.col("id").alias(id_column), "part", "formatted.*"
+    is_short = (F.col("part") == 0) & (F.size("turns") < turns_per_part)
+    return parts.withColumns({"formatted": formatted("turns"), "is_short": is_short}).select(
+        F.col("id").alias(id_column), "part", "formatted.*", "is_short"
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,7 +15,7 @@ from daybook.llm.chat import ChatTemplate
 from daybook.llm.words import text_runs
 
 _DIGESTS = (
-    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
+    "n_turns bigint, turns_sha256 binary, loss_chars bigint, loss_sha256 binary,"
     " formatted_chars bigint"
 )
 _BATCH_ROWS = 4096
@@ -28,22 +28,27 @@ def digest_conversations(
 
     `turns_sha256` covers the role, a line feed, the text and a line feed of each of the `n_turns`.
     `loss_chars` and `loss_sha256` cover the unescaped text under the loss mask, and
-    `formatted_chars` counts the code points written. SHA-256 cannot be computed in pieces, so one
-    task streams through the parts of a conversation; it never holds them all.
+    `formatted_chars` counts the code points written.
+
+    A short conversation is hashed where it lies, and its text is not shuffled. SHA-256 cannot be
+    computed in pieces, so one task streams through the parts of a long one, never holding them all.
     """
     text, newline = F.col("text"), F.lit("\n")
     turns = F.transform(
         template.read_turns(text), lambda turn: F.concat(turn.role, newline, turn.text, newline)
     )
+    trained = F.array_join(template.read_loss_texts(text, F.col("loss_spans")), "")
     parts = (
-        formatted.select(column(id_column).alias("id"), "part", "text", "loss_spans")
-        .withColumn("turns", turns)
+        formatted.select(column(id_column).alias("id"), "part", "text", "loss_spans", "is_short")
+        .withColumns({"turns": turns, "trained": trained})
         .select(
             "id",
             "part",
+            "is_short",
+            _digest_if_short(F.array_join("turns", "")).alias("spoken"),
+            _digest_if_short(F.col("trained")).alias("trained"),
             F.size("turns").alias("n_turns"),
-            F.array_join("turns", "").cast("binary").alias("spoken"),
-            F.array_join(template.read_loss_texts(text, F.col("loss_spans")), "").alias("trained"),
+            F.length("trained").alias("loss_chars"),
             F.length(text).alias("formatted_chars"),
         )
         .repartition("id")
@@ -59,16 +64,22 @@ def digest_conversations(
         while some := list(islice(results, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    return parts.mapInArrow(digest, schema).withColumnRenamed("id", id_column)
+    in_hex = {name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")}
+    return parts.mapInArrow(digest, schema).withColumns(in_hex).withColumnRenamed("id", id_column)
+
+
+def _digest_if_short(text: Column) -> Column:
+    content = text.cast("binary")
+    return F.when(F.col("is_short"), F.unhex(F.sha2(content, 256))).otherwise(content)
 
 
 def _digests(parts: Iterable[dict]) -> dict:
     spoken, trained = hashlib.sha256(), hashlib.sha256()
     counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
     for part in parts:
+        counts = {name: count + part[name] for name, count in counts.items()}
+        if part["is_short"]:
+            return {**counts, "turns_sha256": part["spoken"], "loss_sha256": part["trained"]}
         spoken.update(part["spoken"])
-        trained.update(part["trained"].encode())
-        counts["n_turns"] += part["n_turns"]
-        counts["loss_chars"] += len(part["trained"])
-        counts["formatted_chars"] += part["formatted_chars"]
-    return {**counts, "turns_sha256": spoken.hexdigest(), "loss_sha256": trained.hexdigest()}
+        trained.update(part["trained"])
+    return {**counts, "turns_sha256": spoken.digest(), "loss_sha256": trained.digest()}

@@ -66,6 +66,17 @@ def test_a_huge_conversation_is_formatted_in_parts(frame, as_at_scale):
     assert digest_conversations(formatted).collect() == [expected]
 
 
+def test_digests_do_not_depend_on_where_conversations_are_cut(frame):
+    roles = ["user", "assistant"]
+    rows = [(size, n, roles[n % 2], f"</s>é{n}") for size in range(1, 10) for n in range(size)]
+    whole = format_conversations(frame(SCHEMA, rows))
+    cut = format_conversations(frame(SCHEMA, rows), turns_per_part=4)
+    assert sorted(row.conv_id for row in cut.where("is_short").collect()) == [1, 2, 3]
+    assert whole.where("is_short").count() == 9
+    expected = sorted(digest_conversations(whole).collect())
+    assert sorted(digest_conversations(cut).collect()) == expected
+
+
 @pytest.mark.parametrize("reserved", ["", "#", "<<SYS>>", "<a\\b>", "<|im_end|>!", "<|im_end|>"])
 def test_ambiguous_control_strings_are_refused(reserved):
     with pytest.raises(ValueError):
