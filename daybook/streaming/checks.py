@@ -17,7 +17,9 @@ class SliceTotals(StreamJob):
     def __init__(self, stream: DataFrame, folder: str):
         super().__init__(stream, folder)
         schema = self._updates().schema.toNullable().toDDL()
-        self._totals = KeyedOutput(self.spark, f"{folder}/totals", schema, DAY_AND_COUNTRY)
+        self._totals = KeyedOutput(
+            self.spark, f"{folder}/totals", schema, DAY_AND_COUNTRY, buckets=1
+        )
 
     def result(self) -> DataFrame:
         return self._totals.current()

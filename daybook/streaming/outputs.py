@@ -6,16 +6,18 @@ stop therefore gives the same result, which is what makes the streaming jobs exa
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.operators.shaping import align_to
 from daybook.operators.skew import HotKeys, join_lookup
+from daybook.settings import shuffle_partitions
 from daybook.sources.files import marked_subfolders, touch
 from daybook.sources.literals import literal_frame
 
 _BATCH = "batch_id"
+_BUCKETS, _BUCKET = "key_buckets", "key_bucket"
 _COMPLETE = "_COMPLETE"
 
 
@@ -70,22 +72,38 @@ class KeyedOutput:
     """A table with one current row per key, of which a batch writes only the rows it changes.
 
     Every so many batches all keys are written, so that a read never goes further back than that.
+
+    A batch's rows lie in a folder per hash bucket of their keys, and a lookup opens only the
+    buckets that it asks for. By default there is one per shuffle partition, which is how rows
+    grouped by key are dealt already. The number may change between runs: batches written with
+    another one are read whole.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], full_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        full_every: int = 16,
+        buckets: int | None = None,
     ):
-        self._batches = BatchOutput(spark, path, schema)
+        self._batches = BatchOutput(
+            spark, path, f"{schema}, {_BUCKETS} int, {_BUCKET} int", [_BUCKETS, _BUCKET]
+        )
+        self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
         self._full_every = full_every
+        self._buckets = buckets or shuffle_partitions(spark)
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Store new values, at most one row per key."""
+        rows = align_to(rows, self._schema)
         if self._is_full(batch_id):
-            known = self.current(before=batch_id)
-            changed = align_to(rows, known.schema).withColumn(_BATCH, F.lit(1))
-            rows = self._newest(known.withColumn(_BATCH, F.lit(0)).unionByName(changed))
-        self._batches.write(rows, batch_id)
+            known = self.current(before=batch_id).withColumn(_BATCH, F.lit(0))
+            rows = self._newest(known.unionByName(rows.withColumn(_BATCH, F.lit(1))))
+        place = {_BUCKETS: F.lit(self._buckets), _BUCKET: self._bucket()}
+        self._batches.write(rows.withColumns(place), batch_id)
 
     def current(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now or was before a batch, for all keys or those in some rows."""
@@ -93,17 +111,28 @@ class KeyedOutput:
         last_full = max(filter(self._is_full, batch_ids), default=0)
         versions = self._batches.read_batches([each for each in batch_ids if each >= last_full])
         if among is not None:
+            wanted = align_to(among, StructType([self._schema[key] for key in self._keys]))
+            versions, wanted = versions.where(self._may_hold(wanted)), wanted.distinct()
             # A key has at most one version per batch, so none is hot.
-            wanted = among.select(self._keys).distinct()
             versions = join_lookup(
                 versions, wanted, self._keys, "left_semi", nulls_match=True, hot=HotKeys()
             )
-        return self._newest(versions)
+        return self._newest(versions.drop(_BUCKETS, _BUCKET))
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches that have been applied, in order."""
         return self._batches.batch_ids(before)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self._keys), F.lit(self._buckets))
+
+    def _may_hold(self, keys: DataFrame) -> Column:
+        """A condition on the folders alone that is true of all those with one of some keys."""
+        if self._buckets == 1:
+            return F.lit(True)
+        touched = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+        return ~F.col(_BUCKETS).eqNullSafe(self._buckets) | F.col(_BUCKET).isin(touched)
+
     def _is_full(self, batch_id: int) -> bool:
         return batch_id > 0 and batch_id % self._full_every == 0
 

@@ -105,6 +105,7 @@ class HourlyBookingCounter(StreamJob):
             f"{folder}/counts",
             "hour_start timestamp, country_code string, row_count bigint",
             self._keys,
+            buckets=1,
         )
 
     def result(self) -> DataFrame:

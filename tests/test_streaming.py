@@ -309,7 +309,33 @@ def test_keyed_output_reads_back_only_to_its_last_full_batch(spark, frame, tmp_p
     for batch_id, rows in enumerate(updates):
         output.update(frame(schema, rows), batch_id)
     assert rows_of(output.current()) == bag([("a", 1), (None, 0), ("b", None), ("c", 3)])
-    folders = {name.split("/")[-2] for name in output.current().inputFiles()}
+    folders = {name.split("/")[-4] for name in output.current().inputFiles()}
     assert folders == {"batch_id=2", "batch_id=3"}
     wanted = frame("key string", [(None,), ("b",), ("b",)])
     assert rows_of(output.current(before=2, among=wanted)) == bag([(None, 0), ("b", 0)])
+
+
+def test_a_lookup_opens_only_the_bucket_of_its_key(spark, frame, tmp_path):
+    schema = "key bigint, value int"
+    output = KeyedOutput(spark, f"{tmp_path}/out", schema, ["key"])
+    output.update(frame(schema, [(key, 0) for key in range(100)]), 0)
+    output.update(frame(schema, [(7, 1)]), 1)
+    (own,) = {file.parent.name for file in (tmp_path / "out/batch_id=1").rglob("*.parquet")}
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != own]
+    # The other buckets are spoilt on purpose, so that reading them would fail the lookup.
+    for file in others:
+        file.write_text("unreadable")
+    wanted = frame("key int", [(7,)])
+    assert len({file.parent for file in others}) == 7
+    assert rows_of(output.current(before=1, among=wanted)) == bag([(7, 0)])
+    assert rows_of(output.current(among=wanted)) == bag([(7, 1)])
+    assert output.current(among=wanted.limit(0)).collect() == []
+
+
+def test_the_number_of_buckets_may_change_between_runs(spark, frame, tmp_path):
+    schema = "key bigint, value int"
+    for batch_id, buckets in enumerate([8, 1, 5]):
+        output = KeyedOutput(spark, f"{tmp_path}/out", schema, ["key"], buckets=buckets)
+        output.update(frame(schema, [(key, batch_id) for key in range(batch_id, 20)]), batch_id)
+    for key in range(3):
+        assert rows_of(output.current(among=frame("key bigint", [(key,)]))) == bag([(key, key)])
