@@ -1,14 +1,13 @@
 """A stored table of booking sessions that is brought up to date as files are delivered."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.predicates import is_not_true
 from daybook.operators.sessions import SESSION_GAP, label_sessions, last_labels, resume_sessions
-from daybook.operators.skew import find_hot_keys, join_lookup
+from daybook.operators.skew import HotKeys, join_lookup
 from daybook.rides.bookings import PASSENGER, with_second
 from daybook.rides.sessions import session_id
 from daybook.sources.literals import literal_frame
@@ -21,6 +20,8 @@ _COLUMNS = (
     " id_session string, previous_session string, run_no int, file_week date"
 )
 _RUN_COLUMNS = "run_no int, file_date date"
+_LAST_COLUMNS = "id_passenger string, second bigint, session_no bigint"
+_WEEK_COLUMNS = "file_week date, second bigint"
 
 
 class SessionTable:
@@ -29,11 +30,18 @@ class SessionTable:
     A late booking can join two sessions or add one, which renumbers the passenger's later ones. So
     an update labels each passenger's bookings anew from the earliest delivered one on, and rewrites
     only the weeks in which those were filed. The table `NAME_runs` lists the days of each run.
+
+    Two summaries spare an update the history. `NAME_last` has each passenger's last label, which is
+    all that a timely booking needs. `NAME_weeks` has each week's latest time, so a late booking
+    opens only the weeks that reach it. It is empty while a run writes, and if that run stops, the
+    next one builds both summaries anew.
     """
 
     def __init__(self, spark: SparkSession, name: str, gap: int = SESSION_GAP):
         self._table = Target.create(spark, name, _COLUMNS, partition_by=["file_week"])
         self._runs = Target.create(spark, f"{name}_runs", _RUN_COLUMNS)
+        self._last = Target.create(spark, f"{name}_last", _LAST_COLUMNS)
+        self._weeks = Target.create(spark, f"{name}_weeks", _WEEK_COLUMNS)
         self._gap = gap
 
     def read(self) -> DataFrame:
@@ -63,7 +71,9 @@ class SessionTable:
         delivered = with_second(bookings).withColumnRenamed("id", "id_booking").select(*_BOOKING)
         if not self._table.partitions():
             numbered = label_sessions(_unlabelled(delivered), PASSENGER, "second", self._gap)
-            return self._table.append(_as_stored(numbered, run_no))
+            count = self._table.append(_as_stored(numbered, run_no))
+            self._summarise()
+            return count
 
         weeks = F.col("file_week").isin({day - timedelta(days=day.weekday()) for day in days})
         known = self._table.read(weeks).where(F.col("file_date").isin(days)).select(*_BOOKING)
@@ -73,30 +83,69 @@ class SessionTable:
                 self._merge(_unlabelled(new), run_no, scratch)
         return count
 
+    def _summarise(self) -> None:
+        stored = self._table.read()
+        self._last.rewrite(last_labels(stored, PASSENGER, "second"))
+        self._weeks.rewrite(_latest_per_week(stored))
+
     def _merge(self, new: DataFrame, run_no: int, scratch: ScratchFolder) -> None:
         """Label new bookings, and with them the stored ones from each passenger's `cut` on."""
-        cuts, first_cut = scratch.store_and_measure(
-            new.groupBy(PASSENGER).agg(F.min("second").alias("cut")), F.min("cut")
+        if self._weeks.read().isEmpty():
+            self._summarise()
+        cuts = scratch.store(new.groupBy(PASSENGER).agg(F.min("second").alias("cut")))
+        before, affected = self._split_at(cuts, scratch)
+        previous = F.col("id_session").alias("previous_session")
+        pending = affected.select(*_BOOKING, previous).union(new)
+        numbered = scratch.store(resume_sessions(pending, before, PASSENGER, "second", self._gap))
+
+        weeks = self._table.partitions_holding(numbered.select(_file_week()))
+        others = join_lookup(self._table.read(weeks), cuts, [PASSENGER], nulls_match=True)
+        others = others.where(is_not_true(_is_affected())).drop("cut")
+        times = self._weeks.read().union(new.select(_file_week(), "second"))
+        times = scratch.store(_latest_per_week(times))
+
+        self._weeks.rewrite(times.limit(0))
+        self._table.rewrite(others.unionByName(_as_stored(numbered, run_no)), weeks)
+        unchanged = _join_passengers(self._last.read(), cuts.dropna(subset="cut"), "left_anti")
+        self._last.rewrite(unchanged.unionByName(last_labels(numbered, PASSENGER, "second")))
+        self._weeks.rewrite(times)
+
+    def _split_at(self, cuts: DataFrame, scratch: ScratchFolder) -> tuple[DataFrame, DataFrame]:
+        """Each passenger's last label before their cut, and their stored bookings from it on."""
+        horizon = F.col("cut") - self._gap
+        known, earliest = scratch.store_and_measure(
+            _join_passengers(self._last.read(), cuts, "inner"),
+            F.min(F.when(_is_affected(), horizon)),
         )
-        stored = self._table.read()
-        hot = find_hot_keys(stored, [PASSENGER])
-        with_cut = partial(join_lookup, lookup=cuts, keys=[PASSENGER], nulls_match=True, hot=hot)
-        is_affected = F.col("second") >= F.col("cut")
+        is_recent = F.col("second") >= F.lit(earliest)
+        weeks = self._table.partitions_holding(self._weeks.read().where(is_recent))
+        late = known.where(_is_affected()).select(PASSENGER, "cut")
+        recent = self._table.read(weeks).where(is_recent)
+        near = join_lookup(recent, late, [PASSENGER], "inner", nulls_match=True)
+        near = scratch.store(near.where(F.col("second") >= horizon))
+
+        # No new booking can join one from before the horizon. Only the number of its session
+        # matters, and unless a later booking shares that session, it is one less than the next's.
+        distant = near.groupBy(PASSENGER).agg(
+            (F.min(horizon) - 1).alias("second"), (F.min("session_no") - 1).alias("session_no")
+        )
+        settled = distant.where(F.col("session_no") >= 0)
+        for labelled in (known, near):
+            settled = settled.union(labelled.where(~_is_affected()).select(distant.columns))
+        return scratch.store(last_labels(settled, PASSENGER, "second")), near.where(_is_affected())
 
-        # The bulk of the table precedes every cut, and is reduced to a row per passenger at once.
-        is_old = F.col("second") < F.lit(first_cut)
-        old = with_cut(last_labels(stored.where(is_old), PASSENGER, "second"), how="left_semi")
-        recent = with_cut(stored.where(~is_old), how="inner")
-        settled = old.unionByName(recent.where(~is_affected).select(old.columns))
-        last = scratch.store(last_labels(settled, PASSENGER, "second"))
 
-        previous = F.col("id_session").alias("previous_session")
-        pending = scratch.store(recent.where(is_affected).select(*_BOOKING, previous).union(new))
-        numbered = resume_sessions(pending, last, PASSENGER, "second", self._gap)
+def _is_affected() -> Column:
+    return F.col("second") >= F.col("cut")
 
-        weeks = self._table.partitions_holding(pending.select(_file_week()))
-        others = with_cut(stored.where(weeks)).where(is_not_true(is_affected)).drop("cut")
-        self._table.rewrite(others.unionByName(_as_stored(numbered, run_no)), weeks)
+
+def _join_passengers(one: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    """Join two tables that have a row per passenger, so that no key is hot."""
+    return join_lookup(one, other, [PASSENGER], how, nulls_match=True, hot=HotKeys())
+
+
+def _latest_per_week(bookings: DataFrame) -> DataFrame:
+    return bookings.groupBy("file_week").agg(F.max("second").alias("second"))
 
 
 def _unlabelled(bookings: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
+import random
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime, timedelta
 from itertools import accumulate
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from hypothesis import example, given, settings
@@ -17,6 +20,7 @@ from daybook.operators.sessions import (
 )
 from daybook.rides.sessions import assign_sessions, gaps_between
 from daybook.sources.datasets import SCHEMAS
+from daybook.sources.tables import Target
 from tests.helpers import bag, rows_of
 
 # Passenger, time, gap in seconds, session id, legacy session id.
@@ -152,3 +156,48 @@ def test_an_empty_delivery_is_a_run_that_changes_no_session(spark, frame):
     for delivery, previous in ((first, None), (first, None), (first.limit(0), "A_0")):
         stored.add(delivery)
         assert rows_of(stored.read(), "id_session", "previous_session") == bag([("A_0", previous)])
+
+
+def test_a_delivery_opens_no_week_that_ended_before_its_bookings(spark, frame):
+    def delivery(day, *bookings):
+        return frame(SCHEMAS["bookings"], [(*booking, None, day) for booking in bookings])
+
+    stored = SessionTable(spark, "sessions_with_a_past")
+    june = [("1", "A", "2021-06-09"), ("2", "A", "2021-06-10"), ("3", None, "2021-06-10")]
+    stored.add(delivery(date(2021, 6, 10), *june))
+    # June's files are spoilt on purpose, so that reading them would fail the job.
+    for name in spark.table("sessions_with_a_past").inputFiles():
+        Path(urlsplit(name).path).write_text("unreadable")
+    stored.add(delivery(date(2021, 7, 6), ("4", "A", "2021-07-06"), ("5", None, "2021-07-06")))
+    stored.add(delivery(date(2021, 7, 15), ("6", "A", "2021-07-01"), ("7", "new", "1999-01-01")))
+    july = spark.table("sessions_with_a_past").where("file_week > '2021-07-01'")
+    expected = [("4", "A_3"), ("5", "1"), ("6", "A_2"), ("7", "new_0")]
+    assert rows_of(july, "id_booking", "id_session") == bag(expected)
+
+
+def test_deliveries_in_any_order_and_a_stop_give_the_sessions_of_one_run(spark, frame, monkeypatch):
+    generator, rewrite, rows = random.Random(0), Target.rewrite, []
+    stored = SessionTable(spark, "sessions_out_of_order")
+
+    def delivery(week):
+        day, start = date(2021, 7, 1) + timedelta(weeks=week), datetime(2021, 7, 1)
+        for _ in range(200):
+            offset = timedelta(seconds=150 * generator.randrange(24) + generator.randrange(2))
+            passenger = generator.choice([None, *map(str, range(100))])
+            rows.append((str(len(rows)), passenger, str(start + offset), None, day))
+        return frame(SCHEMAS["bookings"], rows[-200:])
+
+    def stop_before_the_summary(target, *arguments):
+        if target.name.endswith("_last"):
+            raise InterruptedError
+        return rewrite(target, *arguments)
+
+    stored.add(delivery(0))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Target, "rewrite", stop_before_the_summary)
+        stored.add(delivery(1))
+    for week in (3, 2):
+        stored.add(delivery(week))
+    expected = assign_sessions(frame(SCHEMAS["bookings"], rows))
+    labels = ("id_booking", "id_session")
+    assert rows_of(stored.read(), *labels) == rows_of(expected, *labels)
