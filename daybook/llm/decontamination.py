@@ -102,7 +102,7 @@ def decontaminate(
     rows = keyed(documents, id_column)
     leaky = _leaks(rows, benchmark, rule, text_column, item_column).select("key").distinct()
     leaky = Lookup.store(leaky, ScratchFolder(documents.sparkSession))
-    return unpacked(leaky.join(rows, "key", "left_anti"))
+    return unpacked(leaky.remove_from(rows))
 
 
 def _leaks(
@@ -124,7 +124,7 @@ def _leaks(
             .agg(F.collect_list(passage).alias("passages"))
         )
         suspects = Lookup.store(passages.select("key").distinct(), scratch)
-        suspects = suspects.join(texts, "key", "left_semi").join(per_document, "key")
+        suspects = suspects.pick_from(texts).join(per_document, "key")
         best = (
             _alignments(suspects, reader)
             .where(F.col("score") >= rule.least_score(F.col("item_words")))

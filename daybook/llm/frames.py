@@ -1,6 +1,7 @@
 """Telling rows apart, and joining what was decided about them back to their texts."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +10,16 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from daybook.functions.names import column, quoted
 from daybook.operators.ordering import Ordered
 from daybook.operators.skew import join_lookup
-from daybook.sources.scratch import ScratchFolder
+from daybook.sources.scratch import ScratchFolder, materialize
 
 BROADCAST_BYTES = "spark.daybook.llm.broadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _HASH_TABLE_BYTES_PER_ROW = 48
+# A key filter has pages of 64 words of 64 bits: 16 bits per key, and 32 MiB at most.
+_PAGE_WORDS = 64
+_KEYS_PER_PAGE = 256
+_MOST_PAGES = 2**16
 
 
 @dataclass(frozen=True)
@@ -33,13 +38,63 @@ class Lookup:
         stored, (count, size) = scratch.store_and_measure(rows, F.struct(F.count("*"), size))
         return cls(stored, count, size or 0)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether this table may be broadcast."""
+        limit = self.rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))
+        return self.size <= int(limit)
+
     def join(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join rows to this table: by broadcast if it is small, else with hot keys salted."""
-        limit = rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))
-        if self.size <= int(limit):
+        if self.is_small:
             return rows.join(F.broadcast(self.rows), key, how)
         return join_lookup(rows, self.rows, [key], how)
 
+    def pick_from(self, documents: DataFrame) -> DataFrame:
+        """An inner join on a `key` that is unique on both sides.
+
+        Where this table is too large to broadcast, a Bloom filter of its keys goes instead, and
+        only the documents that pass it are shuffled.
+        """
+        if self.is_small:
+            return self.join(documents, "key")
+        passed, _ = self._sift(documents)
+        return passed.join(self.rows, "key")
+
+    def remove_from(self, documents: DataFrame) -> DataFrame:
+        """The documents that `pick_from` leaves. Those that fail the filter are not shuffled."""
+        if self.is_small:
+            return self.join(documents, "key", "left_anti")
+        passed, failed = self._sift(documents)
+        # Spark would move an anti join ahead of the filter, but leaves an outer join behind it.
+        listed = passed.join(self.rows.select("key", F.lit(True).alias("listed")), "key", "left")
+        return failed.unionByName(listed.where(F.isnull("listed")).drop("listed"))
+
+    def _sift(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The documents whose `key` may be in this table, and those whose key is not.
+
+        Beyond 16 million keys the filter stops growing, and lets more of the others pass.
+        """
+        draw = F.xxhash64("key")
+        word, *bits = (F.shiftrightunsigned(draw, at).bitwiseAND(63) for at in range(34, 64, 6))
+        one = F.lit(1).cast("bigint")
+        masks = [F.call_function("shiftleft", one, bit.cast("int")) for bit in bits]
+        mask, word = reduce(Column.bitwiseOR, masks), word.cast("int")
+        page = F.pmod(draw, F.lit(min(self.count // _KEYS_PER_PAGE + 1, _MOST_PAGES)))
+
+        every_word = F.sequence(F.lit(0), F.lit(_PAGE_WORDS - 1))
+        filled = F.transform(every_word, lambda at: F.coalesce(F.col("words")[at], F.lit(0)))
+        pages = materialize(
+            self.rows.groupBy(page.alias("page"), word.alias("word"))
+            .agg(F.bit_or(mask).alias("bits"))
+            .groupBy("page")
+            .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
+            .select("page", filled.alias("words"))
+        )
+        paged = documents.withColumn("page", page).join(F.broadcast(pages), "page", "left")
+        passes = F.col("words")[word].bitwiseAND(mask).eqNullSafe(mask)
+        return tuple(paged.where(side).select(documents.columns) for side in (passes, ~passes))
+
 
 def keyed(rows: DataFrame, id_column: str) -> DataFrame:
     """Each input `row` as a struct, with a unique `key` of `anonymous`, `id` and `repeat`.
@@ -54,11 +109,12 @@ def keyed(rows: DataFrame, id_column: str) -> DataFrame:
         counts.where(F.col("count") > 1).select("id"), ScratchFolder(rows.sparkSession)
     )
     numbered = packed.withColumn("repeat", F.lit(1).cast("bigint"))
-    if repeated.count:
-        twins = repeated.join(packed, "id", "left_semi")
-        twins = twins.withColumn("content", F.xxhash64(F.col("row").cast("string")))
-        twins = Ordered.by(twins, "id", ["content"]).running_count(F.lit(True), "repeat").rows()
-        numbered = repeated.join(numbered, "id", "left_anti").unionByName(twins.drop("content"))
+    if repeated.count and repeated.is_small:
+        twins = _with_repeat(repeated.join(packed, "id", "left_semi"))
+        numbered = repeated.join(numbered, "id", "left_anti").unionByName(twins)
+    elif repeated.count:
+        # Setting so many twins apart would shuffle all rows twice. Numbering them all does it once.
+        numbered = _with_repeat(packed)
     value = F.col("id.value")
     key = F.struct(value.isNull().alias("anonymous"), value.alias("id"), "repeat")
     return numbered.select(key.alias("key"), "row")
@@ -82,6 +138,12 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def _with_repeat(packed: DataFrame) -> DataFrame:
+    hashed = packed.withColumn("content", F.xxhash64(F.col("row").cast("string")))
+    numbered = Ordered.by(hashed, "id", ["content"]).running_count(F.lit(True), "repeat")
+    return numbered.rows().drop("content")
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         parts = [_bytes_of(value[field.name], field.dataType) for field in kind]

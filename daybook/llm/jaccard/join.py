@@ -50,7 +50,7 @@ def drop_near_duplicates(
     classes = _classify(rows, text_column, similarity, capacity)
     surplus = classes.where(F.col("key") != F.col("first")).select("key")
     surplus = Lookup.store(surplus, ScratchFolder(documents.sparkSession))
-    return unpacked(surplus.join(rows, "key", "left_anti"))
+    return unpacked(surplus.remove_from(rows))
 
 
 def _classify(
@@ -73,7 +73,7 @@ def _classify(
         candidates = without_isolated(sets, texts, similarity).select("key", "set_no", "copies")
         members = scratch.store(
             Lookup.store(candidates, scratch)
-            .join(texts, "key")
+            .pick_from(texts)
             .select("key", "set_no", "copies", similarity.shingles(F.col("text")).alias("shingles"))
         )
         links = scratch.store(find_links(members, similarity, capacity, scratch))

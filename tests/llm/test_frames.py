@@ -1,11 +1,13 @@
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from daybook.llm import words
+from daybook.llm import frames, words
 from daybook.llm.frames import BROADCAST_BYTES, Lookup, keyed, unpacked
 from daybook.llm.samples import bounded_sample
+from daybook.settings import session_setting
 from daybook.sources.scratch import ScratchFolder
 from tests.helpers import plan_of, rows_of
 from tests.llm.helpers import words_of
@@ -31,6 +33,13 @@ def test_keys_are_unique_and_do_not_depend_on_partitioning(frame, without_broadc
     assert len({key for key, _ in one}) == len(rows)
 
 
+def test_keys_are_the_same_whether_or_not_the_repeated_ids_are_broadcast(spark, frame):
+    table = frame("id bigint, text string", [(n % 20 or None, str(n % 3)) for n in range(30)])
+    expected = rows_of(keyed(table, "id"))
+    with session_setting(spark, BROADCAST_BYTES, "-1"):
+        assert rows_of(keyed(table, "id")) == expected
+
+
 def test_added_columns_replace_their_namesakes_and_leave_the_rest(frame):
     table = frame("id bigint, ROW string, `a.b` int, Shard string", [(1, "r", 2, "old")])
     result = unpacked(keyed(table, "id"), shard=F.lit(5), slot=F.lit(6))
@@ -45,6 +54,39 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, frame, without_broad
         assert ("Broadcast" in plan_of(lookup.join(spark.range(3), "id"))) == expected
 
 
+def shuffled_texts(result):
+    """How many rows with a `text` went through the shuffles of a collected result."""
+
+    def below(node):
+        children = map(node.children().apply, range(node.children().size()))
+        moves_text = node.nodeName() == "Exchange" and "text" in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if moves_text else 0
+        return own + sum(map(below, children))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("most_pages, most_shuffled", [(1000, 1100), (1, 5000)])
+def test_only_documents_that_pass_the_key_filter_are_shuffled(
+    spark, without_broadcasts, monkeypatch, most_pages, most_shuffled
+):
+    monkeypatch.setattr(frames, "_MOST_PAGES", most_pages)
+    documents = spark.range(20_000).select(F.struct("id").alias("key"), F.hex("id").alias("text"))
+    listed = Lookup.store(documents.where("key.id % 20 = 0").select("key"), ScratchFolder(spark))
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        for choose, is_listed in ((listed.pick_from, True), (listed.remove_from, False)):
+            result = choose(documents)
+            expected = [n for n in range(20_000) if (n % 20 == 0) == is_listed]
+            assert sorted(row.key.id for row in result.collect()) == expected
+            assert 1000 <= shuffled_texts(result) <= most_shuffled
+
+
+def test_an_empty_key_filter_lets_nothing_pass(spark, without_broadcasts):
+    documents = spark.range(5).select(F.struct("id").alias("key"))
+    nothing = Lookup.store(documents.limit(0), ScratchFolder(spark))
+    assert (nothing.pick_from(documents).count(), nothing.remove_from(documents).count()) == (0, 5)
+
+
 def test_a_sample_is_bounded_and_repeatable(spark):
     one, other = (bounded_sample(spark.range(0, 5000, 1, n), 30, seed=1) for n in (1, 7))
     assert one.count() == 30 and rows_of(one) == rows_of(other)
