@@ -33,6 +33,24 @@ _NAMES = {
     ],
 }
 
+# The headings of long licences, whose whole texts are far from any short template.
+_HEADINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+}
+
 # The ways in which a one-line notice names a licence.
 _PHRASES = ("{}", "This work is licensed under the {}", "Released under the {}")
 
@@ -61,6 +79,12 @@ FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
 _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
+_BSD_LIABILITY = """IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN
+IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
@@ -99,7 +123,9 @@ FULL_TEXTS = {
 
 def standard_templates(spark: SparkSession) -> DataFrame:
     """Rows of `license` and `text`, several for each licence."""
-    templates = list(FULL_TEXTS.items())
+    templates = [*FULL_TEXTS.items(), *_HEADINGS.items()]
+    for spdx_id in ("BSD-2-Clause", "BSD-3-Clause"):
+        templates.append((spdx_id, f"{FULL_TEXTS[spdx_id]} {_BSD_LIABILITY}"))
     for spdx_id, names in _NAMES.items():
         templates.append((spdx_id, f"SPDX-License-Identifier: {spdx_id}"))
         templates += [(spdx_id, p.format(name)) for name in (spdx_id, *names) for p in _PHRASES]

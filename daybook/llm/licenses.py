@@ -24,6 +24,8 @@ _HOLDER = r"^\W*copyright\W+(c\W+)?\d{4}(?!.*(licen[cs]|rights reserved))"
 _LICENSE_FILE = (
     r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
 )
+# The first two lines that are not blank, or a line that is underlined.
+_HEADING = r"\A\s*+[^\n]*+\s*+[^\n]*+|(?<=\n)[^\n]++(?=\n===)"
 # Lines of one notice are at most this far apart.
 _NOTICE_GAP = 5
 
@@ -38,12 +40,14 @@ def scan_licenses(
 ) -> DataFrame:
     """Per input row: its id, `path`, `license`, the `cosine`, the `origin` and `license_path`.
 
-    `templates` has the columns `license` and `text`. The origin is the first of these that applies:
+    `templates` has the columns `license` and `text`. A match takes a cosine of `min_cosine`, and a
+    shared term that is not common to most licences, as "licensed under" is. The origin is the first
+    of these that applies:
 
-    - `license_file`: the file is named like `LICENSE` or `COPYING`. If it matches no template, its
-      licence is `NOASSERTION`, which hides the licences farther up.
-    - `header`: a notice matches, wherever in the text it stands. "All rights reserved" counts only
-      if no licence is named beside it.
+    - `license_file`: the file is named like `LICENSE` or `COPYING`. If neither its whole text, a
+      heading nor a notice in it matches, its licence is `NOASSERTION`, which hides those above.
+    - `header`: a notice matches, wherever in the text it stands, or failing that one of its
+      sentences. "All rights reserved" counts only if no licence is named beside it.
     - `inherited`: from the licence file at `license_path`, in the nearest directory that has one.
 
     Otherwise all four are null. Ties go to the higher cosine, then the lesser licence and path. A
@@ -60,7 +64,12 @@ def scan_licenses(
     templates = standard_templates(spark) if templates is None else templates
     notices = scratch.store(_notices(rows).withColumn("digest", F.unhex(F.md5("notice"))))
     matches = Lookup.store(_best_matches(notices, templates, min_cosine, scratch), scratch)
-    own = matches.join(notices.drop("notice"), "digest").groupBy("key").agg(_best("match"))
+    own = (
+        matches.join(notices.drop("notice"), "digest")
+        .withColumn("match", F.col("match").withField("is_fragment", F.col("is_fragment")))
+        .groupBy("key")
+        .agg(_best("match"))
+    )
 
     unrecognised = F.when(F.col("is_license_file"), _match(F.lit(UNRECOGNISED), F.lit(0.0)))
     rows = scratch.store(
@@ -87,24 +96,36 @@ def scan_licenses(
 
 
 def _notices(rows: DataFrame) -> DataFrame:
-    """Each `key` with each `notice`: a block of legal sentences, or a whole licence file."""
+    """Each `key` with each `notice`: a block of legal sentences, a licence file, or a heading.
+
+    Outside licence files, which cite each other, each sentence of a block is also a notice that
+    `is_fragment`. Holders and pointers to other files would otherwise drown a one-line grant.
+    """
     line_no = F.col("line_no")
     sentences = F.split("line", r"(?<=[.!?])\s+(?!\d)")
     legal = F.filter(sentences, lambda sentence: sentence.rlike(_CUE) & ~sentence.rlike(_HOLDER))
     in_order = Window.partitionBy("key").orderBy("line_no")
     starts_block = F.coalesce(line_no - F.lag(line_no).over(in_order) > _NOTICE_GAP, F.lit(True))
+    lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    whole = F.array(F.array_join("legal", " "))
+    stays_whole = F.col("is_license_file") | (F.size("legal") < 2)
+    notices = F.when(stays_whole, whole).otherwise(F.concat(whole, F.array_distinct("legal")))
     blocks = (
-        rows.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        rows.select("key", "is_license_file", lines)
         .where(F.col("line").rlike(f"(?i){_CUE}"))
         .withColumn("line", F.lower("line"))
-        .select("key", "line_no", F.array_join(legal, " ").alias("line"))
+        .select("key", "is_license_file", "line_no", legal.alias("legal"))
         .withColumn("starts_block", starts_block)
         .withColumn("block", F.count_if("starts_block").over(in_order))
-        .groupBy("key", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
-        .select("key", F.array_join("lines.line", " ").alias("notice"))
+        .groupBy("key", "is_license_file", "block")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "legal"))).alias("lines"))
+        .withColumn("legal", F.flatten("lines.legal"))
+        .select("key", F.posexplode(notices).alias("place", "notice"))
+        .select("key", "notice", (F.col("place") > 0).alias("is_fragment"))
     )
-    return blocks.union(rows.where("is_license_file").select("key", F.lower("text")))
+    text = F.lower("text")
+    views = F.explode(F.array_append(F.regexp_extract_all(text, F.lit(_HEADING), 0), text))
+    return blocks.union(rows.where("is_license_file").select("key", views, F.lit(False)))
 
 
 def _best_matches(
@@ -118,7 +139,10 @@ def _best_matches(
         return F.log((1 + templates.count) / (1 + F.coalesce(holders, F.lit(0)))) + 1
 
     template_terms = _terms(templates.rows, "text", "template", "license")
-    holders = Lookup.store(template_terms.groupBy("term").count(), scratch)
+    few_licenses = max(templates.rows.select("license").distinct().count() // 2, 1)
+    is_telling = (F.count_distinct("license") <= few_licenses).alias("is_telling")
+    holders = template_terms.groupBy("term").agg(F.count("*").alias("count"), is_telling)
+    holders = Lookup.store(holders, scratch)
 
     def unit_vectors(terms: DataFrame, owner: str, name: str) -> DataFrame:
         weight = (1 + F.log("times")) * idf(F.col("count"))
@@ -129,11 +153,12 @@ def _best_matches(
     index = Lookup.store(unit_vectors(template_terms, "template", "in_template"), scratch)
     distinct = notices.select("digest", "notice").distinct()
     vectors = unit_vectors(_terms(distinct, "notice", "digest"), "digest", "in_notice")
+    cosine = F.round(F.sum(F.col("in_notice") * F.col("in_template")), 6)
     return (
-        index.join(vectors, "term")
+        index.join(vectors.drop("is_telling"), "term")
         .groupBy("digest", "template", "license")
-        .agg(F.round(F.sum(F.col("in_notice") * F.col("in_template")), 6).alias("cosine"))
-        .where(F.col("cosine") >= min_cosine)
+        .agg(cosine.alias("cosine"), F.bool_or("is_telling").alias("is_telling"))
+        .where(F.col("is_telling") & (F.col("cosine") >= min_cosine))
         .withColumn("match", _match(F.col("license"), F.col("cosine")))
         .groupBy("digest")
         .agg(_best("match"))
@@ -187,6 +212,7 @@ def _match(name: Column, cosine: Column) -> Column:
     """A match, as a struct that sorts the better one first."""
     return F.struct(
         name.isin(ALL_RIGHTS_RESERVED, UNRECOGNISED).alias("grants_nothing"),
+        F.lit(False).alias("is_fragment"),
         (1 - cosine).alias("distance"),
         name.alias("license"),
         cosine.alias("cosine"),

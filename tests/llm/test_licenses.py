@@ -27,6 +27,13 @@ def test_headers_are_recognised_wherever_and_however_they_stand(frame):
         ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
         ("Copyright 2020 Acme. All rights reserved.\nLicensed under the MIT License.", "MIT"),
         (f"{made_up_text(1, 200_000)}. Released under the MIT License. Bye.", "MIT"),
+        (
+            "# Copyright (c) Example Corporation. All rights reserved.\n# Licensed under the MIT"
+            " License. See License.txt in the project root for license information.",
+            "MIT",
+        ),
+        ("This work is licensed under the Example License", None),
+        ("SPDX-License-Identifier: Example", None),
         ("The pub lost its licence after a warrant was served last week.", None),
         ("We have released version 2 of the game.", None),
         ("", None),
@@ -37,6 +44,22 @@ def test_headers_are_recognised_wherever_and_however_they_stand(frame):
     assert [row.license for row in sorted(found.collect())] == [name for _, name in cases]
 
 
+def test_long_licence_files_are_told_apart_by_their_headings(frame):
+    terms = f"\n\n{made_up_text(1, 3000)}"
+    cases = [
+        ("\n  Apache License\r\n  Version 2.0, January 2004", "Apache-2.0"),
+        ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991", "GPL-2.0"),
+        ("GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991", "LGPL-2.0"),
+        ("Creative Commons Legal Code\n\nCC0 1.0 Universal", "CC0-1.0"),
+        ("MOZILLA PUBLIC LICENSE\nVersion 1.1", "MPL-1.1"),
+        (f"Our terms{terms} license\n\nMozilla Public License Version 2.0\n=====", "MPL-2.0"),
+        ("Example Evaluation Terms\nSecond edition", UNRECOGNISED),
+    ]
+    files = [(n, f"{n}/LICENSE", f"{start}{terms} license") for n, (start, _) in enumerate(cases)]
+    found = sorted(scan_licenses(frame(SCHEMA, [*files, (9, "LICENSE", None)])).collect())
+    assert [row.license for row in found] == [*(name for _, name in cases), UNRECOGNISED]
+
+
 def test_files_inherit_from_the_nearest_licence_file(frame, without_broadcasts):
     tree = [
         ("LICENSE", FULL_TEXTS["MIT"], "MIT", "license_file", "LICENSE"),
