@@ -36,11 +36,13 @@ DICTIONARY = """
     value version view window with word work write your
 """.split()
 
-# Words next to a candidate that speak for a credential, for an identifier, and for a stand-in.
+# What stands next to a credential, an identifier, a stand-in, and the password or path of a URL.
 _NEIGHBOURS = {
-    "credential": "token|secret|passw|pwd|api.?key|access.?key|private|credential|auth|bearer|://",
+    "credential": "token|secret|passw|pwd|api.?key|access.?key|private|credential|auth|bearer",
     "identifier": r"commit|sha\d|md5|hash|checksum|digest|uuid|etag|revision|trace|(\b|_)id\b",
     "stand_in": "example|sample|dummy|placeholder|fake|mock",
+    "url_login": r"://[^\s/]+:$",
+    "url_path": r"://[^\s:?]*$",
 }
 # Kinds of path: settings, tests and manuals, and generated files.
 _PATHS = {
