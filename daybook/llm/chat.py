@@ -7,6 +7,7 @@ of exactly the right size. No string is built per turn or per conversation.
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -117,13 +118,12 @@ def format_conversations(
         F.coalesce(column(text_column), F.lit("")).alias("text"),
     )
     escaped = [template.escape(F.col(name)).alias(name) for name in ("role", "text")]
-    parts = (
-        Ordered.by(rows, "id", order)
-        .running_count(F.lit(True), "place")
-        .rows()
-        .groupBy("id", whole_quotient(F.col("place") - 1, turns_per_part).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", *escaped))).alias("turns"))
-    )
+    numbered = Ordered.by(rows, "id", order).running_count(F.lit(True), "place")
+    part = whole_quotient(F.col("place") - 1, turns_per_part).alias("part")
+    gathered = F.sort_array(F.collect_list(F.struct("place", *escaped))).alias("turns")
+    # Grouped apart from the hot conversations, the ordinary ones need no second shuffle.
+    routes = [route for route in (numbered.ordinary, numbered.hot) if route is not None]
+    parts = reduce(DataFrame.union, [route.groupBy("id", part).agg(gathered) for route in routes])
 
     @F.arrow_udf("text string, loss_spans array<struct<start: int, end: int>>")
     def formatted(conversations: pa.Array) -> pa.Array:

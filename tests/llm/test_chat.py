@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.chat import ChatTemplate, format_conversations
 from daybook.llm.chat_digests import digest_conversations
+from tests.helpers import plan_of
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 BRACKETS = ChatTemplate("«a", "«b", "«c", reserved=(), loss_on_closer=True)
@@ -66,6 +67,13 @@ def test_a_huge_conversation_is_formatted_in_parts(frame, as_at_scale):
     assert digest_conversations(formatted).collect() == [expected]
 
 
+def test_a_hot_conversation_costs_the_others_no_second_shuffle(frame, as_at_scale):
+    rows = [(min(n, 5), n, "user", "hello") for n in range(200)]
+    plan = plan_of(format_conversations(frame(SCHEMA, rows)))
+    after_both_routes, _ = plan.split("Union", 1)
+    assert "Exchange" not in after_both_routes
+
+
 def test_digests_do_not_depend_on_where_conversations_are_cut(frame):
     roles = ["user", "assistant"]
     rows = [(size, n, roles[n % 2], f"</s>é{n}") for size in range(1, 10) for n in range(size)]
