@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import daybook
 from daybook.cli import loads, merges, quality, reloads, reports, streams
+from daybook.cli.commands import Commands
 from daybook.operators.quality import QualityGateClosed
 from daybook.settings import get_session
 
@@ -13,11 +14,19 @@ log = logging.getLogger("daybook")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if it fails or a quality gate closes."""
+    """Run one of the commands for reports, checks, loads and streams."""
     parser = argparse.ArgumentParser(prog="daybook", description=daybook.__doc__)
+    modules = (reports, quality, loads, reloads, merges, streams)
+    return run_command(parser, [module.commands for module in modules], arguments)
+
+
+def run_command(
+    parser: argparse.ArgumentParser, offered: Sequence[Commands], arguments: Sequence[str] | None
+) -> int:
+    """Run one command. The exit status is 1 if it fails or a quality gate closes."""
     subparsers = parser.add_subparsers(required=True, dest="command", metavar="COMMAND")
-    for module in (reports, quality, loads, reloads, merges, streams):
-        module.commands.add_to(subparsers)
+    for commands in offered:
+        commands.add_to(subparsers)
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
