@@ -13,8 +13,8 @@ _BLOCKS = frozenset(
 # to the end of the page, so that no part of it is searched twice.
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
-        |(script|style|title|template|noscript)\b[^>]*+>?(.*?)(?:</\1\s*>|\Z)
-        |/?([a-z][a-z0-9]*+)((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)>?
+        |(script|style|title|template|noscript)(?![\w:-])[^>]*+(?<!/)>?(.*?)(?:</\1\s*>|\Z)
+        |/?([a-z][\w:-]*+)((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)>?
         |[!?][^>]*+>?)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )

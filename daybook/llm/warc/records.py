@@ -1,6 +1,7 @@
 """The layout of one WARC record, and of the HTTP response inside it."""
 
 import base64
+import codecs
 import hashlib
 import re
 import zlib
@@ -13,6 +14,23 @@ _END_OF_HEAD = re.compile(rb"\n\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 # The HTML standard has a page declare its encoding within this many bytes.
 _DECLARATION_BYTES = 1024
+_BYTE_ORDER_MARKS = {
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+}
+# Encodings that pages name, and the wider ones in which browsers read such pages.
+_READ_AS = {
+    "ascii": "cp1252",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "shift_jis": "cp932",
+    "euc_kr": "cp949",
+}
+# The start of markup or of gzipped data, where the size of the first chunk would stand.
+_UNFRAMED = re.compile(rb"(?:\xef\xbb\xbf)?\s*+<|\x1f\x8b")
 
 
 class Message(NamedTuple):
@@ -88,8 +106,12 @@ def digest_matches(declared: str | None, data: bytes) -> bool | None:
 
 
 def payload_of(response: Message) -> bytes:
-    """A response's body without the framing of a chunked transfer."""
-    if "chunked" not in response.fields().get("transfer-encoding", "").lower():
+    """A response's body without the framing of a chunked transfer.
+
+    Some crawlers store the chunks already joined, and keep the header that announces them.
+    """
+    is_chunked = "chunked" in response.fields().get("transfer-encoding", "").lower()
+    if not is_chunked or _UNFRAMED.match(response.body):
         return response.body
     body, chunks, position = response.body, [], 0
     while True:
@@ -101,7 +123,10 @@ def payload_of(response: Message) -> bytes:
 
 
 def decode_payload(payload: bytes, fields: Mapping[str, str], most_bytes: int) -> str:
-    """Unpack a payload, and read it in the encoding that it or its headers name, else as UTF-8."""
+    """Unpack a payload, and read it in the encoding that it or its headers name, else as UTF-8.
+
+    A byte order mark overrules the headers, and these overrule a declaration within the page.
+    """
     packing = fields.get("content-encoding", "").lower()
     if packing in ("gzip", "x-gzip", "deflate"):
         has_header = packing != "deflate" or payload[:1] == b"\x78"
@@ -111,10 +136,17 @@ def decode_payload(payload: bytes, fields: Mapping[str, str], most_bytes: int) -
             raise ValueError(f"the payload unpacks to over {most_bytes} bytes")
     elif packing not in ("", "identity"):
         raise ValueError(f"unknown content encoding {packing}")
-    for place in (fields.get("content-type", "").encode(), payload[:_DECLARATION_BYTES]):
+    for mark, encoding in _BYTE_ORDER_MARKS.items():
+        if payload.startswith(mark):
+            return payload.decode(encoding, "replace")
+    opening = payload[:_DECLARATION_BYTES]
+    for place in (fields.get("content-type", "").encode(), opening):
         if declared := _CHARSET.search(place):
             try:
-                return payload.decode(declared[1].decode(), "replace").removeprefix("\ufeff")
+                encoding = codecs.lookup(declared[1].decode()).name
+                # A page whose own declaration could be read byte by byte is not in UTF-16.
+                if not (place is opening and encoding.startswith("utf-16")):
+                    return payload.decode(_READ_AS.get(encoding, encoding), "replace")
             except (LookupError, UnicodeError):
                 continue
-    return payload.decode("utf-8-sig", "replace")
+    return payload.decode(errors="replace")

@@ -73,12 +73,31 @@ def test_derivatives_are_linked_and_keep_headers_and_digests():
         (gzip.compress("café".encode(), mtime=0), [HTML, "Content-Encoding: gzip"]),
         (b"caf\xe9", ["Content-Type: text/plain; charset=ISO-8859-1"]),
         (b'<meta charset="latin1">caf\xe9', [f"{HTML}; charset=nonsense"]),
+        ("<p>café".encode(), [HTML, "Transfer-Encoding: chunked"]),
+        ("café".encode("utf-16"), [HTML]),
+        ("café".encode("utf-8-sig"), [f"{HTML}; charset=latin1"]),
+        ('<meta charset="utf-16">café'.encode(), [HTML]),
     ],
 )
 def test_encodings(body, headers):
     assert derived(response(body, *headers))[1][1].body.decode() == "café"
 
 
+@pytest.mark.parametrize(
+    "text, named, written", [("“5 €”", "ISO-8859-1", "cp1252"), ("體", "gb2312", "gbk")]
+)
+def test_a_named_encoding_is_read_as_browsers_read_it(text, named, written):
+    source = response(text.encode(written), f"{HTML}; charset={named}")
+    assert derived(source)[1][1].body.decode() == text
+
+
+@pytest.mark.parametrize(
+    "element", ["<title-bar></title-bar>", '<script src="a.js"/>', "<svg><style/></svg>"]
+)
+def test_custom_and_empty_elements_do_not_hide_the_rest_of_a_page(element):
+    assert read_page(f"<p>one</p>{element}<p>two</p>") == (None, "one\ntwo", [])
+
+
 @pytest.mark.parametrize(
     "source",
     [
@@ -102,7 +121,7 @@ def test_no_corruption_raises(start, length, noise):
     derived(source[:start] + noise + source[start + length :])
 
 
-@pytest.mark.parametrize("opening", ["<a ", "<!--", "<script>", '<a x="', "<", "<title"])
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "<script>", '<a x="', "<", "<title", "<style/"])
 def test_unclosed_markup_takes_linear_time(opening):
     assert read_page("shown " + opening * 200_000).text.startswith("shown")
 
