@@ -22,7 +22,7 @@ from daybook.operators.skew import join_lookup
 
 LEAF_CHARS = 512
 
-_TREE = "struct<chars: array<int>, tokens: array<int>>"
+_TREE = "struct<chars: array<int>, tokens: array<int>, checksum: bigint>"
 _FIGURES = ("unedited_tokens", "encoded_chars", "skipped_edits")
 _OUTCOME = f"text string, tree {_TREE}, " + ", ".join(f"{name} bigint" for name in _FIGURES)
 
@@ -99,8 +99,9 @@ def count_tokens(
 
     @F.arrow_udf(_TREE)
     def build(texts: pa.Array) -> pa.Array:
-        segments = (tokenizer.segments(text.as_py() or "", LEAF_CHARS) for text in texts)
-        return pa.array([vars(TokenTree.over(leaves)) for leaves in segments], tree_type)
+        plain = (text.as_py() or "" for text in texts)
+        trees = [_sealed(_tree_of(text, tokenizer), text, tokenizer) for text in plain]
+        return pa.array(trees, tree_type)
 
     tree = F.col("tree")
     built = documents.select(whole_row(), build(column(text_column)).alias("tree"))
@@ -128,8 +129,8 @@ def apply_edits(counted: DataFrame, tokenizer: Tokenizer, text_column: str = "te
     the edits before it left it. A null replacement deletes. An edit whose range is null or not
     within the text is counted in `skipped_edits`. `unedited_tokens` is the count before the edits,
     and `encoded_chars` tells how much was encoded for them. A null text is edited as an empty one,
-    and stays null without edits. A tree that is absent, null or of another length than its text is
-    built first. Other columns, `edits` included, pass through.
+    and stays null without edits. A `token_tree` that is absent, null, of another type, or made for
+    another text or vocabulary is built anew first. Other columns, `edits` included, pass through.
     """
     outcome_type = to_arrow_type(DataType.fromDDL(_OUTCOME))
 
@@ -140,7 +141,8 @@ def apply_edits(counted: DataFrame, tokenizer: Tokenizer, text_column: str = "te
         return pa.array(outcomes, outcome_type, size=len(texts))
 
     outcome = F.col("outcome")
-    tree = F.col("token_tree") if "token_tree" in counted.columns else F.lit(None).cast(_TREE)
+    has_trees = ("token_tree", DataType.fromDDL(_TREE).simpleString()) in counted.dtypes
+    tree = F.col("token_tree") if has_trees else F.lit(None).cast(_TREE)
     edited = counted.select(
         whole_row(), update(column(text_column), tree, "edits").alias("outcome")
     )
@@ -153,14 +155,22 @@ def apply_edits(counted: DataFrame, tokenizer: Tokenizer, text_column: str = "te
     )
 
 
+def _tree_of(text: str, tokenizer: Tokenizer) -> TokenTree:
+    return TokenTree.over(tokenizer.segments(text, LEAF_CHARS))
+
+
+def _sealed(tree: TokenTree, text: str, tokenizer: Tokenizer) -> dict:
+    return {**vars(tree), "checksum": tokenizer.checksum(text)}
+
+
 def _edited(
     original: str | None, sums: dict | None, edits: list | None, tokenizer: Tokenizer
 ) -> dict:
     text, encoded, skipped = original or "", 0, 0
-    if sums and sums["chars"][1] == len(text):
-        tree = TokenTree(**sums)
+    if sums and sums["checksum"] == tokenizer.checksum(text):
+        tree = TokenTree(sums["chars"], sums["tokens"])
     else:
-        tree = TokenTree.over(tokenizer.segments(text, LEAF_CHARS))
+        tree = _tree_of(text, tokenizer)
     unedited = tree.tokens[1]
     for edit in edits or ():
         start, end = (edit["start"], edit["end"]) if edit else (None, None)
@@ -169,6 +179,7 @@ def _edited(
             continue
         text, length = edit_text(text, tree, start, end, edit["replacement"] or "", tokenizer)
         encoded += length
+    sums = _sealed(tree, text, tokenizer)
     if original is None and not text:
         text = None
-    return {"text": text, "tree": vars(tree), **dict(zip(_FIGURES, (unedited, encoded, skipped)))}
+    return {"text": text, "tree": sums, **dict(zip(_FIGURES, (unedited, encoded, skipped)))}

@@ -3,6 +3,7 @@
 import base64
 import os
 import re
+import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -31,12 +32,18 @@ class Tokenizer:
             path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), path)
         if os.path.getsize(path) > _MOST_FILE_BYTES:
             raise ValueError(f"{path} is too large for a vocabulary")
-        lines = map(bytes.split, Path(path).read_bytes().splitlines())
+        content = Path(path).read_bytes()
+        self._checksum = zlib.crc32(content)
+        lines = map(bytes.split, content.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._encoding = spark.sparkContext.broadcast(
             tiktoken.Encoding("own", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
         )
 
+    def checksum(self, text: str) -> int:
+        """A CRC-32 of the vocabulary and a text, which tells whether a stored count is theirs."""
+        return zlib.crc32(text.encode(), self._checksum)
+
     def count(self, text: str) -> int:
         """The number of tokens in a text."""
         pieces = [text] if len(text) <= _LONGEST_PLAIN_TEXT else regex.findall(_PRE_TOKEN, text)

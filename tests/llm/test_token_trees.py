@@ -4,6 +4,7 @@ import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from daybook.llm import token_trees
 from daybook.llm.token_trees import TokenTree, apply_edits, attach_edits, count_tokens, edit_text
@@ -70,3 +71,23 @@ def test_stored_trees_follow_edits_at_little_cost(spark, frame, tokenizer, plain
     assert all(row.n_tokens == plain_count(row.text) for row in result)
     assert max(row.encoded_chars for row in result) < 2000
     assert apply_edits(stored.limit(0), tokenizer).collect() == []
+
+
+def test_a_tree_is_trusted_only_for_its_text_and_vocabulary(spark, frame, tokenizer, plain_count):
+    text = "Привет, world"
+    schema = "text string, edits array<struct<start: int, end: int, replacement: string>>"
+    documents = frame(schema, [(text, None)])
+    counted = count_tokens(documents, tokenizer)
+
+    def recount(rows):
+        return apply_edits(rows, tokenizer).collect()[0].n_tokens
+
+    doubled = F.transform("token_tree.tokens", lambda tokens: 2 * tokens)
+    marked = counted.withColumn("token_tree", F.col("token_tree").withField("tokens", doubled))
+    assert recount(marked) == 2 * plain_count(text)
+
+    as_long = "understanding"
+    assert recount(counted.withColumn("text", F.lit(as_long))) == plain_count(as_long)
+    foreign = count_tokens(documents, Tokenizer(spark, "byte_bpe_multi_50k.tiktoken"))
+    assert recount(foreign) == plain_count(text)
+    assert recount(documents.withColumn("token_tree", F.lit("oak"))) == plain_count(text)
