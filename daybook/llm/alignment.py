@@ -17,6 +17,10 @@ _START_BITS = 32
 _CELLS_PER_ROW = 2**15
 # Scripts that are written without spaces, as ranges of code points: Thai and Lao, kana, Han.
 _UNSPACED = ((0x0E00, 0x0EFF), (0x3040, 0x30FF), (0x3400, 0x9FFF))
+# What neither counts in a word nor ends it: the soft hyphen, combining accents, zero-width marks.
+_SILENT = ((0x00AD, 0x00AD), (0x0300, 0x036F), (0x200B, 0x200F), (0x2060, 0x2060), (0xFEFF, 0xFEFF))
+# What characters other than letters and digits are folded to.
+_BREAK, _SKIP = 0, 1
 
 
 class Words(NamedTuple):
@@ -28,7 +32,7 @@ class Words(NamedTuple):
 
 
 class WordReader:
-    """Reads words regardless of case, accents, punctuation and spacing.
+    """Reads words regardless of case, accents, punctuation, spacing and invisible characters.
 
     A word is a run of letters and digits of the Basic Multilingual Plane, or a single character of
     a script that is written without spaces.
@@ -42,13 +46,17 @@ class WordReader:
         parts = texts.fill_null("").to_pylist()
         codes = np.frombuffer(" ".join([*parts, ""]).encode("utf-32-le"), "<u4")
         folded = self._folded.take(codes, mode="clip")
-        text = Ragged(folded, words.offsets_of([len(part) + 1 for part in parts]))
-        single = np.logical_or.reduce([words.within(folded, *script) for script in _UNSPACED])
-        starts, ends = words.spans_between((folded == 0) | single)
+        whole = Ragged(folded, words.offsets_of([len(part) + 1 for part in parts]))
+        is_read = folded != _SKIP
+        text = whole if is_read.all() else whole.where(is_read)
+        single = np.logical_or.reduce([words.within(text.values, *script) for script in _UNSPACED])
+        starts, ends = words.spans_between((text.values == _BREAK) | single)
         if len(singles := np.flatnonzero(single)):
             starts, ends = np.union1d(starts, singles), np.union1d(ends, singles + 1)
         hashes = words.hash_spans(text, starts, ends)
-        origins = np.repeat(text.offsets[:-1], hashes.sizes)
+        if text is not whole:
+            starts, ends = np.flatnonzero(is_read)[np.stack([starts, ends])]
+        origins = np.repeat(whole.offsets[:-1], hashes.sizes)
         return Words(hashes, *(Ragged(at - origins, hashes.offsets) for at in (starts, ends)))
 
 
@@ -90,7 +98,7 @@ def _padded(sequences: Sequence[np.ndarray], filler: int) -> np.ndarray:
 
 def _fold(character: str) -> int:
     if not character.isalnum():
-        return 0
+        return _SKIP if any(low <= ord(character) <= high for low, high in _SILENT) else _BREAK
     base, *accents = unicodedata.normalize("NFKD", character.lower())
     is_plain = all(map(unicodedata.combining, accents)) and base.isalnum() and base < "\U00010000"
     return ord(base if is_plain else character)

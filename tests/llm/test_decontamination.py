@@ -1,11 +1,13 @@
 import re
+import unicodedata
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from daybook.llm import queries
-from daybook.llm.alignment import align
+from daybook.llm.alignment import WordReader, align
 from daybook.llm.decontamination import decontaminate, find_leaks
 from tests.helpers import bag, rows_of
 from tests.llm.helpers import made_up_text, made_up_words, stored_rows
@@ -33,6 +35,19 @@ def test_batched_alignment_matches_the_plain_recurrence(pairs):
         assert score == local_score(item, passage) == local_score(item, passage[start:end])
 
 
+def test_separate_accents_and_invisible_characters_do_not_part_words():
+    # The disguised spellings are made up.
+    plain = ["résumé", "naïve", "café"]
+    spellings = [plain, [unicodedata.normalize("NFD", word) for word in plain]]
+    spellings += [["re\u00adsume", "na\u200bi\u200dve", "ca\ufefffe"]]
+    texts = ["\ufeff😀 " + ", ".join(spelling) for spelling in spellings]
+    read = WordReader().read(pa.array([*texts, "\u200b", None]))
+    assert list(read.hashes.sizes) == [3, 3, 3, 0, 0]
+    for n, (text, spelling) in enumerate(zip(texts, spellings)):
+        assert list(read.hashes[n]) == list(read.hashes[0])
+        assert [text[start:end] for start, end in zip(read.starts[n], read.ends[n])] == spelling
+
+
 def test_edited_copies_are_found_and_clean_texts_are_not(frame):
     # The items and their corrupted copies are made up.
     item = made_up_words("item", 40)
