@@ -6,15 +6,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A candidate is a quoted value that is assigned, a bare value of a password, the password in a URL,
-# the first line of a private key, or a long token: from 20 characters, or 16 with a digit.
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# A key runs to its closing line or, if that is cut off, over the lines of base 64 that follow.
+_KEY_BODY = rf"(?:[\w\s+/=:,.()\\]++|-(?!----))*+-----END {_KEY_LABEL}"
+_KEY_LINES = r"(?:(?:\s|\\[rn])++[\w+/=]{40,}+)*+"
+# A candidate is a private key, a quoted value that is assigned, a bare value of a password, the
+# password in a URL, a JSON web token, or a long token: from 20 characters, or 16 with a digit.
 _CANDIDATE = "(?<![A-Za-z0-9_])(?:{})".format(
     "|".join(
         [
+            f"-----BEGIN {_KEY_LABEL}(?:{_KEY_BODY}|{_KEY_LINES})",
             r"""(?<=["'])(?<=[=:] ?.)[^\s"']{8,}+(?=["'])""",
             r"""(?<=[=:] ?)(?<=(?i:password|passwd|secret) ?[=:] ?)[^\s"',;]{6,}+""",
             r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s@/]{4,}+(?=@)",
-            r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----",
+            r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]++",
             r"(?=[\w+/-]{16})(?=[\w+/-]{20}|[A-Za-z_+/-]*+\d)[\w+/-]++={0,2}",
         ]
     )
@@ -89,6 +94,14 @@ def find_candidates(texts: DataFrame) -> DataFrame:
     )
 
 
+def replace_candidates(text: Column, chosen: Column, replacement: str) -> Column:
+    """A text with some candidates replaced, all at once. `chosen` has a flag for each, in order."""
+    found = F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)
+    shown = F.zip_with(found, chosen, lambda it, hide: F.when(hide, replacement).otherwise(it))
+    pieces = F.zip_with(F.split(text, _CANDIDATE), shown, lambda gap, it: F.concat_ws("", gap, it))
+    return F.array_join(pieces, "")
+
+
 def candidate_features(dictionary: Sequence[str]) -> dict[str, Column]:
     """Numbers from the columns `candidate`, `path`, `before` and `after`. Null counts as empty."""
     candidate, path, before, after = (
@@ -109,6 +122,8 @@ def candidate_features(dictionary: Sequence[str]) -> dict[str, Column]:
         "digits": rate(r"\d"),
         "capitals": rate("[A-Z]"),
         "signs": rate("[^A-Za-z0-9]"),
+        "blanks": rate(r"\s"),
+        "dots": rate(r"\."),
         "letter_digit_transitions": rate(r"[A-Za-z](?=\d)|\d(?=[A-Za-z])"),
         "case_transitions": rate("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "vowel_transitions": rate("(?i)[aeiou](?=[a-z&&[^aeiou]])|[a-z&&[^aeiou]](?=[aeiou])"),

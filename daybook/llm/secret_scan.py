@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from daybook.llm.forests import Forest
 from daybook.llm.frames import Lookup, keyed, unpacked, whole_row
 from daybook.llm.samples import bounded_sample
-from daybook.llm.secret_candidates import DICTIONARY, candidate_features, find_candidates
+from daybook.llm.secret_candidates import (
+    DICTIONARY,
+    candidate_features,
+    find_candidates,
+    replace_candidates,
+)
 from daybook.sources.scratch import ScratchFolder
 
 
@@ -95,20 +100,17 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns, with each secret that `scan_secrets` finds replaced in its text."""
     rows = keyed(documents, id_column)
-    spans = (
+    verdicts = (
         _judged(rows, secret_filter, text_column, path_column)
-        .where("is_secret")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end")), asc=False).alias("spans"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "is_secret"))).alias("found"))
+        .select("key", F.col("found.is_secret").alias("are_secret"))
+        .where(F.array_contains("are_secret", True))
     )
-
-    def redact(text: Column, span: Column) -> Column:
-        place, length = (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int")
-        return F.overlay(text, F.lit(replacement), place, length)
-
-    rows = Lookup.store(spans, ScratchFolder(documents.sparkSession)).join(rows, "key", "left")
-    text = F.col("row")[text_column]
-    return unpacked(rows, **{text_column: F.coalesce(F.aggregate("spans", text, redact), text)})
+    rows = Lookup.store(verdicts, ScratchFolder(documents.sparkSession)).join(rows, "key", "left")
+    text, are_secret = F.col("row")[text_column], F.col("are_secret")
+    redacted = replace_candidates(text, are_secret, replacement)
+    return unpacked(rows, **{text_column: F.when(are_secret.isNull(), text).otherwise(redacted)})
 
 
 def _judged(rows: DataFrame, secret_filter: SecretFilter, text: str, path: str) -> DataFrame:

@@ -80,6 +80,25 @@ def test_candidates_have_exact_spans(frame):
     assert [text[row.start : row.end] for row in found] == wanted
 
 
+def test_private_keys_and_web_tokens_are_candidates_as_a_whole(frame):
+    def key(label, joint, lines=3):
+        body = [random_token(n) * 2 for n in range(lines)]
+        return joint.join([f"-----BEGIN {label}-----", *body, "Ab==", f"-----END {label}-----"])
+
+    cut_off = key("EC PRIVATE KEY", "\n").partition("\nAb==")[0]
+    cases = [
+        ("secret: ", key("RSA PRIVATE KEY", "\r\n  "), "\nport: 1"),
+        ('{"private_key": "', key("PRIVATE KEY", "\\n"), '\\n"}'),
+        ("", key("PGP PRIVATE KEY BLOCK", "\nA-b: c\n", lines=20_000), ""),
+        ("", cut_off, "\nand so on"),
+        ("Bearer ", "eyJ" + ".".join(map(random_token, range(3))), ". Next"),
+    ]
+    texts = [(n, None, "".join(case)) for n, case in enumerate(cases)]
+    found = find_candidates(frame("key int, path string, text string", texts))
+    spans = [(n, len(lead), len(lead + value)) for n, (lead, value, _) in enumerate(cases)]
+    assert rows_of(found, "key", "start", "end") == bag(spans)
+
+
 def test_scanning_and_redacting_odd_rows(frame, secret_filter):
     padding = made_up_text(1, 150_000)
     text = '{}\napi_key = "{}"\nchecksum = "{}"\napi_key = "{}"'
