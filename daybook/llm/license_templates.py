@@ -1,5 +1,8 @@
 """The wording by which common licences are recognised."""
 
+import json
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,18 +24,13 @@ _NAMES = {
     "EPL-2.0": ["Eclipse Public License 2.0"],
     "Unlicense": ["Unlicense"],
     "CC0-1.0": ["Creative Commons CC0 1.0 Universal Public Domain Dedication"],
-    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-SA-4.0": [
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"
-    ],
-    "CC-BY-NC-ND-4.0": [
-        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"
-    ],
 }
 
+# Creative Commons licences: their kinds, the conditions in those, and each version's scope.
+_CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivs"}
+_CC_SCOPES = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
+
 # The headings of long licences, whose whole texts are far from any short template.
 _HEADINGS = {
     "Apache-2.0": "Apache License Version 2.0, January 2004",
@@ -126,8 +124,21 @@ def standard_templates(spark: SparkSession) -> DataFrame:
     templates = [*FULL_TEXTS.items(), *_HEADINGS.items()]
     for spdx_id in ("BSD-2-Clause", "BSD-3-Clause"):
         templates.append((spdx_id, f"{FULL_TEXTS[spdx_id]} {_BSD_LIABILITY}"))
-    for spdx_id, names in _NAMES.items():
+    named = dict(_NAMES)
+    for kind, version in product(_CC_KINDS, _CC_SCOPES):
+        spdx_id = f"CC-{kind}-{version}"
+        named[spdx_id] = [_creative_commons_name(kind, version)]
+        templates.append((spdx_id, f"https://creativecommons.org/licenses/{kind}/{version}/"))
+    for spdx_id, names in named.items():
         templates.append((spdx_id, f"SPDX-License-Identifier: {spdx_id}"))
         templates += [(spdx_id, p.format(name)) for name in (spdx_id, *names) for p in _PHRASES]
-    rows = [F.struct(F.lit(name).alias("license"), F.lit(t).alias("text")) for name, t in templates]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    listed = json.dumps([{"license": spdx_id, "text": text} for spdx_id, text in templates])
+    rows = F.from_json(F.lit(listed), "array<struct<license: string, text: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+
+def _creative_commons_name(kind: str, version: str) -> str:
+    conditions = "-".join(_CC_CONDITIONS[condition] for condition in kind.split("-"))
+    if version == "4.0":
+        conditions = conditions.replace("NoDerivs", "NoDerivatives")
+    return f"Creative Commons {conditions} {version} {_CC_SCOPES[version]} License"

@@ -21,8 +21,11 @@ _CUE = (
     r"free software|creative commons|\b(cc[ -]by|gnu\b|[al]?gpl(\b|v)|version \d)"
 )
 _HOLDER = r"^\W*copyright\W+(c\W+)?\d{4}(?!.*(licen[cs]|rights reserved))"
+# Licences that file names mention, as in MIT-LICENSE or LICENSE.APACHE.
+_SHORT_NAME = r"(mit|isc|bsd|apache|mpl|[al]?gpl)(v?\d)?"
 _LICENSE_FILE = (
-    r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
+    rf"(?i)(^|/)(({_SHORT_NAME}[-_]|un)?licen[cs]e|copying\d?)([-_][\w-]+(\.\d+)*)?"
+    rf"(\.({_SHORT_NAME}|lesser|lib))?(\.(txt|md|rst))?$"
 )
 # The first two lines that are not blank, or a line that is underlined.
 _HEADING = r"\A\s*+[^\n]*+\s*+[^\n]*+|(?<=\n)[^\n]++(?=\n===)"

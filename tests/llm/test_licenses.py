@@ -25,6 +25,9 @@ def test_headers_are_recognised_wherever_and_however_they_stand(frame):
         ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
         ("Licenced under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
         ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("Licensed under CC BY-SA 3.0.", "CC-BY-SA-3.0"),
+        ("Creative Commons Attribution-NonCommercial-NoDerivs 2.0", "CC-BY-NC-ND-2.0"),
+        ("See http://creativecommons.org/licenses/by-nc-sa/3.0/", "CC-BY-NC-SA-3.0"),
         ("Copyright 2020 Acme. All rights reserved.\nLicensed under the MIT License.", "MIT"),
         (f"{made_up_text(1, 200_000)}. Released under the MIT License. Bye.", "MIT"),
         (
@@ -73,6 +76,10 @@ def test_files_inherit_from_the_nearest_licence_file(frame, without_broadcasts):
         ("dual/LICENSE-MIT", FULL_TEXTS["MIT"], "MIT", "license_file", "dual/LICENSE-MIT"),
         ("dual/LICENSE-ISC", FULL_TEXTS["ISC"], "ISC", "license_file", "dual/LICENSE-ISC"),
         ("dual/x.py", "x", "ISC", "inherited", "dual/LICENSE-ISC"),
+        ("gem/ISC-LICENSE", FULL_TEXTS["ISC"], "ISC", "license_file", "gem/ISC-LICENSE"),
+        ("gem/lib/x.rb", "x", "ISC", "inherited", "gem/ISC-LICENSE"),
+        ("c/LICENSE.isc.txt", FULL_TEXTS["ISC"], "ISC", "license_file", "c/LICENSE.isc.txt"),
+        ("c/license.py", "x", "ISC", "inherited", "c/LICENSE.isc.txt"),
         (None, "x", None, None, None),
         *[("hot/same.py", "x", "MIT", "inherited", "LICENSE")] * 30,
     ]
