@@ -5,6 +5,7 @@ rank (r + 1/2) / n, so that every source is spread evenly over the interval from
 it interleaves the sources, and any stretch of that order holds them in proportion.
 
 Only DataFrame functions are used. The order is worked out on keys alone, and the texts move once.
+Those of rows that share an id move once more, to be told apart.
 """
 
 from pyspark.sql import Column, DataFrame, Window
