@@ -73,6 +73,13 @@ def align(items: Sequence[np.ndarray], passages: Sequence[np.ndarray]) -> np.nda
     return results
 
 
+def score_bounds(items: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    """For each row of `items`, the score if the passage had its words in the best order."""
+    gains = np.where(np.isin(items, passage), MATCH, max(MISMATCH, GAP))
+    totals = gains.cumsum(axis=1)
+    return (totals - np.minimum.accumulate(np.minimum(totals, 0), axis=1)).max(axis=1)
+
+
 def _align_padded(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     """Fill the tables of all pairs row by row. A run of gaps is a running maximum along a row."""
     match, mismatch, gap = (score << _START_BITS for score in (MATCH, MISMATCH, GAP))

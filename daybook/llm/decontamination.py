@@ -2,9 +2,11 @@
 
 1. Every n-gram of an item is a seed. One scan of the corpus lists where seeds occur; a bit filter
    of bounded size keeps all other n-grams out of the shuffle.
-2. Those occurrences are counted over the whole corpus, and joined to the items.
+2. Those occurrences are counted over the whole corpus, and joined to the items. Items that share
+   wording with many others are joined as groups, so that an occurrence is not repeated for each.
 3. A passage is a candidate if it holds a rare seed. It is one as well if it holds several seeds,
-   since an item that leaked into very many documents has no rare ones left.
+   since an item that leaked into very many documents has no rare ones left. A group's candidate
+   passes to each member that it seeds, unless too few of its words are there to reach the score.
 4. Each candidate is aligned with its item, and kept if the score is high enough.
 """
 
@@ -19,13 +21,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from daybook.functions.names import column
 from daybook.llm import words
-from daybook.llm.alignment import MATCH, WordReader, align
+from daybook.llm.alignment import MATCH, WordReader, align, score_bounds
 from daybook.llm.frames import Lookup, keyed, unpacked, whole_quotient
 from daybook.llm.words import Ragged
 from daybook.sources.scratch import ScratchFolder
 
 _FILTER_BITS_PER_SEED = 1024
 _MOST_FILTER_BYTES = 2**24
+# Items that share wording are dealt into as many groups of about so many words as it takes.
+_GROUP_WORDS = 2**14
+_PASSAGE = ("item_no", "first", "last")
 _ALIGNMENT = ("item_no", "item_words", "score", "start", "end")
 
 
@@ -40,8 +45,8 @@ class LeakRule:
 
     A seed is rare if it occurs at most `rare_rate` times per document of the corpus, or at most
     `rare_count` times in all. `several_seeds` make a candidate however common they are. Wording
-    that over `template_items` items share is their template: it seeds only those items that have
-    nothing rarer.
+    that over `template_items` items share is looked up once per group of them, which saves
+    work and changes no result.
     """
 
     seed_words: int = 3
@@ -113,10 +118,16 @@ def _leaks(
     with ScratchFolder(rows.sparkSession) as scratch:
         benchmark = benchmark.select(column(item_column), column(text_column))
         items = _items(benchmark.toDF("item_id", "text"), reader, rule, scratch)
-        seeds = Lookup.store(_seeds(items, rule, scratch), scratch)
+        groups = _groups(items, rule, scratch)
+        seeds = Lookup.store(_seeds(items, groups), scratch)
         hits = scratch.store(_occurrences(texts, seeds, reader, rule))
         sequences = Lookup.store(items.select("item_no", "words"), scratch)
-        passages = scratch.store(_candidates(hits, seeds, texts.count(), rule, scratch))
+        candidates = scratch.store(_candidates(hits, seeds, texts.count(), rule, scratch))
+        passages = candidates.where(F.isnull("group_no")).select("key", *_PASSAGE)
+        if groups:
+            shared = _with_words(candidates.where(F.isnotnull("group_no")), texts, reader, scratch)
+            members = Lookup.store(_members(items, groups, rule), scratch)
+            passages = passages.unionByName(scratch.store(_per_member(shared, members, rule)))
         passage = F.struct("item_no", "words", "first", "last")
         per_document = (
             sequences.join(passages, "item_no")
@@ -154,21 +165,56 @@ def _items(
     )
 
 
-def _seeds(items: DataFrame, rule: LeakRule, scratch: ScratchFolder) -> DataFrame:
-    """Each item's distinct seeds, without the wording of templates."""
+def _groups(items: DataFrame, rule: LeakRule, scratch: ScratchFolder) -> Lookup | None:
+    """The `group_no` of each `item_no` with widely shared wording, if there is any.
+
+    The members of a group are equally long, and have the same most widely shared seed.
+    """
+    seeds = _seeds(items)
+    templates = seeds.groupBy("seed").count().where(F.col("count") > rule.template_items)
+    templates = Lookup.store(templates, scratch)
+    if not templates.count:
+        return None
+    kinds = scratch.store(
+        templates.join(seeds, "seed")
+        .groupBy("item_no")
+        .agg(F.max(F.struct("count", "seed", "item_words")).alias("kind"))
+    )
+    parts = F.ceil(F.count("*") * F.col("kind.item_words") / _GROUP_WORDS).alias("parts")
+    group = Window.partitionBy("kind", F.pmod(F.xxhash64("item_no"), F.col("parts")))
+    numbered = (
+        Lookup.store(kinds.groupBy("kind").agg(parts), scratch)
+        .join(kinds, "kind")
+        .select("item_no", F.min("item_no").over(group).alias("group_no"))
+    )
+    return Lookup.store(numbered, scratch)
+
+
+def _seeds(items: DataFrame, groups: Lookup | None = None) -> DataFrame:
+    """All distinct seeds of each `group_no`, and of each `item_no` that is in no group."""
+    distinct = F.array_distinct("seeds")
     seeds = items.select(
         "item_no",
         F.size("words").alias("item_words"),
-        F.explode(F.array_distinct("seeds")).alias("seed"),
+        F.size(distinct).alias("item_seeds"),
+        distinct.alias("seed"),
+    ).withColumn("seed", F.explode("seed"))
+    if not groups:
+        return seeds.withColumn("group_no", F.lit(None).cast("bigint"))
+    return (
+        groups.join(seeds, "item_no", "left")
+        .withColumn("item_no", F.when(F.isnull("group_no"), F.col("item_no")))
+        .groupBy("item_no", "group_no", "item_words", "seed")
+        .agg(F.min("item_seeds").alias("item_seeds"))
     )
-    templates = seeds.groupBy("seed").count().where(F.col("count") > rule.template_items)
-    holders, item = F.coalesce("count", F.lit(0)), Window.partitionBy("item_no")
+
+
+def _members(items: DataFrame, groups: Lookup, rule: LeakRule) -> DataFrame:
+    """Each `group_no` with its `members`, and the `least_score` of a copy of one."""
     return (
-        Lookup.store(templates, scratch)
-        .join(seeds, "seed", "left")
-        .withColumn("is_rarest", holders == F.min(holders).over(item))
-        .where("is_rarest")
-        .select(*seeds.columns, F.count("*").over(item).alias("item_seeds"))
+        groups.join(items, "item_no")
+        .groupBy("group_no", rule.least_score(F.size("words")).alias("least_score"))
+        .agg(F.collect_list(F.struct("item_no", "words")).alias("members"))
     )
 
 
@@ -208,31 +254,103 @@ def _occurrences(texts: DataFrame, seeds: Lookup, reader: WordReader, rule: Leak
 def _candidates(
     hits: DataFrame, seeds: Lookup, documents: int, rule: LeakRule, scratch: ScratchFolder
 ) -> DataFrame:
-    """The passages to align: a `key`, an `item_no`, and the words from `first` to before `last`.
+    """The passages to align: a `key`, an item or group, and words from `first` to before `last`.
 
     A document is cut into stretches of twice the item's length that overlap by half, so that one
     of them holds a whole copy. A passage is such a stretch and an item's length to either side.
+    It comes with the stretch's `seeds`, and the `rare` ones among them.
     """
     most = max(rule.rare_count, rule.rare_rate * documents)
     common = hits.groupBy("seed").count().where(F.col("count") > most)
     hits = Lookup.store(common, scratch).join(seeds.join(hits, "seed"), "seed", "left")
     length, stretch = F.col("item_words"), F.col("stretch")
     latest = whole_quotient(F.col("position"), length)
-    is_rare, several = F.col("count").isNull(), F.least("item_seeds", F.lit(rule.several_seeds))
+    rare = F.when(F.isnull("count"), F.col("seed"))
+    several = F.least(F.min("item_seeds"), F.lit(rule.several_seeds))
     return (
         hits.withColumn("stretch", F.explode(F.array(latest - 1, latest)))
-        .groupBy("key", "item_no", "item_words", "item_seeds", "stretch")
-        .agg(F.bool_or(is_rare).alias("has_rare"), F.count_distinct("seed").alias("seeds"))
-        .where(F.col("has_rare") | (F.col("seeds") >= several))
+        .groupBy("key", "item_no", "group_no", "item_words", "stretch")
+        .agg(
+            F.collect_set("seed").alias("seeds"),
+            F.collect_set(rare).alias("rare"),
+            several.alias("several"),
+        )
+        .where((F.size("rare") > 0) | (F.size("seeds") >= F.col("several")))
         .select(
             "key",
             "item_no",
+            "group_no",
             F.greatest((stretch - 1) * length, F.lit(0)).alias("first"),
             ((stretch + 3) * length).alias("last"),
+            "seeds",
+            "rare",
         )
     )
 
 
+def _with_words(
+    candidates: DataFrame, texts: DataFrame, reader: WordReader, scratch: ScratchFolder
+) -> DataFrame:
+    """The candidates of groups, each with the hashes of its passage's `words`."""
+    fields = ["group_no", "first", "last", "seeds", "rare"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_runs(batches):
+            hashes = reader.read(batch["text"]).hashes
+            owners = batch["passages"].value_parent_indices().to_numpy()
+            passages = batch["passages"].flatten()
+            firsts, lasts = (passages.field(name).to_numpy() for name in ("first", "last"))
+            sizes = np.minimum(lasts, hashes.sizes[owners]) - firsts
+            origins = hashes.offsets[owners] + firsts
+            for run in words.runs(sizes):
+                places = np.repeat(origins[run], sizes[run]) + words.places_within(sizes[run])
+                held = Ragged(hashes.values[places], words.offsets_of(sizes[run])).to_arrow()
+                columns = [batch["key"].take(owners[run]), *passages[run].flatten(), held]
+                yield pa.record_batch(columns, ["key", *fields, "words"])
+
+    per_document = candidates.groupBy("key").agg(F.collect_list(F.struct(fields)).alias("passages"))
+    suspects = Lookup.store(candidates.select("key").distinct(), scratch)
+    schema = candidates.select("key", *fields, F.col("seeds").alias("words")).schema
+    return suspects.pick_from(texts).join(per_document, "key").mapInArrow(cut, schema)
+
+
+def _per_member(candidates: DataFrame, members: Lookup, rule: LeakRule) -> DataFrame:
+    """The passages that each member would have on its own, but for those that cannot score."""
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            passages = Ragged.from_arrow(batch["words"])
+            seeds, rare = (Ragged.from_arrow(batch[name]) for name in ("seeds", "rare"))
+            rows, numbers = [], []
+            for row, least_score in enumerate(batch["least_score"].to_numpy()):
+                group = batch["members"][row].values
+                items = group.field("words").flatten().to_numpy().reshape(len(group), -1)
+                near = np.flatnonzero(score_bounds(items, passages[row]) >= least_score)
+                if len(near):
+                    near = near[_are_seeded(items[near], seeds[row], rare[row], rule)]
+                    rows.append(np.full(len(near), row))
+                    numbers.append(group.field("item_no").take(near))
+            if rows:
+                found = batch.select(["key", "first", "last"]).take(np.concatenate(rows))
+                yield found.add_column(1, "item_no", pa.concat_arrays(numbers))
+
+    schema = _key_and_numbers(candidates, *_PASSAGE)
+    return members.join(candidates, "group_no").mapInArrow(expand, schema)
+
+
+def _are_seeded(
+    items: np.ndarray, seeds: np.ndarray, rare: np.ndarray, rule: LeakRule
+) -> np.ndarray:
+    """Which rows of `items` have one of a stretch's rare seeds, or several of all its seeds."""
+    hashes = Ragged(items.ravel().view(np.uint64), np.arange(len(items) + 1) * items.shape[1])
+    own = words.ngrams(hashes, rule.seed_words).values.view(np.int64).reshape(len(items), -1)
+    own = np.sort(own, axis=1)
+    is_distinct = np.insert(own[:, 1:] != own[:, :-1], 0, True, axis=1)
+    held = (is_distinct & np.isin(own, seeds)).sum(axis=1)
+    several = np.minimum(is_distinct.sum(axis=1), rule.several_seeds)
+    return np.isin(own, rare).any(axis=1) | (held >= several)
+
+
 def _alignments(suspects: DataFrame, reader: WordReader) -> DataFrame:
     """Align each of the `passages` of each `text` with its item."""
 

@@ -3,12 +3,13 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from daybook.llm import queries
-from daybook.llm.alignment import WordReader, align
-from daybook.llm.decontamination import decontaminate, find_leaks
+from daybook.llm.alignment import WordReader, align, score_bounds
+from daybook.llm.decontamination import LeakRule, decontaminate, find_leaks
 from tests.helpers import bag, rows_of
 from tests.llm.helpers import made_up_text, made_up_words, stored_rows
 
@@ -35,6 +36,12 @@ def test_batched_alignment_matches_the_plain_recurrence(pairs):
         assert score == local_score(item, passage) == local_score(item, passage[start:end])
 
 
+@settings(max_examples=200)
+@given(SEQUENCES, SEQUENCES)
+def test_no_alignment_scores_above_its_bound(item, passage):
+    assert score_bounds(np.array([item]), np.array(passage))[0] >= local_score(item, passage)
+
+
 def test_separate_accents_and_invisible_characters_do_not_part_words():
     # The disguised spellings are made up.
     plain = ["résumé", "naïve", "café"]
@@ -103,3 +110,50 @@ def test_the_query_finds_what_a_plain_search_finds(spark, sample_dir):
         assert leak.score == local_score(
             items[leak.item_id].split(), documents[leak.doc_id].split()
         )
+
+
+@pytest.mark.parametrize("count", [20, 21, 300])
+def test_a_passage_is_found_however_many_items_share_it(frame, count):
+    passage = made_up_text("passage", 60)
+    items = frame(ITEMS, [(n, f"{passage} {made_up_text(n, 10)}") for n in range(count)])
+    clean = (2, " ".join(passage.split()[:19]))
+    documents = frame(DOCUMENTS, [(1, f"see {passage} and on"), clean])
+    leaks = rows_of(find_leaks(documents, items), "doc_id", "item_id", "score", "start", "end")
+    assert leaks == bag((1, n, 120, 4, 4 + len(passage)) for n in range(count))
+    assert decontaminate(documents, items).collect() == [clean]
+
+
+def test_a_new_variant_is_a_copy_of_all_the_known_ones(frame):
+    def variant(number):
+        return f"{made_up_text('before', 20)} {number} {made_up_text('after', 19)}"
+
+    items = frame(ITEMS, [(n, variant(n)) for n in range(21)])
+    leaks = find_leaks(frame(DOCUMENTS, [(1, variant(99)), (2, variant(0))]), items)
+    expected = [(d, n, 80 if (d, n) == (2, 0) else 77) for d in (1, 2) for n in range(21)]
+    assert rows_of(leaks, "doc_id", "item_id", "score") == bag(expected)
+
+
+def test_grouping_items_changes_no_result(frame, without_broadcasts):
+    # The items and their corrupted copies are made up. Only the template's seeds stay intact, and
+    # the template alone scores too little.
+    template = made_up_words("template", 12)
+    items = [template + made_up_words(n, 18 + n % 3) for n in range(30)]
+    texts = [
+        template + [word if at % 3 else "changed" for at, word in enumerate(item[12:])]
+        for item in items[:12]
+    ]
+    items += [made_up_words("alone", 20)]
+    texts += [template, items[-1]]
+    texts = [made_up_words(f"text {n}", 37 * n) + text for n, text in enumerate(texts)]
+    documents = frame(DOCUMENTS, list(enumerate(map(" ".join, texts))))
+    benchmark = frame(ITEMS, list(enumerate(map(" ".join, items))))
+    expected = [
+        (d, n, score)
+        for d, text in enumerate(texts)
+        for n, item in enumerate(items)
+        if (score := local_score(item, text)) >= len(item)
+    ]
+    leaks = find_leaks(documents, benchmark)
+    assert len(expected) == 13 and rows_of(leaks, "doc_id", "item_id", "score") == bag(expected)
+    one_by_one = LeakRule(template_items=len(items))
+    assert rows_of(leaks) == rows_of(find_leaks(documents, benchmark, one_by_one))
