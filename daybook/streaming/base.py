@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from daybook.functions.times import utc_date
 from daybook.settings import session_setting
 from daybook.sources.csv import DIALECT
+from daybook.sources.files import marked_subfolders
 from daybook.sources.scratch import ScratchFolder
 
 MAX_DAYS_LATE = 8
@@ -56,7 +57,13 @@ class StreamJob(ABC):
     A run may stop at any point: the next one neither loses nor repeats a row.
     """
 
+    # With "complete", a batch holds all rows of an aggregate instead of those that changed.
+    _output_mode = "update"
+
     def __init__(self, stream: DataFrame, folder: str):
+        # Such batches hold only the keys that they changed, and would pass for whole tables.
+        if marked_subfolders(stream.sparkSession, f"{folder}/*", "key_buckets=*"):
+            raise ValueError(f"{folder} has the former bucketed layout; start in a new folder")
         self.spark = stream.sparkSession
         self.stream = stream
         self.folder = folder
@@ -93,4 +100,5 @@ class StreamJob(ABC):
             with ScratchFolder(self.spark) as scratch:
                 self._process(batch, batch_id, scratch)
 
-        return {"main": self._updates().writeStream.outputMode("update").foreachBatch(process)}
+        writer = self._updates().writeStream.outputMode(self._output_mode)
+        return {"main": writer.foreachBatch(process)}

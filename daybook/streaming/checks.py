@@ -1,6 +1,6 @@
 """Quality checks that keep up with arriving rows instead of scanning the table again."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.plans.slices import DAY_AND_COUNTRY
@@ -8,21 +8,21 @@ from daybook.rides.bookings import with_second
 from daybook.sources.datasets import SCHEMAS
 from daybook.sources.scratch import ScratchFolder
 from daybook.streaming.base import StreamJob
-from daybook.streaming.outputs import BatchOutput, KeyedOutput
+from daybook.streaming.outputs import BatchOutput
 
 
 class SliceTotals(StreamJob):
     """Running totals of staging rows per day and country. No row is too late."""
 
+    _output_mode = "complete"
+
     def __init__(self, stream: DataFrame, folder: str):
         super().__init__(stream, folder)
         schema = self._updates().schema.toNullable().toDDL()
-        self._totals = KeyedOutput(
-            self.spark, f"{folder}/totals", schema, DAY_AND_COUNTRY, buckets=1
-        )
+        self._totals = BatchOutput(self.spark, f"{folder}/totals", schema)
 
     def result(self) -> DataFrame:
-        return self._totals.current()
+        return self._totals.latest()
 
     def _updates(self) -> DataFrame:
         return self.stream.groupBy(*DAY_AND_COUNTRY).agg(
@@ -32,13 +32,14 @@ class SliceTotals(StreamJob):
         )
 
     def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
-        self._totals.update(batch, batch_id)
+        self._totals.write(batch, batch_id)
 
 
 class DuplicateWatch(StreamJob):
     """Lists the keys seen more than once, with the days of their first and second rows.
 
-    Rows without a day are left out. Days may come in any order.
+    Rows without a day are left out. Days may come in any order. The stream's state holds every key,
+    and a batch writes only the repeated keys that it brought.
     """
 
     def __init__(self, stream: DataFrame, folder: str, key: str, day: str):
@@ -48,30 +49,39 @@ class DuplicateWatch(StreamJob):
             f"{stream.select(key).schema.toNullable().toDDL()},"
             " first_seen date, duplicated_on date, duplicate_count bigint"
         )
-        self._seen = KeyedOutput(self.spark, f"{folder}/keys", schema, [key])
+        self._repeats = BatchOutput(self.spark, f"{folder}/repeats", schema)
 
     def result(self) -> DataFrame:
-        return self._seen.current().where(F.col("duplicate_count") > 1)
-
-    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
-        arrived = scratch.store(batch.groupBy(self._key, "day").agg(F.count("*").alias("rows")))
-        # To the figures, a known key is one row on its first day and the rest on its second.
-        known = self._seen.current(batch_id, among=arrived).selectExpr(
-            *arrived.columns[:1],
-            "stack(2, first_seen, 1L, duplicated_on, duplicate_count - 1) AS (day, rows)",
+        # More rows can only make a key's days earlier and its count greater.
+        return (
+            self._repeats.all()
+            .groupBy(self._key)
+            .agg(
+                F.min("first_seen").alias("first_seen"),
+                F.min("duplicated_on").alias("duplicated_on"),
+                F.max("duplicate_count").alias("duplicate_count"),
+            )
         )
-        rows_so_far = F.sum("rows").over(Window.partitionBy(self._key).orderBy("day"))
-        seen = (
-            known.unionByName(arrived)
-            .withColumn("repeated_by", F.when(rows_so_far > 1, F.col("day")))
+
+    def _updates(self) -> DataFrame:
+        # Each row gets a unique tag. The first day has one row if its least tag is its greatest.
+        least = F.min(F.struct("day", "_tag"))["_tag"]
+        greatest = F.max(F.struct(-F.unix_date("day"), "_tag"))["_tag"]
+        second_day = F.get(F.sort_array(F.collect_set("day")), 1)
+        duplicated_on = F.when(least == greatest, second_day).otherwise(F.min("day"))
+        return (
+            self.stream.withColumns({"day": F.col("day").cast("date"), "_tag": F.expr("uuid()")})
             .groupBy(self._key)
             .agg(
                 F.min("day").alias("first_seen"),
-                F.min("repeated_by").alias("duplicated_on"),
-                F.sum("rows").alias("duplicate_count"),
+                duplicated_on.alias("duplicated_on"),
+                F.count("*").alias("duplicate_count"),
             )
+            .where(F.col("duplicate_count") > 1)
         )
-        self._seen.update(seen, batch_id)
+
+    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
+        self._repeats.write(batch, batch_id)
 
 
 class DeliveryGate(StreamJob):

@@ -11,11 +11,16 @@ from daybook.operators.ranking import least_row
 from daybook.operators.skew import join_lookup
 from daybook.rides.bookings import PASSENGER, with_second
 from daybook.rides.cohorts import newly_registered
-from daybook.rides.passengers import current_registrations, home_countries, with_country_from
+from daybook.rides.passengers import (
+    current_registrations,
+    home_countries,
+    type_passengers,
+    with_country_from,
+)
 from daybook.sources.datasets import SCHEMAS
 from daybook.sources.scratch import ScratchFolder, materialize
 from daybook.streaming.base import MAX_DAYS_LATE, StreamJob, is_on_time
-from daybook.streaming.outputs import BatchOutput, KeyedOutput
+from daybook.streaming.outputs import BatchOutput
 
 
 class FirstDeliveries(StreamJob):
@@ -49,40 +54,35 @@ class FirstDeliveries(StreamJob):
 
 
 class NewPassengerCounter(StreamJob):
-    """Counts new passengers per country. A correction takes back the replaced row's count."""
+    """Counts new passengers per country. A correction takes back the replaced row's count.
+
+    The stream's state holds each id's current registration. A batch stores their number per country
+    and day of registration, which gives the count as of any day.
+    """
+
+    _output_mode = "complete"
 
     def __init__(self, stream: DataFrame, folder: str, as_of: date):
         super().__init__(stream, folder)
         self._as_of = as_of
-        self._current = KeyedOutput(self.spark, f"{folder}/current", SCHEMAS["passengers"], ["id"])
         self._counts = BatchOutput(
-            self.spark, f"{folder}/counts/{as_of}", "country_code string, new_passengers bigint"
+            self.spark,
+            f"{folder}/registered",
+            "country_code string, date_registered string, passengers bigint",
         )
 
     def result(self) -> DataFrame:
-        return self._counts_before(None)
-
-    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
-        replaced = scratch.store(self._current.current(batch_id, among=batch))
-        current = scratch.store(current_registrations(replaced.unionByName(batch)))
-        steps = self._counted(replaced, -1).unionByName(self._counted(current, 1))
-        self._counts.write(_totals(self._counts_before(batch_id).unionByName(steps)), batch_id)
-        self._current.update(current, batch_id)
-
-    def _counts_before(self, batch_id: int | None) -> DataFrame:
-        """The stored counts, or a recount if the last batch was counted as of another day."""
-        if self._counts.batch_ids(batch_id)[-1:] == self._current.batch_ids(batch_id)[-1:]:
-            return self._counts.latest(batch_id)
-        return _totals(self._counted(self._current.current(batch_id), 1))
-
-    def _counted(self, registrations: DataFrame, step: int) -> DataFrame:
-        new = newly_registered(registrations, self._as_of)
-        return new.select("country_code", F.lit(step).alias("new_passengers"))
+        new = newly_registered(self._counts.latest(), self._as_of)
+        return new.groupBy("country_code").agg(F.sum("passengers").alias("new_passengers"))
 
+    def _updates(self) -> DataFrame:
+        return current_registrations(self.stream)
 
-def _totals(steps: DataFrame) -> DataFrame:
-    summed = steps.groupBy("country_code").agg(F.sum("new_passengers").alias("new_passengers"))
-    return summed.where(F.col("new_passengers") > 0)
+    def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
+        days = type_passengers(batch).groupBy("country_code", "dt_date_registered")
+        # Any of a day's written times stands for that day.
+        written = F.min("date_registered").alias("date_registered")
+        self._counts.write(days.agg(written, F.count("*").alias("passengers")), batch_id)
 
 
 class HourlyBookingCounter(StreamJob):
@@ -100,16 +100,14 @@ class HourlyBookingCounter(StreamJob):
         super().__init__(with_second(stream).select(PASSENGER, timely_hour), folder)
         self._passengers = passengers
         self._keys = ["hour_start", "country_code"]
-        self._counts = KeyedOutput(
+        self._counts = BatchOutput(
             self.spark,
             f"{folder}/counts",
             "hour_start timestamp, country_code string, row_count bigint",
-            self._keys,
-            buckets=1,
         )
 
     def result(self) -> DataFrame:
-        return self._counts.current()
+        return self._counts.latest()
 
     def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
         # Counting before the lookup leaves even the busiest account with one row per hour.
@@ -118,9 +116,8 @@ class HourlyBookingCounter(StreamJob):
             .agg(F.count("hour_start").alias("row_count"))
             .where(F.col("row_count") > 0)
         )
-        added = scratch.store(self._summed(with_country_from(self._countries, per_passenger)))
-        known = self._counts.current(batch_id, among=added)
-        self._counts.update(self._summed(known.unionByName(added)), batch_id)
+        added = with_country_from(self._countries, per_passenger).drop(PASSENGER)
+        self._counts.write(self._summed(self._counts.latest(batch_id).unionByName(added)), batch_id)
 
     @cached_property
     def _countries(self) -> DataFrame:

@@ -22,7 +22,7 @@ from daybook.rides.sessions import session_id, span_times
 from daybook.sources.literals import literal_frame
 from daybook.sources.scratch import ScratchFolder
 from daybook.streaming.base import MAX_DAYS_LATE, StreamJob, is_on_time
-from daybook.streaming.outputs import BatchOutput, KeyedOutput
+from daybook.streaming.outputs import BatchOutput
 
 
 class SessionTracker(StreamJob):
@@ -105,11 +105,10 @@ class SessionLabeller(StreamJob):
             "id_booking string, id_passenger string, file_date date, status string,"
             " id_session string, second bigint, session_no bigint",
         )
-        self._progress = KeyedOutput(
+        self._progress = BatchOutput(
             self.spark,
             f"{folder}/passengers",
             "id_passenger string, second bigint, session_no bigint",
-            [PASSENGER],
         )
 
     def result(self) -> DataFrame:
@@ -118,11 +117,14 @@ class SessionLabeller(StreamJob):
 
     def _process(self, batch: DataFrame, batch_id: int, scratch: ScratchFolder) -> None:
         batch = scratch.store(batch)
-        known = scratch.store(self._progress.current(batch_id, among=batch))
+        progress = self._progress.latest(batch_id)
+        present = batch.select(PASSENGER).distinct()
+        known = scratch.store(progress.join(present, PASSENGER, "left_semi"))
         marked = scratch.store(self._with_status(batch, known))
         numbered = resume_sessions(marked, known, PASSENGER, "second", self._gap)
         labels = self._labels.write(numbered.select("*", session_id()), batch_id)
-        self._progress.update(last_labels(labels, PASSENGER, "second"), batch_id)
+        both = progress.unionByName(labels.select(progress.columns))
+        self._progress.write(last_labels(both, PASSENGER, "second"), batch_id)
 
     @staticmethod
     def _with_status(batch: DataFrame, known: DataFrame) -> DataFrame:

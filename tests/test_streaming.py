@@ -11,7 +11,7 @@ from daybook.sources.literals import literal_frame
 from daybook.sources.scratch import ScratchFolder
 from daybook.streaming import checks, loads, rides, sessions
 from daybook.streaming.base import read_arrivals
-from daybook.streaming.outputs import BatchOutput, KeyedOutput
+from daybook.streaming.outputs import BatchOutput
 from tests.helpers import bag, rows_of, stopping_at
 
 
@@ -302,40 +302,68 @@ def test_a_half_written_batch_is_not_read(spark, frame, tmp_path):
     assert rows_of(output.all()) == rows_of(output.latest()) == bag([(1,)])
 
 
-def test_keyed_output_reads_back_only_to_its_last_full_batch(spark, frame, tmp_path):
-    schema = "key string, value int"
-    output = KeyedOutput(spark, f"{tmp_path}/out", schema, ["key"], full_every=2)
-    updates = [[("a", 0), (None, 0), ("b", 0)], [("a", 1)], [("b", None)], [("c", 3)]]
-    for batch_id, rows in enumerate(updates):
-        output.update(frame(schema, rows), batch_id)
-    assert rows_of(output.current()) == bag([("a", 1), (None, 0), ("b", None), ("c", 3)])
-    folders = {name.split("/")[-4] for name in output.current().inputFiles()}
-    assert folders == {"batch_id=2", "batch_id=3"}
-    wanted = frame("key string", [(None,), ("b",), ("b",)])
-    assert rows_of(output.current(before=2, among=wanted)) == bag([(None, 0), ("b", 0)])
-
-
-def test_a_lookup_opens_only_the_bucket_of_its_key(spark, frame, tmp_path):
-    schema = "key bigint, value int"
-    output = KeyedOutput(spark, f"{tmp_path}/out", schema, ["key"])
-    output.update(frame(schema, [(key, 0) for key in range(100)]), 0)
-    output.update(frame(schema, [(7, 1)]), 1)
-    (own,) = {file.parent.name for file in (tmp_path / "out/batch_id=1").rglob("*.parquet")}
-    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != own]
-    # The other buckets are spoilt on purpose, so that reading them would fail the lookup.
-    for file in others:
+def spoil(folder):
+    """Make stored rows unreadable on purpose, so that a job that opens them fails."""
+    files = list(folder.rglob("*.parquet"))
+    assert files
+    for file in files:
         file.write_text("unreadable")
-    wanted = frame("key int", [(7,)])
-    assert len({file.parent for file in others}) == 7
-    assert rows_of(output.current(before=1, among=wanted)) == bag([(7, 0)])
-    assert rows_of(output.current(among=wanted)) == bag([(7, 1)])
-    assert output.current(among=wanted.limit(0)).collect() == []
-
-
-def test_the_number_of_buckets_may_change_between_runs(spark, frame, tmp_path):
-    schema = "key bigint, value int"
-    for batch_id, buckets in enumerate([8, 1, 5]):
-        output = KeyedOutput(spark, f"{tmp_path}/out", schema, ["key"], buckets=buckets)
-        output.update(frame(schema, [(key, batch_id) for key in range(batch_id, 20)]), batch_id)
-    for key in range(3):
-        assert rows_of(output.current(among=frame("key bigint", [(key,)]))) == bag([(key, key)])
+
+
+@pytest.mark.parametrize("name", ["slices", "passengers"])
+def test_totals_carry_on_from_the_state_of_the_stream(spark, tmp_path, name):
+    job_type, dataset, row, total = {
+        "slices": (
+            checks.SliceTotals,
+            "huge_table",
+            lambda n, country: (n, country, july(1), None, 1, None),
+            ("country", "row_count"),
+        ),
+        "passengers": (
+            partial(rides.NewPassengerCounter, as_of=july(15)),
+            "passengers",
+            lambda n, country: (str(n), f"{july(1)} 08:00:0{n}", country, july(1)),
+            ("country_code", "new_passengers"),
+        ),
+    }[name]
+    inbox = Inbox(spark, tmp_path, dataset)
+    inbox.deliver([row(1, "DE"), row(2, "FR")])
+    job_type(inbox.stream(), f"{tmp_path}/job").run()
+    spoil(tmp_path / "job")
+    inbox.deliver([row(3, "DE")])
+    job = job_type(inbox.stream(), f"{tmp_path}/job")
+    job.run()
+    assert rows_of(job.result(), *total) == bag([("DE", 2), ("FR", 1)])
+
+
+def test_only_repeated_keys_are_written_and_a_day_may_span_batches(spark, feed, tmp_path):
+    arrivals = [[("a", 1), ("b", 1)], [("a", 1)], [("a", 2), ("c", 2)]]
+    job = feed(
+        partial(checks.DuplicateWatch, key="session_id", day="inserted_dt"),
+        "session_tgt",
+        *[[(None, None, None, key, july(day)) for key, day in rows] for rows in arrivals],
+    )
+    assert rows_of(job.result()) == bag([("a", july(1), july(1), 3)])
+    written = spark.read.parquet(*map(str, (tmp_path / "job").rglob("*.parquet")))
+    assert {row.session_id for row in written.collect()} == {"a"}
+
+
+def test_the_last_table_has_the_passengers_that_its_batch_lacked(spark, feed):
+    arrivals = [[booking(str(day), name, day, "08:00")] for day, name in enumerate("ABA", 1)]
+    job = feed(sessions.SessionLabeller, "bookings", *arrivals)
+    assert rows_of(job.result(), "id_session") == bag(zip(["A_0", "B_0", "A_1"]))
+    last = spark.read.parquet(f"{job.folder}/passengers/batch_id=2")
+    assert rows_of(last, "id_passenger", "session_no") == bag([("A", 1), ("B", 0)])
+
+
+def test_the_last_table_has_the_hours_that_its_batch_lacked(feed, frame, tmp_path):
+    job_type = partial(rides.HourlyBookingCounter, passengers=frame(SCHEMAS["passengers"], []))
+    job = feed(job_type, "bookings", *[[booking("1", "A", day, "08:00")] for day in (1, 2)])
+    spoil(tmp_path / "job/counts/batch_id=0")
+    assert rows_of(job.result()) == bag((at(day, "08:00"), "OTHER", 1) for day in (1, 2))
+
+
+def test_a_folder_with_bucketed_batches_is_refused(spark, tmp_path):
+    (tmp_path / "job/totals/batch_id=3/key_buckets=1").mkdir(parents=True)
+    with pytest.raises(ValueError, match="new folder"):
+        checks.SliceTotals(Inbox(spark, tmp_path, "huge_table").stream(), f"{tmp_path}/job")
