@@ -8,10 +8,12 @@ from urllib.parse import urlsplit
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from daybook.jobs.session_table import SessionTable
 from daybook.operators.bounded_sessions import bounded_sessions
 from daybook.operators.sessions import (
+    aggregate_sessions,
     as_spans,
     label_sessions,
     last_labels,
@@ -19,6 +21,7 @@ from daybook.operators.sessions import (
     resume_sessions,
 )
 from daybook.rides.sessions import assign_sessions, gaps_between
+from daybook.settings import HOT_KEY_ROWS, TASK_ROWS, session_setting
 from daybook.sources.datasets import SCHEMAS
 from daybook.sources.tables import Target
 from tests.helpers import bag, rows_of
@@ -46,6 +49,17 @@ def bookings(frame):
     return frame("id string, id_passenger string, date_created string", reversed(rows))
 
 
+@pytest.fixture
+def many_events(spark):
+    """Twenty tasks' worth of events: 1,000 keys with five sessions of two events each."""
+    with session_setting(spark, HOT_KEY_ROWS, "50"), session_setting(spark, TASK_ROWS, "500"):
+        yield spark.range(10_000).selectExpr("id % 1000 AS key", "id div 2000 * 400 AS second")
+
+
+def rows_of_largest_task(rows, weight):
+    return max(size for _, size in rows.groupBy(F.spark_partition_id()).agg(weight).collect())
+
+
 def events_from(pauses):
     """Two busy keys, one of them null, and a quiet one. Time starts before the epoch."""
     seconds = list(accumulate(pauses, initial=-50))
@@ -100,6 +114,33 @@ def test_resumed_labels_equal_those_of_one_run(frame, as_at_scale, pauses, cut):
     assert rows_of(resumed) == rows_of(later)
 
 
+def test_summaries_of_many_events_come_from_tasks_of_bounded_size(many_events):
+    sessions = aggregate_sessions(many_events, "key", "second", [F.count("*").alias("row_count")])
+    assert rows_of_largest_task(sessions, F.sum("row_count")) <= 750
+    assert rows_of(sessions) == bag(
+        (key, n, 400 * n, 400 * n, 2, 400 if n else None) for key in range(1_000) for n in range(5)
+    )
+
+
+def test_labels_of_many_events_come_from_tasks_of_bounded_size(frame, many_events):
+    last = frame("key bigint, second bigint, session_no bigint", [(7, -1, 0)])
+    expected = bag([(key, 400 * n, n) for key in range(1_000) for n in range(5)] * 2)
+    for labelled in (
+        label_sessions(many_events, "key", "second"),
+        resume_sessions(many_events, last, "key", "second"),
+    ):
+        assert rows_of_largest_task(labelled, F.count("session_no")) <= 750
+        assert rows_of(labelled) == expected
+
+
+def test_a_key_too_large_for_a_task_is_split_despite_its_small_share(spark, many_events):
+    busy = spark.range(300, numPartitions=10).selectExpr("-1L AS key", "id AS second")
+    with session_setting(spark, TASK_ROWS, "250"):
+        labelled = label_sessions(many_events.union(busy), "key", "second").where("key = -1")
+    assert rows_of_largest_task(labelled, F.count("session_no")) <= 250
+    assert rows_of(labelled) == bag((-1, second, 0) for second in range(300))
+
+
 def test_a_long_span_bridges_others_but_one_without_a_start_does_not(frame):
     spans = [("a", 0, 100, 1), ("a", 50, 51, 2), ("a", 110, 110, 1), ("a", 121, 121, 1)]
     spans.append(("a", None, 999, 1))
