@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from itertools import accumulate
@@ -15,16 +16,17 @@ from daybook.operators.bounded_sessions import bounded_sessions
 from daybook.operators.sessions import (
     aggregate_sessions,
     as_spans,
+    compare_gaps,
     label_sessions,
     last_labels,
     merge_spans,
     resume_sessions,
 )
-from daybook.rides.sessions import assign_sessions, gaps_between
+from daybook.rides.sessions import assign_sessions, gaps_between, sessions_per_day_and_country
 from daybook.settings import HOT_KEY_ROWS, TASK_ROWS, session_setting
 from daybook.sources.datasets import SCHEMAS
 from daybook.sources.tables import Target
-from tests.helpers import bag, rows_of
+from tests.helpers import bag, plan_of, rows_of
 
 # Passenger, time, gap in seconds, session id, legacy session id.
 WORKED_EXAMPLE = [
@@ -60,6 +62,11 @@ def rows_of_largest_task(rows, weight):
     return max(size for _, size in rows.groupBy(F.spark_partition_id()).agg(weight).collect())
 
 
+def partition_counts(rows, key):
+    """Of the planned shuffles that go by a key."""
+    return set(map(int, re.findall(rf"hashpartitioning\({key}#[^)]*, (\d+)\)", plan_of(rows))))
+
+
 def events_from(pauses):
     """Two busy keys, one of them null, and a quiet one. Time starts before the epoch."""
     seconds = list(accumulate(pauses, initial=-50))
@@ -141,6 +148,34 @@ def test_a_key_too_large_for_a_task_is_split_despite_its_small_share(spark, many
     assert rows_of(labelled) == bag((-1, second, 0) for second in range(300))
 
 
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_many_spans_are_merged_in_tasks_of_bounded_size(spark, many_events, hot_key):
+    busy = spark.range(2_000).select(F.lit(hot_key), "id")
+    merged = merge_spans(as_spans(many_events.union(busy), "key", "second"), "key")
+    assert rows_of_largest_task(merged, F.count("start")) <= 375
+    ordinary = [(key, 400 * n, 400 * n, 2) for key in range(1_000) for n in range(5)]
+    assert rows_of(merged) == bag([*ordinary, (hot_key, 0, 1_999, 2_000)])
+
+
+def test_gaps_are_compared_in_as_many_tasks_as_the_events_need(many_events):
+    compared = compare_gaps(many_events, "key", "second", [300, 400])
+    assert partition_counts(compared, "key") == {20}
+    assert rows_of(compared) == bag([(300, 5_000, 0, 2), (400, 1_000, 0, 10)])
+
+
+def test_the_daily_report_keeps_its_tasks_through_a_shuffled_join(spark, many_events):
+    made = F.format_string("2021-07-01 10:%02d:00", F.expr("second div 60")).alias("date_created")
+    bookings = many_events.select(F.col("key").cast("string").alias("id_passenger"), made)
+    passengers = spark.range(600).selectExpr(
+        "string(id) AS id", "'RO' AS country_code", "DATE '2021-07-01' AS file_date"
+    )
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        report = sessions_per_day_and_country(bookings, passengers)
+        assert partition_counts(report, "id_passenger") == {20}
+        expected = [("RO", 3_000, 600, 6_000, 1.0), ("OTHER", 2_000, 400, 4_000, 1.0)]
+        assert rows_of(report) == bag((date(2021, 7, 1), *row) for row in expected)
+
+
 def test_a_long_span_bridges_others_but_one_without_a_start_does_not(frame):
     spans = [("a", 0, 100, 1), ("a", 50, 51, 2), ("a", 110, 110, 1), ("a", 121, 121, 1)]
     spans.append(("a", None, 999, 1))
